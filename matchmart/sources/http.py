@@ -1,0 +1,99 @@
+"""Asking the feed's HTTP service, from the executors."""
+
+import re
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from http.client import HTTPException
+from json import loads
+from urllib.error import HTTPError
+from urllib.parse import quote_plus, urlencode
+from urllib.request import urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from matchmart.schemas import RESPONSE
+from matchmart.session import ship_with_tasks
+from matchmart.sources.responses import ACCESS_KEY, HTTP_OK
+from matchmart.storage.scratch import materialize
+
+ship_with_tasks(__name__)
+
+TIMEOUT_SECONDS = 30
+
+
+def http_get(url: str) -> tuple[int, str]:
+    """The status and the body that a URL answers with."""
+    try:
+        with urlopen(url, timeout=TIMEOUT_SECONDS) as answer:
+            return answer.status, answer.read().decode(errors="replace")
+    except HTTPError as refusal:
+        return refusal.code, refusal.read().decode(errors="replace")
+
+
+@dataclass(frozen=True)
+class HttpFetcher:
+    """Makes the requests over at most `connections` tasks, and retries each with a growing pause.
+
+    The access key appears in nothing that is returned, stored or raised.
+    """
+
+    base_url: str
+    access_key: str = field(repr=False)
+    max_attempts: int = 4
+    first_pause_seconds: float = 1.0
+    connections: int = 8
+    get: Callable[[str], tuple[int, str]] = http_get
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        numbered = requests.withColumn("request_id", F.xxhash64("league_id", "date_from", "date_to"))
+        attempts = numbered.repartition(self.connections, "request_id").mapInArrow(self._fetch_all, RESPONSE)
+        # The answers are stored at once, so that no later step can cause the service to be asked again.
+        return materialize(attempts.withColumn("response_id", F.xxhash64("request_id", "fetched_at")))
+
+    def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(RESPONSE)
+        for batch in batches:
+            for request in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(self._attempts(request)), schema)
+
+    def _attempts(self, request: dict) -> Iterator[dict]:
+        # The service's query parameters.
+        parameters = {
+            "action": "get_events",
+            ACCESS_KEY: self.access_key,
+            "from": request["date_from"],
+            "to": request["date_to"],
+            "league_id": request["league_id"],
+        }
+        url = f"{self.base_url}?{urlencode(parameters)}"
+        for retries in range(self.max_attempts):
+            if retries:
+                time.sleep(self.first_pause_seconds * 2 ** (retries - 1))
+            now = datetime.now(UTC).replace(tzinfo=None)
+            attempt = {**request, "request_url": self._redact(url), "fetched_at": now}
+            try:
+                status, body = self.get(url)
+            except (OSError, HTTPException, ValueError) as error:
+                yield {**attempt, "error_text": self._redact(str(error))}
+                continue
+            if status == HTTP_OK and _is_json_array(body):
+                yield {**attempt, "status_code": status, "body": body}
+                return
+            yield {**attempt, "status_code": status, "body": self._redact(body)}
+
+    def _redact(self, text: str) -> str:
+        if not self.access_key:
+            return text
+        return re.sub(f"{re.escape(quote_plus(self.access_key))}|{re.escape(self.access_key)}", "***", text)
+
+
+def _is_json_array(body: str) -> bool:
+    try:
+        return isinstance(loads(body), list)
+    except ValueError:
+        return False
