@@ -3,7 +3,7 @@
 Spellings that differ only in case, accents, spaces or a country after a comma are the same name. A name
 with an initial, or one that is a single letter away from a much more frequent name, is then attached to
 that name, but only if there is exactly one such name. It is looked for in the same league first, and in
-all leagues after that. Two established names are never merged, however alike they are.
+all leagues after that. Two names of similar frequency are never merged, however alike they are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from matchmart.storage.scratch import materialize, share
 ESTABLISHED_MATCHES = 3
 
 # A name passes for a typo only beside one that is at least this many times as frequent.
-TYPO_RARITY = 3
+TYPO_RARITY = 5
 
 
 def referee_name(spelling: str) -> Column:

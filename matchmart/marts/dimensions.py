@@ -4,7 +4,9 @@ Dates are compared as the feed's text, and null sorts above every value. A team'
 therefore loses against any dated one, while a person's version that was never dated counts as the latest.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import LENIENT, ValueReader
@@ -27,12 +29,30 @@ def team_sightings(matches: DataFrame) -> DataFrame:
             "badge": f"team_{side}_badge",
         }
 
-    return matches.select("match_id", "match_date", "country_id", "country_name", both_sides(team))
+    return matches.select("match_date", "country_id", "country_name", both_sides(team))
+
+
+def _merge_dates(rows: DataFrame, extreme: Callable[[str], Column]) -> DataFrame:
+    """Of the rows that differ only in a well-formed date, keep the least or greatest. Takes `_dated` rows.
+
+    Spark sorts all rows to aggregate text, but needs only a hash table to aggregate dates. Well-formed dates
+    are in the same order either way, so this leaves few rows for the comparison as text.
+    """
+    same = [name for name in rows.columns if name != "day"]
+    merged = rows.groupBy(*same).agg(extreme("day").cast("string").alias("day"))
+    return merged.withColumn("match_date", F.coalesce("day", "odd_date")).drop("day", "odd_date")
+
+
+def _dated(matches: DataFrame) -> DataFrame:
+    """Replace `match_date` by a `day` if it is a date and nothing else, and otherwise by an `odd_date`."""
+    days = matches.withColumn("day", F.when(F.length("match_date") == 10, LENIENT.date("match_date")))
+    return days.withColumn("odd_date", F.when(F.isnull("day"), F.col("match_date"))).drop("match_date")
 
 
 def dim_teams(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
     """Each team with the name, badge and country under which it was first seen."""
-    sightings = team_sightings(raw["matches"]).select(
+    sightings = _dated(team_sightings(raw["matches"]).drop("is_home"))
+    versions = _merge_dates(sightings, F.min).select(
         read.integer("team_id").alias("id"),
         "match_date",
         "team_name",
@@ -40,22 +60,23 @@ def dim_teams(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
         read.integer("country_id").alias("country_id"),
         "country_name",
     )
-    return least_per_key(sightings, ["id"], sightings.columns[1:], nulls_high=True).drop("match_date")
+    return least_per_key(versions, ["id"], versions.columns[1:], nulls_high=True).drop("match_date")
 
 
 def _versions(listed: DataFrame, matches: DataFrame) -> DataFrame:
     """The distinct ways in which people were listed, with the `team_id` and the `last_seen` date of each.
 
-    The match rows are reduced first, so that a match loaded many times doesn't multiply its line-ups.
+    The match rows are deduplicated first, so that a match loaded many times doesn't multiply its line-ups.
     """
-    sides = team_sightings(matches).groupBy("match_id", "is_home", "team_id")
-    dated_sides = share(sides.agg(F.max("match_date").alias("match_date")))
-    version = [name for name in listed.columns if name != "match_id"]
-    return (
-        listed.join(dated_sides, ["match_id", "is_home"])
-        .groupBy(*version, "team_id")
-        .agg(F.max("match_date").alias("last_seen"))
+    home, away = "match_hometeam_id", "match_awayteam_id"
+    fixtures = share(_dated(matches.select("match_id", "match_date", home, away).distinct()))
+    sightings = (
+        listed.join(fixtures, "match_id")
+        .withColumn("team_id", F.when(F.col("is_home"), F.col(home)).otherwise(F.col(away)))
+        .drop("match_id", home, away)
     )
+    version = [*listed.drop("match_id").columns, "team_id"]
+    return _merge_dates(sightings, F.max).groupBy(*version).agg(F.max("match_date").alias("last_seen"))
 
 
 def dated_players(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:

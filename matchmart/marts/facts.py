@@ -1,6 +1,7 @@
 """The four fact tables: the raw rows under business names and with types. Nothing is deduplicated."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,13 @@ def _natural_key(*parts: Column | str) -> Column:
 
 def typed_matches(matches: DataFrame, read: ValueReader = LENIENT) -> DataFrame:
     """The raw match columns with the names and types of `fact_matches`. Other columns follow unchanged."""
-    return matches.select(
+    others = [name for name in matches.columns if name not in MATCH_FIELDS]
+    return matches.select(*_match_columns(read), *others)
+
+
+@cache
+def _match_columns(read: ValueReader) -> tuple[Column | str, ...]:
+    return (
         *[read.long(name).alias(name) for name in ("match_id", "country_id", "league_id")],
         "match_status",
         read.date("match_date").alias("match_date"),
@@ -49,7 +56,6 @@ def typed_matches(matches: DataFrame, read: ValueReader = LENIENT) -> DataFrame:
         F.col("match_stadium").alias("stadium"),
         F.col("match_referee").alias("referee"),
         "league_year",
-        *[name for name in matches.columns if name not in MATCH_FIELDS],
     )
 
 

@@ -21,7 +21,9 @@ ship_with_tasks(__name__)
 # The likelihood loses this much per squared log strength, which draws teams with few matches towards 1.
 PENALTY = 2.5
 
+# Newton's method ends at a step this short. If it takes the most steps, they are down to rounding noise.
 NEWTON_TOLERANCE = 1e-10
+MAX_NEWTON_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -67,12 +69,13 @@ def fit_goal_model(sides: DataFrame) -> GoalModel:
 def _solve_block(nodes: pd.DataFrame, meetings: BlockLinks) -> np.ndarray:
     """A block's log strengths by Newton's method. No step is longer than 1, which keeps it from overshooting."""
     goals, outside, logs = (nodes[name].to_numpy(float) for name in ("goals", "outside", "value"))
-    while True:
+    for _ in range(MAX_NEWTON_STEPS):
         step = _newton_step(logs, goals, outside, meetings)
         longest = np.abs(step).max()
         logs = logs + step / max(longest, 1)
-        if not longest > NEWTON_TOLERANCE:
-            return logs
+        if longest < NEWTON_TOLERANCE:
+            break
+    return logs
 
 
 def _newton_step(logs: np.ndarray, goals: np.ndarray, outside: np.ndarray, meetings: BlockLinks) -> np.ndarray:

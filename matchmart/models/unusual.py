@@ -14,7 +14,7 @@ from matchmart.operators.reshape import record
 from matchmart.schemas import LEAGUE_SEASON
 from matchmart.storage.scratch import materialize, share
 
-SIGNALS = ("goals_for", "goals_against", "late_goals", "cards", "rare_starters")
+SIGNALS = ("goals", "late_goals", "cards", "rare_starters")
 
 # A goal is late after this minute.
 LATE_MINUTE = 80
@@ -65,7 +65,7 @@ def _signals(results_with_cards: DataFrame, goals: DataFrame, starts: DataFrame)
     own_cards = F.when(F.col("is_home"), F.col("home_cards")).otherwise(F.col("away_cards"))
     return (
         team_results(results_with_cards, "home_cards", "away_cards")
-        .withColumn("cards", own_cards)
+        .withColumns({"goals": F.col("goals_for"), "cards": own_cards})
         .join(late, _SIDE, "left")
         .join(_rare_starters(starts), _SIDE, "left")
         .select("match_id", "match_date", *_TEAM_SEASON, *SIGNALS)

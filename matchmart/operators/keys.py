@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.storage.scratch import share
+from matchmart.storage.scratch import is_small, materialize
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -16,6 +16,11 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """Reduce a large set of keys to its distinct ones, whose true size then decides on a broadcast."""
+    return keys if is_small(keys) else materialize(keys.distinct())
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = share(keys.distinct()).toDF(*[f"_wanted_{name}" for name in keys.columns])
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)
+    wanted = key_set(keys).toDF(*[f"_wanted_{name}" for name in keys.columns])
+    return rows.join(wanted, [F.equal_null(name, f"_wanted_{name}") for name in keys.columns], how)

@@ -57,7 +57,7 @@ def running_count(condition: Column) -> Measure:
 
 def row_number() -> Measure:
     """The row's place in its group, from 1."""
-    return running_sum(F.lit(1))
+    return replace(running_sum(F.lit(1)), local=lambda window: F.row_number().over(window).cast("bigint"))
 
 
 def running_max(value: Column | str) -> Measure:

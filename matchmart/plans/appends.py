@@ -26,7 +26,7 @@ def append_unseen(table: Table, rows: DataFrame, *key: str, batch: Batch | None
 
     A null key counts as held if any stored row has one, so offering the same rows again adds nothing.
     """
-    table.append(without_keys(rows, table.read(if_absent=rows.schema).select(*key)), batch)
+    table.append(without_keys(rows, table.read_as(rows.select(*key).schema)), batch)
 
 
 def append_new_matches(offered: Tables, warehouse: Warehouse) -> None:
@@ -35,7 +35,7 @@ def append_new_matches(offered: Tables, warehouse: Warehouse) -> None:
     def write(name: str) -> None:
         append_unseen(warehouse.raw.table(name), offered[name], PARENT_KEY)
 
-    write_each("raw table", offered, write)
+    write_each(warehouse.spark, "raw table", offered, write)
 
 
 def describe_append(before: Tables, offered: Tables, after: Tables) -> DataFrame:
@@ -70,7 +70,8 @@ def load_whole_batches(responses: DataFrame, warehouse: Warehouse, width: int =
     )
     is_rejected = F.size("too_long") > 0
     reason = F.concat(F.lit(f"over {width} characters in "), F.array_join(F.array_distinct("too_long"), ", "))
-    quarantine.append(batches.where(is_rejected).select("response_id", reason.alias("reason"), "documents"))
+    rejected = batches.where(is_rejected).select("response_id", reason.alias("reason"), "documents")
+    append_unseen(quarantine, rejected, "response_id")
     accepted = flatten(documents_of(batches.where(~is_rejected), "response_id"), keep=["response_id"])
     append_unseen(target, accepted.select(*MATCH_FIELDS, "response_id"), "response_id")
 

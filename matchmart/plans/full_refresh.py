@@ -38,7 +38,7 @@ def extract_load(responses: DataFrame, warehouse: Warehouse) -> None:
         warehouse.raw.table(name).overwrite(per_document.select(F.inline("rows")))
 
     warehouse.quarantine.table("responses").overwrite(rejected(staged))
-    write_each("raw table", names, write)
+    write_each(warehouse.spark, "raw table", names, write)
     for name in set(warehouse.raw.table_names()).difference(names):
         warehouse.raw.table(name).truncate()
 
@@ -57,7 +57,7 @@ def resume_transform(raw: Tables, warehouse: Warehouse, strict: bool = False) ->
     def write(name: str) -> None:
         warehouse.marts.table(name).overwrite(MODELS[name](raw, STRICT if strict else LENIENT))
 
-    write_each("model", missing, write)
+    write_each(warehouse.spark, "model", missing, write)
     return missing
 
 
@@ -79,12 +79,13 @@ def write_reports(warehouse: Warehouse, output_dir: str) -> None:
     def write(name: str) -> None:
         write_csv(REPORTS[name](marts), folder, f"{name}.csv")
 
-    write_each("report", REPORTS, write)
+    write_each(warehouse.spark, "report", REPORTS, write)
 
 
 def read_reports(folder: Folder) -> DataFrame:
     """What the report files hold, one row per `report`, record and column."""
-    return stack_named({name: read_csv_fields(folder, f"{name}.csv") for name in REPORTS}, "report")
+    fields = read_csv_fields(folder, [f"{name}.csv" for name in REPORTS])
+    return fields.select(F.substring_index("file_name", ".", 1).alias("report"), *fields.columns[1:])
 
 
 def feed_to_reports(responses: DataFrame, warehouse: Warehouse, output_dir: str, strict: bool = False) -> None:

@@ -33,7 +33,7 @@ def upsert_matches(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns the merged table, with each row's `merge_action`: `updated`, `inserted` or `kept`.
     """
     target = warehouse.raw.table("matches")
-    known = target.read(if_absent=MATCH).select("match_id", F.lit("updated").alias("merge_action")).distinct()
+    known = target.read_as(MATCH).select("match_id", F.lit("updated").alias("merge_action")).distinct()
     changes = materialize(
         newest_match_rows(deliveries).join(known, "match_id", "left").fillna({"merge_action": "inserted"})
     )
@@ -66,7 +66,7 @@ def refresh_league_seasons(responses: DataFrame, warehouse: Warehouse) -> DataFr
     is_placed = F.isnotnull("league_id") & F.isnotnull("league_year")
     quarantine.overwrite(pulled.where(~is_placed).withColumn("reason", F.lit("no league or season")))
     placed = pulled.where(is_placed)
-    before = target.read(if_absent=MATCH)
+    before = target.read_as(MATCH)
     # Sorted rows keep a league season in few files, which are all that its next refresh has to touch.
     target.replace(placed.select(*LEAGUE_SEASON), placed.orderBy("league_year", "league_id", "match_id"))
 

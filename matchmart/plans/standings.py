@@ -25,13 +25,13 @@ class StoredStandings:
 
     def rebuild(self) -> None:
         """Rank all league seasons, as is needed after another job has changed the matches."""
-        matches = self.matches.read(if_absent=MATCH).to(MATCH)
+        matches = self.matches.read_as(MATCH)
         results = team_results(match_results(matches))
         self.standings.overwrite(season_standings(results, dim_teams({"matches": matches})))
 
     def merge(self, changed: DataFrame, batch: Batch | None = None) -> None:
         """Upsert raw match rows, one per `match_id`, and rank the league seasons that they affect again."""
-        stored = self.matches.read(if_absent=MATCH).to(MATCH)
+        stored = self.matches.read_as(MATCH)
         merged = without_keys(stored, changed.select("match_id")).unionByName(changed)
         teams = materialize(dim_teams({"matches": merged}).select("id", "team_name"))
         with_new_results = _seasons_of(stored.unionByName(changed), changed)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +18,7 @@ class StepFailed(RuntimeError):
     """A table or report could not be written. The message names it and the cause says why."""
 
 
-def write_each(kind: str, names: Collection[str], write: Callable[[str], None]) -> None:
+def write_each(spark: SparkSession, kind: str, names: Collection[str], write: Callable[[str], None]) -> None:
     """Call `write` for all names concurrently. When all have ended, raise for the first that failed."""
 
     def step(name: str) -> None:
@@ -27,7 +28,8 @@ def write_each(kind: str, names: Collection[str], write: Callable[[str], None])
             raise StepFailed(f"{kind} {name} failed") from error
         log.info("wrote %s %s", kind, name)
 
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_WRITES) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(step), name) for name in names]
+        running = [pool.submit(copy_context().run, in_session(step), name) for name in names]
     for finished in running:
         finished.result()

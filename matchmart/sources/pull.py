@@ -56,7 +56,12 @@ class Pull:
 
 def pull(requests: DataFrame, fetch: Fetcher, document: StructType = DOCUMENT) -> Pull:
     """Fetch the requests. Each ends at its first good answer; one that has none doesn't stop the others."""
-    answers = materialize(for_loading(with_documents(fetch(requests), document)).drop("body"))
+    return settle_requests(fetch(requests), document)
+
+
+def settle_requests(responses: DataFrame, document: StructType = DOCUMENT) -> Pull:
+    """Go through each request's attempts in the order in which they were made."""
+    answers = materialize(for_loading(with_documents(responses, document)).drop("body"))
     verdicts = answers.withColumn("is_good", is_good()).drop("documents")
     attempts = (
         OrderedGroups.of(verdicts, ["request_id"], ["fetched_at", "response_id"])

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from matchmart.schemas import DELIVERY, RAW_TABLES, RESPONSE
 from matchmart.session import prepare
-from matchmart.storage.warehouse import Warehouse
+from matchmart.storage.warehouse import MissingTable, Warehouse
 
 Tables = Mapping[str, DataFrame]
 
@@ -58,7 +58,9 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_raw(warehouse: Warehouse) -> Tables:
     """A warehouse's raw tables in their declared shape. What no document produced is empty or null."""
-    return RawTables(lambda name, schema: warehouse.raw.table(name).read(if_absent=schema).to(schema))
+    if not warehouse.raw.table("matches").exists():
+        raise MissingTable(f"nothing has been loaded into {warehouse.folder.path}")
+    return RawTables(lambda name, schema: warehouse.raw.table(name).read_as(schema))
 
 
 def import_raw(warehouse: Warehouse, data_dir: str, *names: str) -> Warehouse:

@@ -3,12 +3,17 @@
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
-from functools import cached_property
+from functools import cache, cached_property
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
+
+
 class Folder:
     """A folder on any Hadoop file system. It need not exist yet."""
 
@@ -41,6 +46,8 @@ class Folder:
 
     def write_new(self, name: str, text: str) -> None:
         """Make a file appear with all of its text at once. Fails if the name is taken."""
+        if self.holds(name):
+            raise FileExistsError(f"{self.path}/{name}")
         self._publish(name, text, (), "NONE")
 
     def write_over(self, name: str, text: str, then_files: Sequence[str] = ()) -> None:
@@ -70,7 +77,7 @@ class Folder:
         return self._java("org.apache.hadoop.fs.Path")(self.path if name == "." else f"{self.path}/{name}")
 
     def _java(self, class_name: str) -> JavaClass:
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark._jvm, class_name)
 
 
 class OwnFolder(Folder):

@@ -18,10 +18,10 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from matchmart.operators.keys import with_keys, without_keys
+from matchmart.operators.keys import key_set, with_keys, without_keys
 from matchmart.session import prepare
 from matchmart.storage.files import Folder, OwnFolder
-from matchmart.storage.scratch import scratch_folder
+from matchmart.storage.scratch import is_small, scratch_folder
 
 
 class MissingTable(LookupError):
@@ -78,14 +78,16 @@ class Table:
                 step //= 2
         return found
 
-    def read(self, if_absent: StructType | None = None) -> DataFrame:
-        """The table as it is now. An absent table is an error, or empty if its schema is given."""
+    def read(self) -> DataFrame:
+        """The table as it is now. Later changes do not affect the result."""
         current = self._current()
-        if current.number:
-            return self._scan(current.schema, current.paths)
-        if if_absent is None:
+        if not current.number:
             raise MissingTable(f"there is no finished table at {self.folder.path}")
-        return self._scan(if_absent, ())
+        return self._scan(current.schema, current.paths)
+
+    def read_as(self, schema: StructType) -> DataFrame:
+        """The table with exactly these columns. One that it lacks is null, and an absent table is empty."""
+        return self._scan(schema, self._current().paths)
 
     def start_from(self, parquet_path: str, schema: StructType) -> None:
         """Make the table a copy of existing Parquet data. The files are shared, and are never changed."""
@@ -100,13 +102,13 @@ class Table:
         self._commit(self._current(), self.read().schema, [])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. If there are none, the table stays as it is."""
+        """Add rows. If there are no rows and no new columns, the table stays as it is."""
         current = self._current()
         if current.includes(batch):
             return
         schema = current.schema_for(rows)
         written = self._write(rows.to(schema))
-        if current.number and self._scan(schema, [written.path]).isEmpty():
+        if schema == current.schema and self._scan(schema, [written.path]).isEmpty():
             written.remove()
         else:
             self._commit(current, schema, [*current.paths, written.path], batch)
@@ -115,11 +117,13 @@ class Table:
         """Take out every row that has one of `keys` and put in `rows`, as one change.
 
         Only the files that hold such a key are written again; the others are carried over as they are.
+        A small table is written again as a whole, which keeps it from crumbling into tiny files.
         """
         current = self._current()
         if current.includes(batch):
             return
         schema = current.schema_for(rows)
+        keys = key_set(keys)
         touched, untouched = self._files_by_keys(current, keys)
         rows = rows.to(schema)
         if touched:
@@ -137,6 +141,8 @@ class Table:
         if not current.paths:
             return [], []
         stored = self._scan(current.schema, current.paths)
+        if is_small(stored):
+            return list(current.paths), []
         hits = with_keys(stored.select(*keys.columns, "_metadata.file_name"), keys)
         names = {unquote(hit.file_name) for hit in hits.select("file_name").distinct().collect()}
         files = {unquote(url) for url in stored.inputFiles()}

@@ -40,7 +40,7 @@ def load_responses(responses: DataFrame, warehouse: Warehouse, interval: str | N
             schema, rows = writes[name]
             schema.table(name).append(rows, batch)
 
-        write_each("table", writes, write)
+        write_each(warehouse.spark, "table", writes, write)
 
     return start_stream(for_loading(with_documents(responses)), warehouse, "load_responses", store, interval)
 

@@ -2,14 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from matchmart import plain_sql
+from matchmart.storage.files import Folder
 
 
 def data_dir(name: str) -> str:
@@ -27,7 +30,7 @@ def _connection(folder: str) -> duckdb.DuckDBPyConnection:
 
 def sql_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a finished statement over an input folder."""
-    relation = _connection(folder).sql(sql)
+    relation = _connection(folder).cursor().sql(sql)
     return list(relation.columns), relation.fetchall()
 
 
@@ -65,3 +68,25 @@ def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
     columns, expected = sql_result(folder, plain_sql.statement(name))
     assert frame.columns == columns
     assert_same_rows(rows_of(frame), expected)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for the end of the process."""
+
+
+@contextmanager
+def stopping_at(table: str) -> Iterator[None]:
+    """Stop whatever has written its files for this table, just before they would count."""
+    write_new = Folder.write_new
+
+    def stop_or_write(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table}/versions"):
+            raise Stopped(table)
+        write_new(folder, name, text)
+
+    with patch.object(Folder, "write_new", stop_or_write):
+        yield
