@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions import football
+from matchmart.marts.dimensions import some_players
+from matchmart.marts.facts import fact_match_goalscorers
 from matchmart.marts.results import team_on_side, team_results
 from matchmart.operators.ordered import rank_rows
 from matchmart.operators.reshape import Fields, record
 from matchmart.schemas import LEAGUE_SEASON
+from matchmart.sources.tables import Tables
+from matchmart.storage.scratch import materialize
 
 # Regular time has six quarter-hours; all of extra time counts as a seventh.
 LAST_QUARTER_HOUR = 7
@@ -69,12 +73,12 @@ def _credited(goals: DataFrame) -> DataFrame:
     )
 
 
-def season_top_scorers(results: DataFrame, goals: DataFrame, players: DataFrame, places: int = 3) -> DataFrame:
+def season_top_scorers(results: DataFrame, raw: Tables, places: int = 3) -> DataFrame:
     """The leading scorers of every league season, ties included, with the team they scored most for."""
     scorer = [*LEAGUE_SEASON, "player_id"]
     # Reloads can list one goal on both sides. It then counts for both teams, but once for the player.
     per_team = (
-        _credited(goals)
+        _credited(fact_match_goalscorers(raw))
         .join(results, "match_id")
         .groupBy("match_id", "goal_id", *LEAGUE_SEASON, F.col("scorer_player_id").alias("player_id"))
         .agg(F.array(F.min(team_on_side("is_home_goal")), F.max(team_on_side("is_home_goal"))).alias("teams"))
@@ -86,12 +90,10 @@ def season_top_scorers(results: DataFrame, goals: DataFrame, players: DataFrame,
         F.min_by("team_id", F.struct(-F.col("team_goals"), "team_id")).alias("team_id"),
         F.sum("goals").alias("goals"),
     )
-    return (
-        rank_rows(tallies, LEAGUE_SEASON, "goals", "player_id", "scorer_rank")
-        .where(F.col("scorer_rank") <= places)
-        .join(players, "player_id", "left")
-        .select(*scorer, "scorer_rank", "player_name", "team_id", "goals")
-    )
+    ranked = rank_rows(tallies, LEAGUE_SEASON, "goals", "player_id", "scorer_rank")
+    leaders = materialize(ranked.where(F.col("scorer_rank") <= places))
+    named = leaders.join(some_players(raw, leaders.select("player_id")), "player_id", "left")
+    return named.select(*scorer, "scorer_rank", "player_name", "team_id", "goals")
 
 
 def assist_partnerships(goals: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from matchmart.functions import football
 from matchmart.marts.facts import STARTING
 from matchmart.operators.ordered import OrderedGroups, number_rows, number_runs, previous
 from matchmart.operators.reshape import Fields, one_row_each, union_all
+from matchmart.operators.skew import gather
 from matchmart.schemas import LEAGUE_SEASON, MATCH_ORDER
 from matchmart.storage.scratch import share
 
@@ -103,19 +104,18 @@ def teammate_pairs(starts: DataFrame, sides: DataFrame) -> DataFrame:
     """How often each two players start together, and how their team fares when they do.
 
     Pairs are formed only among the starters of one team in one match, and each is a row of the result.
-    A team's sheets are brought together first, so that its pairs are summed up before they are shuffled;
-    the rebalance splits a team that has too many sheets for one task.
+    A team's sheets are brought together first, so that its pairs are summed up before they are shuffled.
     """
     sums = ["points", "goals_for", "goals_against"]
     sheets = (
         starts.groupBy(*TEAM_SHEET)
         .agg(F.sort_array(F.collect_list("player_id")).alias("starters"))
         .join(sides.select(*TEAM_SHEET, "match_date", *sums), TEAM_SHEET)
-        .hint("rebalance", "team_id")
     )
     later_starters = F.slice("starters", F.col("place") + 2, F.size("starters"))
     return (
-        sheets.select("*", F.posexplode("starters").alias("place", "player_a"))
+        gather(sheets, "team_id")
+        .select("*", F.posexplode("starters").alias("place", "player_a"))
         .withColumn("player_b", F.explode(later_starters))
         .groupBy("team_id", "player_a", "player_b")
         .agg(

@@ -71,8 +71,7 @@ def goal_timing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading scorers of every league season, ties included, with the team they scored for."""
     base = BaseTables.read(spark, data_dir)
-    scored = facts.fact_match_goalscorers(base.raw)
-    return goals.season_top_scorers(base.results, scored, dimensions.dim_players(base.raw))
+    return goals.season_top_scorers(base.results, base.raw)
 
 
 def assist_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:

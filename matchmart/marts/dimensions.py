@@ -79,9 +79,8 @@ def _versions(listed: DataFrame, matches: DataFrame) -> DataFrame:
     return _merge_dates(sightings, F.max).groupBy(*version).agg(F.max("match_date").alias("last_seen"))
 
 
-def dated_players(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
-    """`dim_players` with `last_seen`, the date text of the version that each row comes from."""
-    versions = _versions(listed_players(raw).drop("lineup_position"), raw["matches"]).select(
+def _latest_players(listed: DataFrame, matches: DataFrame, read: ValueReader) -> DataFrame:
+    versions = _versions(listed.drop("lineup_position"), matches).select(
         read.long("player_key").alias("player_id"),
         F.col("lineup_player").alias("player_name"),
         read.integer("lineup_number").alias("last_known_shirt_number"),
@@ -91,6 +90,17 @@ def dated_players(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
     return greatest_per_key(versions, ["player_id"], ["last_seen", *PLAYER_VALUES], nulls_high=True)
 
 
+def dated_players(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
+    """`dim_players` with `last_seen`, the date text of the version that each row comes from."""
+    return _latest_players(listed_players(raw), raw["matches"], read)
+
+
+def some_players(raw: Tables, wanted: DataFrame) -> DataFrame:
+    """The rows of `dated_players` for the `player_id`s in `wanted`, without working out all others."""
+    listed = listed_players(raw).withColumn("player_id", LENIENT.long("player_key"))
+    return _latest_players(listed.join(wanted, "player_id", "left_semi"), raw["matches"], LENIENT)
+
+
 def dim_players(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
     """Each player with the last known name, shirt number and team."""
     return dated_players(raw, read).drop("last_seen")

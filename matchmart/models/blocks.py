@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.marts.facts import typed_matches
 from matchmart.session import max_group_rows
 from matchmart.storage.scratch import materialize, share
 
@@ -18,12 +19,14 @@ class TeamBlocks:
     count: int
 
 
-def team_blocks(sides: DataFrame) -> TeamBlocks:
-    """Put each team with the league in which it plays most, and spread the leagues over enough blocks.
+def team_blocks(sides: DataFrame, raw_matches: DataFrame) -> TeamBlocks:
+    """Spread the teams of `team_results` over as many blocks as their matches need.
 
-    A league that is too large for one block is cut into pieces by team.
+    Teams move up and down between the leagues of a country, so a country stays together if it fits into a
+    block. Otherwise each of its leagues does, and a league that is too large as well is spread by team. How
+    well this works out decides only how many sweeps a model needs, not what it finds.
     """
-    limit = max_group_rows(sides.sparkSession)
+    spark = sides.sparkSession
     teams = materialize(
         sides.groupBy("team_id", "league_id")
         .agg(F.count("*").alias("played"))
@@ -33,10 +36,18 @@ def team_blocks(sides: DataFrame) -> TeamBlocks:
             F.max_by("league_id", F.struct("played", "league_id")).alias("league_id"),
         )
     )
-    count = math.ceil((teams.agg(F.sum("matches_played")).first()[0] or 1) / limit)
-    if count == 1:
-        return TeamBlocks(teams.select("team_id", "matches_played", F.lit(0).alias("block")), count)
-    leagues = share(teams.groupBy("league_id").agg(F.ceil(F.sum("matches_played") / limit).alias("pieces")))
-    block = F.pmod(F.xxhash64("league_id", F.pmod(F.xxhash64("team_id"), "pieces")), F.lit(count))
-    placed = teams.join(leagues, "league_id").select("team_id", "matches_played", block.alias("block"))
-    return TeamBlocks(materialize(placed), count)
+    total = teams.agg(F.sum("matches_played")).first()[0] or 0
+    if total <= max_group_rows(spark):
+        return TeamBlocks(teams.select("team_id", "matches_played", F.lit(0).alias("block")), 1)
+
+    count = max(math.ceil(total / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
+    countries = typed_matches(raw_matches).groupBy("league_id").agg(F.max("country_id").alias("country_id"))
+    teams = placed = materialize(teams.join(share(countries), "league_id"))
+    units = []
+    for level in ("country_id", "league_id"):
+        fits = F.sum("matches_played") <= max_group_rows(spark)
+        units.append(f"whole_{level}")
+        whole = teams.groupBy(level).agg(F.when(fits, F.col(level)).alias(units[-1]))
+        placed = placed.join(share(whole), level, "left")
+    block = F.pmod(F.xxhash64(F.coalesce(*units, "team_id")), F.lit(count)).alias("block")
+    return TeamBlocks(materialize(placed.select("team_id", "matches_played", block)), count)

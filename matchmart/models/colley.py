@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions import football
-from matchmart.models.blocks import team_blocks
+from matchmart.models.blocks import TeamBlocks
 from matchmart.operators.components import connected_components
 from matchmart.operators.relaxation import BlockLinks, conjugate_gradient, solve_in_blocks
 from matchmart.session import ship_with_tasks
@@ -15,7 +15,7 @@ from matchmart.storage.scratch import share
 ship_with_tasks(__name__)
 
 
-def colley_ratings(sides: DataFrame) -> DataFrame:
+def colley_ratings(sides: DataFrame, blocks: TeamBlocks) -> DataFrame:
     """Colley's rating of each team in each season, all leagues together, from `team_results`.
 
     For every team, rating * (2 + matches) = 1 + (won - lost) / 2 + the sum of its opponents' ratings.
@@ -27,7 +27,7 @@ def colley_ratings(sides: DataFrame) -> DataFrame:
     records = sides.groupBy("league_year", "team_id").agg(
         F.count("*").alias("matches_played"), *football.result_counts()
     )
-    nodes = records.join(team_blocks(sides).teams.select("team_id", "block"), "team_id").withColumns(
+    nodes = records.join(blocks.teams.select("team_id", "block"), "team_id").withColumns(
         {"node": node("team_id"), "block": F.xxhash64("block", "league_year"), "value": F.lit(0.5)}
     )
     links = sides.groupBy(node("team_id").alias("node"), node("opponent_id").alias("other")).agg(

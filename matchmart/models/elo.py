@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.models.blocks import TeamBlocks, team_blocks
+from matchmart.models.blocks import TeamBlocks
 from matchmart.session import max_group_rows, ship_with_tasks
 from matchmart.storage.scratch import materialize
 
@@ -28,9 +28,8 @@ TOLERANCE = 1e-7
 _ASSUMED = {"team_id": "own_assumed", "opponent_id": "opponent_assumed"}
 
 
-def elo_ratings(sides: DataFrame) -> DataFrame:
+def elo_ratings(sides: DataFrame, blocks: TeamBlocks) -> DataFrame:
     """Each team's rating before and after every date on which it played, from `team_results`."""
-    blocks = team_blocks(sides)
     rows = sides.select(
         "team_id",
         "opponent_id",

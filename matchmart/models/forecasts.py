@@ -18,6 +18,7 @@ from matchmart.functions import football
 from matchmart.identity.referees import referee_name, with_initial
 from matchmart.operators.ordered import number_rows
 from matchmart.operators.reshape import Fields, both_sides
+from matchmart.operators.skew import gather
 from matchmart.schemas import MATCH_ORDER
 from matchmart.storage.scratch import materialize, share
 
@@ -155,8 +156,7 @@ def _candidates(appearances: DataFrame) -> DataFrame:
     ahead = F.col("ahead")
     digit = (F.col("started").cast("int") + 1) * F.pow(F.lit(3), ahead - 1).cast("int")
     return (
-        appearances.join(schedule, ["team_id", *MATCH_ORDER])
-        .hint("rebalance", "team_id", "player_id")
+        gather(appearances.join(schedule, ["team_id", *MATCH_ORDER]), "team_id", "player_id")
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(RECENT_MATCHES))))
         .groupBy("team_id", "player_id", (F.col("match_no") + ahead).alias("match_no"))
         .agg(

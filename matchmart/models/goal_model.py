@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions import football
 from matchmart.marts.facts import typed_matches
-from matchmart.models.blocks import team_blocks
+from matchmart.models.blocks import TeamBlocks
 from matchmart.operators.relaxation import BlockLinks, conjugate_gradient, solve_in_blocks
 from matchmart.operators.reshape import Fields, both_sides, one_row_each, record
 from matchmart.schemas import LEAGUE_SEASON, SIDES
@@ -34,7 +34,7 @@ class GoalModel:
     base_goals: dict[str, float]
 
 
-def fit_goal_model(sides: DataFrame) -> GoalModel:
+def fit_goal_model(sides: DataFrame, blocks: TeamBlocks) -> GoalModel:
     """Maximise the penalised likelihood of all `team_results`.
 
     Every attack and every defence is a node. An attack is linked to each defence that it met, with the goals
@@ -54,7 +54,7 @@ def fit_goal_model(sides: DataFrame) -> GoalModel:
     nodes = (
         sides.groupBy("team_id")
         .agg(F.sum("goals_for").alias("attack"), F.sum("goals_against").alias("defence"))
-        .join(team_blocks(sides).teams, "team_id")
+        .join(blocks.teams, "team_id")
         .unpivot(["team_id", "matches_played", "block"], ["attack", "defence"], "role", "goals")
         .withColumns({"node": F.concat_ws(" ", "role", "team_id"), "value": F.lit(0.0)})
     )

@@ -3,18 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.marts.base import BaseTables
-from matchmart.marts.queries import team_results
+from matchmart.marts.queries import match_results
+from matchmart.marts.results import team_results
 from matchmart.models import colley, elo, forecasts, goal_model, styles, unusual
+from matchmart.models.blocks import TeamBlocks, team_blocks
+from matchmart.sources.tables import read_raw
+from matchmart.storage.scratch import materialize
+
+
+def _sides_in_blocks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TeamBlocks]:
+    sides = team_results(materialize(match_results(spark, data_dir)))
+    return sides, team_blocks(sides, read_raw(spark, data_dir)["matches"])
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's Elo rating history, across leagues and seasons."""
-    return elo.elo_ratings(BaseTables.read(spark, data_dir).team_results)
+    return elo.elo_ratings(*_sides_in_blocks(spark, data_dir))
 
 
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season rating by wins and losses, adjusted for the strength of its opponents."""
-    return colley.colley_ratings(BaseTables.read(spark, data_dir).team_results)
+    return colley.colley_ratings(*_sides_in_blocks(spark, data_dir))
 
 
 def team_rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,14 +33,14 @@ def team_rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's attack and defence strength, fitted to the goals of all finished matches."""
-    return goal_model.fit_goal_model(BaseTables.read(spark, data_dir).team_results).strengths
+    return goal_model.fit_goal_model(*_sides_in_blocks(spark, data_dir)).strengths
 
 
 def season_points_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season points, projected over the fixtures that are still to be played."""
-    base = BaseTables.read(spark, data_dir)
-    fixtures, model = goal_model.open_fixtures(base.raw["matches"]), goal_model.fit_goal_model(base.team_results)
-    return goal_model.project_season_points(fixtures, base.team_results, model)
+    sides, blocks = _sides_in_blocks(spark, data_dir)
+    fixtures = goal_model.open_fixtures(read_raw(spark, data_dir)["matches"])
+    return goal_model.project_season_points(fixtures, sides, goal_model.fit_goal_model(sides, blocks))
 
 
 def match_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +60,7 @@ def starting_lineup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team seasons of all leagues in five playing profiles."""
-    return styles.team_style_clusters(team_results(spark, data_dir))
+    return styles.team_style_clusters(team_results(match_results(spark, data_dir)))
 
 
 def unusual_match_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.ordered import largest_group
 from matchmart.operators.reshape import one_row_each
-from matchmart.session import max_group_rows, ship_with_tasks
+from matchmart.operators.skew import has_hot_group
+from matchmart.session import ship_with_tasks
 from matchmart.storage.scratch import materialize, share
 
 ship_with_tasks(__name__)
@@ -27,10 +27,9 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     Each value of the non-null `scope` columns is a graph of its own. The result has `scope`, `node` and
     `component`, the least node that can be reached. An edge from a node to itself is ignored.
     """
-    limit = max_group_rows(edges.sparkSession)
     edges = _simple_graph(edges, scope)
     passes: list[DataFrame] = []
-    while largest_group(edges, scope) > limit:
+    while has_hot_group(edges, scope):
         passes.append(_choose_targets(edges, scope, seed=len(passes)))
         edges = _simple_graph(_move_ends(edges, passes[-1], scope), scope)
     labels = _label_bounded_graphs(edges, scope)

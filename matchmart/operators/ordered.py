@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchmart.operators.skew import has_hot_group
 from matchmart.session import max_group_rows
 from matchmart.storage.scratch import is_small, materialize, share
 
@@ -107,11 +108,6 @@ def preceding(value: Column, count: int) -> Measure:
     )
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows of the most frequent key."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, each group in order. Start with `of`, `add` measures, then take the `rows`."""
@@ -128,7 +124,7 @@ class OrderedGroups:
             if is_small(rows):
                 return cls(rows, whole_groups, False)
             rows = share(rows)
-            if largest_group(rows, keys) <= max_group_rows(rows.sparkSession):
+            if not has_hot_group(rows, keys):
                 return cls(rows, whole_groups, False)
         return cls(_slice(rows, keys, order), Window.partitionBy("_slice").orderBy("_place"), True)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.keys import without_keys
+from matchmart.operators.keys import with_keys, without_keys
 from matchmart.operators.nested import flatten, split_documents
 from matchmart.operators.reshape import stack_named
 from matchmart.plans.steps import write_each
@@ -46,7 +46,7 @@ def describe_append(before: Tables, offered: Tables, after: Tables) -> DataFrame
         for stage, tables in stages.items()
     }
     return (
-        stack_named(keys, "stage")
+        with_keys(stack_named(keys, "stage"), keys["rows_offered"].select(PARENT_KEY))
         .groupBy("table_name", PARENT_KEY)
         .agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages])
         .where(F.col("rows_offered") > 0)

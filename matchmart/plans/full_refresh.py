@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import LENIENT, STRICT
 from matchmart.marts.catalog import MODELS, REPORTS
-from matchmart.operators.reshape import record, stack_named
+from matchmart.operators.reshape import stack_named
 from matchmart.plans.steps import write_each
-from matchmart.sources.layout import discover_layout
-from matchmart.sources.responses import for_loading, rejected, with_documents
+from matchmart.sources.layout import split_responses
 from matchmart.sources.tables import Tables, stored_raw
 from matchmart.storage.csv_files import read_csv_fields, write_csv
 from matchmart.storage.files import Folder
-from matchmart.storage.scratch import materialize
 from matchmart.storage.warehouse import Warehouse
 
 
@@ -26,20 +24,10 @@ def extract_load(responses: DataFrame, warehouse: Warehouse) -> None:
     The documents decide which tables and columns there are. A table of an earlier load for which they have
     no list is emptied.
     """
-    layout = discover_layout(responses)
-    parsed = for_loading(with_documents(responses, layout.object_type()))
-    rows_by_table = F.transform("documents", lambda document: record(layout.tables(document)))
-    # Staged in columns, the bodies are parsed once and each table reads only its own part.
-    staged = materialize(parsed.withColumn("documents", rows_by_table))
-    names = staged.schema["documents"].dataType.elementType.names
-
-    def write(name: str) -> None:
-        per_document = staged.select(F.explode(F.col("documents")[name]).alias("rows"))
-        warehouse.raw.table(name).overwrite(per_document.select(F.inline("rows")))
-
-    warehouse.quarantine.table("responses").overwrite(rejected(staged))
-    write_each(warehouse.spark, "raw table", names, write)
-    for name in set(warehouse.raw.table_names()).difference(names):
+    tables, rejected = split_responses(responses)
+    warehouse.quarantine.table("responses").overwrite(rejected)
+    write_each(warehouse.spark, "raw table", tables, lambda name: warehouse.raw.table(name).overwrite(tables[name]))
+    for name in set(warehouse.raw.table_names()).difference(tables):
         warehouse.raw.table(name).truncate()
 
 

@@ -61,7 +61,8 @@ def lineup_audit(results: DataFrame, lineups: DataFrame) -> DataFrame:
     on_both_sides = F.bool_or(on_side["home"]) & F.bool_or(on_side["away"])
     shared_players = F.count_if(F.col("on_both_sides") & football.is_identified("player_id"))
     counts = (
-        lineups.groupBy("match_id", "player_id")
+        lineups.join(results, "match_id", "left_semi")
+        .groupBy("match_id", "player_id")
         .agg(*per_player("home"), *per_player("away"), on_both_sides.alias("on_both_sides"))
         .groupBy("match_id")
         .agg(*per_match("home"), *per_match("away"), shared_players.alias("shared_players"))

@@ -13,6 +13,8 @@ SMALL_INPUT_BYTES = "spark.matchmart.smallInputBytes"
 RUNTIME_SETTINGS = {
     # Split a hot join key even if the aggregation after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash table instead of by sorting wherever each partition of one side proves small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # An object that repeats a key is valid JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -50,7 +52,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def small_input_bytes(spark: SparkSession) -> int:
     """The input size up to which computing something twice is cheaper than storing or measuring it."""
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(8 * 1024 * 1024)))
 
 
 def ship_with_tasks(module_name: str) -> None:

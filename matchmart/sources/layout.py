@@ -17,7 +17,9 @@ from matchmart.functions.json_text import scalar_text
 from matchmart.functions.text import blank_to_null
 from matchmart.operators.nested import require_distinct
 from matchmart.operators.reshape import record
+from matchmart.sources.responses import for_loading, rejected, with_documents
 from matchmart.sources.shapes import ELEMENT, document_shapes
+from matchmart.storage.scratch import materialize
 
 PARENT_TABLE = "matches"
 PARENT_KEY = "match_id"
@@ -35,29 +37,18 @@ class Layout:
     element: "Layout | None" = None
 
     def object_type(self) -> StructType:
-        return StructType([StructField(key, child._parsed_type()) for key, child in self.fields.items()])
-
-    def tables(self, document: Column) -> dict[str, Column]:
-        """For each table, the array of raw rows that a document of `object_type` adds to it."""
-        columns = self._columns(document, PARENT_TABLE)
-        tables = {PARENT_TABLE: F.array(record(columns))}
-        for name, node, value in self._walk(document):
-            if node.element is not None:
-                require_distinct([*tables, name], "the set of tables")
-                elements = value.try_cast(ArrayType(node.element.object_type()))
-                tables[name] = node.element._child_rows(elements, name, columns[PARENT_KEY])
-        return tables
-
-    def _child_rows(self, elements: Column, table: str, parent_key: Column) -> Column:
-        def row(element: Column) -> Column:
-            columns = self._columns(element, table)
-            require_distinct([*columns, PARENT_KEY], f"table {table}, which also gets its parent's key")
-            return record({**columns, PARENT_KEY: parent_key})
-
-        return F.transform(F.array_compact(elements), row)
-
-    def _columns(self, struct: Column, table: str) -> dict[str, Column]:
-        """An object's scalars outside lists. Paths that join to the same name share a column."""
+        """The type to parse an object at this path with. Parquet cannot hold a struct without fields."""
+        fields = self.fields or {"nothing": Layout()}
+        return StructType([StructField(key, child._parsed_type()) for key, child in fields.items()])
+
+    def lists(self, document: Column) -> dict[str, tuple["Layout", Column]]:
+        """For each child table, the layout of its elements and their array in a parsed document."""
+        found = [(name, node.element, value) for name, node, value in self._walk(document) if node.element]
+        require_distinct([PARENT_TABLE, *(name for name, _, _ in found)], "the set of tables")
+        return {name: (element, value.try_cast(ArrayType(element.object_type()))) for name, element, value in found}
+
+    def columns(self, struct: Column, table: str) -> dict[str, Column]:
+        """A parsed object's scalars outside lists, as raw text. Paths of the same name share a column."""
         sources = defaultdict(list)
         for name, node, value in self._walk(struct):
             if node.is_scalar or not node._readings():
@@ -102,3 +93,34 @@ def discover_layout(responses: DataFrame) -> Layout:
             node = node._step(key)
         node.is_scalar |= json_type not in ("list", "null")
     return root
+
+
+def split_responses(responses: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The raw tables that the good responses make, by name, and the `rejected` responses.
+
+    The parsed documents are staged in columns, so that each table reads only its own part of them.
+    """
+    layout, document, element = discover_layout(responses), F.col("document"), F.col("element")
+    lists = layout.lists(document)
+    child_columns = {name: node.columns(element, name) for name, (node, _) in lists.items()}
+    for name, columns in child_columns.items():
+        require_distinct([*columns, PARENT_KEY], f"table {name}, which also gets its parent's key")
+
+    parts = {name: elements for name, (_, elements) in lists.items()}
+    parts[PARENT_TABLE] = F.when(document.isNotNull(), record(layout.columns(document, PARENT_TABLE)))
+    staged = materialize(
+        for_loading(with_documents(responses, layout.object_type()))
+        .withColumn("document", F.explode_outer("documents"))
+        .withColumn("parts", record(parts))
+        .drop("documents", "document")
+    )
+
+    parent = F.col("parts")[PARENT_TABLE]
+    tables = {PARENT_TABLE: staged.where(parent.isNotNull()).select(f"parts.{PARENT_TABLE}.*")}
+    for name, columns in child_columns.items():
+        tables[name] = (
+            staged.select(parent[PARENT_KEY].alias(PARENT_KEY), F.explode(F.col("parts")[name]).alias("element"))
+            .where(element.isNotNull())
+            .select(*[column.alias(column_name) for column_name, column in columns.items()], PARENT_KEY)
+        )
+    return tables, rejected(staged.drop("parts"))

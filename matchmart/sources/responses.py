@@ -26,7 +26,7 @@ def with_documents(responses: DataFrame, document: StructType = DOCUMENT) -> Dat
     outcome = (
         F.when(status.isNull(), "request_error")
         .when(status != HTTP_OK, "http_error")
-        .when(is_good(), "ok")
+        .when(F.isnotnull("documents"), "ok")
         .otherwise("bad_body")
     )
     return spread(responses).select("*", computed_once({"documents": documents})).withColumn("outcome", outcome)
@@ -38,7 +38,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
 
 
 def is_good() -> Column:
-    return F.col("documents").isNotNull()
+    return F.col("outcome") == "ok"
 
 
 def for_loading(parsed: DataFrame) -> DataFrame:

@@ -103,8 +103,8 @@ def test_every_reading_of_a_path_gets_its_own_place(warehouse, tmp_path):
     load(
         warehouse,
         tmp_path / "input",
-        {"match_id": 1, "venue": "Old Road", "tags": [], "a.b": {"c`": True}},
-        {"match_id": "", "venue": {"city": " Ys", "gates": [{"no": 1, "at": {"x": 0.5}, "inner": [{}]}, {}, 7]}},
+        {"match_id": 1, "venue": "Old Road", "tags": ["x", {}], "a.b": {"c`": True}},
+        {"match_id": "", "venue": {"city": " Ys", "gates": [{"no": 1, "at": {"x": 0.5}, "inner": [{}]}, {"at": 2}, 7]}},
         {"venue": [{"city": "Ur"}], "venue_city": "Ur", "unset": None},
     )
     tables = {name: [row.asDict() for row in rows.collect()] for name, rows in warehouse.raw.read_all().items()}
@@ -115,9 +115,12 @@ def test_every_reading_of_a_path_gets_its_own_place(warehouse, tmp_path):
             blank | {"venue_city": " Ys"},
             blank | {"venue_city": "Ur"},
         ],
-        "tags": [],
+        "tags": [{"match_id": "1"}],
         "venue": [{"city": "Ur", "match_id": None}],
-        "venue_gates": [{"no": "1", "at_x": "0.5", "match_id": None}, dict.fromkeys(["no", "at_x", "match_id"])],
+        "venue_gates": [
+            {"no": "1", "at": None, "at_x": "0.5", "match_id": None},
+            {"no": None, "at": "2", "at_x": None, "match_id": None},
+        ],
     }
 
 

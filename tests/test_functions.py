@@ -29,7 +29,7 @@ READINGS = {
     "stoppage": {"45+2": 2, "90+": None, "7": None, "1+2+3": 2},
 }
 UNREADABLE = {
-    "long": ["", "-", "1.0", "1e2", "\t1", "1\n", "1 2", "٣", str(2**63)],
+    "long": ["", "-", "1.0", "1e2", "\t1", "1\n", "\x7f1", "1\x7f", "1 2", "٣", str(2**63)],
     "integer": ["2147483648"],
     "date": ["2022-02-30", "2022-8-9", "2022-08", "2022-08-09 10:00", "0000-01-01", "TBC"],
     "time": ["24:00", "9:00", "10:60", "10:00:60"],

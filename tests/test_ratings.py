@@ -85,8 +85,10 @@ def fit_directly(folder: str) -> tuple[dict, dict]:
 
 
 def test_strengths_maximise_the_penalised_likelihood(setting):
-    expected = [(team, *figures) for team, figures in fit_directly(setting[1])[1].items()]
-    assert_same_rows(rows_of(queries.team_goal_model(*setting)), expected, tolerance=1e-7)
+    # Strengths are factors, from under 0.001 to over 30 in the messy data, so their logarithms are compared.
+    fitted = queries.team_goal_model(*setting).select("team_id", "matches_played", F.log("attack"), F.log("defence"))
+    expected = [(team, played, *np.log(pair)) for team, (played, *pair) in fit_directly(setting[1])[1].items()]
+    assert_same_rows(rows_of(fitted), expected, tolerance=1e-7)
 
 
 def points_over_all_scores(own_mean: float, other_mean: float) -> float:
