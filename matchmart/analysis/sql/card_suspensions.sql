@@ -9,15 +9,17 @@ WITH counted AS (
 totals AS (
     SELECT
         *,
-        sum(yellows) OVER (PARTITION BY league_id, league_year, team_id, player_id ORDER BY match_date, match_id)::BIGINT
-            AS yellow_total
+        sum(yellows) OVER (
+            PARTITION BY league_id, league_year, team_id, player_id ORDER BY match_date, match_id
+        )::BIGINT AS yellow_total
     FROM counted
 ),
 schedule AS (
     SELECT
         match_id,
         team_id,
-        lead(match_id) OVER (PARTITION BY league_id, league_year, team_id ORDER BY match_date, match_id) AS next_match_id
+        lead(match_id) OVER (PARTITION BY league_id, league_year, team_id ORDER BY match_date, match_id)
+            AS next_match_id
     FROM team_results
 )
 SELECT

@@ -4,7 +4,9 @@ WITH coaches AS (
     GROUP BY ALL
 ),
 coached AS (
-    SELECT *, coach_id IS DISTINCT FROM lag(coach_id) OVER (PARTITION BY team_id ORDER BY match_date, match_id) AS is_new
+    SELECT
+        *,
+        coach_id IS DISTINCT FROM lag(coach_id) OVER (PARTITION BY team_id ORDER BY match_date, match_id) AS is_new
     FROM team_results JOIN coaches USING (match_id, is_home)
     WHERE coach_id IS NOT NULL
 ),

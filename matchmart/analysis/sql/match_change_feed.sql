@@ -6,7 +6,8 @@ WITH fields AS (
         ]) AS field_name,
         match_id,
         fetched_at,
-        unnest([match_status, match_date, match_time, match_hometeam_score, match_awayteam_score, match_referee]) AS text
+        unnest([match_status, match_date, match_time, match_hometeam_score, match_awayteam_score, match_referee])
+            AS text
     FROM match_documents
     WHERE match_id <> ''
 )

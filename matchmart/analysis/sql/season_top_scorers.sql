@@ -1,5 +1,5 @@
 WITH scored AS (
-    SELECT league_id, league_year, scorer_player_id AS player_id, goal_id, if(is_home_goal, home_team_id, away_team_id) AS team_id
+    SELECT *, scorer_player_id AS player_id, if(is_home_goal, home_team_id, away_team_id) AS team_id
     FROM fact_match_goalscorers JOIN match_results USING (match_id)
     WHERE NOT is_own_goal AND goal_id IS NOT NULL AND scorer_player_id <> 0
 ),

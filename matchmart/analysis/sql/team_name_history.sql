@@ -9,6 +9,12 @@ changes AS (
     FROM daily
     QUALIFY [team_name, badge] IS DISTINCT FROM lag([team_name, badge]) OVER (PARTITION BY team_id ORDER BY day)
 )
-SELECT team_id, row_number() OVER versions AS version_no, team_name, badge, day AS valid_from, lead(day) OVER versions AS valid_to
+SELECT
+    team_id,
+    row_number() OVER versions AS version_no,
+    team_name,
+    badge,
+    day AS valid_from,
+    lead(day) OVER versions AS valid_to
 FROM changes
 WINDOW versions AS (PARTITION BY team_id ORDER BY day)

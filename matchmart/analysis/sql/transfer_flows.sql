@@ -12,5 +12,6 @@ SELECT
     ) AS return_moves,
     min(new.first_date) AS first_date,
     max(new.first_date) AS last_date
-FROM player_team_spells old JOIN player_team_spells new ON new.player_id = old.player_id AND new.spell_no = old.spell_no + 1
+FROM player_team_spells old
+JOIN player_team_spells new ON new.player_id = old.player_id AND new.spell_no = old.spell_no + 1
 GROUP BY old.team_id, new.team_id

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.marts.catalog import run_sql
+from matchmart.marts.catalog import publish_marts, run_sql
 from matchmart.plans import appends, full_refresh, merges
 from matchmart.plans.pulls import fetch_and_log
 from matchmart.plans.standings import StoredStandings
@@ -17,7 +17,7 @@ from matchmart.registry import all_queries
 from matchmart.session import build_session
 from matchmart.sources import pull, tables
 from matchmart.sources.deliveries import newest_match_rows
-from matchmart.sources.service import HttpFetcher
+from matchmart.sources.service import FeedClient, HttpFetcher
 from matchmart.storage.scratch import materialize
 from matchmart.storage.warehouse import Warehouse
 from matchmart.streaming import loads, monitors, scores
@@ -80,7 +80,7 @@ def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
     if ACCESS_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"set {ACCESS_KEY_VARIABLE} to the feed's access key")
     leagues = warehouse.spark.createDataFrame(options.leagues, "string").toDF("league_id")
-    fetcher = HttpFetcher(options.source, os.environ[ACCESS_KEY_VARIABLE])
+    fetcher = HttpFetcher(FeedClient(options.source, os.environ[ACCESS_KEY_VARIABLE]))
     return fetch_and_log(pull.plan_requests(leagues, options.windows), fetcher, warehouse)
 
 
@@ -127,8 +127,9 @@ def analytics(spark: SparkSession, options: Options) -> None:
 
 @_command("statement", "--warehouse", "--output")
 def sql(spark: SparkSession, options: Options) -> None:
-    """Run SQL on the stored marts and raw tables."""
+    """Run SQL on the stored tables, such as dim_teams, analytics.dim_teams or raw_cards."""
     warehouse = Warehouse(spark, options.warehouse)
+    publish_marts(warehouse)
     stored = {**tables.under_input_names(warehouse.raw.read_all()), **warehouse.marts.read_all()}
     _deliver(run_sql(spark, stored, options.statement), options)
 
@@ -161,6 +162,12 @@ def refresh_standings(spark: SparkSession, options: Options) -> None:
     StoredStandings(Warehouse(spark, options.warehouse)).merge(changed)
 
 
+@_command("--warehouse")
+def rebuild_standings(spark: SparkSession, options: Options) -> None:
+    """Rank all league seasons again, after another job has changed the raw matches."""
+    StoredStandings(Warehouse(spark, options.warehouse)).rebuild()
+
+
 @_command(*_SOURCE, "--warehouse")
 def backfill(spark: SparkSession, options: Options) -> None:
     """Overwrite the league seasons of the raw matches that the source has documents for."""

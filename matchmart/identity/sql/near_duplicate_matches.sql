@@ -7,7 +7,11 @@ WITH members AS (
     )
     QUALIFY size >= 11
 )
-SELECT a.match_id AS match_a, b.match_id AS match_b, count(*) AS shared, shared / (a.size + b.size - shared) AS similarity
+SELECT
+    a.match_id AS match_a,
+    b.match_id AS match_b,
+    count(*) AS shared,
+    shared / (a.size + b.size - shared) AS similarity
 FROM members a JOIN members b USING (is_home_lineup, player_id)
 WHERE a.match_id < b.match_id
 GROUP BY a.match_id, b.match_id, a.size, b.size

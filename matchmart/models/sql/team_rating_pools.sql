@@ -3,7 +3,9 @@ links AS (SELECT DISTINCT league_year, team_id, opponent_id FROM team_results),
 reach AS (
     SELECT league_year, team_id, team_id AS origin FROM links GROUP BY ALL HAVING team_id < min(opponent_id)
     UNION
-    SELECT league_year, opponent_id, origin FROM reach JOIN links USING (league_year, team_id) WHERE origin < opponent_id
+    SELECT league_year, opponent_id, origin
+    FROM reach JOIN links USING (league_year, team_id)
+    WHERE origin < opponent_id
 ),
 members AS (SELECT league_year, team_id, min(origin) AS pool_id FROM reach GROUP BY ALL),
 pools AS (

@@ -5,7 +5,10 @@ WITH elements AS (
     WHERE l.json_type = 'list' AND element.type = 'OBJECT'
 ),
 raw_matches AS (
-    PIVOT (SELECT response_id, doc_no, field.key, field.value FROM pulled_documents LEFT JOIN json_each(doc) field ON true)
+    PIVOT (
+        SELECT response_id, doc_no, field.key, field.value
+        FROM pulled_documents LEFT JOIN json_each(doc) field ON true
+    )
     ON key IN (
         match_id, country_id, country_name, league_id, league_year, match_date, match_time, match_status, match_round,
         match_hometeam_id, match_hometeam_name, team_home_badge, match_hometeam_score, match_hometeam_halftime_score,

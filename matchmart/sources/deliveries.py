@@ -1,7 +1,6 @@
 """The live feed, which delivers a match again and again as it changes."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from matchmart.functions.text import blank_to_null
 from matchmart.operators.nested import flatten

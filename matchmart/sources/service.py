@@ -1,12 +1,12 @@
 """Asking the feed's HTTP service, from the executors."""
 
+import json
 import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
-from json import loads
 from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
@@ -36,8 +36,8 @@ def http_get(url: str) -> tuple[int, str]:
 
 
 @dataclass(frozen=True)
-class HttpFetcher:
-    """Makes the requests over at most `connections` tasks, and retries each with a growing pause.
+class FeedClient:
+    """Makes requests one after another, and retries each with a growing pause.
 
     The access key appears in nothing that is returned, stored or raised.
     """
@@ -46,16 +46,10 @@ class HttpFetcher:
     access_key: str = field(repr=False)
     max_attempts: int = 4
     first_pause_seconds: float = 1.0
-    connections: int = 8
     get: Callable[[str], tuple[int, str]] = http_get
 
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        numbered = requests.withColumn("request_id", F.xxhash64("league_id", "date_from", "date_to"))
-        attempts = numbered.repartition(self.connections, "request_id").mapInArrow(self._fetch_all, RESPONSE)
-        # The answers are stored at once, so that no later step can cause the service to be asked again.
-        return materialize(attempts.withColumn("response_id", F.xxhash64("request_id", "fetched_at")))
-
-    def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every attempt for every request, as responses."""
         schema = to_arrow_schema(RESPONSE)
         for batch in batches:
             for request in batch.to_pylist():
@@ -92,8 +86,22 @@ class HttpFetcher:
         return re.sub(f"{re.escape(quote_plus(self.access_key))}|{re.escape(self.access_key)}", "***", text)
 
 
+@dataclass(frozen=True)
+class HttpFetcher:
+    """Shares the requests out among at most `connections` tasks, each with its own copy of the client."""
+
+    client: FeedClient
+    connections: int = 8
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        numbered = requests.withColumn("request_id", F.xxhash64("league_id", "date_from", "date_to"))
+        attempts = numbered.repartition(self.connections, "request_id").mapInArrow(self.client.answer, RESPONSE)
+        # The answers are stored at once, so that no later step can cause the service to be asked again.
+        return materialize(attempts.withColumn("response_id", F.xxhash64("request_id", "fetched_at")))
+
+
 def _is_json_array(body: str) -> bool:
     try:
-        return isinstance(loads(body), list)
+        return isinstance(json.loads(body), list)
     except ValueError:
         return False

@@ -87,7 +87,11 @@ class Table:
 
     def read_as(self, schema: StructType) -> DataFrame:
         """The table with exactly these columns. One that it lacks is null, and an absent table is empty."""
-        return self._scan(schema, self._current().paths)
+        return self._scan(schema, self.paths())
+
+    def paths(self) -> Sequence[str]:
+        """The Parquet folders and files that make up the table now, for tools outside this library."""
+        return self._current().paths
 
     def start_from(self, parquet_path: str, schema: StructType) -> None:
         """Make the table a copy of existing Parquet data. The files are shared, and are never changed."""
@@ -132,7 +136,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of stopped writes, which the table does not need."""
-        in_use = {name for path in self._current().paths for name in path.split("/")[-2:]}
+        in_use = {name for path in self.paths() for name in path.split("/")[-2:]}
         names = set(self.folder.names()) - in_use - {"versions"}
         return [(self.folder / name).path for name in sorted(names)]
 

@@ -123,7 +123,9 @@ def test_styles_are_compact_groups(spark, folder):
 
 def test_planted_oddities_lead_the_review(spark, tmp_path):
     tables = raw_tables(data_dir("sf0.001"))
-    single = "SELECT match_key FROM typed_matches SEMI JOIN match_results USING (match_id) GROUP BY ALL HAVING count(*) = 1"
+    single = """
+        SELECT match_key FROM typed_matches SEMI JOIN match_results USING (match_id) GROUP BY ALL HAVING count(*) = 1
+    """
     [rout], [brawl], [finale], [reserves] = sorted(sql_rows(data_dir("sf0.001"), single))[10:50:10]
     next(row for row in tables["raw_matches"] if row["match_id"] == rout)["match_hometeam_score"] = "19"
     for number in range(25):
@@ -134,7 +136,7 @@ def test_planted_oddities_lead_the_review(spark, tmp_path):
 
     review = queries.unusual_match_review(spark, write_tables(tmp_path, **tables))
     assert_same_rows(
-        [(str(match_id), reason) for match_id, reason in rows_of(review.where("review_rank <= 4"), "match_id", "reason")],
+        rows_of(review.where("review_rank <= 4").selectExpr("string(match_id)", "reason")),
         [(rout, "goals"), (brawl, "cards"), (finale, "late_goals"), (reserves, "rare_starters")],
     )
     results = sql_rows(data_dir("sf0.001"), "SELECT match_id FROM match_results")

@@ -82,8 +82,8 @@ def test_the_three_steps_run_as_commands_of_their_own(spark, season_dir, tmp_pat
     cli.main(["analytics", "--reports", str(tmp_path / "reports"), *warehouse])
     assert reports_in(tmp_path / "reports") == REPORTS
 
-    cli.main(["sql", "SELECT count(*) * 1000 FROM fact_matches", *warehouse])
-    assert "7000" in capsys.readouterr().out
+    cli.main(["sql", "SELECT count(*) FROM analytics.fact_matches JOIN raw_cards USING (match_id)", *warehouse])
+    assert "|3 " in capsys.readouterr().out
 
 
 def test_a_stopped_run_is_repaired_by_running_it_again(spark, warehouse, season_dir, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from matchmart.plans.pulls import NothingPulled, fetch_and_log
 from matchmart.sources import landing
 from matchmart.sources.pull import plan_requests, pull
-from matchmart.sources.service import HttpFetcher
+from matchmart.sources.service import FeedClient, HttpFetcher
 from matchmart.sources.tables import read_responses
 from tests.support import assert_same_rows, rows_of
 
@@ -33,7 +33,7 @@ def fetcher(tmp_path) -> HttpFetcher:
             return [(429, f"too many for {KEY}"), (200, '[{"match_id"')][attempt - 1]
         return 200, json.dumps([None, {"match_id": name}])
 
-    return HttpFetcher("https://feed.invalid/", KEY, first_pause_seconds=0, connections=2, get=get)
+    return HttpFetcher(FeedClient("https://feed.invalid/", KEY, first_pause_seconds=0, get=get), connections=2)
 
 
 def requests_for(spark, *leagues):
@@ -57,7 +57,7 @@ def test_the_access_key_is_in_nothing_that_is_kept(spark, fetcher, warehouse):
     responses = fetch_and_log(requests_for(spark, "flaky", "down"), fetcher, warehouse)
     kept = [rows_of(rows) for rows in (responses, *warehouse.logs.read_all().values())]
     assert [len(rows) for rows in kept] == [14, 2, 14]
-    assert "made" not in repr([fetcher.base_url, *kept]) and KEY not in repr(fetcher)
+    assert "made" not in repr([fetcher, *kept])
 
 
 def test_a_pull_without_any_success_is_an_error(spark, fetcher, warehouse):
