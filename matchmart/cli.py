@@ -189,6 +189,15 @@ def query(spark: SparkSession, options: Options) -> None:
     _deliver(all_queries()[options.query](spark, options.data), options)
 
 
+@_command("--warehouse")
+def compact(spark: SparkSession, options: Options) -> None:
+    """Merge the files of every table that has been appended to."""
+    for schema in Warehouse(spark, options.warehouse).schemas:
+        for table in map(schema.table, schema.table_names()):
+            if len(table.paths()) > 1:
+                table.compact()
+
+
 @_command("--warehouse")
 def list_unused(spark: SparkSession, options: Options) -> None:
     """Name the warehouse's folders that may be deleted once no job is running."""

@@ -107,6 +107,17 @@ def fact_matches_one_coach(raw: Tables) -> DataFrame:
     return typed_matches(matches).withColumn("outcome", football.outcome())
 
 
+def counted_fact_matches(raw: Tables) -> DataFrame:
+    """`fact_matches` in which a repeated coach row raises a row's number of `copies` instead of adding rows."""
+    matches = raw["matches"].withColumn("copies", F.lit(1))
+    for side in SIDES:
+        coach_id = LENIENT.long("player_key").alias(f"{side}_coach_id")
+        coaches = share(raw[f"lineup_{side}_coach"].groupBy("match_id", coach_id).count())
+        copies = F.col("copies") * F.coalesce("count", F.lit(1))
+        matches = matches.join(coaches, "match_id", "left").withColumn("copies", copies).drop("count")
+    return typed_matches(matches).withColumn("outcome", football.outcome())
+
+
 def weighted_matches(raw: Tables) -> DataFrame:
     """`fact_matches` for those who need no coach: each raw row once, with its number of `copies` there."""
     multiplied = share(coaches_per_match(raw).where(F.col("fan_out") > 1).select("match_id", "fan_out"))

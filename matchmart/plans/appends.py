@@ -25,8 +25,10 @@ def append_unseen(table: Table, rows: DataFrame, *key: str, batch: Batch | None
     """Append the rows whose key the table does not hold yet, without deduplicating them.
 
     A null key counts as held if any stored row has one, so offering the same rows again adds nothing.
+    The table's keys are narrowed down to the offered ones first, so a small load never shuffles a large table.
     """
-    table.append(without_keys(rows, table.read_as(rows.select(*key).schema)), batch)
+    offered = rows.select(*key)
+    table.append(without_keys(rows, with_keys(table.read_as(offered.schema), offered)), batch)
 
 
 def append_new_matches(offered: Tables, warehouse: Warehouse) -> None:

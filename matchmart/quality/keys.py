@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from matchmart.functions.parsing import LENIENT
 from matchmart.marts import facts
 from matchmart.marts.catalog import MODELS
-from matchmart.operators.keys import with_keys
-from matchmart.operators.reshape import one_row_each, stack_named
+from matchmart.operators.reshape import stack_named
 from matchmart.sources.tables import Tables
+from matchmart.storage.scratch import share
 
 INTENDED_KEYS = {
     "fact_matches": "match_id",
@@ -29,10 +29,13 @@ def duplicate_keys(raw: Tables) -> DataFrame:
     """The facts' keys that are null or occur more than once. One distinct row means a plain reload."""
 
     def check(table: str, key: str) -> DataFrame:
-        fact = MODELS[table](raw, LENIENT)
+        if table == "fact_matches":
+            fact = facts.counted_fact_matches(raw)
+        else:
+            fact = MODELS[table](raw, LENIENT).withColumn("copies", F.lit(1))
         return (
-            fact.groupBy(*fact.columns)
-            .agg(F.count("*").alias("copies"))
+            fact.groupBy(*fact.drop("copies").columns)
+            .agg(F.sum("copies").alias("copies"))
             .groupBy(F.col(key).cast("string").alias("key_value"))
             .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
             .where(F.isnull("key_value") | (F.col("row_count") > 1))
@@ -45,25 +48,25 @@ def orphans(raw: Tables) -> DataFrame:
     """The ids in the facts that `fact_matches` or `dim_players` lack, so that reports lose their rows."""
 
     def pointers(table: str) -> DataFrame:
-        columns = [
-            {"column_name": F.lit(column), "kind": F.lit(kind), "id": column}
+        fact = MODELS[table](raw, LENIENT)
+        counts = {
+            column: fact.groupBy(F.col(column).alias("id")).count().withColumn("kind", F.lit(kind))
             for column, kind in FOREIGN_KEYS[table].items()
-        ]
-        return MODELS[table](raw, LENIENT).select(one_row_each(*columns))
+        }
+        return stack_named(counts, "column_name")
 
     # The ids of the two marts are found without building either.
-    matches = raw["matches"].select("match_id").dropna()
+    matches = raw["matches"].select("match_id")
+    players = facts.listed_players(raw).join(share(matches.distinct()), "match_id", "left_semi")
     known = {
         "match": matches.select(LENIENT.long("match_id").alias("id")),
-        "player": with_keys(facts.listed_players(raw), matches).select(LENIENT.long("player_key").alias("id")),
+        "player": players.select(LENIENT.long("player_key").alias("id")),
     }
     return (
         stack_named({table: pointers(table) for table in FOREIGN_KEYS}, "table_name")
         .where(F.isnotnull("id"))
-        .groupBy("table_name", "column_name", "kind", "id")
-        .agg(F.count("*").alias("row_count"))
         .join(stack_named(known, "kind").distinct(), ["kind", "id"], "left_anti")
-        .select("table_name", "column_name", F.col("id").alias("missing_id"), "row_count")
+        .select("table_name", "column_name", F.col("id").alias("missing_id"), F.col("count").alias("row_count"))
     )
 
 

@@ -1,6 +1,6 @@
 """Checks of single raw values."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import LENIENT, stoppage_text
 from matchmart.operators.reshape import record, stack_named
-from matchmart.schemas import TEXT_WIDTH
+from matchmart.schemas import GOAL_FIELDS, TEXT_WIDTH
 from matchmart.sources.tables import Tables
 
 # The columns that some mart reads as 32-bit integers. All other numbers may have 64 bits.
 NARROW_INTEGERS = {"country_id", "match_hometeam_id", "match_awayteam_id", "lineup_number", "lineup_position"}
 
 
-def _is_unreadable(table: str, column: str) -> Column | None:
+def _is_unreadable(column: str, is_goal: bool) -> Column | None:
     """Whether the marts fail to type a non-null value of this column; None for free text."""
     if column == "match_date":
         return LENIENT.date(column).isNull()
@@ -25,34 +25,38 @@ def _is_unreadable(table: str, column: str) -> Column | None:
         return LENIENT.integer(column).isNull()
     if column in ("match_round", "player_key") or column.endswith(("_id", "_score")):
         return LENIENT.long(column).isNull()
-    if table.endswith("goalscorer") and column == "time":
+    if is_goal and column == "time":
         bad_stoppage = stoppage_text(column).isNotNull() & LENIENT.stoppage(column).isNull()
         return LENIENT.minute(column).isNull() | bad_stoppage
     return None
 
 
+@cache
+def _checks(column: str, is_goal: bool, width: int) -> list[tuple[Column, Column]]:
+    """For each problem that a column can have: whether a row has it, and its description."""
+    tests = {"too_long": F.length(column) > width}
+    if (is_unreadable := _is_unreadable(column, is_goal)) is not None:
+        tests["unreadable"] = F.isnotnull(column) & is_unreadable
+    return [
+        (fails, record({"column_name": F.lit(column), "problem": F.lit(problem), "value": column}))
+        for problem, fails in tests.items()
+    ]
+
+
 def offending_rows(raw: Tables, width: int = TEXT_WIDTH) -> DataFrame:
     """The raw rows that would stop a width-limited load or a strict mart build.
 
     Each has its `table_name`, the whole `row` as JSON, and its `problems` by column.
     """
 
-    def check(table: str) -> DataFrame:
-        tests: dict[tuple[str, str], Column] = {}
-        for column in raw[table].columns:
-            tests[column, "too_long"] = F.length(column) > width
-            if (is_unreadable := _is_unreadable(table, column)) is not None:
-                tests[column, "unreadable"] = F.isnotnull(column) & is_unreadable
-        problems = [
-            F.when(fails, record({"column_name": F.lit(column), "problem": F.lit(problem), "value": column}))
-            for (column, problem), fails in tests.items()
-        ]
-        offenders = raw[table].where(reduce(or_, tests.values()))
-        return offenders.select(
-            F.to_json(F.struct("*")).alias("row"), F.array_compact(F.array(*problems)).alias("problems")
-        )
-
-    return stack_named({table: check(table) for table in raw}, "table_name")
+    def offenders(rows: DataFrame) -> DataFrame:
+        is_goal = set(GOAL_FIELDS) <= set(rows.columns)
+        checks = [check for column in rows.columns for check in _checks(column, is_goal, width)]
+        problems = F.array_compact(F.array(*[F.when(fails, description) for fails, description in checks]))
+        has_problem = reduce(or_, [fails for fails, _ in checks])
+        return rows.where(has_problem).select(F.to_json(F.struct("*")).alias("row"), problems.alias("problems"))
+
+    return stack_named({table: offenders(rows) for table, rows in raw.items()}, "table_name")
 
 
 def count_problems(offenders: DataFrame) -> DataFrame:

@@ -101,6 +101,10 @@ class Table:
         """Replace the table's rows and columns."""
         self._commit(self._current(), rows.schema, [self._write(rows).path])
 
+    def compact(self) -> None:
+        """Write the same rows into files of a good size, after many small appends."""
+        self.overwrite(self.read().hint("rebalance"))
+
     def truncate(self) -> None:
         """Leave an existing table with its columns and without rows."""
         self._commit(self._current(), self.read().schema, [])
@@ -225,6 +229,7 @@ class Warehouse:
         self.live = Schema(self.folder / "live")
         self.logs = Schema(self.folder / "logs")
         self.quarantine = Schema(self.folder / "quarantine")
+        self.schemas = (self.raw, self.marts, self.live, self.logs, self.quarantine)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -233,5 +238,4 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """What an operator may delete once no job is running."""
-        schemas = (self.raw, self.marts, self.live, self.logs, self.quarantine)
-        return [path for schema in schemas for path in schema.unused_folders()]
+        return [path for schema in self.schemas for path in schema.unused_folders()]

@@ -67,6 +67,10 @@ def test_each_batch_of_each_stream_is_taken_once(spark, warehouse):
         table.append(spark.range(number, number + 1), batch)
     assert (ids(table), table.version()) == ([0, 2, 3, 4, 6], 5)
 
+    table.compact()
+    table.append(spark.range(9), Batch("b", 1))
+    assert (ids(table), len(table.read().inputFiles())) == ([0, 2, 3, 4, 6], 1)
+
 
 def test_replacing_keys_rewrites_only_their_files(splitting, tmp_path):
     table = Warehouse(splitting, str(tmp_path / "100% spaced")).raw.table("numbers")
