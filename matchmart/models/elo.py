@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchmart.models.blocks import TeamBlocks
 from matchmart.session import max_group_rows, ship_with_tasks
-from matchmart.storage.scratch import materialize
+from matchmart.storage.scratch import discard, materialize
 
 ship_with_tasks(__name__)
 
@@ -73,6 +73,7 @@ def _settle(placed: DataFrame) -> DataFrame:
         border = materialize(_revise(border, history))
         if border.where(F.col("error") > TOLERANCE).isEmpty():
             return history
+        discard(history)
         border = border.drop("error")
 
 

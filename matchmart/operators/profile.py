@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from matchmart.functions.text import named
 from matchmart.operators.reshape import union_all
 
 
@@ -14,14 +15,13 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Every table is scanned once, and equal values are merged before they are shuffled.
     """
-    columns: list[tuple[int, str, str]] = []
-    cells = []
+    columns, cells = [], []
     for table_name, rows in tables.items():
-        first_no = len(columns)
-        columns += [(first_no + place, table_name, name) for place, name in enumerate(rows.columns)]
-        texts = F.array(*[named(name).cast("string") for name in rows.columns])
-        values = rows.select(F.posexplode(texts).alias("place", "value"))
-        cells.append(values.select((F.col("place") + first_no).alias("column_no"), "value"))
+        texts = rows.to(StructType([StructField(name, StringType()) for name in rows.columns]))
+        values = texts.select(F.posexplode(F.array("*")).alias("place", "value"))
+        cells.append(values.select((F.col("place") + len(columns)).alias("column_no"), "value"))
+        for name in rows.columns:
+            columns.append({"column_no": len(columns), "table_name": table_name, "column_name": name})
     figures = (
         union_all(cells)
         .groupBy("column_no", "value")
@@ -33,6 +33,5 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count("value").alias("distinct_values"),
         )
     )
-    listing = F.array(*[F.struct(*map(F.lit, column)) for column in columns])
-    names = figures.sparkSession.tvf.inline(listing).toDF("column_no", "table_name", "column_name")
+    names = figures.sparkSession.createDataFrame(pa.Table.from_pylist(columns))
     return names.join(figures, "column_no", "left").drop("column_no").fillna(0)

@@ -100,6 +100,7 @@ def _sweep(
     )
     loaded = state.join(outside, "node", "left").fillna(0.0, ["outside"])
     schema = loaded.withColumn("solved", F.lit(None).cast("double")).schema
+    # Both sides descend from the nodes. Fresh columns keep Spark from taking their `block` for the same one.
     links = inner.toDF(*inner.columns)
     return loaded.groupBy("block").cogroup(links.groupBy("block")).applyInPandas(solve, schema)
 

@@ -67,8 +67,7 @@ def refresh_league_seasons(responses: DataFrame, warehouse: Warehouse) -> DataFr
     quarantine.overwrite(pulled.where(~is_placed).withColumn("reason", F.lit("no league or season")))
     placed = pulled.where(is_placed)
     before = target.read_as(MATCH)
-    # Sorted rows keep a league season in few files, which are all that its next refresh has to touch.
-    target.replace(placed.select(*LEAGUE_SEASON), placed.orderBy("league_year", "league_id", "match_id"))
+    target.replace(placed.select(*LEAGUE_SEASON), placed, sort_by=["league_year", "league_id", "match_id"])
 
     stage = F.col("stage")
     finished_match = F.when((stage == "after") & football.is_finished(), F.col("match_id"))

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from matchmart.storage.files import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
@@ -28,7 +28,7 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new, empty folder on shared storage, which is removed when the application ends."""
     folder = OwnFolder(Folder(spark, _shared_root(spark)), "matchmart")
     folder.remove_at_exit()
@@ -59,13 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     need and are planned with the true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark).path
-    rows.write.mode("append").parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    _materialized.add(stored)
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _materialized[stored] = folder
     return stored
 
 
+def discard(stored: DataFrame) -> None:
+    """Free the space of a result of `materialize` that nothing will read again."""
+    _materialized.pop(stored).remove()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` reads is within the small-input limit. An unknown size counts as large."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -7,7 +7,7 @@ done. Here every write goes to a new folder and counts only once a small numbere
     <warehouse>/<schema>/<generation>/<table>/versions/<number>.json
 
 Files that were ever part of a table are never changed or removed, so running readers are safe. A table
-has one writer at a time; of two that race, the second fails instead of undoing the first.
+takes one writer at a time; a writer that finds its version number taken fails instead of undoing the other.
 """
 
 import json
@@ -121,11 +121,14 @@ class Table:
         else:
             self._commit(current, schema, [*current.paths, written.path], batch)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
         """Take out every row that has one of `keys` and put in `rows`, as one change.
 
         Only the files that hold such a key are written again; the others are carried over as they are.
         A small table is written again as a whole, which keeps it from crumbling into tiny files.
+        Sorting what is written by the key gathers each key in few files, for the next replacement to touch.
         """
         current = self._current()
         if current.includes(batch):
@@ -136,7 +139,8 @@ class Table:
         rows = rows.to(schema)
         if touched:
             rows = without_keys(self._scan(schema, touched), keys).unionByName(rows)
-        self._commit(current, schema, [*untouched, self._write(rows).path], batch)
+        written = self._write(rows.orderBy(*sort_by) if sort_by else rows)
+        self._commit(current, schema, [*untouched, written.path], batch)
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of stopped writes, which the table does not need."""

@@ -71,11 +71,14 @@ def watch_stalled_matches(
     heard = deliveries.where(has_match_id()).select(
         "delivery_id", "match_id", "match_status", F.col("received_at").alias("silent_since")
     )
+    waits = heard.withColumn("resumed_at", F.col("silent_since")).schema
 
     def store(arrived: DataFrame, batch: Batch) -> None:
         table = warehouse.live.table(SILENCES)
-        unanswered = table.read().where(F.isnull("resumed_at")) if table.exists() else arrived.limit(0)
-        timeline = unanswered.select(*arrived.columns).union(arrived).distinct()
+        if table.exists() and arrived.isEmpty():
+            return
+        unanswered = table.read_as(waits).where(F.isnull("resumed_at"))
+        timeline = unanswered.drop("resumed_at").union(arrived).distinct()
         now = arrived.select(F.max("silent_since")).scalar()
         is_alarm = F.coalesce("resumed_at", now) - F.col("silent_since") > F.lit(STALLED_AFTER)
         silences = (
@@ -85,8 +88,7 @@ def watch_stalled_matches(
             .withColumn("is_alarm", is_alarm)
             .where(F.col("is_alarm") | F.isnull("resumed_at"))
         )
-        if not (table.exists() and arrived.isEmpty()):
-            table.replace(unanswered.select("delivery_id"), silences, batch)
+        table.replace(unanswered.select("delivery_id"), silences, batch)
 
     return start_stream(heard, warehouse, SILENCES, store, interval)
 
