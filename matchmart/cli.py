@@ -116,7 +116,7 @@ def transform(spark: SparkSession, options: Options) -> None:
 def resume(spark: SparkSession, options: Options) -> None:
     """Finish a mart build that was stopped."""
     warehouse = Warehouse(spark, options.warehouse)
-    full_refresh.resume_transform(tables.stored_raw(warehouse), warehouse, options.strict)
+    full_refresh.build_missing_marts(tables.stored_raw(warehouse), warehouse, options.strict)
 
 
 @_command("--warehouse", "--reports")

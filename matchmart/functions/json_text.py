@@ -19,8 +19,12 @@ _NEXT_NUMBER = (
 
 # The body is parsed inside an envelope. Text after the body's array makes the envelope invalid, adds a
 # slot to it or closes it before the seal.
+_SEAL = "é"
 _ENVELOPE_START = '{"slots":['
-_ENVELOPE_END = ',null],"sealed":true}'
+_ENVELOPE_END = f',null],"seal":"{_SEAL}"}}'
+
+# Spark 4.1 decodes the text in a variant with the JVM's default charset. A garbled seal gives that away.
+_WRONG_CHARSET = "the JVM would garble the feed's text: start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8"
 
 
 def _quote_fragile_numbers(body: Column) -> Column:
@@ -32,12 +36,13 @@ def object_elements(body: Column, element: StructType) -> Column:
 
     A field whose value does not fit its type is null and leaves the other fields alone.
     """
-    envelope_type = StructType([StructField("slots", ArrayType(ArrayType(element)))]).add("sealed", "boolean")
+    envelope_type = StructType([StructField("slots", ArrayType(ArrayType(element)))]).add("seal", "string")
     text = F.concat(F.lit(_ENVELOPE_START), _quote_fragile_numbers(body), F.lit(_ENVELOPE_END))
 
     def unpack(envelope: Column) -> Column:
-        slots = envelope["slots"]
-        return F.when(envelope["sealed"] & (F.size(slots) == 2), F.array_compact(slots[0]))
+        slots, is_sealed = envelope["slots"], envelope["seal"] == _SEAL
+        is_intact = is_sealed & (F.size(slots) == 2)
+        return F.when(is_intact, F.array_compact(slots[0])).when(~is_sealed, F.raise_error(F.lit(_WRONG_CHARSET)))
 
     # As the argument of a lambda the envelope is parsed once, however often it is referred to.
     return F.transform(F.array(F.try_parse_json(text).try_cast(envelope_type)), unpack)[0]

@@ -30,6 +30,9 @@ REPORTS: Mapping[str, Callable[[Tables], DataFrame]] = {
     ),
 }
 
+# The marts that the reports read.
+REPORT_INPUTS = ("fact_matches", "fact_match_goalscorers", "fact_match_cards", "dim_teams", "dim_players")
+
 
 def unstored_marts(raw: Tables) -> Tables:
     """All marts as plans over the raw tables, of which a query computes only what it uses."""

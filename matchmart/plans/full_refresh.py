@@ -4,11 +4,13 @@ Each step replaces what it wrote before, one whole table or file at a time. A ru
 is repaired by running it again.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import LENIENT, STRICT
-from matchmart.marts.catalog import MODELS, REPORTS
+from matchmart.marts.catalog import MODELS, REPORT_INPUTS, REPORTS
 from matchmart.operators.reshape import stack_named
 from matchmart.plans.steps import write_each
 from matchmart.sources.layout import split_responses
@@ -34,13 +36,15 @@ def extract_load(responses: DataFrame, warehouse: Warehouse) -> None:
 def transform(raw: Tables, warehouse: Warehouse, strict: bool = False) -> None:
     """Drop the mart schema and build all marts. If `strict`, an unreadable value fails its model."""
     warehouse.marts.recreate()
-    resume_transform(raw, warehouse, strict)
+    build_missing_marts(raw, warehouse, strict)
 
 
-def resume_transform(raw: Tables, warehouse: Warehouse, strict: bool = False) -> list[str]:
-    """Build the marts that are absent or unfinished, leave the others alone, and name those built."""
+def build_missing_marts(
+    raw: Tables, warehouse: Warehouse, strict: bool = False, wanted: Iterable[str] = MODELS
+) -> list[str]:
+    """Build the wanted marts that are absent or unfinished, leave the others alone, and name those built."""
     finished = warehouse.marts.table_names()
-    missing = [name for name in MODELS if name not in finished]
+    missing = [name for name in wanted if name not in finished]
 
     def write(name: str) -> None:
         warehouse.marts.table(name).overwrite(MODELS[name](raw, STRICT if strict else LENIENT))
@@ -61,7 +65,7 @@ def describe_build(warehouse: Warehouse, created: list[str]) -> DataFrame:
 
 def write_reports(warehouse: Warehouse, output_dir: str) -> None:
     """Answer the four business questions from the stored marts, each in one sorted CSV file."""
-    marts = {name: warehouse.marts.table(name).read() for name in MODELS}
+    marts = {name: warehouse.marts.table(name).read() for name in REPORT_INPUTS}
     folder = Folder(warehouse.spark, output_dir)
 
     def write(name: str) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmart.marts.catalog import REPORT_INPUTS
 from matchmart.operators.profile import profile_tables
 from matchmart.plans import appends, full_refresh, merges
 from matchmart.plans.standings import StoredStandings, movements
@@ -29,7 +30,7 @@ def transform_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four CSV reports from stored marts; returns the fields of the files."""
     warehouse, output = Warehouse.temporary(spark), scratch_folder(spark) / "reports"
-    full_refresh.transform(read_raw(spark, data_dir), warehouse)
+    full_refresh.build_missing_marts(read_raw(spark, data_dir), warehouse, wanted=REPORT_INPUTS)
     full_refresh.write_reports(warehouse, output.path)
     return full_refresh.read_reports(output)
 

@@ -22,6 +22,7 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state grows with the number of matches, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -28,7 +28,7 @@ def write_csv(sorted_rows: DataFrame, folder: Folder, file_name: str) -> None:
         names = [name for name in parts.names() if name.startswith("part-")]
         names.sort(key=lambda name: int(name.split("-")[1]))
         header = ",".join(sorted_rows.columns) + "\n"
-        folder.write_over(file_name, header, [f"{parts.path}/{name}" for name in names])
+        parts.join_into(folder, file_name, header, names)
     finally:
         parts.remove()
 

@@ -6,6 +6,8 @@ from contextlib import closing
 from functools import cache, cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -48,26 +50,27 @@ class Folder:
         """Make a file appear with all of its text at once. Fails if the name is taken."""
         if self.holds(name):
             raise FileExistsError(f"{self.path}/{name}")
-        self._publish(name, text, (), "NONE")
+        self._publish(self._draft(text), name, if_present="NONE")
 
-    def write_over(self, name: str, text: str, then_files: Sequence[str] = ()) -> None:
-        """Make a file appear at once, holding `text` and then the bytes of `then_files`."""
-        self._publish(name, text, then_files, "OVERWRITE")
-
-    def _publish(self, name: str, text: str, then_files: Sequence[str], if_present: str) -> None:
-        draft = self._hadoop_path(f".{name}.{uuid.uuid4().hex}")
+    def _draft(self, text: str) -> JavaObject:
+        """A new hidden file with this text."""
+        draft = self._hadoop_path(f".draft-{uuid.uuid4().hex}")
         with closing(self._file_system.create(draft)) as output:
             output.write(text.encode())
-            for path in then_files:
-                with closing(self._file_system.open(self._java("org.apache.hadoop.fs.Path")(path))) as part:
-                    self._java("org.apache.commons.io.IOUtils").copyLarge(part, output)
-        rename = self._java("org.apache.hadoop.fs.Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.valueOf(if_present)
+        return draft
+
+    def _publish(self, draft: JavaObject, name: str, if_present: str) -> None:
+        """Give a finished draft its name in this folder, in one step."""
+        rename = "org.apache.hadoop.fs.Options$Rename"
         context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
             self._file_system.getUri(), self._file_system.getConf()
         )
-        context.rename(draft, self._hadoop_path(name), options)
+        context.rename(draft, self._hadoop_path(name), self._array(rename, [self._java(rename).valueOf(if_present)]))
+
+    def _array(self, class_name: str, elements: Sequence[JavaObject]) -> JavaObject:
+        array = self.spark.sparkContext._gateway.new_array(self._java(class_name), len(elements))
+        array[:] = elements
+        return array
 
     @cached_property
     def _file_system(self) -> JavaObject:
@@ -86,6 +89,21 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
 
+    def join_into(self, target: Folder, name: str, text: str, then_files: Sequence[str]) -> None:
+        """Put `text` and then some of this folder's files into one file, in place of any of that name."""
+        files, joined = self._file_system, self._draft("")
+        paths = [self._draft(text), *map(self._hadoop_path, then_files)]
+        parts = [path for path in paths if files.getFileStatus(path).getLen()]
+        try:
+            # HDFS joins files by relinking their blocks. Where that is refused, the bytes have to be copied.
+            files.concat(joined, self._array("org.apache.hadoop.fs.Path", parts))
+        except (PySparkException, Py4JJavaError):
+            with closing(files.create(joined)) as output:
+                for path in parts:
+                    with closing(files.open(path)) as part:
+                        self._java("org.apache.commons.io.IOUtils").copyLarge(part, output)
+        target._publish(joined, name, if_present="OVERWRITE")
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path(), True)
         self._file_system.cancelDeleteOnExit(self._hadoop_path())

@@ -147,8 +147,8 @@ def test_a_strict_build_names_the_model_and_can_be_resumed_leniently(spark, ware
         full_refresh.transform(raw, warehouse, strict=True)
     assert "'Final' is unreadable" in str(failure.value.__cause__)
 
-    assert full_refresh.resume_transform(raw, warehouse) == ["fact_matches"]
-    assert full_refresh.resume_transform(raw, warehouse) == []
+    assert full_refresh.build_missing_marts(raw, warehouse) == ["fact_matches"]
+    assert full_refresh.build_missing_marts(raw, warehouse) == []
     versions = {name: warehouse.marts.table(name).version() for name in warehouse.marts.table_names()}
     assert versions == dict.fromkeys(MODELS, 1)
 

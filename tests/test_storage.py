@@ -129,6 +129,15 @@ def test_csv_keeps_order_and_text_across_parts(any_session, tmp_path):
     assert_same_rows(rows_of(read_back, "record_no", "value"), enumerate(texts, 1))
 
 
+def test_parts_are_relinked_where_the_file_system_can_do_that(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+    without_checksums = (folder / "any")._file_system.getRawFileSystem()
+    assert without_checksums.hasPathCapability(folder._hadoop_path(), "fs.capability.paths.concat")
+    monkeypatch.setattr(Folder, "_file_system", without_checksums)
+    write_csv(spark.range(0, 6, 1, 3).where("id > 1"), folder, "report.csv")
+    assert (tmp_path / "report.csv").read_text() == "id\n2\n3\n4\n5\n"
+
+
 def test_an_empty_report_replaces_an_earlier_one_by_its_header(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     write_csv(spark.range(3), folder, "report.csv")
