@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -183,6 +183,12 @@ def stream(spark: SparkSession, options: Options) -> None:
     start(rows, Warehouse(spark, options.warehouse), options.interval).awaitTermination()
 
 
+@_command("--warehouse")
+def raise_alarms(spark: SparkSession, options: Options) -> None:
+    """Raise the alarms for stalled matches that are due by the clock, between runs of their stream."""
+    monitors.raise_due_alarms(Warehouse(spark, options.warehouse), datetime.now(UTC).replace(tzinfo=None))
+
+
 @_command("query", "--data", "--output")
 def query(spark: SparkSession, options: Options) -> None:
     """Run one query on an input folder."""

@@ -18,7 +18,6 @@ from matchmart.functions import football
 from matchmart.identity.referees import referee_name, with_initial
 from matchmart.operators.ordered import number_rows
 from matchmart.operators.reshape import Fields, both_sides
-from matchmart.operators.skew import gather
 from matchmart.schemas import MATCH_ORDER
 from matchmart.storage.scratch import materialize, share
 
@@ -38,6 +37,10 @@ COEFFICIENT_DIGITS = 6
 # How many of a team's matches make up a player's recent record.
 RECENT_MATCHES = 5
 
+# A player's two bits for one match, and how many matches fit into 62 bits after the recent ones.
+_NAMED, _STARTED = 0b01, 0b11
+_STRETCH = 31 - RECENT_MATCHES
+
 
 def with_earlier_mean(rows: DataFrame, keys: Sequence[str], value: str, prior: float, name: str) -> DataFrame:
     """Add the damped mean of `value` over the rows of the same `keys` with an earlier `match_date`.
@@ -132,13 +135,13 @@ def forecast_starters(appearances: DataFrame, cut_off: date = LATEST_SEASON_STAR
 
     It is the damped share of starts that followed the same recent record in the past.
     """
-    candidates = materialize(_candidates(appearances))
+    candidates = _candidates(appearances)
     is_past = F.col("match_date") < cut_off
     counts = [F.count_if("started").alias("starts"), F.count("*").alias("cases")]
-    # There are only 3 ** RECENT_MATCHES records, however many players and matches there are.
+    # There are at most 4 ** RECENT_MATCHES records, however many players and matches there are.
     learned = candidates.where(is_past).groupBy("record").agg(*counts).collect()
     usual = (sum(row.starts for row in learned) + 1) / (sum(row.cases for row in learned) + 2)
-    chances = [usual] * 3**RECENT_MATCHES
+    chances = [usual] * 4**RECENT_MATCHES
     for row in learned:
         chances[row.record] = (row.starts + PRIOR_CASES * usual) / (row.cases + PRIOR_CASES)
     p_start = F.get(F.lit(np.array(chances)), "record").alias("p_start")
@@ -148,21 +151,37 @@ def forecast_starters(appearances: DataFrame, cut_off: date = LATEST_SEASON_STAR
 def _candidates(appearances: DataFrame) -> DataFrame:
     """For each match of a team, the players named in its recent matches and whether they `started` this one.
 
-    Their `record` has a base-3 digit for each recent match: 0 if absent, 1 on the bench and 2 in the team.
+    Their `record` has two bits for each recent match, which say whether they were named and whether they
+    started. It is cut from a `history` of such bits that covers a whole stretch of the team's matches, so
+    that only one row per player and stretch is shuffled and stored.
     """
     appearances = share(appearances.select("team_id", *MATCH_ORDER, "player_id", "started"))
     played = appearances.select("team_id", *MATCH_ORDER).distinct()
     schedule = share(number_rows(played, ["team_id"], MATCH_ORDER, "match_no"))
-    ahead = F.col("ahead")
-    digit = (F.col("started").cast("int") + 1) * F.pow(F.lit(3), ahead - 1).cast("int")
+
+    def stretch_of(ahead: int) -> Column:
+        return F.floor((F.col("match_no") + ahead) / _STRETCH)
+
+    # A history begins with the recent matches before its stretch, so these belong to two histories.
+    first_bit = (2 * (F.col("match_no") - _STRETCH * F.col("stretch") + RECENT_MATCHES)).cast("int")
+    mark = F.when(F.col("started"), _STARTED).otherwise(_NAMED).cast("bigint")
+    histories = (
+        appearances.join(schedule, ["team_id", *MATCH_ORDER])
+        .withColumn("stretch", F.explode(F.sequence(stretch_of(0), stretch_of(RECENT_MATCHES))))
+        .groupBy("team_id", "stretch", "player_id")
+        .agg(F.bit_or(F.call_function("shiftleft", mark, first_bit)).alias("history"))
+    )
+    stretches = schedule.groupBy("team_id", stretch_of(0).alias("stretch")).agg(
+        F.collect_list(F.struct("match_no", *MATCH_ORDER)).alias("matches")
+    )
+
+    def marks(start: Column, matches: int) -> Column:
+        return F.call_function("shiftright", F.col("history"), start).bitwiseAND(4**matches - 1).cast("int")
+
     return (
-        gather(appearances.join(schedule, ["team_id", *MATCH_ORDER]), "team_id", "player_id")
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(RECENT_MATCHES))))
-        .groupBy("team_id", "player_id", (F.col("match_no") + ahead).alias("match_no"))
-        .agg(
-            F.sum(F.when(ahead > 0, digit)).cast("int").alias("record"),
-            F.bool_or((ahead == 0) & F.col("started")).alias("started"),
-        )
-        .where(F.isnotnull("record"))
-        .join(schedule, ["team_id", "match_no"])
+        materialize(histories.join(stretches, ["team_id", "stretch"]))
+        .select("team_id", "player_id", "stretch", "history", F.inline("matches"))
+        .withColumn("record", marks(first_bit - 2 * RECENT_MATCHES, RECENT_MATCHES))
+        .withColumn("started", marks(first_bit, 1) == _STARTED)
+        .where(F.col("record") != 0)
     )

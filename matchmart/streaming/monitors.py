@@ -1,6 +1,6 @@
 """Streams that watch the feed itself."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,10 +93,14 @@ def watch_stalled_matches(
     return start_stream(heard, warehouse, SILENCES, store, interval)
 
 
-def end_all_waits(warehouse: Warehouse) -> None:
-    """Turn the open waits into alarms, because the feed has ended and will answer none of them."""
+def raise_due_alarms(warehouse: Warehouse, now: datetime = datetime.max) -> None:
+    """Turn the waits that have run out by `now` (UTC) into alarms; by default all, because the feed has ended.
+
+    Call it between runs of the stream, which cannot tell the time while the whole feed is silent.
+    """
     table = warehouse.live.table(SILENCES)
-    waiting = table.read().where(~F.col("is_alarm"))
+    deadline = F.lit((now - STALLED_AFTER).isoformat()).cast("timestamp_ntz")
+    waiting = table.read().where(~F.col("is_alarm") & (F.col("silent_since") < deadline))
     table.replace(waiting.select("delivery_id"), waiting.withColumn("is_alarm", F.lit(True)))
 
 

@@ -57,5 +57,5 @@ def stream_stalled_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alarm whenever the feed goes silent for two hours on a match in play."""
     warehouse = Warehouse.temporary(spark)
     monitors.watch_stalled_matches(stream_deliveries(spark, data_dir), warehouse).awaitTermination()
-    monitors.end_all_waits(warehouse)
+    monitors.raise_due_alarms(warehouse)
     return monitors.stall_alarms(warehouse)

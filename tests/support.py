@@ -4,7 +4,6 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,25 +12,22 @@ from pyspark.sql import DataFrame
 
 from matchmart import plain_sql
 from matchmart.storage.files import Folder
+from tests.made_up import SCHEMAS
 
 
 def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-@cache
-def _connection(folder: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for table in Path(folder).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-    return connection
-
-
 def sql_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a finished statement over an input folder."""
-    relation = _connection(folder).cursor().sql(sql)
-    return list(relation.columns), relation.fetchall()
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            table = Path(folder, f"{name}.parquet")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        relation = connection.sql(sql)
+        return list(relation.columns), relation.fetchall()
 
 
 def sql_rows(folder: str, sql: str) -> list[tuple]:

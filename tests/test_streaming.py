@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from matchmart import plain_sql
 from matchmart.sources.tables import import_raw, stream_deliveries, stream_responses
 from matchmart.streaming import loads, monitors, scores
-from tests.made_up import SCHEMAS, delivery, match, write_file
+from tests.made_up import MORNING, SCHEMAS, delivery, match, write_file
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_result, stopping_at
 
 
@@ -100,7 +101,7 @@ def test_feed_health_counts_each_row_once(interrupted, warehouse, messy_dir):
 
 def test_waits_survive_batches_and_restarts(interrupted, warehouse, messy_dir):
     interrupted(monitors.watch_stalled_matches, stop_at=monitors.SILENCES, in_order=True)
-    monitors.end_all_waits(warehouse)
+    monitors.raise_due_alarms(warehouse)
     assert_holds(monitors.stall_alarms(warehouse), messy_dir, "stream_stalled_matches")
 
 
@@ -118,3 +119,12 @@ def test_an_alarm_needs_no_further_delivery_of_its_match(warehouse, tmp_path):
     assert alarms_after(delivery(3, 121, match(2, 3, 4, "0:0"))) == [(1, None)]
     assert alarms_after() == [(1, None)]
     assert alarms_after(back) == [(1, back["received_at"])]
+
+
+def test_the_clock_raises_an_alarm_while_the_whole_feed_is_silent(warehouse, tmp_path):
+    feed = Feed(tmp_path / "feed")
+    feed.land([delivery(1, 0, match(1, 1, 2, "0:0", match_status="Half Time"))])
+    feed.run(monitors.watch_stalled_matches, warehouse)
+    for minutes, alarms in ((120, 0), (121, 1)):
+        monitors.raise_due_alarms(warehouse, MORNING + timedelta(minutes=minutes))
+        assert monitors.stall_alarms(warehouse).count() == alarms
