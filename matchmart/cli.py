@@ -136,7 +136,7 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 @_command("--data", "--warehouse")
 def import_raw(spark: SparkSession, options: Options) -> None:
-    """Start the raw tables from those of an input folder."""
+    """Start the raw tables from those of an input folder, whose files are shared and must stay."""
     tables.import_raw(Warehouse(spark, options.warehouse), options.data)
 
 

@@ -1,10 +1,14 @@
 """Selecting rows by key, where null is a key like any other."""
 
+from weakref import WeakSet
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.storage.scratch import is_small, materialize
 
+_reduced: WeakSet[DataFrame] = WeakSet()
+
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values in the columns of `keys` occur in `keys`."""
@@ -18,7 +22,11 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def key_set(keys: DataFrame) -> DataFrame:
     """Reduce a large set of keys to its distinct ones, whose true size then decides on a broadcast."""
-    return keys if is_small(keys) else materialize(keys.distinct())
+    if keys in _reduced or is_small(keys):
+        return keys
+    distinct = materialize(keys.distinct())
+    _reduced.add(distinct)
+    return distinct
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

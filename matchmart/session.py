@@ -35,15 +35,27 @@ STARTUP_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Master and resources come from `settings` or from spark-submit."""
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
-    return prepare(SparkSession.builder.appName("matchmart").config(map=chosen).getOrCreate())
+    spark = SparkSession.builder.appName("matchmart").config(map=chosen).getOrCreate()
+    if is_local(spark):
+        # A stream keeps a state store per shuffle partition, and Spark's 200 are far too many for one machine.
+        _set_unless_set(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return prepare(spark)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply those of the `RUNTIME_SETTINGS` that the session's owner has not set."""
-    for key, value in RUNTIME_SETTINGS.items():
+    _set_unless_set(spark, RUNTIME_SETTINGS)
+    return spark
+
+
+def _set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def max_group_rows(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.session import small_input_bytes
+from matchmart.session import is_local, small_input_bytes
 from matchmart.storage.files import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="matchmart-"))
     return context.getCheckpointDir()

@@ -94,7 +94,7 @@ class Table:
         return self._current().paths
 
     def start_from(self, parquet_path: str, schema: StructType) -> None:
-        """Make the table a copy of existing Parquet data. The files are shared, and are never changed."""
+        """Make the table a copy of Parquet data by sharing its files, which must stay and are never changed."""
         self._commit(self._current(), schema, [Folder(self.spark, parquet_path).absolute_path()])
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -143,6 +143,7 @@ def test_an_empty_report_replaces_an_earlier_one_by_its_header(spark, tmp_path):
     write_csv(spark.range(3), folder, "report.csv")
     write_csv(spark.range(0), folder, "report.csv")
     assert (folder.names(), (tmp_path / "report.csv").read_text()) == (["report.csv"], "id\n")
+    assert read_csv_fields(folder, ["report.csv"]).isEmpty()
 
 
 def test_scratch_of_a_scope_is_removed_with_it(spark):
