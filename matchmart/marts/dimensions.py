@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import LENIENT, ValueReader
-from matchmart.marts.facts import listed_coaches, listed_players
+from matchmart.marts.facts import STARTING, listed_coaches, listed_players
 from matchmart.operators.pick import greatest_per_key, least_per_key
 from matchmart.operators.reshape import Fields, both_sides
 from matchmart.sources.tables import Tables
@@ -32,15 +32,15 @@ def team_sightings(matches: DataFrame) -> DataFrame:
     return matches.select("match_date", "country_id", "country_name", both_sides(team))
 
 
-def _merge_dates(rows: DataFrame, extreme: Callable[[str], Column]) -> DataFrame:
-    """Of the rows that differ only in a well-formed date, keep the least or greatest. Takes `_dated` rows.
+def _merge_dates(rows: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
+    """Merge the `_dated` rows that differ only in `day` and the other columns that have an aggregate.
 
     Spark sorts all rows to aggregate text, but needs only a hash table to aggregate dates. Well-formed dates
     are in the same order either way, so this leaves few rows for the comparison as text.
     """
-    same = [name for name in rows.columns if name != "day"]
-    merged = rows.groupBy(*same).agg(extreme("day").cast("string").alias("day"))
-    return merged.withColumn("match_date", F.coalesce("day", "odd_date")).drop("day", "odd_date")
+    same = [name for name in rows.columns if name not in aggregates]
+    merged = rows.groupBy(*same).agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
+    return merged.withColumn("match_date", F.coalesce(F.col("day").cast("string"), "odd_date")).drop("day", "odd_date")
 
 
 def _dated(matches: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _dated(matches: DataFrame) -> DataFrame:
 def dim_teams(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
     """Each team with the name, badge and country under which it was first seen."""
     sightings = _dated(team_sightings(raw["matches"]).drop("is_home"))
-    versions = _merge_dates(sightings, F.min).select(
+    versions = _merge_dates(sightings, day=F.min).select(
         read.integer("team_id").alias("id"),
         "match_date",
         "team_name",
@@ -63,9 +63,10 @@ def dim_teams(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
     return least_per_key(versions, ["id"], versions.columns[1:], nulls_high=True).drop("match_date")
 
 
-def _versions(listed: DataFrame, matches: DataFrame) -> DataFrame:
-    """The distinct ways in which people were listed, with the `team_id` and the `last_seen` date of each.
+def _versions(listed: DataFrame, matches: DataFrame, *fields: str) -> DataFrame:
+    """The distinct `fields` and `team_id` with which people were listed, and when they were `last_seen` so.
 
+    That date is null if any one list holds the version without ever dating it. Each list has a bit in `lists`.
     The match rows are deduplicated first, so that a match loaded many times doesn't multiply its line-ups.
     """
     home, away = "match_hometeam_id", "match_awayteam_id"
@@ -73,14 +74,21 @@ def _versions(listed: DataFrame, matches: DataFrame) -> DataFrame:
     sightings = (
         listed.join(fixtures, "match_id")
         .withColumn("team_id", F.when(F.col("is_home"), F.col(home)).otherwise(F.col(away)))
-        .drop("match_id", home, away)
+        .withColumn("dated_lists", F.when(F.isnotnull("day") | F.isnotnull("odd_date"), F.col("lists")))
+        .select(*fields, "team_id", "day", "odd_date", "lists", "dated_lists")
     )
-    version = [*listed.drop("match_id").columns, "team_id"]
-    return _merge_dates(sightings, F.max).groupBy(*version).agg(F.max("match_date").alias("last_seen"))
+    last_seen = F.when(F.bit_or("dated_lists") == F.bit_or("lists"), F.max("match_date"))
+    merged = _merge_dates(sightings, day=F.max, lists=F.bit_or, dated_lists=F.bit_or)
+    return merged.groupBy(*fields, "team_id").agg(last_seen.alias("last_seen"))
+
+
+def _side_bit() -> Column:
+    return F.when(F.col("is_home"), 0b01).otherwise(0b10)
 
 
 def _latest_players(listed: DataFrame, matches: DataFrame, read: ValueReader) -> DataFrame:
-    versions = _versions(listed.drop("lineup_position"), matches).select(
+    listed = listed.withColumn("lists", _side_bit() * F.when(F.col("player_type") == STARTING, 0b100).otherwise(1))
+    versions = _versions(listed, matches, "player_key", "lineup_player", "lineup_number").select(
         read.long("player_key").alias("player_id"),
         F.col("lineup_player").alias("player_name"),
         read.integer("lineup_number").alias("last_known_shirt_number"),
@@ -108,7 +116,8 @@ def dim_players(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
 
 def dim_coaches(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
     """Each coach with the last known name and team. The team's id stays text."""
-    versions = _versions(listed_coaches(raw), raw["matches"]).select(
+    listed = listed_coaches(raw).withColumn("lists", _side_bit())
+    versions = _versions(listed, raw["matches"], "player_key", "lineup_player").select(
         read.long("player_key").alias("coach_id"),
         "last_seen",
         F.col("lineup_player").alias("coach_name"),
