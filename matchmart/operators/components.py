@@ -1,12 +1,12 @@
 """Connected components of a graph of any size and diameter.
 
-While a graph has too many edges for one task it is contracted: every node moves to the neighbour with the
-lowest random priority, which merges a constant share of the nodes in each pass, also along long chains
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The bounded remainder is
-finished by union-find, and the moves are then followed back.
+The graph is contracted until no edge is left. In each pass the edges of a node are brought together, every
+bounded batch of edges is merged by union-find, and each node moves to the node of lowest random priority that
+any batch linked it to. Random priorities merge a constant share of the nodes per pass, also along long chains
+(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The moves are then followed back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.reshape import one_row_each
-from matchmart.operators.skew import has_hot_group
-from matchmart.session import ship_with_tasks
-from matchmart.storage.scratch import materialize, share
+from matchmart.operators.skew import gather
+from matchmart.session import max_group_rows, ship_with_tasks
+from matchmart.storage.scratch import discard, materialize
 
 ship_with_tasks(__name__)
 
@@ -29,13 +29,19 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """
     edges = _simple_graph(edges, scope)
     passes: list[DataFrame] = []
-    while has_hot_group(edges, scope):
+    while not passes or not edges.isEmpty():
         passes.append(_choose_targets(edges, scope, seed=len(passes)))
-        edges = _simple_graph(_move_ends(edges, passes[-1], scope), scope)
-    labels = _label_bounded_graphs(edges, scope)
+        contracted = _simple_graph(_move_ends(edges, passes[-1], scope), scope)
+        discard(edges)
+        edges = contracted
+    discard(edges)
+    labels = passes.pop()
     for moves in reversed(passes):
-        labels = _follow(moves, labels, scope)
-    return _name_by_least_node(labels, scope) if passes else labels
+        followed = _follow(moves, labels, scope)
+        discard(moves, labels)
+        labels = followed
+    least = materialize(labels.groupBy(*scope, "target").agg(F.min("node").alias("component")))
+    return labels.join(least, [*scope, "target"]).select(*scope, "node", "component")
 
 
 def _simple_graph(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -45,14 +51,43 @@ def _simple_graph(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """For each node the `target` with the lowest priority among its neighbours and itself."""
-    a_wins = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    winner = F.when(a_wins, F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(*scope, winner.alias("target"), one_row_each({"node": "a"}, {"node": "b"}))
+    """For each node the `target` of lowest priority among the nodes that some batch of edges links it to."""
+    limit = max_group_rows(edges.sparkSession)
+
+    def merge_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_merge_batch(batch, list(scope)) for batch in bounded_batches(frames, limit))
+
+    both_ways = edges.select(*scope, one_row_each({"a": "a", "b": "b"}, {"a": "b", "b": "a"}))
+    priorities = {f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
+    schema = edges.withColumnsRenamed({"a": "node", "b": "target"}).schema
+    offers = gather(both_ways, *scope, "a").withColumns(priorities).mapInPandas(merge_batches, schema)
     best = F.min_by("target", F.xxhash64("target", F.lit(seed)))
     return materialize(offers.groupBy(*scope, "node").agg(best.alias("target")))
 
 
+def bounded_batches(frames: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
+    """The rows of a task's frames again, in batches that are as large as `limit` allows."""
+    waiting: list[pd.DataFrame] = []
+    for frame in frames:
+        for start in range(0, len(frame), limit):
+            piece = frame.iloc[start : start + limit]
+            if sum(map(len, waiting)) + len(piece) > limit:
+                yield pd.concat(waiting)
+                waiting = []
+            waiting.append(piece)
+    if waiting:
+        yield pd.concat(waiting)
+
+
+def _merge_batch(edges: pd.DataFrame, scope: list[str]) -> pd.DataFrame:
+    ends = pd.concat(edges[scope].assign(node=edges[end], priority=edges[f"{end}_priority"]) for end in ("a", "b"))
+    # Numbering the nodes by priority makes the least number of a component its target.
+    numbers = ends.groupby(["priority", "node", *scope]).ngroup().to_numpy()
+    nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
+    roots = _union_find(len(nodes), *numbers.reshape(2, -1))
+    return nodes[[*scope, "node"]].assign(target=nodes["node"].to_numpy()[roots])
+
+
 def _move_ends(edges: DataFrame, moves: DataFrame, scope: Sequence[str]) -> DataFrame:
     for end in ("a", "b"):
         moved = edges.join(moves.withColumnRenamed("node", end), [*scope, end])
@@ -60,35 +95,30 @@ def _move_ends(edges: DataFrame, moves: DataFrame, scope: Sequence[str]) -> Data
     return edges
 
 
-def _follow(moves: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Give each node its target's label. A target without one had no edges left and is a label itself."""
-    labelled = moves.join(labels.withColumnRenamed("node", "target"), [*scope, "target"], "left")
-    return materialize(labelled.select(*scope, "node", F.coalesce("component", "target").alias("component")))
-
+def _follow(moves: DataFrame, later_moves: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Where each node ends up. A target without a later move had no edges left and stays."""
+    onward = later_moves.select(*scope, F.col("node").alias("target"), F.col("target").alias("final"))
+    followed = moves.join(onward, [*scope, "target"], "left")
+    return materialize(followed.select(*scope, "node", F.coalesce("final", "target").alias("target")))
 
-def _name_by_least_node(labels: DataFrame, scope: Sequence[str]) -> DataFrame:
-    least = share(labels.groupBy(*scope, "component").agg(F.min("node").alias("least")))
-    return labels.join(least, [*scope, "component"]).select(*scope, "node", F.col("least").alias("component"))
 
+def spanning_edges(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
+    """At most one edge per node that together connect what the edges between the node numbers `a` and `b` do.
 
-def _label_bounded_graphs(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["a", "b"]].to_numpy(), return_inverse=True)
-        roots = _union_find(len(nodes), ends.reshape(-1, 2))
-        scope_values = {name: graph[name].iloc[0] for name in scope}
-        return pd.DataFrame({**scope_values, "node": nodes, "component": nodes[roots]})
-
-    schema = edges.withColumnsRenamed({"a": "node", "b": "component"}).schema
-    return materialize(edges.groupBy(*scope).applyInPandas(label, schema))
+    A task that finds many links among few nodes passes these on instead. They join the nodes' `names`.
+    """
+    roots = _union_find(len(names), a, b)
+    moved = roots != np.arange(len(names))
+    return {"a": names[roots[moved]], "b": names[moved]}
 
 
-def _union_find(size: int, ends: np.ndarray) -> np.ndarray:
-    """For each of `size` nodes the least node connected to it, given the edges as pairs of node numbers."""
+def _union_find(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of `size` nodes the least node connected to it, given the node numbers at the ends of the edges."""
     root = np.arange(size)
-    while True:
-        low, high = root[ends].min(axis=1), root[ends].max(axis=1)
-        if np.array_equal(low, high):
-            return root
-        np.minimum.at(root, high, low)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root[root], root):
             root = root[root]
+        a, b = root[a], root[b]
+    return root

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.session import max_group_rows
+from matchmart.storage.scratch import materialize
 
 # A group at the size limit shows up with this many rows in the sample, which tells its size to about 3%.
 SAMPLED_ROWS_AT_LIMIT = 1000
@@ -29,3 +30,21 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
     on the partitioning, which is why the rows are moved by a hash of the keys instead of by the keys.
     """
     return rows.withColumn("_gathered", F.xxhash64(*keys)).hint("rebalance", "_gathered").drop("_gathered")
+
+
+def tiled(rows: DataFrame, keys: Sequence[str], is_left: str, row_id: str, side_rows: int) -> DataFrame:
+    """Deal out the work of comparing each key's left rows with its right rows, however many they are.
+
+    Each side of a key is cut by a hash of `row_id` into strips of about `side_rows` rows, and a row is repeated
+    for every strip of the other side. A left and a right row of one key then meet in exactly one `tile`.
+    """
+    strips = {"_left_strips": F.col(is_left), "_right_strips": ~F.col(is_left)}
+    counts = [F.ceil(F.count_if(side) / side_rows).alias(name) for name, side in strips.items()]
+    crowded = materialize(rows.groupBy(*keys).agg(*counts).where(F.greatest(*strips) > 1))
+    left, right = (F.coalesce(name, F.lit(1)) for name in strips)
+    left_strip, right_strip = (F.pmod(F.xxhash64(row_id), count) for count in (left, right))
+    tiles = F.when(F.col(is_left), F.sequence(left_strip * right, (left_strip + 1) * right - 1)).otherwise(
+        F.sequence(right_strip, left * right - 1, right)
+    )
+    two_sided = rows.join(crowded, list(keys), "left").where(left * right > 0)
+    return two_sided.withColumn("tile", F.explode(tiles)).drop(*strips)

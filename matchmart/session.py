@@ -1,7 +1,8 @@
 """The Spark session and the settings that the jobs read from it."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -54,10 +55,27 @@ def _set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting inside the block, unless it is set already."""
+    is_ours = spark.conf.get(key, None) is None
+    if is_ours:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given. Larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))

@@ -4,14 +4,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.session import is_local, small_input_bytes
+from matchmart.session import default_setting, is_local, small_input_bytes
 from matchmart.storage.files import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
@@ -36,16 +38,29 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
+@dataclass(frozen=True)
+class Scope:
+    _folders: list[OwnFolder]
+    _outer_folders: list[OwnFolder]
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a result of `materialize` outlive this scope."""
+        self._folders.remove(_materialized[stored])
+        self._outer_folders.append(_materialized[stored])
+        return stored
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Remove the scratch folders made inside the block when it ends, for applications that run for long.
 
-    DataFrames that were built inside the block must not be used after it.
+    DataFrames that were built inside the block must not be used after it, unless the scope was told to keep them.
     """
     folders: list[OwnFolder] = []
+    scope = Scope(folders, _scope.get([]))
     token = _scope.set(folders)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(token)
         for folder in folders:
@@ -56,19 +71,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and continue from the written result, which cuts the lineage.
 
     Parquet is used instead of `checkpoint()` because later steps then read only the columns that they
-    need and are planned with the true size.
+    need and are planned with the true size. The shuffles that led to the result are freed at once.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder.path)
+    with default_setting(spark, FREE_SHUFFLE_FILES, "true"):
+        rows.write.mode("append").parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _materialized[stored] = folder
     return stored
 
 
-def discard(stored: DataFrame) -> None:
-    """Free the space of a result of `materialize` that nothing will read again."""
-    _materialized.pop(stored).remove()
+def discard(*stored: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for rows in stored:
+        _materialized.pop(rows).remove()
 
 
 def is_small(rows: DataFrame) -> bool:
