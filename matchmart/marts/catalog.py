@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.functions.parsing import LENIENT, ValueReader
 from matchmart.marts import dimensions, facts, reports
 from matchmart.sources.tables import Tables
-from matchmart.storage.warehouse import Warehouse
 
 # The mart tables, in the order in which they are built. Each reads only raw tables.
 MODELS: Mapping[str, Callable[[Tables, ValueReader], DataFrame]] = {
@@ -39,19 +38,6 @@ def unstored_marts(raw: Tables) -> Tables:
     return {name: model(raw, LENIENT) for name, model in MODELS.items()}
 
 
-def publish_marts(warehouse: Warehouse, schema: str = "analytics") -> None:
-    """Show the stored marts in the session's catalog, as views called `<schema>.<table>`.
-
-    With a metastore the views outlive the session, and other tools see them. A view moves to a newer build
-    in one step when the marts are published again, and keeps answering from the older one until then.
-    """
-    spark = warehouse.spark
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {{folder}}", folder=(warehouse.folder / "catalog").path)
-    for name in warehouse.marts.table_names():
-        [path] = warehouse.marts.table(name).paths()
-        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{path}`")
-
-
 def run_sql(spark: SparkSession, tables: Tables, statement: str, **parameters: object) -> DataFrame:
     """Run one SQL statement in which `tables` go by their names and `:name` stands for a parameter.
 

@@ -2,7 +2,7 @@
 
 from weakref import WeakSet
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.storage.scratch import is_small, materialize
@@ -20,6 +20,11 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
+def with_values(rows: DataFrame, value: Column, keys: DataFrame) -> DataFrame:
+    """The rows for which `value` occurs in the only column of `keys`."""
+    return with_keys(rows.withColumn("_value", value), keys.toDF("_value")).drop("_value")
+
+
 def key_set(keys: DataFrame) -> DataFrame:
     """Reduce a large set of keys to its distinct ones, whose true size then decides on a broadcast."""
     if keys in _reduced or is_small(keys):

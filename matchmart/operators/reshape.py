@@ -14,7 +14,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def stack_named(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack_named(frames: Mapping[str, DataFrame] | Mapping[int, DataFrame], label: str) -> DataFrame:
     """`union_all`, with each frame's name in a leading column called `label`."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 

@@ -9,10 +9,11 @@ from matchmart.functions.text import blank_to_null
 from matchmart.marts.dimensions import PLAYER_VALUES, dated_players
 from matchmart.marts.facts import PLAYER_TYPES
 from matchmart.operators import nested
+from matchmart.operators.keys import with_keys
 from matchmart.operators.pick import greatest_per_key
 from matchmart.operators.reshape import one_row_each, stack_named
 from matchmart.plans.appends import append_unseen
-from matchmart.schemas import LEAGUE_SEASON, MATCH, SIDES
+from matchmart.schemas import LEAGUE_SEASON, MATCH, SEASON_ORDER, SIDES
 from matchmart.sources.deliveries import VERSION_ORDER, has_match_id, newest_match_rows, newest_versions
 from matchmart.sources.responses import documents_of, with_documents
 from matchmart.sources.tables import stored_raw
@@ -27,20 +28,23 @@ def _labelled(table: Table, labels: DataFrame, default: str | bool) -> DataFrame
     return rows.join(labels, key, "left").select(*rows.columns, F.coalesce(label, F.lit(default)).alias(label))
 
 
+def quarantine_keyless(deliveries: DataFrame, warehouse: Warehouse) -> None:
+    keyless = deliveries.where(~has_match_id()).withColumn("reason", F.lit("no match_id"))
+    append_unseen(warehouse.quarantine.table("deliveries"), keyless, "delivery_id")
+
+
 def upsert_matches(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Let each match's newest version replace all its stored rows. Versions without an id are quarantined.
 
     Returns the merged table, with each row's `merge_action`: `updated`, `inserted` or `kept`.
     """
     target = warehouse.raw.table("matches")
-    known = target.read_as(MATCH).select("match_id", F.lit("updated").alias("merge_action")).distinct()
-    changes = materialize(
-        newest_match_rows(deliveries).join(known, "match_id", "left").fillna({"merge_action": "inserted"})
-    )
-    keyless = deliveries.where(~has_match_id()).withColumn("reason", F.lit("no match_id"))
-    append_unseen(warehouse.quarantine.table("deliveries"), keyless, "delivery_id")
-    target.replace(changes.select("match_id"), changes.drop("merge_action"))
-    return _labelled(target, changes.select("match_id", "merge_action"), default="kept")
+    newest = materialize(newest_match_rows(deliveries))
+    ids, before = newest.select("match_id"), target.read_as(MATCH)
+    quarantine_keyless(deliveries, warehouse)
+    target.replace(ids, newest)
+    known = with_keys(before, ids).select("match_id", F.lit("updated").alias("merge_action")).distinct()
+    return _labelled(target, ids.join(known, "match_id", "left").fillna({"merge_action": "inserted"}), default="kept")
 
 
 def replace_match_goals(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -67,7 +71,7 @@ def refresh_league_seasons(responses: DataFrame, warehouse: Warehouse) -> DataFr
     quarantine.overwrite(pulled.where(~is_placed).withColumn("reason", F.lit("no league or season")))
     placed = pulled.where(is_placed)
     before = target.read_as(MATCH)
-    target.replace(placed.select(*LEAGUE_SEASON), placed, sort_by=["league_year", "league_id", "match_id"])
+    target.replace(placed.select(*SEASON_ORDER), placed)
 
     stage = F.col("stage")
     finished_match = F.when((stage == "after") & football.is_finished(), F.col("match_id"))
@@ -118,9 +122,9 @@ def merge_players(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     target = warehouse.live.table("players")
     if not target.exists():
-        target.overwrite(dated_players(stored_raw(warehouse)))
-    sightings = latest_player_sightings(deliveries)
-    stored = target.read().select(
+        target.overwrite(materialize(dated_players(stored_raw(warehouse))), sort_by=["player_id"])
+    sightings = materialize(latest_player_sightings(deliveries))
+    stored = target.read_near(sightings.select("player_id")).select(
         "player_id", F.struct(*PLAYER_VALUES).alias("stored"), LENIENT.date("last_seen").alias("stored_date")
     )
     action = (

@@ -17,6 +17,8 @@ from pyspark.sql.types import (
 
 SIDES = ("home", "away")
 LEAGUE_SEASON = ["league_id", "league_year"]
+# How tables are sorted by league season. With the year first, the seasons being played lie together in few files.
+SEASON_ORDER = ["league_year", "league_id"]
 MATCH_ORDER = ["match_date", "match_id"]
 
 # The width, in characters, of a raw column in a warehouse that limits text.
@@ -69,6 +71,7 @@ GOAL_FIELDS = (
 CARD_FIELDS = ("time", "card", "home_player_id", "away_player_id", "score_info_time")
 PLAYER_FIELDS = ("player_key", "lineup_player", "lineup_number", "lineup_position")
 COACH_FIELDS = ("player_key", "lineup_player")
+STATISTIC_FIELDS = ("type", "home", "away")
 
 
 def _struct(**fields: DataType) -> StructType:
@@ -99,6 +102,7 @@ _MATCH_LISTS = {
 }
 
 MATCH = _struct(**_texts(MATCH_FIELDS))
+MATCH_WITH_STATISTICS = _struct(**_texts(MATCH_FIELDS), statistics=_list_of(STATISTIC_FIELDS))
 
 # One element of a response body.
 DOCUMENT = _struct(**_texts(MATCH_FIELDS), **_MATCH_LISTS)

@@ -1,71 +1,39 @@
-"""Reports as single, sorted CSV files in the common dialect (RFC 4180), written and read in parallel."""
+"""Reports as single, sorted CSV files in the common dialect (RFC 4180)."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.functions.text import blank_to_null
-from matchmart.operators.ordered import OrderedGroups, running_count, running_sum
+from matchmart.functions.text import named
 from matchmart.storage.files import Folder, OwnFolder
-from matchmart.storage.scratch import share
 
-# A field, quoted or plain, with the comma before it.
-_FIELD = r',((?:"[^"]*+")++|[^,]*+)'
+_DIALECT = {
+    "header": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(sorted_rows: DataFrame, folder: Folder, file_name: str) -> None:
     """Write rows in their order as one file with a header, which takes an earlier file's place at once.
 
-    Sorting and formatting run in parallel, one part per range of rows. The finished parts are then only
-    strung together.
+    The report is computed and sorted in parallel. A single file needs a single writer, which is a task.
     """
-    parts = OwnFolder(folder, "_parts")
+    placed = sorted_rows.withColumn("_place", F.monotonically_increasing_id())
+    draft = OwnFolder(folder, "_draft")
     try:
-        sorted_rows.write.csv(
-            parts.path, lineSep="\n", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        )
-        names = [name for name in parts.names() if name.startswith("part-")]
-        names.sort(key=lambda name: int(name.split("-")[1]))
-        header = ",".join(sorted_rows.columns) + "\n"
-        parts.join_into(folder, file_name, header, names)
+        placed.repartition(1).sortWithinPartitions("_place").drop("_place").write.csv(draft.path, **_DIALECT)
+        [part] = (name for name in draft.names() if name.startswith("part-"))
+        draft.move_out(part, folder, file_name)
     finally:
-        parts.remove()
-
-
-def read_csv_fields(folder: Folder, file_names: Sequence[str]) -> DataFrame:
-    """What CSV files hold, as `file_name`, `record_no` (from 1), `column_name` and `value` (null if empty)."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD))
-    records = share(_records(folder, file_names).withColumn("value", F.transform(fields, _unquote)))
-    headers = records.where(F.col("record_no") == 0).select("file_name", F.col("value").alias("column_name"))
-    return (
-        records.where(F.col("record_no") > 0)
-        .join(headers, "file_name")
-        .select("file_name", "record_no", F.inline(F.arrays_zip("column_name", "value")))
-    )
-
+        draft.remove()
 
-def _unquote(field: Column) -> Column:
-    return blank_to_null(F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"')))
 
-
-def _records(folder: Folder, file_names: Sequence[str]) -> DataFrame:
-    """The `text` of each record, numbered from 0 in its file.
-
-    Spark's CSV reader gives a whole file to one task if fields may hold line breaks. Plain lines can be read
-    in parallel, and a line starts a record exactly if an even number of quotes comes before it.
-    """
-    lines = folder.spark.read.text([f"{folder.path}/{name}" for name in file_names], lineSep="\n").select(
-        "_metadata.file_name",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-        "value",
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    return (
-        OrderedGroups.of(lines, ["file_name"], ["line_no"])
-        .add(quotes_so_far=running_sum("quotes"))
-        .add(records=running_count((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0))
-        .rows.groupBy("file_name", (F.col("records") - 1).alias("record_no"))
-        .agg(F.array_join(in_order["value"], "\n").alias("text"))
-    )
+def read_csv_fields(folder: Folder, file_name: str) -> DataFrame:
+    """What a CSV file holds, as `record_no` (from 1), `column_name` and `value` (null if empty)."""
+    # Fields may hold line breaks, so the file is one partition, and its rows are numbered without gaps.
+    records = folder.spark.read.csv(f"{folder.path}/{file_name}", multiLine=True, **_DIALECT)
+    numbered = records.withColumn("_record_no", F.monotonically_increasing_id() + 1)
+    fields = numbered.unpivot("_record_no", [*map(named, records.columns)], "column_name", "value")
+    return fields.withColumnRenamed("_record_no", "record_no")

@@ -4,10 +4,9 @@ import uuid
 from collections.abc import Sequence
 from contextlib import closing
 from functools import cache, cached_property
+from typing import ClassVar
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +41,24 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path())
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def modified(self) -> float:
+        """When the entry at this path last changed, in seconds of Unix time."""
+        return self._file_system.getFileStatus(self._hadoop_path()).getModificationTime() / 1000
+
+    def size(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path()).getLength()
+
+    def file_sizes(self) -> dict[str, int]:
+        """The size of every file below the folder, by its path from here."""
+        sizes = {}
+        for entry in self._file_system.listStatus(self._hadoop_path()):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                sizes.update({f"{name}/{inner}": size for inner, size in (self / name).file_sizes().items()})
+            else:
+                sizes[name] = entry.getLen()
+        return sizes
+
     def read_text(self, name: str) -> str:
         with closing(self._file_system.open(self._hadoop_path(name))) as stream:
             return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
@@ -86,27 +103,27 @@ class Folder:
 class OwnFolder(Folder):
     """A folder under a fresh random name. Only such a folder, made by this run, can be removed."""
 
+    _made: ClassVar[dict[str, "OwnFolder"]] = {}
+
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
-
-    def join_into(self, target: Folder, name: str, text: str, then_files: Sequence[str]) -> None:
-        """Put `text` and then some of this folder's files into one file, in place of any of that name."""
-        files, joined = self._file_system, self._draft("")
-        paths = [self._draft(text), *map(self._hadoop_path, then_files)]
-        parts = [path for path in paths if files.getFileStatus(path).getLen()]
-        try:
-            # HDFS joins files by relinking their blocks. Where that is refused, the bytes have to be copied.
-            files.concat(joined, self._array("org.apache.hadoop.fs.Path", parts))
-        except (PySparkException, Py4JJavaError):
-            with closing(files.create(joined)) as output:
-                for path in parts:
-                    with closing(files.open(path)) as part:
-                        self._java("org.apache.commons.io.IOUtils").copyLarge(part, output)
-        target._publish(joined, name, if_present="OVERWRITE")
-
-    def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path(), True)
-        self._file_system.cancelDeleteOnExit(self._hadoop_path())
+        self._made[self.path] = self
+
+    @classmethod
+    def at(cls, path: str) -> "OwnFolder | None":
+        """The folder at this path, if this run made it."""
+        return cls._made.get(path)
+
+    def move_out(self, file: str, target: Folder, name: str) -> None:
+        """Move a file to another folder, where it takes the place of any of that name in one step."""
+        target._publish(self._hadoop_path(file), name, if_present="OVERWRITE")
+
+    def remove(self, file: str | None = None) -> None:
+        """Remove the folder, or just one file in it."""
+        self._file_system.delete(self._hadoop_path(file or "."), file is None)
+        if file is None:
+            self._file_system.cancelDeleteOnExit(self._hadoop_path())
+            self._made.pop(self.path, None)
 
     def remove_at_exit(self) -> None:
         self.create()

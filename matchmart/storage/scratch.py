@@ -7,7 +7,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from matchmart.session import default_setting, is_local, small_input_bytes
 from matchmart.storage.files import Folder, OwnFolder
@@ -82,6 +82,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of some aggregates over the rows, without reading them again."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, seen.get
+
+
 def discard(*stored: DataFrame) -> None:
     """Free the space of results of `materialize` that nothing will read again."""
     for rows in stored:

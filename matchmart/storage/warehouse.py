@@ -3,16 +3,18 @@
 Spark's own overwrite deletes the old files before the new ones exist, and its append can be caught half
 done. Here every write goes to a new folder and counts only once a small numbered JSON file names it:
 
-    <warehouse>/<schema>/<generation>/<table>/rows-<random>/part-*.parquet
+    <warehouse>/<schema>/<generation>/<table>/rows-<random>/...
     <warehouse>/<schema>/<generation>/<table>/versions/<number>.json
 
-Files that were ever part of a table are never changed or removed, so running readers are safe. A table
+No write changes or removes a file that was ever part of a table, so running readers are safe. A table
 takes one writer at a time; a writer that finds its version number taken fails instead of undoing the other.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple, dataclass, field
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +22,14 @@ from pyspark.sql.types import StructType
 
 from matchmart.operators.keys import key_set, with_keys, without_keys
 from matchmart.session import prepare
+from matchmart.storage import key_ranges
 from matchmart.storage.files import Folder, OwnFolder
-from matchmart.storage.scratch import is_small, scratch_folder
+from matchmart.storage.key_ranges import Part
+from matchmart.storage.scratch import scratch_folder
+from matchmart.storage.views import Views
+
+# An append that finds so many earlier ones merges the smaller half of them, which bounds a table's list of paths.
+MAX_APPENDS = 64
 
 
 class MissingTable(LookupError):
@@ -40,9 +48,19 @@ class Batch:
 class _Version:
     number: int = 0
     schema: StructType = field(default_factory=StructType)
-    paths: Sequence[str] = ()
+    parts: Sequence[Part] = ()
+    # The columns that the sorted parts are sorted by.
+    key: Sequence[str] = ()
     last_batches: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def sorted_parts(self) -> list[Part]:
+        return sorted((part for part in self.parts if part.is_sorted), key=lambda part: (part.least, part.greatest))
+
+    @property
+    def loose_parts(self) -> list[Part]:
+        return [part for part in self.parts if not part.is_sorted]
+
     def schema_for(self, rows: DataFrame) -> StructType:
         """The table's columns, followed by those that only `rows` has."""
         added = [column for column in rows.schema if column.name not in self.schema.names]
@@ -59,10 +77,11 @@ class Table:
     name: a column that they lack is null for them, and a new one is null for the older rows.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, show: Callable[[StructType, Sequence[Part]], None] | None = None):
         self.spark = folder.spark
         self.folder = folder
         self._versions = folder / "versions"
+        self._show = show
 
     def exists(self) -> bool:
         return self._versions.holds("1.json")
@@ -83,163 +102,215 @@ class Table:
         current = self._current()
         if not current.number:
             raise MissingTable(f"there is no finished table at {self.folder.path}")
-        return self._scan(current.schema, current.paths)
+        return self._scan(current.schema, current.parts)
 
     def read_as(self, schema: StructType) -> DataFrame:
         """The table with exactly these columns. One that it lacks is null, and an absent table is empty."""
-        return self._scan(schema, self.paths())
+        return self._scan(schema, self._current().parts)
 
-    def paths(self) -> Sequence[str]:
+    def read_near(self, keys: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """The rows with one of `keys`, however its integers are spelled, and whatever else their files hold."""
+        current = self._current()
+        files = current.sorted_parts
+        if set(current.key) <= set(keys.columns):
+            files = key_ranges.files_for(files, keys.select(*current.key))
+        return self._scan(schema or current.schema, [*files, *current.loose_parts])
+
+    def paths(self) -> list[str]:
         """The Parquet folders and files that make up the table now, for tools outside this library."""
-        return self._current().paths
+        return [part.path for part in self._current().parts]
+
+    def paths_since(self, moment: float) -> set[str]:
+        """The paths of every version that has been the current one since `moment`, in seconds of Unix time."""
+        paths: set[str] = set()
+        for number in range(self.version(), 0, -1):
+            paths.update(part.path for part in self._read_version(number).parts)
+            if (self._versions / f"{number}.json").modified() <= moment:
+                break
+        return paths
 
     def start_from(self, parquet_path: str, schema: StructType) -> None:
         """Make the table a copy of Parquet data by sharing its files, which must stay and are never changed."""
-        self._commit(self._current(), schema, [Folder(self.spark, parquet_path).absolute_path()])
+        self._commit(self._current(), schema, [Part(Folder(self.spark, parquet_path).absolute_path(), len(schema))])
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table's rows and columns."""
-        self._commit(self._current(), rows.schema, [self._write(rows).path])
+    def overwrite(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Replace the table's rows and columns. A table that will be merged into is best sorted by the merge key."""
+        parts = self._stage_sorted(rows, sort_by, rows.count(), ()) if sort_by else [self.stage(rows)]
+        self._commit(self._current(), rows.schema, parts, key=sort_by)
 
     def compact(self) -> None:
-        """Write the same rows into files of a good size, after many small appends."""
-        self.overwrite(self.read().hint("rebalance"))
+        """Write the same rows into files of a good size, after many small changes."""
+        key = self._current().key
+        self.overwrite(self.read() if key else self.read().hint("rebalance"), key)
 
     def truncate(self) -> None:
         """Leave an existing table with its columns and without rows."""
         self._commit(self._current(), self.read().schema, [])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. If there are no rows and no new columns, the table stays as it is."""
+        """Add rows. If there are no rows and no new columns, the table's rows and columns stay as they are."""
         current = self._current()
         if current.includes(batch):
             return
-        schema = current.schema_for(rows)
-        written = self._write(rows.to(schema))
-        if schema == current.schema and self._scan(schema, [written.path]).isEmpty():
-            written.remove()
+        schema, merged = current.schema_for(rows), []
+        rows = rows.to(schema)
+        if len(current.loose_parts) >= MAX_APPENDS:
+            by_size = sorted(current.loose_parts, key=lambda part: Folder(self.spark, part.path).size())
+            merged = by_size[: MAX_APPENDS // 2]
+            rows = rows.union(self._scan(schema, merged)).hint("rebalance")
+        folder = OwnFolder(self.folder, "rows")
+        rows.write.parquet(folder.path)
+        written = Part(folder.path, len(schema))
+        if schema == current.schema and not merged and self._scan(schema, [written]).isEmpty():
+            folder.remove()
         else:
-            self._commit(current, schema, [*current.paths, written.path], batch)
+            kept = [part for part in current.parts if part not in merged]
+            self._commit(current, schema, [*kept, written], batch, current.key)
 
-    def replace(
-        self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None, sort_by: Sequence[str] = ()
-    ) -> None:
-        """Take out every row that has one of `keys` and put in `rows`, as one change.
+    def replace(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Take out every row that has one of `keys` and put in `rows`, as one change. Both are read several times.
 
-        Only the files that hold such a key are written again; the others are carried over as they are.
-        A small table is written again as a whole, which keeps it from crumbling into tiny files.
-        Sorting what is written by the key gathers each key in few files, for the next replacement to touch.
+        The first replacement sorts the table by its key columns. From then on only the files whose key ranges are
+        hit are read and written again, together with whatever was appended in between.
         """
         current = self._current()
         if current.includes(batch):
             return
-        schema = current.schema_for(rows)
-        keys = key_set(keys)
-        touched, untouched = self._files_by_keys(current, keys)
-        rows = rows.to(schema)
-        if touched:
-            rows = without_keys(self._scan(schema, touched), keys).unionByName(rows)
-        written = self._write(rows.orderBy(*sort_by) if sort_by else rows)
-        self._commit(current, schema, [*untouched, written.path], batch)
-
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and of stopped writes, which the table does not need."""
-        in_use = {name for path in self.paths() for name in path.split("/")[-2:]}
-        names = set(self.folder.names()) - in_use - {"versions"}
-        return [(self.folder / name).path for name in sorted(names)]
-
-    def _files_by_keys(self, current: _Version, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The table's files that hold one of `keys`, and the others."""
-        if not current.paths:
-            return [], []
-        stored = self._scan(current.schema, current.paths)
-        if is_small(stored):
-            return list(current.paths), []
-        hits = with_keys(stored.select(*keys.columns, "_metadata.file_name"), keys)
-        names = {unquote(hit.file_name) for hit in hits.select("file_name").distinct().collect()}
-        files = {unquote(url) for url in stored.inputFiles()}
-        touched = {path for path in files if path.rpartition("/")[2] in names}
-        return sorted(touched), sorted(files - touched)
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return self.spark.range(0).select().to(schema.toNullable())
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> OwnFolder:
+        schema, key, files = current.schema_for(rows), current.key or keys.columns, current.sorted_parts
+        keys, rows, loose = key_set(keys), rows.to(schema), self._scan(schema, current.loose_parts)
+        leaving = keys if set(key) <= set(keys.columns) else with_keys(self._scan(schema, files), keys)
+        arriving = loose.union(rows)
+        touched = key_ranges.files_for(files, leaving.select(*key).union(arriving.select(*key)))
+        hit = set(touched)
+        untouched = [file for file in files if file not in hit]
+
+        merged = without_keys(self._scan(schema, [*touched, *current.loose_parts]), keys).unionByName(rows)
+        written = self._stage_sorted(merged, key, arriving.count() + sum(file.rows for file in touched), untouched)
+        self._commit(current, schema, [*untouched, *written], batch, key)
+        if key_ranges.has_crumbled([*untouched, *written]):
+            self.compact()
+
+    def stage(self, rows: DataFrame) -> Part:
+        """Write rows beside the table. That is the first half of every change, and by itself changes nothing."""
         folder = OwnFolder(self.folder, "rows")
         rows.write.parquet(folder.path)
-        return folder
+        return Part(folder.path, len(rows.columns))
+
+    def publish(self) -> None:
+        """Point the table's view at its current version, if the warehouse has a catalog. Every change does that."""
+        if self._show:
+            current = self._current()
+            self._show(current.schema, current.parts)
+
+    def _stage_sorted(self, rows: DataFrame, key: Sequence[str], count: int, between: Sequence[Part]) -> list[Part]:
+        size = key_ranges.rows_per_file(count + sum(file.rows for file in between))
+        files = max(math.floor(count / size), 1)
+        return key_ranges.write_sorted(rows, key, files, between, OwnFolder(self.folder, "rows").path)
+
+    def _scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return self.spark.range(0).select().to(schema.toNullable()).limit(0)
+        return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
 
     def _current(self) -> _Version:
         number = self.version()
-        if not number:
-            return _Version()
+        return self._read_version(number) if number else _Version()
+
+    def _read_version(self, number: int) -> _Version:
         entry = json.loads(self._versions.read_text(f"{number}.json"))
-        return _Version(number, StructType.fromJson(entry["schema"]), entry["paths"], entry["last_batches"])
+        parts = [Part(*fields) for fields in entry["parts"]]
+        return _Version(number, StructType.fromJson(entry["schema"]), parts, entry["key"], entry["last_batches"])
 
     def _commit(
-        self, base: _Version, schema: StructType, paths: Sequence[str], batch: Batch | None = None
+        self,
+        base: _Version,
+        schema: StructType,
+        parts: Sequence[Part],
+        batch: Batch | None = None,
+        key: Sequence[str] = (),
     ) -> None:
-        last_batches = {**base.last_batches, **({batch.stream_id: batch.number} if batch else {})}
-        entry = {"schema": schema.toNullable().jsonValue(), "paths": paths, "last_batches": last_batches}
+        entry = {
+            "schema": schema.toNullable().jsonValue(),
+            "parts": [astuple(part) for part in parts],
+            "key": key,
+            "last_batches": {**base.last_batches, **({batch.stream_id: batch.number} if batch else {})},
+        }
         self._versions.write_new(f"{base.number + 1}.json", json.dumps(entry))
+        self.publish()
 
 
 class Schema:
     """A named set of tables. It comes into being with its first table."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, views: Views | None = None):
         self.folder = folder
+        self.views = views
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, generation: int | None = None) -> Table:
         # Table names can come from the keys of a document, so they must not be able to spell a path.
-        return Table(self._tables_folder() / quote(name, safe="").replace(".", "%2E"))
+        folder = self._tables_folder(generation) / (quote(name, safe="").replace(".", "%2E") or "%")
+        return Table(folder, partial(self.views.show, name) if self.views else None)
 
     def table_names(self) -> list[str]:
         """The finished tables."""
-        return [name for name in self._started_tables() if self.table(name).exists()]
+        return [name for name in self.started_tables() if self.table(name).exists()]
+
+    def started_tables(self, generation: int | None = None) -> list[str]:
+        """The tables that have files, finished or not."""
+        return [unquote(name.removesuffix("%")) for name in self._tables_folder(generation).names()]
 
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.table(name).read() for name in self.table_names()}
 
     def recreate(self) -> None:
         """Drop all tables in one step, by opening a new, empty generation of the schema."""
-        (self.folder / str(max(self._generations(), default=0) + 1)).create()
-
-    def unused_folders(self) -> list[str]:
-        """Dropped generations, and the folders that the current tables do not need."""
-        dropped = [(self.folder / str(number)).path for number in self._generations()[:-1]]
-        return dropped + [path for name in self._started_tables() for path in self.table(name).unused_folders()]
+        if self.views:
+            self.views.keep_only([])
+        self.folder.write_new(f"{self.generation() + 1}.opened", "")
 
-    def _started_tables(self) -> list[str]:
-        return [unquote(name) for name in self._tables_folder().names()]
+    def generation(self) -> int:
+        """The number of the current set of tables, from 1."""
+        return max((int(name.split(".")[0]) for name in self.folder.names() if name.endswith(".opened")), default=1)
 
-    def _generations(self) -> list[int]:
-        return sorted(int(name) for name in self.folder.names() if name.isdigit())
+    def dropped_at(self, generation: int) -> float:
+        """When an earlier generation ended, in seconds of Unix time."""
+        return (self.folder / f"{generation + 1}.opened").modified()
 
-    def _tables_folder(self) -> Folder:
-        return self.folder / str(max(self._generations(), default=1))
+    def _tables_folder(self, generation: int | None) -> Folder:
+        return self.folder / str(generation or self.generation())
 
 
 class Warehouse:
-    """The schemas under one root folder."""
+    """The schemas under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a `catalog_prefix`, which may be empty, every change of a raw table or a mart also updates the view
+    `<prefix>raw.<table>` or `<prefix>analytics.<table>` in the session's catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
         self.spark = prepare(spark)
         self.folder = Folder(spark, Folder(spark, root).absolute_path())
-        self.raw = Schema(self.folder / "raw")
-        self.marts = Schema(self.folder / "analytics")
+
+        def views(name: str) -> Views | None:
+            location = (self.folder / "catalog").path
+            return None if catalog_prefix is None else Views(spark, catalog_prefix + name, location)
+
+        self.raw = Schema(self.folder / "raw", views("raw"))
+        self.marts = Schema(self.folder / "analytics", views("analytics"))
         self.live = Schema(self.folder / "live")
         self.logs = Schema(self.folder / "logs")
         self.quarantine = Schema(self.folder / "quarantine")
         self.schemas = (self.raw, self.marts, self.live, self.logs, self.quarantine)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, catalog_prefix: str | None = None) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark).path)
-
-    def unused_folders(self) -> list[str]:
-        """What an operator may delete once no job is running."""
-        return [path for schema in self.schemas for path in schema.unused_folders()]
+        return cls(spark, scratch_folder(spark).path, catalog_prefix)
+
+    def publish(self) -> None:
+        """Make the catalog show just this warehouse's tables, as a new session without a metastore needs."""
+        for schema in self.schemas:
+            if schema.views:
+                schema.views.keep_only(schema.table_names())
+                for name in schema.table_names():
+                    schema.table(name).publish()

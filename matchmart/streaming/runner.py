@@ -6,9 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from matchmart.storage.reclaim import reclaim
 from matchmart.storage.scratch import materialize, scratch_scope
 from matchmart.storage.warehouse import Batch, Warehouse
 
+# After so many micro-batches a stream frees the files that it has replaced and that no reader can need any more.
+RECLAIM_EVERY = 100
+
 
 def start_stream(
     rows: DataFrame,
@@ -29,6 +33,8 @@ def start_stream(
         stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
         with scratch_scope():
             store(materialize(batch_rows), Batch(stream_id, number))
+        if (number + 1) % RECLAIM_EVERY == 0:
+            reclaim(warehouse)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

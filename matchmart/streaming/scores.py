@@ -72,7 +72,7 @@ def announce_goals(deliveries: DataFrame, warehouse: Warehouse, interval: str |
         append_unseen(announcements, goals.drop("last_version"), "match_id", "score", batch=batch)
 
         alerts = warehouse.live.table(GOAL_ALERTS)
-        earlier = with_keys(alerts.read_as(goals.schema), newest.select("match_id"))
+        earlier = with_keys(alerts.read_near(newest, goals.schema), newest.select("match_id"))
         unmentioned = without_keys(earlier, goals.select("match_id", "score")).select(*goals.columns)
         is_withdrawn = (F.col("last_version") < F.col("newest")).alias("is_withdrawn")
         current = goals.union(unmentioned).join(newest, "match_id").select(*goals.columns, is_withdrawn)

@@ -1,4 +1,5 @@
 import csv
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from matchmart.storage import scratch
 from matchmart.storage.csv_files import read_csv_fields, write_csv
 from matchmart.storage.files import Folder
+from matchmart.storage.reclaim import find_unused
 from matchmart.storage.warehouse import Batch, MissingTable, Warehouse
 from tests.support import assert_same_rows, rows_of
 
@@ -17,6 +19,10 @@ def ids(table) -> list[int]:
     return sorted(row.id for row in table.read().collect())
 
 
+def unused(warehouse) -> list:
+    return list(find_unused(warehouse, timedelta(0)))
+
+
 def failing_rows(spark):
     """Rows of which all tasks but the last write theirs."""
     return spark.range(0, 40, 1, 4).where(F.assert_true(F.col("id") < 39).isNull())
@@ -43,7 +49,7 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, warehouse):
     opened = table.read()
     table.overwrite(opened.select((F.col("id") + 10).alias("id")))
     assert (sorted(rows_of(opened)), ids(table)) == ([(0,), (1,)], [10, 11])
-    assert len(warehouse.unused_folders()) == 1
+    assert len(unused(warehouse)) == 1
 
 
 def test_appending_matches_columns_by_name(spark, warehouse):
@@ -57,7 +63,7 @@ def test_appending_no_rows_changes_nothing(spark, warehouse):
     table = warehouse.raw.table("numbers")
     table.append(spark.range(1))
     table.append(spark.range(0))
-    assert (table.version(), table.unused_folders()) == (1, [])
+    assert (table.version(), unused(warehouse)) == (1, [])
 
 
 def test_each_batch_of_each_stream_is_taken_once(spark, warehouse):
@@ -72,14 +78,47 @@ def test_each_batch_of_each_stream_is_taken_once(spark, warehouse):
     assert (ids(table), len(table.read().inputFiles())) == ([0, 2, 3, 4, 6], 1)
 
 
-def test_replacing_keys_rewrites_only_their_files(splitting, tmp_path):
-    table = Warehouse(splitting, str(tmp_path / "100% spaced")).raw.table("numbers")
-    table.overwrite(splitting.range(0, 8, 1, 4))
-    for key in (3, 7):
-        before = set(table.read().inputFiles())
-        table.replace(splitting.range(key, key + 1), splitting.range(10 * key, 10 * key + 1))
-        assert len(before - set(table.read().inputFiles())) == 1
-    assert ids(table) == [0, 1, 2, 4, 5, 6, 30, 70]
+def test_a_small_batch_rewrites_only_the_files_of_its_keys(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "100% spaced")).raw.table("numbers")
+    table.overwrite(spark.range(200_000).repartition(8))
+    table.replace(spark.range(0), spark.range(0))
+    for keys in ([3, 150_000], [70_000, 999_999]):
+        before, batch = set(table.paths()), spark.createDataFrame(keys, "long").toDF("id")
+        table.replace(batch, batch.union(batch))
+        assert len(before) >= 13 and len(before - set(table.paths())) == 2
+        assert len(table.read_near(batch).inputFiles()) == 2
+    assert ids(table) == sorted([*range(200_000), 3, 70_000, 150_000, 999_999, 999_999])
+
+
+def test_a_table_that_has_crumbled_is_sorted_anew(spark, warehouse, monkeypatch):
+    table = warehouse.raw.table("numbers")
+    with monkeypatch.context() as patched:
+        patched.setattr("matchmart.storage.key_ranges.rows_per_file", lambda _: 10)
+        table.overwrite(spark.range(100), sort_by=["id"])
+    assert len(table.paths()) == 10
+    table.replace(spark.range(1), spark.range(1))
+    assert (len(table.paths()), ids(table)) == (1, list(range(100)))
+
+
+def test_a_hot_null_key_spreads_over_files_and_other_columns_can_be_keys_too(spark, warehouse):
+    table = warehouse.raw.table("numbers")
+    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 1, F.col("id").cast("string")))
+    table.overwrite(rows, sort_by=["key"])
+    nulls = rows.where("id = 0").select("key")
+    assert len(table.read_near(nulls).inputFiles()) >= 3
+    table.append(spark.sql("SELECT * FROM VALUES (-1L, NULL), (-2L, 'é😀') AS added(id, key)"))
+    table.replace(nulls, rows.limit(0))
+    table.replace(spark.range(10, 59_990), rows.limit(0))
+    assert ids(table) == [-2, *range(1, 10, 2), *range(59_991, 60_000, 2)]
+
+
+def test_many_appends_leave_a_short_list_of_paths(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("matchmart.storage.warehouse.MAX_APPENDS", 4)
+    table = warehouse.raw.table("numbers")
+    for number in range(9):
+        table.append(spark.range(number, number + 1))
+        assert len(table.paths()) <= 4
+    assert ids(table) == list(range(9))
 
 
 def test_a_table_started_from_other_files_never_changes_them(spark, warehouse, tmp_path):
@@ -125,25 +164,16 @@ def test_csv_keeps_order_and_text_across_parts(any_session, tmp_path):
     with open(tmp_path / "new" / "report.csv", encoding="utf-8", newline="") as file:
         records = list(csv.reader(file))
     assert records == [["text", "place"], *[[text or "", str(place)] for place, text in enumerate(texts)]]
-    read_back = read_csv_fields(folder, ["report.csv"]).where("column_name = 'text'")
+    read_back = read_csv_fields(folder, "report.csv").where("column_name = 'text'")
     assert_same_rows(rows_of(read_back, "record_no", "value"), enumerate(texts, 1))
 
 
-def test_parts_are_relinked_where_the_file_system_can_do_that(spark, tmp_path, monkeypatch):
-    folder = Folder(spark, str(tmp_path))
-    without_checksums = (folder / "any")._file_system.getRawFileSystem()
-    assert without_checksums.hasPathCapability(folder._hadoop_path(), "fs.capability.paths.concat")
-    monkeypatch.setattr(Folder, "_file_system", without_checksums)
-    write_csv(spark.range(0, 6, 1, 3).where("id > 1"), folder, "report.csv")
-    assert (tmp_path / "report.csv").read_text() == "id\n2\n3\n4\n5\n"
-
-
 def test_an_empty_report_replaces_an_earlier_one_by_its_header(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     write_csv(spark.range(3), folder, "report.csv")
     write_csv(spark.range(0), folder, "report.csv")
     assert (folder.names(), (tmp_path / "report.csv").read_text()) == (["report.csv"], "id\n")
-    assert read_csv_fields(folder, ["report.csv"]).isEmpty()
+    assert read_csv_fields(folder, "report.csv").isEmpty()
 
 
 def test_scratch_of_a_scope_is_removed_with_it(spark):
