@@ -6,7 +6,7 @@ Spark's JSON functions ignore whatever follows the first value, and they rewrite
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 # Finds, cheaply and with some false alarms, a number that would not be printed as it was written.
 _FRAGILE_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE]|-?[0-9]{19})"
@@ -18,36 +18,55 @@ _NEXT_NUMBER = (
 )
 
 # The body is parsed inside an envelope. Text after the body's array makes the envelope invalid, adds a
-# slot to it or closes it before the seal.
-_SEAL = "é"
-_ENVELOPE_START = '{"slots":['
-_ENVELOPE_END = f',null],"seal":"{_SEAL}"}}'
+# slot to it or closes it before the seal. The seal holds the body's hash, so no body can bring it along.
+_ENVELOPE = '{"slots":[', ',null],"seal":"é', '"}'
+
+# The JVM's parser gives up beyond 1000 levels, of which the envelope takes two.
+MAX_DEPTH = 998
+_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
 
 # Spark 4.1 decodes the text in a variant with the JVM's default charset. A garbled seal gives that away.
 _WRONG_CHARSET = "the JVM would garble the feed's text: start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8"
 
 
-def _quote_fragile_numbers(body: Column) -> Column:
-    return F.when(body.rlike(_FRAGILE_NUMBER), F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')).otherwise(body)
+def _protect_numbers(body: Column, element: DataType) -> Column:
+    """Quote the numbers of a body that has fragile ones. A variant shows only shapes, so there they become 0."""
+    protected = F.regexp_replace(body, _NEXT_NUMBER, "$1 0 " if element == VariantType() else '$1"$2"')
+    return F.when(body.rlike(_FRAGILE_NUMBER), protected).otherwise(body)
 
 
-def object_elements(body: Column, element: StructType) -> Column:
-    """The objects in a JSON array, typed as `element`; null unless the text is exactly one valid array.
+def object_elements(body: Column, element: DataType) -> Column:
+    """The elements of a JSON array that fit the type `element`; null unless the text is exactly one valid array.
 
     A field whose value does not fit its type is null and leaves the other fields alone.
     """
     envelope_type = StructType([StructField("slots", ArrayType(ArrayType(element)))]).add("seal", "string")
-    text = F.concat(F.lit(_ENVELOPE_START), _quote_fragile_numbers(body), F.lit(_ENVELOPE_END))
+    start, seal, end = map(F.lit, _ENVELOPE)
+    digest = F.xxhash64(body).cast("string")
+    text = F.concat(start, _protect_numbers(body, element), seal, digest, end)
 
     def unpack(envelope: Column) -> Column:
-        slots, is_sealed = envelope["slots"], envelope["seal"] == _SEAL
-        is_intact = is_sealed & (F.size(slots) == 2)
-        return F.when(is_intact, F.array_compact(slots[0])).when(~is_sealed, F.raise_error(F.lit(_WRONG_CHARSET)))
+        is_intact = envelope["seal"].endswith(digest) & (F.size(envelope["slots"]) == 2)
+        elements = F.when(envelope["seal"].startswith("é"), F.array_compact(envelope["slots"][0]))
+        return F.when(is_intact, elements.otherwise(F.raise_error(F.lit(_WRONG_CHARSET))))
 
     # As the argument of a lambda the envelope is parsed once, however often it is referred to.
     return F.transform(F.array(F.try_parse_json(text).try_cast(envelope_type)), unpack)[0]
 
 
+def is_too_deep(body: Column) -> Column:
+    """Whether the text closes all its brackets but nests them deeper than the parser goes, so that it may be valid."""
+
+    def step(so_far: Column, bracket: Column) -> Column:
+        depth = so_far["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(depth, so_far["deepest"]).alias("deepest"))
+
+    brackets = F.split(F.regexp_replace(body, _ALL_BUT_BRACKETS, ""), "")
+    level = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest"))
+    too_deep = F.aggregate(brackets, level, step, lambda last: (last["depth"] == 0) & (last["deepest"] > MAX_DEPTH))
+    return F.btrim(body, F.lit(" \t\r\n")).endswith("]") & too_deep
+
+
 def scalar_text(value: Column) -> Column:
     """A variant as text if it is a scalar; null if it is an object or a list."""
     return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.try_cast("string"))

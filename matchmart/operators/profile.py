@@ -9,6 +9,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from matchmart.operators.reshape import union_all
 
+# The metadata key under which a column has its name, if it had to be stored under another.
+TRUE_NAME = "true_name"
+
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per `table_name` and `column_name`: the `row_count`, the `filled` values and the `distinct_values`.
@@ -20,7 +23,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         texts = rows.to(StructType([StructField(name, StringType()) for name in rows.columns]))
         values = texts.select(F.posexplode(F.array("*")).alias("place", "value"))
         cells.append(values.select((F.col("place") + len(columns)).alias("column_no"), "value"))
-        for name in rows.columns:
+        for name in (column.metadata.get(TRUE_NAME, column.name) for column in rows.schema):
             columns.append({"column_no": len(columns), "table_name": table_name, "column_name": name})
     figures = (
         union_all(cells)

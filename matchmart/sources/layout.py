@@ -2,12 +2,16 @@
 
 The feed is not consistent: `lineup` is usually an object but sometimes `[]`, and a later version may turn
 a text into an object. A path therefore has up to three readings, as a scalar, as an object and as a list,
-and every reading that occurs gets its own columns or table.
+and every reading that occurs gets its own columns or table. Paths whose keys join to the same name share it.
+
+Spark cannot tell names apart by case. Such a column is stored under its name with a number added, and its
+metadata holds the true name.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +19,10 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from matchmart.functions.json_text import scalar_text
 from matchmart.functions.text import blank_to_null
-from matchmart.operators.nested import require_distinct
-from matchmart.operators.reshape import record
+from matchmart.operators.nested import NameClash
+from matchmart.operators.profile import TRUE_NAME
+from matchmart.operators.reshape import record, union_all
+from matchmart.schemas import RAW_TABLES
 from matchmart.sources.responses import for_loading, rejected, with_documents
 from matchmart.sources.shapes import ELEMENT, document_shapes
 from matchmart.storage.scratch import materialize
@@ -24,9 +30,6 @@ from matchmart.storage.scratch import materialize
 PARENT_TABLE = "matches"
 PARENT_KEY = "match_id"
 
-# Paths become columns. A feed with more than this many uses its keys as data and has no table layout.
-MAX_PATHS = 10_000
-
 
 @dataclass
 class Layout:
@@ -36,42 +39,52 @@ class Layout:
     fields: dict[str, "Layout"] = field(default_factory=dict)
     element: "Layout | None" = None
 
-    def object_type(self) -> StructType:
-        """The type to parse an object at this path with. Parquet cannot hold a struct without fields."""
-        fields = self.fields or {"nothing": Layout()}
-        return StructType([StructField(key, child._parsed_type()) for key, child in fields.items()])
+    def object_type(self, renamed: bool = False) -> StructType:
+        """The type to parse an object at this path with, or the same with its fields `renamed` to their numbers.
+
+        Parquet cannot hold a struct without fields.
+        """
+        fields = enumerate((self.fields or {"nothing": Layout()}).items())
+        return StructType(
+            [StructField(str(number) if renamed else key, child._parsed_type(renamed)) for number, (key, child) in fields]
+        )
 
-    def lists(self, document: Column) -> dict[str, tuple["Layout", Column]]:
-        """For each child table, the layout of its elements and their array in a parsed document."""
-        found = [(name, node.element, value) for name, node, value in self._walk(document) if node.element]
-        require_distinct([PARENT_TABLE, *(name for name, _, _ in found)], "the set of tables")
-        return {name: (element, value.try_cast(ArrayType(element.object_type()))) for name, element, value in found}
+    def lists(self, document: Column) -> Iterator[tuple[str, "Layout", Column]]:
+        """For each list of a parsed document: the name of its table, the layout of its elements and their array."""
+        for name, node, value in self._walk(document):
+            if node.element:
+                types = (ArrayType(node.element.object_type(renamed)) for renamed in (False, True))
+                yield f"{name}_list" if name == PARENT_TABLE else name, node.element, node._read(value, *types)
 
-    def columns(self, struct: Column, table: str) -> dict[str, Column]:
-        """A parsed object's scalars outside lists, as raw text. Paths of the same name share a column."""
+    def columns(self, struct: Column) -> dict[str, Column]:
+        """A parsed object's scalars outside lists, as raw text."""
         sources = defaultdict(list)
         for name, node, value in self._walk(struct):
             if node.is_scalar or not node._readings():
-                sources[name].append(scalar_text(value) if node._readings() > 1 else value)
-        require_distinct(list(sources), f"table {table}")
-        return {name: F.coalesce(*map(blank_to_null, values)) for name, values in sources.items()}
+                sources[name].append(blank_to_null(scalar_text(value) if node._readings() > 1 else value))
+        return {name: F.coalesce(*values) if len(values) > 1 else values[0] for name, values in sources.items()}
 
     def _walk(self, struct: Column, prefix: str = "") -> Iterator[tuple[str, "Layout", Column]]:
-        """The name, layout and parsed value of every path of an object, without entering lists."""
-        for key, node in self.fields.items():
-            yield prefix + key, node, struct[key]
+        """The name, layout and value of every path of an object with numbered fields, without entering lists."""
+        for number, (key, node) in enumerate(self.fields.items()):
+            value = struct[str(number)]
+            yield prefix + key, node, value
             if node.fields:
-                yield from node._walk(struct[key].try_cast(node.object_type()), f"{prefix}{key}_")
+                yield from node._walk(node._read(value, node.object_type(), node.object_type(True)), f"{prefix}{key}_")
+
+    def _read(self, value: Column, parsed: DataType, renamed: DataType) -> Column:
+        """One reading of the value. It is still a variant only if it has several."""
+        return value.try_cast(parsed).cast(renamed) if self._readings() > 1 else value
 
     def _readings(self) -> int:
         return self.is_scalar + bool(self.fields) + (self.element is not None)
 
-    def _parsed_type(self) -> DataType:
+    def _parsed_type(self, renamed: bool) -> DataType:
         if self._readings() > 1:
             return VariantType()
         if self.element is not None:
-            return ArrayType(self.element.object_type())
-        return self.object_type() if self.fields else StringType()
+            return ArrayType(self.element.object_type(renamed))
+        return self.object_type(renamed) if self.fields else StringType()
 
     def _step(self, key: str | None) -> "Layout":
         if key is ELEMENT:
@@ -83,9 +96,8 @@ class Layout:
 def discover_layout(responses: DataFrame) -> Layout:
     """The layout of the documents of all good responses."""
     leaves = document_shapes(responses, into_lists=True).select(F.inline("leaves")).distinct()
-    paths = leaves.orderBy("keys").take(MAX_PATHS + 1)
-    if len(paths) > MAX_PATHS:
-        raise ValueError(f"the documents have more than {MAX_PATHS} different key paths")
+    # The distinct paths become the tables' columns, so Spark's driver has to know them all.
+    paths = sorted(leaves.collect(), key=lambda leaf: [key or "" for key in leaf["keys"]])
     root = Layout(fields={PARENT_KEY: Layout(is_scalar=True)})
     for keys, json_type in paths:
         node = root
@@ -101,26 +113,50 @@ def split_responses(responses: DataFrame) -> tuple[dict[str, DataFrame], DataFra
     The parsed documents are staged in columns, so that each table reads only its own part of them.
     """
     layout, document, element = discover_layout(responses), F.col("document"), F.col("element")
-    lists = layout.lists(document)
-    child_columns = {name: node.columns(element, name) for name, (node, _) in lists.items()}
-    for name, columns in child_columns.items():
-        require_distinct([*columns, PARENT_KEY], f"table {name}, which also gets its parent's key")
-
-    parts = {name: elements for name, (_, elements) in lists.items()}
-    parts[PARENT_TABLE] = F.when(document.isNotNull(), record(layout.columns(document, PARENT_TABLE)))
+    lists = [(name, node.columns(element), elements) for name, node, elements in layout.lists(document)]
+    for name, columns, _ in lists:
+        if PARENT_KEY in columns:
+            raise NameClash(f"the elements of {name} have a {PARENT_KEY} of their own")
+
+    scalars = layout.columns(document)
+    parts = {f"list_{number}": elements for number, (_, _, elements) in enumerate(lists)}
+    parts["scalars"] = record({str(number): value for number, value in enumerate(scalars.values())})
+    documents = F.col("documents").cast(ArrayType(layout.object_type(renamed=True)))
     staged = materialize(
         for_loading(with_documents(responses, layout.object_type()))
-        .withColumn("document", F.explode_outer("documents"))
-        .withColumn("parts", record(parts))
+        .withColumn("document", F.explode_outer(documents))
+        .withColumns({**parts, PARENT_KEY: scalars[PARENT_KEY], "is_document": document.isNotNull()})
         .drop("documents", "document")
     )
 
-    parent = F.col("parts")[PARENT_TABLE]
-    tables = {PARENT_TABLE: staged.where(parent.isNotNull()).select(f"parts.{PARENT_TABLE}.*")}
-    for name, columns in child_columns.items():
-        tables[name] = (
-            staged.select(parent[PARENT_KEY].alias(PARENT_KEY), F.explode(F.col("parts")[name]).alias("element"))
-            .where(element.isNotNull())
-            .select(*[column.alias(column_name) for column_name, column in columns.items()], PARENT_KEY)
-        )
-    return tables, rejected(staged.drop("parts"))
+    stored_scalars = {name: F.col("scalars")[str(number)] for number, name in enumerate(scalars)}
+    sources = defaultdict(list, {PARENT_TABLE: [(staged.where("is_document"), stored_scalars)]})
+    for number, (name, columns, _) in enumerate(lists):
+        elements = staged.select(PARENT_KEY, F.explode(f"list_{number}").alias("element")).where(element.isNotNull())
+        sources[name].append((elements, {**columns, PARENT_KEY: F.col(PARENT_KEY)}))
+    tables = {name: _table(name, own) for name, own in sources.items()}
+    return tables, rejected(staged.drop(*parts, PARENT_KEY, "is_document"))
+
+
+def _table(name: str, sources: list[tuple[DataFrame, dict[str, Column]]]) -> DataFrame:
+    """The named columns of some frames as one table."""
+    declared = RAW_TABLES[name].names if name in RAW_TABLES else [PARENT_KEY]
+    stored = _stored_names([*declared, *(column for _, columns in sources for column in columns)])
+    united = union_all(
+        rows.select(*[value.alias(stored[column]) for column, value in columns.items()]) for rows, columns in sources
+    )
+    true_names = {stored_name: column for column, stored_name in stored.items() if stored_name != column}
+    fields = [(each.name, each.dataType, true_names.get(each.name)) for each in united.schema]
+    return united.to(StructType([StructField(*field, True, {TRUE_NAME: true} if true else {}) for *field, true in fields]))
+
+
+def _stored_names(names: Iterable[str]) -> dict[str, str]:
+    """For each name one that differs from all others by more than case. The first of several keeps its own."""
+    names, stored, used = list(dict.fromkeys(names)), {}, set()
+    wanted = {name.lower() for name in names}
+    for name in names:
+        numbered = (f"{name}_{number}" for number in count(2))
+        free = (each for each in numbered if each.lower() not in wanted and each.lower() not in used)
+        stored[name] = next(free) if name.lower() in used else name
+        used.add(stored[name].lower())
+    return stored

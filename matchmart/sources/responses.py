@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from matchmart.functions.json_text import object_elements
+from matchmart.functions.json_text import is_too_deep, object_elements
 from matchmart.operators.reshape import computed_once
 from matchmart.schemas import DOCUMENT, document_fields
 from matchmart.storage.scratch import spread
@@ -15,11 +15,12 @@ HTTP_OK = 200
 ACCESS_KEY = "APIkey"
 
 
-def with_documents(responses: DataFrame, document: StructType = DOCUMENT) -> DataFrame:
+def with_documents(responses: DataFrame, document: DataType = DOCUMENT) -> DataFrame:
     """Add the array `documents`, which is null unless the response is good, and the `outcome`.
 
     A response is good, with outcome `ok`, if its status is 200 and its body is one complete JSON array.
-    The others are a `request_error` (no status), an `http_error` or a `bad_body`.
+    The others are a `request_error` (no status), an `http_error` or a `bad_body`. A body that is nested
+    beyond what Spark can parse cannot be judged; it is set aside as `too_deep`.
     """
     status = F.col("status_code")
     documents = F.when(status == HTTP_OK, object_elements(F.col("body"), document))
@@ -27,6 +28,7 @@ def with_documents(responses: DataFrame, document: StructType = DOCUMENT) -> Dat
         F.when(status.isNull(), "request_error")
         .when(status != HTTP_OK, "http_error")
         .when(F.isnotnull("documents"), "ok")
+        .when(is_too_deep(F.col("body")), "too_deep")
         .otherwise("bad_body")
     )
     return spread(responses).select("*", computed_once({"documents": documents})).withColumn("outcome", outcome)

@@ -1,112 +1,104 @@
 """The shapes of the feed's documents: which key paths they have, and with which JSON types.
 
-Walking JSON of unknown depth is the one step that Spark's built-in functions cannot express, so it runs in
-Python. Each task merges documents of equal shape, and only the few distinct shapes leave it.
+Documents that Spark infers the same schema for have the same shape. They are counted together, and only one of
+them is walked.
 """
 
-import json
-from collections.abc import Iterator
-from typing import NoReturn
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
+from matchmart.functions.json_text import MAX_DEPTH
 from matchmart.operators.nested import leaves
-from matchmart.operators.reshape import record
+from matchmart.operators.reshape import computed_once, record
 from matchmart.schemas import DOCUMENT
-from matchmart.session import ship_with_tasks
-from matchmart.sources.responses import HTTP_OK
-from matchmart.storage.scratch import materialize, spread
-
-ship_with_tasks(__name__)
+from matchmart.sources.responses import with_documents
+from matchmart.storage.scratch import materialize
 
 # In a path, the step from a list to its elements. No key can be mistaken for it.
 ELEMENT = None
 
-Path = tuple[str | None, ...]
+# The JSON types by how the schema of a variant begins. All others are numbers.
+_JSON_TYPES = {"OBJE": "object", "ARRA": "list", "STRI": "string", "BOOL": "boolean", "VOID": "null"}
 
-_JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "list"}
-
-_SHAPES = """
-    fetch_month date,
-    leaves array<struct<keys: array<string>, json_type: string>>,
-    document_count bigint,
-    first_document struct<fetched_at: timestamp_ntz, response_id: bigint, place: bigint>
-"""
+_LEAVES = "array<struct<keys: array<string>, json_type: string>>"
+_WALK = f"struct<leaves: {_LEAVES}, objects: array<struct<keys: array<string>, value: variant>>>"
 
 
 def document_shapes(responses: DataFrame, into_lists: bool = False) -> DataFrame:
     """Sets of `leaves`, each with the `document_count` and the `first_document` of a `fetch_month`.
 
-    A list is a leaf. With `into_lists`, the leaves of its object elements are listed too. A shape can
-    occur in several rows.
+    A list is a leaf. With `into_lists`, the leaves of its object elements are listed too, and all months are
+    taken together. A shape can occur in several rows.
     """
-    schema = StructType.fromDDL(_SHAPES)
-    arrow_schema = to_arrow_schema(schema)
+    elements = with_documents(responses, VariantType()).select(
+        "fetched_at", "response_id", F.posexplode("documents").alias("place", "document")
+    )
+    described = elements.select("*", computed_once({"schema": F.schema_of_variant("document")}))
+    month = F.trunc(F.col("fetched_at").cast("date"), "month")
+    # Where the elements of a list disagree, the schema says no more than VARIANT, so such documents stay apart.
+    own = F.when(F.col("schema").contains("VARIANT"), F.struct("response_id", "place"))
+    groups = described.where(F.col("schema").startswith("OBJECT")).groupBy("schema", own if into_lists else month)
+    counted = groups.agg(
+        F.min(month).alias("fetch_month"),
+        F.count("*").alias("document_count"),
+        F.min(F.struct("fetched_at", "response_id", "place")).alias("first_document"),
+        F.first("document").alias("document"),
+    )
+    found = computed_once({"leaves": _leaves(F.col("document"), into_lists)})
+    return counted.select("fetch_month", "document_count", "first_document", found)
 
-    def shapes_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(_count_shapes(batch.to_pylist(), into_lists), arrow_schema)
 
-    bodies = responses.where(F.col("status_code") == HTTP_OK).select(
-        F.trunc(F.col("fetched_at").cast("date"), "month").alias("month"), "fetched_at", "response_id", "body"
-    )
-    return spread(bodies).mapInArrow(shapes_per_batch, schema)
-
-
-def _count_shapes(responses: list[dict], into_lists: bool) -> list[dict]:
-    found: dict[tuple, list[tuple]] = {}
-    for response in responses:
-        for place, document in enumerate(_documents(response["body"])):
-            shape: set[tuple[Path, str]] = set()
-            _add_leaves(document, (), into_lists, shape)
-            origin = (response["fetched_at"], response["response_id"] or 0, place)
-            found.setdefault((response["month"], frozenset(shape)), []).append(origin)
-    return [
-        {"fetch_month": month, "leaves": [*shape], "document_count": len(seen), "first_document": min(seen)}
-        for (month, shape), seen in found.items()
-    ]
-
-
-def _documents(body: str | None) -> list[dict]:
-    def refuse(constant: str) -> NoReturn:
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        content = json.loads(body or "", parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return []
-    return [element for element in content if type(element) is dict] if type(content) is list else []
-
-
-def _add_leaves(node: dict, path: Path, into_lists: bool, shape: set[tuple[Path, str]]) -> None:
-    for key, value in node.items():
-        kind = type(value)
-        if kind is dict:
-            _add_leaves(value, (*path, key), into_lists, shape)
-            continue
-        shape.add(((*path, key), _JSON_TYPES[kind]))
-        if into_lists and kind is list:
-            for element in value:
-                if type(element) is dict:
-                    _add_leaves(element, (*path, key, ELEMENT), False, shape)
+def _leaves(document: Column, into_lists: bool) -> Column:
+    """The distinct `keys` and `json_type` of an object's leaves, found level by level."""
+    json_types = F.create_map(*[F.lit(each) for pair in _JSON_TYPES.items() for each in pair])
+
+    def fields(parent: Column) -> Column:
+        def describe(entry: Column) -> Column:
+            json_type = F.coalesce(json_types[F.substring(F.schema_of_variant(entry["value"]), 1, 4)], F.lit("number"))
+            keys = F.array_append(parent["keys"], entry["key"])
+            return record({"keys": keys, "json_type": json_type, "value": entry["value"]})
+
+        return F.transform(F.map_entries(parent["value"].try_cast("map<string, variant>")), describe)
+
+    def to_enter(field: Column) -> Column:
+        """The field if it is an object, and its elements if it is a list to look into."""
+        entered = F.when(field["json_type"] == "object", F.array(field.dropFields("json_type")))
+        if not into_lists:
+            return entered
+        keys = F.array_append(field["keys"], F.lit(ELEMENT).cast("string"))
+        elements = F.transform(field["value"].cast("array<variant>"), lambda each: record({"keys": keys, "value": each}))
+        return entered.when((field["json_type"] == "list") & ~F.exists(field["keys"], F.isnull), elements)
+
+    def descend(walk: Column, _: Column) -> Column:
+        def sort_out(level: Column) -> Column:
+            ends = F.filter(level, lambda field: field["json_type"] != "object")
+            found = F.array_distinct(F.transform(ends, lambda field: field.dropFields("value")))
+            objects = F.flatten(F.array_compact(F.transform(level, to_enter)))
+            return record({"leaves": F.concat(walk["leaves"], found), "objects": objects}).cast(_WALK)
+
+        level = F.flatten(F.array_compact(F.transform(walk["objects"], fields)))
+        return F.when(F.size(walk["objects"]) > 0, F.transform(F.array(level), sort_out)[0]).otherwise(walk)
+
+    start = F.struct(F.array(), F.array(F.struct(F.array(), document))).cast(_WALK)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_DEPTH)), start, descend)["leaves"]
 
 
 def schema_paths(responses: DataFrame) -> DataFrame:
     """Every path and type in the feed, and whether a look at the first document alone would find it."""
-    shapes = materialize(document_shapes(responses))
+    shapes = materialize(document_shapes(responses).withColumn("shape", F.monotonically_increasing_id()))
     is_first = F.col("first_document") == shapes.select(F.min("first_document")).scalar()
     return (
         shapes.withColumn("is_first", is_first)
-        .select("document_count", "is_first", F.inline("leaves"))
-        .groupBy(F.array_join("keys", ".").alias("path"), "json_type")
+        .select("shape", "document_count", "is_first", F.inline("leaves"))
+        # Keys with dots can give a document one path twice, which must not count twice.
+        .groupBy("shape", "document_count", "is_first", F.array_join("keys", ".").alias("path"), "json_type")
+        .agg(F.min(F.when(F.col("json_type") == "list", F.array_join("keys", "_"))).alias("child_table"))
+        .groupBy("path", "json_type")
         .agg(
             F.sum("document_count").alias("document_count"),
             F.bool_or("is_first").alias("in_first_document"),
-            F.min(F.when(F.col("json_type") == "list", F.array_join("keys", "_"))).alias("child_table"),
+            F.min("child_table").alias("child_table"),
         )
     )
 

@@ -133,10 +133,9 @@ def test_a_load_leaves_nothing_of_the_one_before(warehouse, tmp_path):
     }
 
 
-@pytest.mark.parametrize("document", [{"cards": [{"match_id": None}]}, {"matches": []}, {"info": 1, "Info": 2}])
-def test_clashing_names_stop_the_load_before_it_writes(warehouse, tmp_path, document):
+def test_a_list_element_with_its_own_match_id_stops_the_load_before_it_writes(warehouse, tmp_path):
     with pytest.raises(NameClash):
-        load(warehouse, tmp_path / "input", document)
+        load(warehouse, tmp_path / "input", {"cards": [{"match_id": None}]})
     assert warehouse.raw.table_names() == []
 
 
