@@ -27,7 +27,7 @@ SCORES = {
 }
 
 
-def _natural_key(*parts: Column | str) -> Column:
+def natural_key(*parts: Column | str) -> Column:
     """The parts joined by hyphens; null if any part is."""
     return F.concat(*[piece for part in parts for piece in (F.lit("-"), part)][1:])
 
@@ -130,7 +130,7 @@ def fact_match_goalscorers(raw: Tables, read: ValueReader = LENIENT) -> DataFram
     scorer = F.coalesce("home_scorer_id", "away_scorer_id")
     names = F.concat_ws(" ", "home_scorer", "away_scorer")
     return raw["goalscorer"].select(
-        _natural_key("match_id", scorer, "score").alias("goal_id"),
+        natural_key("match_id", scorer, "score").alias("goal_id"),
         read.long("match_id").alias("match_id"),
         read.long(scorer).alias("scorer_player_id"),
         read.long(F.coalesce("home_assist_id", "away_assist_id")).alias("assist_player_id"),
@@ -157,7 +157,7 @@ def starting_lineups(raw: Tables) -> DataFrame:
 
 def _typed_lineups(listed: DataFrame, read: ValueReader) -> DataFrame:
     return listed.select(
-        _natural_key("match_id", "player_key").alias("player_lineup_id"),
+        natural_key("match_id", "player_key").alias("player_lineup_id"),
         read.long("match_id").alias("match_id"),
         read.long("player_key").alias("player_id"),
         read.integer("lineup_position").alias("lineup_position"),
@@ -170,7 +170,7 @@ def fact_match_cards(raw: Tables, read: ValueReader = LENIENT) -> DataFrame:
     """One row per raw card. If both sides name a player, the away side's counts."""
     player = F.coalesce("away_player_id", "home_player_id")
     return raw["cards"].select(
-        _natural_key("match_id", player, "time", "card").alias("card_id"),
+        natural_key("match_id", player, "time", "card").alias("card_id"),
         read.long("match_id").alias("match_id"),
         read.long(player).alias("player_id"),
         "card",

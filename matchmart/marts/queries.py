@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.marts import catalog, dimensions, facts, reports, results
+from matchmart.marts import catalog, dimensions, facts, reports, results, statistics
 from matchmart.schemas import LEAGUE_SEASON
-from matchmart.sources.tables import read_raw
+from matchmart.sources.tables import read_raw, read_responses
 
 SQUAD_TOTALS = """
 WITH events AS (
@@ -59,6 +59,18 @@ def fact_match_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fact_match_cards(read_raw(spark, data_dir))
 
 
+def fact_match_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed fact of the pulled match statistics, such as shots, corners and possession."""
+    return statistics.fact_match_statistics(statistics.pulled_tables(read_responses(spark, data_dir))["statistics"])
+
+
+def team_season_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's statistics beside its opponents' per league season, and what having more earned it."""
+    pulled = statistics.pulled_tables(read_responses(spark, data_dir))
+    readings = statistics.fact_match_statistics(pulled["statistics"], *statistics.PULL_ORDER)
+    return statistics.team_season_statistics(readings, results.team_results(results.match_results(pulled["matches"])))
+
+
 def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's earliest name, badge and country."""
     return dimensions.dim_teams(read_raw(spark, data_dir))

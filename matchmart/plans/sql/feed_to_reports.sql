@@ -4,21 +4,7 @@ WITH elements AS (
     FROM document_leaves l JOIN pulled_documents USING (response_id, doc_no), json_each(node) element
     WHERE l.json_type = 'list' AND element.type = 'OBJECT'
 ),
-raw_matches AS (
-    PIVOT (
-        SELECT response_id, doc_no, field.key, field.value
-        FROM pulled_documents LEFT JOIN json_each(doc) field ON true
-    )
-    ON key IN (
-        match_id, country_id, country_name, league_id, league_year, match_date, match_time, match_status, match_round,
-        match_hometeam_id, match_hometeam_name, team_home_badge, match_hometeam_score, match_hometeam_halftime_score,
-        match_hometeam_ft_score, match_hometeam_extra_score, match_hometeam_penalty_score, match_hometeam_system,
-        match_awayteam_id, match_awayteam_name, team_away_badge, match_awayteam_score, match_awayteam_halftime_score,
-        match_awayteam_ft_score, match_awayteam_extra_score, match_awayteam_penalty_score, match_awayteam_system,
-        match_stadium, match_referee
-    )
-    USING min(nullif(value ->> '$', ''))
-),
+raw_matches AS (SELECT * FROM pulled_matches),
 children AS (
     PIVOT (
         SELECT element_no, e.path, match_id, field.key, field.value
