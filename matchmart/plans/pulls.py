@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from matchmart.schemas import document_fields
-from matchmart.sources.pull import Fetcher, settle_requests
+from matchmart.sources.pull import Fetcher, Pull, settle_requests
 from matchmart.sources.responses import request_log
 from matchmart.storage.warehouse import Warehouse
 
@@ -16,15 +16,22 @@ class NothingPulled(RuntimeError):
     """No request succeeded. Loading that would replace the raw tables by empty ones."""
 
 
-def fetch_and_log(requests: DataFrame, fetch: Fetcher, warehouse: Warehouse) -> DataFrame:
-    """All responses to the requests, after writing the logs `requests` and `failed_requests`."""
-    responses = fetch(requests)
+def log_pull(responses: DataFrame, pulled: Pull, warehouse: Warehouse) -> int:
+    """Write the logs `requests` and `failed_requests`, and return the number of lost pages."""
     warehouse.logs.table("requests").append(request_log(responses))
     failed = warehouse.logs.table("failed_requests")
-    failed.overwrite(settle_requests(responses, document_fields("match_id")).failures)
+    failed.overwrite(pulled.failures)
     failures = failed.read().count()
     if failures:
         log.error("%d requests never succeeded; they are listed in %s", failures, failed.folder.path)
-        if failures == responses.select("request_id").distinct().count():
-            raise NothingPulled(f"all {failures} requests failed")
+    return failures
+
+
+def fetch_and_log(requests: DataFrame, fetch: Fetcher, warehouse: Warehouse) -> DataFrame:
+    """The responses to all pages of the requests, after `log_pull`."""
+    responses = fetch(requests).responses
+    pulled = settle_requests(responses, document_fields("match_id"))
+    failures = log_pull(responses, pulled, warehouse)
+    if failures and failures == pulled.requests.count():
+        raise NothingPulled(f"all {failures} requests failed")
     return responses

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.sources.pull import DEFAULT_WINDOWS, REQUEST
+from matchmart.sources.pull import DEFAULT_WINDOWS, LEAGUE_WINDOW
 from matchmart.sources.responses import is_good, with_outcome
 from matchmart.storage.scratch import materialize, share
 
@@ -18,10 +18,10 @@ def coverage_gaps(
     A day is open if no good response covers it. It is also open if a request for it never succeeded,
     because a league that is served in pages is then missing a page.
     """
-    attempts = materialize(with_outcome(responses).select("request_id", *REQUEST, is_good().alias("is_good")))
+    attempts = materialize(with_outcome(responses).select("request_id", *LEAGUE_WINDOW, is_good().alias("is_good")))
     requests = share(attempts.groupBy("request_id").agg((~F.bool_or("is_good")).alias("is_lost")))
     verdicts = [F.bool_or("is_good").alias("is_good"), F.bool_or("is_lost").alias("is_lost")]
-    windows = attempts.join(requests, "request_id").groupBy(*REQUEST).agg(*verdicts)
+    windows = attempts.join(requests, "request_id").groupBy(*LEAGUE_WINDOW).agg(*verdicts)
 
     start, end = F.greatest("date_from", F.lit(first_day)), F.least("date_to", F.lit(last_day))
     asked = windows.where(start <= end).select("*", F.explode(F.sequence(start, end)).alias("day"))

@@ -1,10 +1,13 @@
-"""Pulling many leagues and date windows as one source."""
+"""Pulling many leagues and date windows as one source.
+
+The service answers a league window in pages. Each page is a request of its own, with its own attempts.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,75 +16,107 @@ from matchmart.operators.ordered import OrderedGroups, following, row_number, ru
 from matchmart.operators.reshape import one_row_each
 from matchmart.schemas import DOCUMENT
 from matchmart.sources.responses import for_loading, is_good, with_documents
-from matchmart.storage.scratch import materialize
-
-DateWindow = tuple[date, date]
+from matchmart.storage.scratch import materialize, share
 
-# Turns requests (`league_id`, `date_from`, `date_to`) into responses, one row per attempt.
-Fetcher = Callable[[DataFrame], DataFrame]
+# The first and the last day, both included.
+DateWindow = tuple[date, date] | tuple[None, None]
+ALL_DATES = (None, None)
 
-# What is pulled unless the caller says otherwise: one league's 2022/2023 season, in two windows.
+# What is pulled unless the caller says otherwise: the matches of one league's 2022/2023 season, in two windows.
+DEFAULT_ACTION = "get_events"
 DEFAULT_LEAGUE = "152"
 DEFAULT_WINDOWS = (
     (date(2022, 8, 5), date(2022, 11, 11)),
     (date(2022, 11, 12), date(2023, 5, 29)),
 )
 
-REQUEST = ["league_id", "date_from", "date_to"]
+LEAGUE_WINDOW = ["league_id", "date_from", "date_to"]
+
+
+@dataclass(frozen=True)
+class Fetched:
+    """The `pages` of each `LEAGUE_WINDOW`, by their `request_id`, and the `responses` to all attempts for them."""
+
+    pages: DataFrame
+    responses: DataFrame
 
 
-def plan_requests(leagues: DataFrame, windows: Sequence[DateWindow] = DEFAULT_WINDOWS) -> DataFrame:
-    """One request for each `league_id` and window. A window includes both of its ends."""
-    bounds = [{"date_from": F.lit(first), "date_to": F.lit(last)} for first, last in windows]
-    return leagues.select(F.col("league_id").cast("string"), one_row_each(*bounds)).distinct()
+# Takes what `plan_requests` gives, and asks for every page of it.
+Fetcher = Callable[[DataFrame], Fetched]
+
+
+def each_window(windows: Sequence[DateWindow]) -> Column:
+    """For use in `select`: one row per window, with its `date_from` and `date_to`."""
+    ends = [[F.lit(end).cast("date") for end in window] for window in windows]
+    return one_row_each(*[{"date_from": first, "date_to": last} for first, last in ends])
+
+
+def plan_requests(
+    leagues: DataFrame, windows: Sequence[DateWindow] = DEFAULT_WINDOWS, action: str = DEFAULT_ACTION
+) -> DataFrame:
+    """The `action` and `LEAGUE_WINDOW` to ask for, once for each `league_id` and window."""
+    distinct = leagues.select(F.col("league_id").cast("string")).distinct()
+    return distinct.select(F.lit(action).alias("action"), "league_id", each_window([*dict.fromkeys(windows)]))
 
 
 @dataclass(frozen=True)
 class RecordedFetcher:
-    """Answers requests from a recording of the service, with all the pages and retries that it holds."""
+    """Plays the service from a recording. A window's pages are its league's requests that cover any of its days."""
 
     recording: DataFrame
 
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        return with_keys(self.recording, requests.select(*REQUEST))
+    def __call__(self, requests: DataFrame) -> Fetched:
+        served = self.recording.select(*LEAGUE_WINDOW, "request_id").toDF("league_id", "first", "last", "request_id")
+        shares_a_day = F.greatest("first", "date_from") <= F.least("last", "date_to")
+        listed = served.join(share(requests), "league_id").where(F.isnull("date_from") | shares_a_day)
+        pages = share(listed.select(*LEAGUE_WINDOW, "request_id").distinct())
+        return Fetched(pages, with_keys(self.recording, pages.select("request_id")))
 
 
 @dataclass(frozen=True)
 class Pull:
-    """The documents of the requests that succeeded, and the last attempt of each that never did."""
+    """How the requests ended, and what they brought."""
 
+    # The `attempt` at which each request ended, with its response's columns, `is_good` and `document_count`.
+    requests: DataFrame
+    # Each `document` of a good answer, after its `request_id`, `doc_no`, `attempt` and `LEAGUE_WINDOW`.
     documents: DataFrame
-    failures: DataFrame
+
+    @property
+    def failures(self) -> DataFrame:
+        """The requests that never succeeded, with their window and what the last attempt said."""
+        return self.requests.where(~F.col("is_good")).select(
+            "request_id",
+            *LEAGUE_WINDOW,
+            F.col("attempt").alias("attempts"),
+            F.col("fetched_at").alias("last_fetched_at"),
+            F.col("status_code").alias("last_status_code"),
+            F.col("outcome").alias("last_outcome"),
+            F.col("error_text").alias("last_error"),
+        )
 
 
-def pull(requests: DataFrame, fetch: Fetcher, document: StructType = DOCUMENT) -> Pull:
-    """Fetch the requests. Each ends at its first good answer; one that has none doesn't stop the others."""
-    return settle_requests(fetch(requests), document)
+def pull(leagues: DataFrame, windows: Sequence[DateWindow], fetch: Fetcher, document: StructType = DOCUMENT) -> Pull:
+    """Fetch all pages of these leagues and windows. A page that never gets a good answer doesn't stop the others."""
+    return settle_requests(fetch(plan_requests(leagues, windows)).responses, document)
 
 
 def settle_requests(responses: DataFrame, document: StructType = DOCUMENT) -> Pull:
-    """Go through each request's attempts in the order in which they were made."""
-    answers = materialize(for_loading(with_documents(responses, document)).drop("body"))
+    """Go through each request's attempts in the order in which they were made, up to its first good answer."""
+    answers = for_loading(with_documents(responses, document)).drop("body")
+    answers = materialize(answers.withColumn("document_count", F.array_size("documents")))
     verdicts = answers.withColumn("is_good", is_good()).drop("documents")
     attempts = (
         OrderedGroups.of(verdicts, ["request_id"], ["fetched_at", "response_id"])
         .add(attempt=row_number(), successes=running_count(F.col("is_good")), retry=following("response_id"))
         .rows
     )
+    succeeds, gives_up = F.col("is_good") & (F.col("successes") == 1), F.isnull("retry") & (F.col("successes") == 0)
     documents = (
-        attempts.where(F.col("is_good") & (F.col("successes") == 1))
+        attempts.where(succeeds)
         .join(answers.select("response_id", "documents"), "response_id")
-        .select("request_id", "attempt", *REQUEST, F.posexplode("documents").alias("place", "document"))
+        .select("request_id", "attempt", *LEAGUE_WINDOW, F.posexplode("documents").alias("place", "document"))
         .withColumn("doc_no", F.col("place").cast("bigint") + 1)
-        .select("request_id", "doc_no", "attempt", *REQUEST, "document.*")
-    )
-    failures = attempts.where(F.isnull("retry") & (F.col("successes") == 0)).select(
-        "request_id",
-        *REQUEST,
-        F.col("attempt").alias("attempts"),
-        F.col("fetched_at").alias("last_fetched_at"),
-        F.col("status_code").alias("last_status_code"),
-        F.col("outcome").alias("last_outcome"),
-        F.col("error_text").alias("last_error"),
+        .select("request_id", "doc_no", "attempt", *LEAGUE_WINDOW, "document")
     )
-    return Pull(documents, failures)
+    return Pull(attempts.where(succeeds | gives_up).drop("successes", "retry"), documents)

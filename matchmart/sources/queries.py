@@ -1,33 +1,40 @@
 """Questions about the feed, each run on an input folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators import nested
 from matchmart.operators.reshape import stack_named
 from matchmart.schemas import document_fields
 from matchmart.sources import coverage, landing, responses, shapes
-from matchmart.sources.pull import REQUEST, Pull, RecordedFetcher, pull
+from matchmart.sources.pull import ALL_DATES, DateWindow, Pull, RecordedFetcher, pull
 from matchmart.sources.tables import read_deliveries, read_responses
 from matchmart.storage.scratch import scratch_folder
 from matchmart.storage.warehouse import Warehouse
 
 
-def _replay_pull(spark: SparkSession, data_dir: str, *fields: str) -> Pull:
-    """Pull every league and window that the recorded responses know."""
+def _replay_pull(
+    spark: SparkSession, data_dir: str, leagues: DataFrame | None, windows: Sequence[DateWindow], *fields: str
+) -> Pull:
+    """Pull from the folder's recorded responses. Without `leagues`, all that they know are asked for."""
     recording = read_responses(spark, data_dir)
-    return pull(recording.select(*REQUEST).distinct(), RecordedFetcher(recording), document_fields(*fields))
+    wanted = recording if leagues is None else leagues
+    return pull(wanted, windows, RecordedFetcher(recording), document_fields(*fields))
 
 
-def windowed_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_pull(
+    spark: SparkSession, data_dir: str, leagues: DataFrame | None = None, windows: Sequence[DateWindow] = (ALL_DATES,)
+) -> DataFrame:
     """The documents of each request's first good answer. Requests that never succeed are logged."""
-    pulled = _replay_pull(spark, data_dir, "match_id", "match_date", "match_status")
+    pulled = _replay_pull(spark, data_dir, leagues, windows, "match_id", "match_date", "match_status")
     Warehouse.temporary(spark).logs.table("failed_requests").overwrite(pulled.failures)
-    return pulled.documents
+    return pulled.documents.select("*", "document.*").drop("document")
 
 
 def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that never got a good answer, with their window and what the last attempt said."""
-    return _replay_pull(spark, data_dir, "match_id").failures
+    return _replay_pull(spark, data_dir, None, [ALL_DATES], "match_id").failures
 
 
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Asking the feed's HTTP service, from the executors."""
 
+import hashlib
 import json
 import re
 import time
@@ -7,6 +8,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import count
 from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
@@ -18,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from matchmart.schemas import RESPONSE
 from matchmart.session import ship_with_tasks
+from matchmart.sources.pull import LEAGUE_WINDOW, Fetched
 from matchmart.sources.responses import ACCESS_KEY, HTTP_OK
 from matchmart.storage.scratch import materialize
 
@@ -37,7 +40,7 @@ def http_get(url: str) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class FeedClient:
-    """Makes requests one after another, and retries each with a growing pause.
+    """Asks for the pages of a league window one after another, and retries each with a growing pause.
 
     The access key appears in nothing that is returned, stored or raised.
     """
@@ -49,22 +52,42 @@ class FeedClient:
     get: Callable[[str], tuple[int, str]] = http_get
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every attempt for every request, as responses."""
+        """Every attempt for every page of every league window, as responses."""
         schema = to_arrow_schema(RESPONSE)
         for batch in batches:
             for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(self._attempts(request)), schema)
+                yield from (pa.RecordBatch.from_pylist(attempts, schema) for attempts in self._pages(request))
+
+    def _pages(self, request: dict) -> Iterator[list[dict]]:
+        """The attempts for page 1, 2 and so on, up to an empty page or to a lost one that follows no good one.
+
+        A service without pages gives the same answer again. That ends the window too, and is not passed on.
+        """
+        last_body, follows_good_page = None, False
+        for page in count(1):
+            attempts = list(self._attempts(request, page))
+            length = attempts[-1].get("length")
+            if length and attempts[-1]["body"] == last_body:
+                return
+            yield attempts
+            if length == 0 or length is None and not follows_good_page:
+                return
+            follows_good_page = length is not None
+            last_body = attempts[-1]["body"] if follows_good_page else last_body
 
-    def _attempts(self, request: dict) -> Iterator[dict]:
+    def _attempts(self, request: dict, page: int) -> Iterator[dict]:
         # The service's query parameters.
         parameters = {
-            "action": "get_events",
+            "action": request["action"],
             ACCESS_KEY: self.access_key,
             "from": request["date_from"],
             "to": request["date_to"],
             "league_id": request["league_id"],
+            "page": page,
         }
-        url = f"{self.base_url}?{urlencode(parameters)}"
+        url = f"{self.base_url}?{urlencode({name: value for name, value in parameters.items() if value is not None})}"
+        digest = hashlib.blake2b(repr((request, page)).encode(), digest_size=8).digest()
+        request = {**request, "request_id": int.from_bytes(digest, signed=True)}
         for retries in range(self.max_attempts):
             if retries:
                 time.sleep(self.first_pause_seconds * 2 ** (retries - 1))
@@ -75,8 +98,8 @@ class FeedClient:
             except (OSError, HTTPException, ValueError) as error:
                 yield {**attempt, "error_text": self._redact(str(error))}
                 continue
-            if status == HTTP_OK and _is_json_array(body):
-                yield {**attempt, "status_code": status, "body": body}
+            if status == HTTP_OK and (length := _array_length(body)) is not None:
+                yield {**attempt, "status_code": status, "body": body, "length": length}
                 return
             yield {**attempt, "status_code": status, "body": self._redact(body)}
 
@@ -93,15 +116,17 @@ class HttpFetcher:
     client: FeedClient
     connections: int = 8
 
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        numbered = requests.withColumn("request_id", F.xxhash64("league_id", "date_from", "date_to"))
-        attempts = numbered.repartition(self.connections, "request_id").mapInArrow(self.client.answer, RESPONSE)
+    def __call__(self, requests: DataFrame) -> Fetched:
+        attempts = requests.repartition(self.connections, *LEAGUE_WINDOW).mapInArrow(self.client.answer, RESPONSE)
         # The answers are stored at once, so that no later step can cause the service to be asked again.
-        return materialize(attempts.withColumn("response_id", F.xxhash64("request_id", "fetched_at")))
+        responses = materialize(attempts.withColumn("response_id", F.xxhash64("request_id", "fetched_at")))
+        return Fetched(responses.select(*LEAGUE_WINDOW, "request_id").distinct(), responses)
 
 
-def _is_json_array(body: str) -> bool:
+def _array_length(body: str) -> int | None:
+    """None unless the body is a JSON array. This decides only whether to ask again; the load judges for itself."""
     try:
-        return isinstance(json.loads(body), list)
-    except ValueError:
-        return False
+        content = json.loads(body)
+    except (ValueError, RecursionError):
+        return None
+    return len(content) if isinstance(content, list) else None

@@ -4,11 +4,14 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from matchmart.plans.backfill import backfill_windows
 from matchmart.plans.pulls import NothingPulled, fetch_and_log
 from matchmart.sources import landing
 from matchmart.sources.pull import plan_requests, pull
+from matchmart.sources.queries import windowed_pull
 from matchmart.sources.service import FeedClient, HttpFetcher
-from matchmart.sources.tables import read_responses
+from matchmart.sources.tables import import_raw, read_responses
+from tests.made_up import match, response, write_tables
 from tests.support import assert_same_rows, rows_of
 
 # A made-up key, with characters that a URL has to escape.
@@ -23,34 +26,65 @@ def fetcher(tmp_path) -> HttpFetcher:
     def get(url: str) -> tuple[int, str]:
         asked = {name: value for name, [value] in parse_qs(urlsplit(url).query).items()}
         assert (asked["APIkey"], asked["action"]) == (KEY, "get_events")
-        name = f"{asked['league_id']} {asked['from']} {asked['to']}"
-        with open(tmp_path / f"calls {name}", "a") as calls:
+        name, page = f"{asked['league_id']} {asked['from']} {asked['to']}", int(asked["page"])
+        with open(tmp_path / f"calls {name} {page}", "a") as calls:
             calls.write("x")
             attempt = calls.tell()
         if asked["league_id"] == "down":
             raise TimeoutError(f"no answer from {url}")
-        if asked["league_id"] == "flaky" and attempt < 3:
+        if asked["league_id"] == "paged":
+            if (asked["from"], page) == ("2022-09-01", 2):
+                return 502, ""
+            return 200, json.dumps([{"match_id": str(page), "league_id": "paged", "match_date": asked["to"]}] * (page < 4))
+        # The other leagues have no pages, and give the same answer whichever is asked for.
+        if asked["league_id"] == "flaky" and page == 1 and attempt < 3:
             return [(429, f"too many for {KEY}"), (200, '[{"match_id"')][attempt - 1]
         return 200, json.dumps([None, {"match_id": name}])
 
     return HttpFetcher(FeedClient("https://feed.invalid/", KEY, first_pause_seconds=0, get=get), connections=2)
 
 
-def requests_for(spark, *leagues):
-    return plan_requests(spark.createDataFrame(list(leagues), "string").toDF("league_id"), WINDOWS)
+def leagues(spark, *names):
+    return spark.createDataFrame(list(names), "string").toDF("league_id")
+
+
+def requests_for(spark, *names):
+    return plan_requests(leagues(spark, *names), WINDOWS)
 
 
 def test_requests_are_retried_and_failures_reported(spark, fetcher, tmp_path):
-    pulled = pull(requests_for(spark, "fine", "flaky", "down"), fetcher)
+    pulled = pull(leagues(spark, "fine", "flaky", "down"), WINDOWS, fetcher)
     assert_same_rows(
-        rows_of(pulled.documents, "match_id", "attempt", "doc_no"),
+        rows_of(pulled.documents, "document.match_id", "attempt", "doc_no"),
         [(f"{league} {a} {b}", attempt, 1) for league, attempt in (("fine", 1), ("flaky", 3)) for a, b in WINDOWS],
     )
     assert_same_rows(
         rows_of(pulled.failures, "league_id", "date_from", "date_to", "attempts", "last_outcome"),
         [("down", *window, 4, "request_error") for window in WINDOWS],
     )
-    assert sum(path.stat().st_size for path in tmp_path.glob("calls *")) == 2 * (1 + 3 + 4)
+    assert sum(path.stat().st_size for path in tmp_path.glob("calls *")) == 2 * ((1 + 1) + (3 + 1) + 4)
+
+
+def test_every_page_is_fetched_and_a_lost_one_protects_its_window(spark, fetcher, warehouse, tmp_path):
+    days = {"august": "2022-08-31", "september": "2022-09-01", "undated": "TBC"}
+    stored = [match(name, 1, 2, "0:0", day, league_id="paged") for name, day in days.items()]
+    import_raw(warehouse, write_tables(tmp_path / "input", raw_matches=stored), "matches")
+    for august_rows in (1, 3):
+        assert_same_rows(
+            rows_of(backfill_windows(leagues(spark, "paged"), WINDOWS, fetcher, warehouse)),
+            [("paged", *WINDOWS[0], 4, 0, 4, 3, True, august_rows, 3), ("paged", *WINDOWS[1], 4, 1, 7, 2, False, 1, 1)],
+        )
+        kept = sorted(match_id for (match_id,) in rows_of(warehouse.raw.table("matches").read(), "match_id"))
+        assert kept == ["1", "2", "3", "september", "undated"]
+    lost = warehouse.logs.table("failed_requests").read()
+    assert rows_of(lost, "date_from", "last_status_code") == [(date(2022, 9, 1), 502)]
+
+
+def test_a_recording_answers_only_for_the_leagues_and_windows_asked_for(spark, tmp_path):
+    others = [{}, {"league_id": "2"}, {"date_from": date(2022, 10, 1), "date_to": date(2022, 10, 9)}]
+    responses = [response(number, [{"match_id": number}], **own) for number, own in enumerate(others)]
+    pulled = windowed_pull(spark, write_tables(tmp_path, feed_responses=responses), leagues(spark, "1"), WINDOWS)
+    assert rows_of(pulled, "match_id") == [("0",)]
 
 
 def test_the_access_key_is_in_nothing_that_is_kept(spark, fetcher, warehouse):
