@@ -1,15 +1,20 @@
-"""Stored season standings that follow the matches table without being rebuilt."""
+"""Stored season standings that follow the matches table without being rebuilt.
+
+Two helper tables let a change find what it affects by key: the results, sorted by league season, and each team's
+first sighting, which gives the team the name that it is shown and ranked with.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.analysis.standings import season_standings
 from matchmart.functions.parsing import LENIENT
-from matchmart.marts.dimensions import dim_teams
-from matchmart.marts.facts import typed_matches
+from matchmart.marts.dimensions import team_sightings
 from matchmart.marts.results import match_results, team_results
-from matchmart.operators.keys import with_keys, without_keys
-from matchmart.schemas import LEAGUE_SEASON, MATCH
+from matchmart.operators.keys import with_keys, with_values, without_keys
+from matchmart.operators.pick import least_per_key
+from matchmart.plans.steps import write_each
+from matchmart.schemas import LEAGUE_SEASON, MATCH, SEASON_ORDER
 from matchmart.storage.scratch import materialize
 from matchmart.storage.warehouse import Batch, Warehouse
 
@@ -20,52 +25,74 @@ class StoredStandings:
     def __init__(self, warehouse: Warehouse):
         self.matches = warehouse.raw.table("matches")
         self.standings = warehouse.live.table("standings")
+        self._results = warehouse.live.table("results")
+        self._first_sightings = warehouse.live.table("first_sightings")
         if not self.standings.exists():
             self.rebuild()
 
     def rebuild(self) -> None:
         """Rank all league seasons, as is needed after another job has changed the matches."""
         matches = self.matches.read_as(MATCH)
-        results = team_results(match_results(matches))
-        self.standings.overwrite(season_standings(results, dim_teams({"matches": matches})))
+        helpers = {
+            "results": (self._results, match_results(matches), SEASON_ORDER),
+            "first_sightings": (self._first_sightings, _earliest(_sightings(matches)), ["id"]),
+        }
+
+        def write(name: str) -> None:
+            table, rows, key = helpers[name]
+            table.overwrite(materialize(rows), key)
+
+        write_each(matches.sparkSession, "live table", helpers, write)
+        standings = season_standings(team_results(self._results.read()), self._first_sightings.read())
+        self.standings.overwrite(materialize(standings), SEASON_ORDER)
 
     def merge(self, changed: DataFrame, batch: Batch | None = None) -> None:
         """Upsert raw match rows, one per `match_id`, and rank the league seasons that they affect again."""
-        stored = self.matches.read_as(MATCH)
-        merged = without_keys(stored, changed.select("match_id")).unionByName(changed)
-        teams = materialize(dim_teams({"matches": merged}).select("id", "team_name"))
-        with_new_results = _seasons_of(stored.unionByName(changed), changed)
-        seasons = materialize(with_new_results.union(self._seasons_with_renamed(teams)).distinct())
-        standings = season_standings(team_results(_results_in(merged, seasons)), teams)
-        # The standings go first. If the job stops in between, the old rows still tell it what was affected.
+        # Ids that differ as text can be one match, of whose rows only the greatest gives a result.
+        ids, numbers = changed.select("match_id"), changed.select(LENIENT.long("match_id").alias("match_id"))
+        before = materialize(with_values(self.matches.read_near(ids, MATCH), LENIENT.long("match_id"), numbers))
+        new_results = materialize(match_results(without_keys(before, ids).unionByName(changed)))
+        teams, firsts, renamed = self._sighted_anew(with_keys(before, ids), changed)
+
+        seasons = match_results(before).union(new_results).select(*SEASON_ORDER)
+        if not renamed.isEmpty():
+            seasons = seasons.union(with_keys(self.standings.read(), renamed.toDF("team_id")).select(*SEASON_ORDER))
+        seasons = materialize(seasons.distinct())
+        other_results = without_keys(with_keys(self._results.read_near(seasons), seasons), numbers)
+        results = materialize(other_results.unionByName(new_results))
+        sides = team_results(results)
+        names = without_keys(self._first_sightings.read_near(sides.select(F.col("team_id").alias("id"))), teams)
+        standings = materialize(season_standings(sides, names.unionByName(firsts)))
+
+        # The matches go last. If the job stops in between, their old rows still tell it what was affected.
         self.standings.replace(seasons, standings, batch)
-        self.matches.replace(changed.select("match_id"), changed, batch)
-
-    def _seasons_with_renamed(self, teams: DataFrame) -> DataFrame:
-        """Where a team goes by a name that is no longer its earliest. Names are shown, and they break ties."""
-        names = teams.select(F.col("id").cast("bigint").alias("team_id"), F.col("team_name").alias("new_name"))
-        rows = self.standings.read().join(names, "team_id")
-        return rows.where(~F.col("team_name").eqNullSafe(F.col("new_name"))).select(*LEAGUE_SEASON)
-
-
-def _placements(matches: DataFrame) -> DataFrame:
-    """The typed id and league season of each raw row."""
-    return typed_matches(matches).select("match_id", *LEAGUE_SEASON)
-
-
-def _seasons_of(matches: DataFrame, changed: DataFrame) -> DataFrame:
-    """Every league season in which some row places one of the changed matches."""
-    return with_keys(_placements(matches), _placements(changed).select("match_id").dropna()).drop("match_id")
-
-
-def _results_in(matches: DataFrame, seasons: DataFrame) -> DataFrame:
-    """`match_results` for some league seasons only.
-
-    The rows of a match can disagree about its league season, so all rows of each match there are compared.
-    """
-    wanted = with_keys(_placements(matches), seasons).select(F.col("match_id").alias("wanted_id"))
-    rows = with_keys(matches.withColumn("wanted_id", LENIENT.long("match_id")), wanted)
-    return with_keys(match_results(rows), seasons)
+        self._results.replace(seasons, results, batch)
+        self._first_sightings.replace(teams, firsts, batch)
+        self.matches.replace(ids, changed, batch)
+
+    def _sighted_anew(self, replaced: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The ids of the teams of these rows, their first sightings afterwards, and the ids whose name changes."""
+        lost, gained = _sightings(replaced), _sightings(changed)
+        teams = lost.union(gained).select("id")
+        old = materialize(with_keys(self._first_sightings.read_near(teams), teams))
+        firsts = materialize(_earliest(old.union(gained)))
+        # Only a team whose very first sighting is taken back has to be looked for in all matches.
+        unknown = materialize(without_keys(with_keys(firsts, lost), gained).select("id"))
+        if not unknown.isEmpty():
+            remaining = _sightings(without_keys(self.matches.read_as(MATCH), changed.select("match_id")))
+            found = _earliest(with_keys(remaining.union(gained), unknown))
+            firsts = materialize(without_keys(firsts, unknown).union(found))
+        return teams, firsts, without_keys(old, firsts.select("id", "team_name")).select("id")
+
+
+def _sightings(matches: DataFrame) -> DataFrame:
+    sightings = team_sightings(matches).select(LENIENT.integer("team_id").alias("id"), "match_date", "team_name")
+    return sightings.where(F.isnotnull("id"))
+
+
+def _earliest(sightings: DataFrame) -> DataFrame:
+    """The sighting of each team that `dim_teams` takes its name from."""
+    return least_per_key(sightings, ["id"], ["match_date", "team_name"], nulls_high=True)
 
 
 def movements(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -85,3 +85,16 @@ def test_standings_follow_moved_cancelled_and_renaming_matches_across_a_stop(spa
     stored.merge(changed)
     leaders = rows_of(stored.standings.read().where("position = 1"), "league_id", "team_name")
     assert_same_rows(leaders, [(5, "Team 1"), (2, "A"), (3, "Team 6")])
+
+
+def test_one_match_rewrites_few_files_of_the_standings_and_can_take_a_name_back(spark, warehouse, tmp_path):
+    stored_matches = [match(n, 2 * n, 2 * n + 1, "0:0", league_id=str(n // 2)) for n in range(1, 9000)]
+    stored_matches.append(match(0, 3, 2, "0:0", "2022-08-01", league_id="0", match_hometeam_name="A"))
+    news = [delivery(1, 0, match(0, 0, 1, "1:0", league_id="0"))]
+    folder = write_tables(tmp_path / "input", raw_matches=stored_matches, match_documents=news)
+    stored = StoredStandings(import_raw(warehouse, folder, "matches"))
+    files = set(stored.standings.paths())
+    stored.merge(newest_match_rows(read_deliveries(spark, folder)))
+    assert (len(files), len(files - set(stored.standings.paths()))) == (4, 1)
+    table = stored.standings.read().where("league_id = 0").orderBy("position")
+    assert rows_of(table, "team_name") == [("Team 0",), ("Team 2",), ("Team 3",), ("Team 1",)]
