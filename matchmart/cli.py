@@ -5,12 +5,13 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.marts.catalog import publish_marts, run_sql
-from matchmart.plans import appends, full_refresh, merges
+from matchmart.marts.catalog import run_sql
+from matchmart.plans import appends, full_refresh, merges, sync
+from matchmart.plans.backfill import backfill_windows
 from matchmart.plans.pulls import fetch_and_log
 from matchmart.plans.standings import StoredStandings
 from matchmart.registry import all_queries
@@ -18,6 +19,7 @@ from matchmart.session import build_session
 from matchmart.sources import pull, tables
 from matchmart.sources.deliveries import newest_match_rows
 from matchmart.sources.service import FeedClient, HttpFetcher
+from matchmart.storage.reclaim import DEFAULT_RETENTION, find_unused
 from matchmart.storage.scratch import materialize
 from matchmart.storage.warehouse import Warehouse
 from matchmart.streaming import loads, monitors, scores
@@ -56,6 +58,12 @@ _OPTIONS = {
     "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
     "--output": {"help": "write the result to this new folder as Parquet, instead of showing its start"},
+    "--retention-hours": {
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "default": DEFAULT_RETENTION,
+        "dest": "retention",
+        "help": "spare what was written or in use within this time",
+    },
     "statement": {"help": "SQL text"},
     "stream": {"choices": STREAMS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command list-queries"},
@@ -74,14 +82,33 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
-    if not options.source.startswith(("http://", "https://")):
-        return tables.read_responses(warehouse.spark, options.source)
+def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    return Warehouse(spark, options.warehouse, catalog_prefix="")
+
+
+def _is_service(source: str) -> bool:
+    return source.startswith(("http://", "https://"))
+
+
+def _fetcher(spark: SparkSession, source: str) -> pull.Fetcher:
+    if not _is_service(source):
+        return pull.RecordedFetcher(tables.read_responses(spark, source))
     if ACCESS_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"set {ACCESS_KEY_VARIABLE} to the feed's access key")
-    leagues = warehouse.spark.createDataFrame(options.leagues, "string").toDF("league_id")
-    fetcher = HttpFetcher(FeedClient(options.source, os.environ[ACCESS_KEY_VARIABLE]))
-    return fetch_and_log(pull.plan_requests(leagues, options.windows), fetcher, warehouse)
+    return HttpFetcher(FeedClient(source, os.environ[ACCESS_KEY_VARIABLE]))
+
+
+def _leagues(spark: SparkSession, options: Options) -> DataFrame:
+    return spark.createDataFrame(options.leagues, "string").toDF("league_id")
+
+
+def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
+    """The service's answers for the wanted leagues and windows, or all responses of an input folder."""
+    spark = warehouse.spark
+    if not _is_service(options.source):
+        return tables.read_responses(spark, options.source)
+    requests = pull.plan_requests(_leagues(spark, options), options.windows)
+    return fetch_and_log(requests, _fetcher(spark, options.source), warehouse)
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -94,42 +121,43 @@ def _deliver(result: DataFrame, options: Options) -> None:
 @_command(*_SOURCE, "--warehouse", "--reports", "--strict")
 def run(spark: SparkSession, options: Options) -> None:
     """Load the feed, build the marts and write the reports."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     full_refresh.feed_to_reports(_responses(warehouse, options), warehouse, options.reports, options.strict)
 
 
 @_command(*_SOURCE, "--warehouse")
 def extract_load(spark: SparkSession, options: Options) -> None:
     """Replace the raw tables by the feed's documents."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     full_refresh.extract_load(_responses(warehouse, options), warehouse)
 
 
 @_command("--warehouse", "--strict")
 def transform(spark: SparkSession, options: Options) -> None:
     """Rebuild all marts from the raw tables."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     full_refresh.transform(tables.stored_raw(warehouse), warehouse, options.strict)
 
 
 @_command("--warehouse", "--strict")
 def resume(spark: SparkSession, options: Options) -> None:
-    """Finish a mart build that was stopped."""
-    warehouse = Warehouse(spark, options.warehouse)
+    """Finish an upsert or a mart build that was stopped."""
+    warehouse = _warehouse(spark, options)
+    sync.finish_sync(warehouse)
     full_refresh.build_missing_marts(tables.stored_raw(warehouse), warehouse, options.strict)
 
 
 @_command("--warehouse", "--reports")
 def analytics(spark: SparkSession, options: Options) -> None:
     """Write the four reports from the stored marts."""
-    full_refresh.write_reports(Warehouse(spark, options.warehouse), options.reports)
+    full_refresh.write_reports(_warehouse(spark, options), options.reports)
 
 
 @_command("statement", "--warehouse", "--output")
 def sql(spark: SparkSession, options: Options) -> None:
-    """Run SQL on the stored tables, such as dim_teams, analytics.dim_teams or raw_cards."""
-    warehouse = Warehouse(spark, options.warehouse)
-    publish_marts(warehouse)
+    """Run SQL on the stored tables, such as analytics.dim_teams and raw.cards, or dim_teams and raw_cards."""
+    warehouse = _warehouse(spark, options)
+    warehouse.publish()
     stored = {**tables.under_input_names(warehouse.raw.read_all()), **warehouse.marts.read_all()}
     _deliver(run_sql(spark, stored, options.statement), options)
 
@@ -137,42 +165,48 @@ def sql(spark: SparkSession, options: Options) -> None:
 @_command("--data", "--warehouse")
 def import_raw(spark: SparkSession, options: Options) -> None:
     """Start the raw tables from those of an input folder, whose files are shared and must stay."""
-    tables.import_raw(Warehouse(spark, options.warehouse), options.data)
+    tables.import_raw(_warehouse(spark, options), options.data)
 
 
 @_command("--data", "--warehouse")
 def append(spark: SparkSession, options: Options) -> None:
     """Append the delivered matches that the raw tables do not hold yet."""
     offered = appends.raw_rows(tables.read_deliveries(spark, options.data))
-    appends.append_new_matches(offered, Warehouse(spark, options.warehouse))
+    appends.append_new_matches(offered, _warehouse(spark, options))
 
 
 @_command("--data", "--warehouse")
 def upsert(spark: SparkSession, options: Options) -> None:
-    """Merge the newest delivered versions into the raw matches and goals and the live players."""
-    deliveries, warehouse = tables.read_deliveries(spark, options.data), Warehouse(spark, options.warehouse)
-    for merge in (merges.merge_players, merges.upsert_matches, merges.replace_match_goals):
-        merge(deliveries, warehouse)
+    """Merge the newest delivered versions into all raw tables, the marts and the live players."""
+    deliveries, warehouse = tables.read_deliveries(spark, options.data), _warehouse(spark, options)
+    sync.sync(deliveries, warehouse)
+    merges.merge_players(deliveries, warehouse)
 
 
 @_command("--data", "--warehouse")
 def refresh_standings(spark: SparkSession, options: Options) -> None:
     """Merge the newest delivered versions into the raw matches and the live standings."""
     changed = materialize(newest_match_rows(tables.read_deliveries(spark, options.data)))
-    StoredStandings(Warehouse(spark, options.warehouse)).merge(changed)
+    StoredStandings(_warehouse(spark, options)).merge(changed)
 
 
 @_command("--warehouse")
 def rebuild_standings(spark: SparkSession, options: Options) -> None:
     """Rank all league seasons again, after another job has changed the raw matches."""
-    StoredStandings(Warehouse(spark, options.warehouse)).rebuild()
+    StoredStandings(_warehouse(spark, options)).rebuild()
 
 
 @_command(*_SOURCE, "--warehouse")
 def backfill(spark: SparkSession, options: Options) -> None:
-    """Overwrite the league seasons of the raw matches that the source has documents for."""
-    warehouse = Warehouse(spark, options.warehouse)
-    merges.refresh_league_seasons(_responses(warehouse, options), warehouse)
+    """Replace the raw matches of each of these league windows whose pages all arrive."""
+    fetcher = _fetcher(spark, options.source)
+    backfill_windows(_leagues(spark, options), options.windows, fetcher, _warehouse(spark, options)).show()
+
+
+@_command("--data", "--warehouse")
+def refresh_seasons(spark: SparkSession, options: Options) -> None:
+    """Overwrite the league seasons of the raw matches that recorded responses, known to be complete, hold."""
+    merges.refresh_league_seasons(tables.read_responses(spark, options.data), _warehouse(spark, options))
 
 
 @_command("stream", "--data", "--warehouse", "--interval", "--files-per-batch")
@@ -180,13 +214,13 @@ def stream(spark: SparkSession, options: Options) -> None:
     """Start or resume a stream."""
     start, read = STREAMS[options.stream]
     rows = read(spark, options.data, options.files_per_batch)
-    start(rows, Warehouse(spark, options.warehouse), options.interval).awaitTermination()
+    start(rows, _warehouse(spark, options), options.interval).awaitTermination()
 
 
 @_command("--warehouse")
 def raise_alarms(spark: SparkSession, options: Options) -> None:
     """Raise the alarms for stalled matches that are due by the clock, between runs of their stream."""
-    monitors.raise_due_alarms(Warehouse(spark, options.warehouse), datetime.now(UTC).replace(tzinfo=None))
+    monitors.raise_due_alarms(_warehouse(spark, options), datetime.now(UTC).replace(tzinfo=None))
 
 
 @_command("query", "--data", "--output")
@@ -197,17 +231,18 @@ def query(spark: SparkSession, options: Options) -> None:
 
 @_command("--warehouse")
 def compact(spark: SparkSession, options: Options) -> None:
-    """Merge the files of every table that has been appended to."""
-    for schema in Warehouse(spark, options.warehouse).schemas:
+    """Merge the files of every table that has several."""
+    for schema in _warehouse(spark, options).schemas:
         for table in map(schema.table, schema.table_names()):
             if len(table.paths()) > 1:
                 table.compact()
 
 
-@_command("--warehouse")
+@_command("--warehouse", "--retention-hours")
 def list_unused(spark: SparkSession, options: Options) -> None:
-    """Name the warehouse's folders that may be deleted once no job is running."""
-    print(*Warehouse(spark, options.warehouse).unused_folders(), sep="\n")
+    """Name, after their bytes, the files and folders of dropped tables, replaced versions and stopped writes."""
+    for unused in find_unused(_warehouse(spark, options), options.retention):
+        print(unused.size, unused.path, sep="\t")
 
 
 def _parser() -> argparse.ArgumentParser:

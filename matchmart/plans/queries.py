@@ -5,10 +5,21 @@ from pyspark.sql import functions as F
 
 from matchmart.marts.catalog import REPORT_INPUTS
 from matchmart.operators.profile import profile_tables
-from matchmart.plans import appends, full_refresh, merges
+from matchmart.operators.reshape import stack_named
+from matchmart.plans import appends, full_refresh, merges, sync
+from matchmart.plans.backfill import backfill_windows
+from matchmart.plans.inventory import describe_catalog
 from matchmart.plans.standings import StoredStandings, movements
 from matchmart.sources.deliveries import newest_match_rows
-from matchmart.sources.tables import import_raw, read_deliveries, read_raw, read_responses, under_input_names
+from matchmart.sources.pull import DEFAULT_WINDOWS, RecordedFetcher
+from matchmart.sources.tables import (
+    import_raw,
+    read_deliveries,
+    read_raw,
+    read_responses,
+    stored_raw,
+    under_input_names,
+)
 from matchmart.storage.scratch import materialize, scratch_folder
 from matchmart.storage.warehouse import Warehouse
 
@@ -84,7 +95,36 @@ def refresh_changed_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored standings up to date after a merge; returns the teams that moved."""
     warehouse = import_raw(Warehouse.temporary(spark), data_dir, "matches")
     stored = StoredStandings(warehouse)
-    stored.rebuild()
     old = stored.standings.read()
     stored.merge(materialize(newest_match_rows(read_deliveries(spark, data_dir))))
     return movements(old, stored.standings.read())
+
+
+def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry newer match versions through the raw tables into the marts; returns what changed in each mart."""
+    warehouse = import_raw(Warehouse.temporary(spark), data_dir)
+    full_refresh.transform(stored_raw(warehouse), warehouse)
+    before = warehouse.marts.read_all()
+    sync.sync(read_deliveries(spark, data_dir), warehouse)
+    return sync.describe_sync(before, warehouse.marts.read_all())
+
+
+def paged_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the matches of each league window whose pages all arrive; returns every window's counts."""
+    warehouse, recording = import_raw(Warehouse.temporary(spark), data_dir, "matches"), read_responses(spark, data_dir)
+    return backfill_windows(recording.select("league_id"), DEFAULT_WINDOWS, RecordedFetcher(recording), warehouse)
+
+
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, append and build again; returns what SQL saw under each table's name after each of the three."""
+    # A dry run must not redirect the names that others use in a shared metastore.
+    is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    warehouse = Warehouse.temporary(spark, catalog_prefix="" if is_private else "dry_run_")
+    warehouse.publish()
+    full_refresh.transform(stored_raw(import_raw(warehouse, data_dir)), warehouse)
+    stages = {1: describe_catalog(warehouse)}
+    appends.append_new_matches(appends.raw_rows(read_deliveries(spark, data_dir)), warehouse)
+    stages[2] = describe_catalog(warehouse)
+    full_refresh.transform(stored_raw(warehouse), warehouse)
+    stages[3] = describe_catalog(warehouse)
+    return stack_named(stages, "stage_no")

@@ -11,6 +11,13 @@ from matchmart.storage.warehouse import MissingTable, Warehouse
 
 Tables = Mapping[str, DataFrame]
 
+# The log that holds the documents of a sync until all tables have them.
+SYNC_JOURNAL = "sync_journal"
+
+
+class OpenSync(RuntimeError):
+    """A sync was stopped, so the raw tables may hold different versions of a match."""
+
 
 class RawTables(Tables):
     """The nine raw tables by name. Each is opened when first used, so a job needs only its own."""
@@ -56,8 +63,14 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, f"{data_dir}/match_documents.parquet", DELIVERY)
 
 
+def has_open_sync(warehouse: Warehouse) -> bool:
+    return bool(warehouse.logs.table(SYNC_JOURNAL).paths())
+
+
 def stored_raw(warehouse: Warehouse) -> Tables:
     """A warehouse's raw tables in their declared shape. What no document produced is empty or null."""
+    if has_open_sync(warehouse):
+        raise OpenSync(f"a sync of {warehouse.folder.path} is unfinished; run it again or resume it")
     if not warehouse.raw.table("matches").exists():
         raise MissingTable(f"nothing has been loaded into {warehouse.folder.path}")
     return RawTables(lambda name, schema: warehouse.raw.table(name).read_as(schema))

@@ -32,7 +32,7 @@ def test_a_warehouse_is_kept_up_by_one_command_after_another(warehouse, tmp_path
     assert home_scores_after("import-raw", "--data", folder) == [("1", "0")]
     assert home_scores_after("append", "--data", folder) == [("1", "0"), ("2", "1")]
     assert home_scores_after("upsert", "--data", folder) == [("1", "3"), ("2", "1")]
-    assert home_scores_after("backfill", "--source", folder) == [("3", "5")]
+    assert home_scores_after("backfill", "--source", folder, "--leagues", "1") == [("3", "5")]
     assert home_scores_after("stream", "append-finished", "--data", folder) == [("1", "3"), ("2", "1"), ("3", "5")]
 
 
