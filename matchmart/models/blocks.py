@@ -7,27 +7,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.marts.facts import typed_matches
+from matchmart.operators.ordered import OrderedGroups, running_sum
 from matchmart.session import max_group_rows
 from matchmart.storage.scratch import materialize, share
 
+# Blocks are not made smaller than this merely to keep more cores busy.
+LEAST_BLOCK_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class TeamBlocks:
-    """`teams` has each `team_id` with its `matches_played` and its `block`, a number below `count`."""
+    """`teams` has each `team_id` with its `matches_played` and its `block`, a number below `count`.
+
+    A team with too many matches for any block `is_oversized`. The others of one block have at most
+    `max_group_rows` matches together.
+    """
 
     teams: DataFrame
     count: int
 
 
 def team_blocks(sides: DataFrame, raw_matches: DataFrame) -> TeamBlocks:
-    """Spread the teams of `team_results` over as many blocks as their matches need.
+    """Pack the teams of `team_results` into blocks by their running weight.
 
     Teams move up and down between the leagues of a country, so a country stays together if it fits into a
     block. Otherwise each of its leagues does, and a league that is too large as well is spread by team. How
     well this works out decides only how many sweeps a model needs, not what it finds.
     """
     spark = sides.sparkSession
-    teams = materialize(
+    countries = typed_matches(raw_matches).groupBy("league_id").agg(F.max("country_id").alias("country_id"))
+    teams = placed = materialize(
         sides.groupBy("team_id", "league_id")
         .agg(F.count("*").alias("played"))
         .groupBy("team_id")
@@ -35,19 +44,23 @@ def team_blocks(sides: DataFrame, raw_matches: DataFrame) -> TeamBlocks:
             F.sum("played").alias("matches_played"),
             F.max_by("league_id", F.struct("played", "league_id")).alias("league_id"),
         )
+        .join(share(countries), "league_id")
     )
     total = teams.agg(F.sum("matches_played")).first()[0] or 0
-    if total <= max_group_rows(spark):
-        return TeamBlocks(teams.select("team_id", "matches_played", F.lit(0).alias("block")), 1)
+    # A block starts every `stride` rows and takes the last unit whole, so it stays below twice as many.
+    even_share = max(math.ceil(total / spark.sparkContext.defaultParallelism), LEAST_BLOCK_ROWS)
+    stride = min(even_share, math.ceil(max_group_rows(spark) / 2))
 
-    count = max(math.ceil(total / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
-    countries = typed_matches(raw_matches).groupBy("league_id").agg(F.max("country_id").alias("country_id"))
-    teams = placed = materialize(teams.join(share(countries), "league_id"))
-    units = []
+    # A unit goes by the least team of its country or league.
     for level in ("country_id", "league_id"):
-        fits = F.sum("matches_played") <= max_group_rows(spark)
-        units.append(f"whole_{level}")
-        whole = teams.groupBy(level).agg(F.when(fits, F.col(level)).alias(units[-1]))
-        placed = placed.join(share(whole), level, "left")
-    block = F.pmod(F.xxhash64(F.coalesce(*units, "team_id")), F.lit(count)).alias("block")
-    return TeamBlocks(materialize(placed.select("team_id", "matches_played", block)), count)
+        unit = F.when(F.sum("matches_played") <= stride, F.min("team_id")).alias(f"{level}_unit")
+        placed = placed.join(share(teams.groupBy(level).agg(unit)), level, "left")
+    placed = materialize(placed.withColumn("unit", F.coalesce("country_id_unit", "league_id_unit", "team_id")))
+    units = placed.groupBy("unit").agg(
+        F.sum("matches_played").alias("weight"), F.min(F.struct("country_id", "league_id")).alias("origin")
+    )
+    packed = OrderedGroups.of(units, [], ["origin", "unit"]).add(end=running_sum("weight")).rows
+    blocks = packed.select("unit", F.expr(f"(end - weight) div {stride}").alias("block"))
+    is_oversized = (F.col("matches_played") > stride).alias("is_oversized")
+    assigned = placed.join(blocks, "unit").select("team_id", "matches_played", "block", is_oversized)
+    return TeamBlocks(materialize(assigned), max(math.ceil(total / stride), 1))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.models.blocks import TeamBlocks
-from matchmart.session import max_group_rows, ship_with_tasks
-from matchmart.storage.scratch import discard, materialize
+from matchmart.operators.reshape import one_row_each
+from matchmart.session import ship_with_tasks
+from matchmart.storage.scratch import discard, materialize, materialize_measuring
 
 ship_with_tasks(__name__)
 
@@ -24,76 +25,67 @@ K_FACTOR = 20.0
 # The sweeps end when no rating that a block took from outside turns out to be wrong by more than this.
 TOLERANCE = 1e-7
 
-# For each team of a row, the column that holds its assumed rating, which is null if the block rates it itself.
-_ASSUMED = {"team_id": "own_assumed", "opponent_id": "opponent_assumed"}
-
 
 def elo_ratings(sides: DataFrame, blocks: TeamBlocks) -> DataFrame:
     """Each team's rating before and after every date on which it played, from `team_results`."""
     rows = sides.select(
+        "match_id",
         "team_id",
         "opponent_id",
         F.unix_date("match_date").alias("day"),
         F.when(F.col("is_home"), HOME_ADVANTAGE).otherwise(-HOME_ADVANTAGE).alias("advantage"),
         ((F.signum(F.col("goals_for") - F.col("goals_against")) + 1) / 2).alias("actual"),
     )
-    if blocks.count == 1:
-        nothing_assumed = dict.fromkeys(_ASSUMED.values(), F.lit(None).cast("double"))
-        history = _sweep(rows.withColumns({"block": F.lit(0), **nothing_assumed}))
-    else:
-        history = _settle(materialize(_place(rows, blocks)))
+    history = _history(_settle(materialize(_place(rows, blocks))))
     return history.select(
         "team_id", F.date_from_unix_date("day").alias("match_date"), "rating_before", "rating_after", "matches_played"
     )
 
 
 def _place(rows: DataFrame, blocks: TeamBlocks) -> DataFrame:
-    """Give each row its team's `block`, and assume the start rating for every team that is not at home there.
+    """Give each row its team's `block`, and say in which blocks its two teams are at home.
 
     A team with too many matches for any block is at home in none. Its rows are spread over all of them.
     """
-    fits = F.col("matches_played") <= max_group_rows(rows.sparkSession)
-    homes = blocks.teams.select("team_id", F.when(fits, F.col("block")))
-    placed = rows
-    for team in _ASSUMED:
-        placed = placed.join(homes.toDF(team, f"{team}_home"), team)
-    block = F.coalesce("team_id_home", F.pmod(F.xxhash64("opponent_id", "day"), F.lit(blocks.count)))
-    assumptions = [
-        F.when(~block.eqNullSafe(F.col(f"{team}_home")), START_RATING).alias(name) for team, name in _ASSUMED.items()
-    ]
-    return placed.select(*rows.columns, block.alias("block"), *assumptions)
+    homes = blocks.teams.select("team_id", F.when(~F.col("is_oversized"), F.col("block")))
+    for team in ("team_id", "opponent_id"):
+        rows = rows.join(homes.toDF(team, f"{team}_home"), team)
+    anywhere = F.pmod(F.xxhash64("match_id"), F.lit(blocks.count))
+    return rows.withColumn("block", F.coalesce("team_id_home", anywhere))
 
 
 def _settle(placed: DataFrame) -> DataFrame:
-    """Sweep until the assumptions hold. Each sweep makes at least one more day exact, so this ends."""
-    is_inner = F.coalesce(*_ASSUMED.values()).isNull()
-    inner, border = placed.where(is_inner), placed.where(~is_inner)
-    while True:
-        history = materialize(_sweep(inner.unionByName(border)))
-        border = materialize(_revise(border, history))
-        if border.where(F.col("error") > TOLERANCE).isEmpty():
-            return history
-        discard(history)
-        border = border.drop("error")
-
-
-def _revise(border: DataFrame, history: DataFrame) -> DataFrame:
-    """Replace the assumed ratings by those in `history`, and note the `error` of the old ones."""
-    border = border.withColumn("error", F.lit(0.0))
-    for team, assumed in _ASSUMED.items():
-        ratings = history.select(F.col("team_id").alias(team), "day", "rating_before")
-        revision = {
-            "error": F.greatest("error", F.abs(F.col(assumed) - F.col("rating_before"))),
-            assumed: F.col("rating_before"),
-        }
-        revised = border.where(F.isnotnull(assumed)).join(ratings, [team, "day"]).withColumns(revision)
-        border = border.where(F.isnull(assumed)).unionByName(revised.drop("rating_before"))
-    return border
-
-
-def _sweep(placed: DataFrame) -> DataFrame:
-    """Replay all blocks, and add up each team's changes to its rating history."""
-    changes = placed.groupBy("block").applyInPandas(_replay, "team_id bigint, day int, change double")
+    """Each row's rating `change`, once the assumptions hold. Each sweep makes one more day exact, so this ends."""
+    teams = one_row_each(*[{"rated": team, "home": f"{team}_home"} for team in ("team_id", "opponent_id")])
+    guests = placed.select("block", "day", teams).where(~F.col("block").eqNullSafe(F.col("home")))
+    assumed = guests.select("block", F.col("rated").alias("team_id"), "day").distinct()
+    assumed = materialize(assumed.withColumn("rating", F.lit(START_RATING)))
+    changes = materialize(_replay_blocks(placed, assumed))
+    is_open = not assumed.isEmpty()
+    while is_open:
+        moved = (F.abs(F.col("rating") - F.col("rating_before")) > TOLERANCE).alias("moved")
+        revised = assumed.join(_history(changes), ["team_id", "day"])
+        revised = revised.select("block", "team_id", "day", F.col("rating_before").alias("rating"), moved)
+        revised, seen = materialize_measuring(revised, moved=F.bool_or("moved"))
+        discard(assumed)
+        assumed, is_open = revised, seen["moved"]
+        if is_open:
+            stale = assumed.where("moved").select("block").distinct()
+            replayed = _replay_blocks(*(rows.join(stale, "block", "left_semi") for rows in (placed, assumed)))
+            superseded, changes = changes, materialize(changes.join(stale, "block", "left_anti").union(replayed))
+            discard(superseded)
+    return changes
+
+
+def _replay_blocks(placed: DataFrame, assumed: DataFrame) -> DataFrame:
+    rows = placed.select("block", "team_id", "opponent_id", "day", "advantage", "actual").groupBy("block")
+    return rows.cogroup(assumed.groupBy("block")).applyInPandas(
+        _replay, "block bigint, team_id bigint, day int, change double"
+    )
+
+
+def _history(changes: DataFrame) -> DataFrame:
+    """Add up each team's changes to its rating history."""
     daily = changes.groupBy("team_id", "day").agg(F.sum("change").alias("change"), F.count("*").alias("played"))
     # By now a team has at most one row per calendar day.
     so_far = Window.partitionBy("team_id").orderBy("day")
@@ -106,16 +98,17 @@ def _sweep(placed: DataFrame) -> DataFrame:
     )
 
 
-def _replay(block: pd.DataFrame) -> pd.DataFrame:
+def _replay(block: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
     """The rating `change` of each of a block's rows, day by day and with all rows of a day at once."""
-    block = block.sort_values("day")
-    teams, slots = np.unique(block[list(_ASSUMED)].to_numpy(), return_inverse=True)
-    slots, assumed = slots.reshape(-1, 2), block[list(_ASSUMED.values())].to_numpy(float)
-    advantage, actual = block["advantage"].to_numpy(), block["actual"].to_numpy()
+    block, both = block.sort_values("day"), ["team_id", "opponent_id"]
+    teams, slots = np.unique(block[both].to_numpy(), return_inverse=True)
+    known = guests.set_index(["team_id", "day"])["rating"]
+    assumed = np.column_stack([known.reindex(pd.MultiIndex.from_frame(block[[team, "day"]])) for team in both])
+    slots, advantage, actual = slots.reshape(-1, 2), block["advantage"].to_numpy(), block["actual"].to_numpy()
     rating, change = np.full(len(teams), START_RATING), np.empty(len(block))
     for day in np.split(np.arange(len(block)), np.flatnonzero(np.diff(block["day"])) + 1):
         own, opponent = np.where(np.isnan(assumed[day]), rating[slots[day]], assumed[day]).T
         expected = 1 / (1 + 10 ** ((opponent - own - advantage[day]) / RATING_SCALE))
         change[day] = K_FACTOR * (actual[day] - expected)
         np.add.at(rating, slots[day, 0], change[day])
-    return block[["team_id", "day"]].assign(change=change)
+    return block[["block", "team_id", "day"]].assign(change=change)

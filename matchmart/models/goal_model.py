@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchmart.functions import football
 from matchmart.marts.facts import typed_matches
 from matchmart.models.blocks import TeamBlocks
-from matchmart.operators.relaxation import BlockLinks, conjugate_gradient, solve_in_blocks
+from matchmart.operators.relaxation import BlockLinks, NotConverged, conjugate_gradient, solve_in_blocks
 from matchmart.operators.reshape import Fields, both_sides, one_row_each, record
 from matchmart.schemas import LEAGUE_SEASON, SIDES
 from matchmart.session import ship_with_tasks
@@ -21,8 +21,10 @@ ship_with_tasks(__name__)
 # The likelihood loses this much per squared log strength, which draws teams with few matches towards 1.
 PENALTY = 2.5
 
-# Newton's method ends at a step this short. If it takes the most steps, they are down to rounding noise.
+# Newton's method ends at a step this short, or where the slopes are this small a part of the goals, which is
+# rounding noise.
 NEWTON_TOLERANCE = 1e-10
+ROUNDING_NOISE = 1e-15
 MAX_NEWTON_STEPS = 200
 
 
@@ -70,18 +72,20 @@ def _solve_block(nodes: pd.DataFrame, meetings: BlockLinks) -> np.ndarray:
     """A block's log strengths by Newton's method. No step is longer than 1, which keeps it from overshooting."""
     goals, outside, logs = (nodes[name].to_numpy(float) for name in ("goals", "outside", "value"))
     for _ in range(MAX_NEWTON_STEPS):
-        step = _newton_step(logs, goals, outside, meetings)
+        strength = np.exp(logs)
+        expected = strength * (meetings.gather(strength) + outside)
+        slope = goals - expected - 2 * PENALTY * logs
+        if np.abs(slope).max() <= ROUNDING_NOISE * goals.max():
+            return logs
+        step = _newton_step(strength, slope, expected + 2 * PENALTY, meetings)
         longest = np.abs(step).max()
         logs = logs + step / max(longest, 1)
         if longest < NEWTON_TOLERANCE:
-            break
-    return logs
+            return logs
+    raise NotConverged(f"strengths still move by {longest:.1e} after {MAX_NEWTON_STEPS} steps")
 
 
-def _newton_step(logs: np.ndarray, goals: np.ndarray, outside: np.ndarray, meetings: BlockLinks) -> np.ndarray:
-    strength = np.exp(logs)
-    expected = strength * (meetings.gather(strength) + outside)
-    slope, diagonal = goals - expected - 2 * PENALTY * logs, expected + 2 * PENALTY
+def _newton_step(strength: np.ndarray, slope: np.ndarray, diagonal: np.ndarray, meetings: BlockLinks) -> np.ndarray:
     return conjugate_gradient(
         lambda step: diagonal * step + strength * meetings.gather(strength * step), diagonal, slope, 1e-4
     )
@@ -124,9 +128,9 @@ def expected_points(own_mean: Column, other_mean: Column) -> Column:
     return F.aggregate(scores, start, add_score)["points"]
 
 
-def project_season_points(fixtures: DataFrame, sides: DataFrame, model: GoalModel) -> DataFrame:
-    """For each team with `open_fixtures` in a league season: its points so far plus those to expect."""
-    team_season = [*LEAGUE_SEASON, "team_id"]
+def fixture_outlooks(fixtures: DataFrame, model: GoalModel) -> DataFrame:
+    """Both sides of the `open_fixtures`, with their `own` and the `other` expected goals and the fixture's `seed`."""
+    seed = F.md5(F.concat_ws(" ", *fixtures.columns)).alias("seed")
     strengths = share(model.strengths.select("team_id", "attack", "defence"))
     for side in SIDES:
         of_side = strengths.toDF(f"{side}_team_id", f"{side}_attack", f"{side}_defence")
@@ -138,13 +142,14 @@ def project_season_points(fixtures: DataFrame, sides: DataFrame, model: GoalMode
     def outlook(own: str, other: str) -> Fields:
         return {"team_id": f"{own}_team_id", "own": mean_goals(own, other), "other": mean_goals(other, own)}
 
-    to_come = (
-        fixtures.select(*LEAGUE_SEASON, both_sides(outlook))
-        .groupBy(*team_season)
-        .agg(
-            F.count("*").alias("open_fixtures"),
-            F.sum(expected_points(F.col("own"), F.col("other"))).alias("expected"),
-        )
+    return fixtures.select(*LEAGUE_SEASON, seed, both_sides(outlook))
+
+
+def project_season_points(outlooks: DataFrame, sides: DataFrame) -> DataFrame:
+    """For each team with `fixture_outlooks` in a league season: its points so far plus those to expect."""
+    team_season = [*LEAGUE_SEASON, "team_id"]
+    to_come = outlooks.groupBy(*team_season).agg(
+        F.count("*").alias("open_fixtures"), F.sum(expected_points(F.col("own"), F.col("other"))).alias("expected")
     )
     earned = sides.groupBy(*team_season).agg(F.sum("points").alias("points"))
     projected = (F.col("points") + F.col("expected")).alias("projected_points")

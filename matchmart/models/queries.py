@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.marts.base import BaseTables
+from matchmart.marts.dimensions import dim_teams
 from matchmart.marts.queries import match_results
 from matchmart.marts.results import team_results
 from matchmart.models import colley, elo, forecasts, goal_model, styles, unusual
 from matchmart.models.blocks import TeamBlocks, team_blocks
+from matchmart.models.finish_odds import finish_odds
 from matchmart.sources.tables import read_raw
 from matchmart.storage.scratch import materialize
 
@@ -16,6 +18,12 @@ def _sides_in_blocks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tea
     return sides, team_blocks(sides, read_raw(spark, data_dir)["matches"])
 
 
+def _outlooks_and_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    sides, blocks = _sides_in_blocks(spark, data_dir)
+    fixtures = goal_model.open_fixtures(read_raw(spark, data_dir)["matches"])
+    return goal_model.fixture_outlooks(fixtures, goal_model.fit_goal_model(sides, blocks)), sides
+
+
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's Elo rating history, across leagues and seasons."""
     return elo.elo_ratings(*_sides_in_blocks(spark, data_dir))
@@ -38,9 +46,12 @@ def team_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_points_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season points, projected over the fixtures that are still to be played."""
-    sides, blocks = _sides_in_blocks(spark, data_dir)
-    fixtures = goal_model.open_fixtures(read_raw(spark, data_dir)["matches"])
-    return goal_model.project_season_points(fixtures, sides, goal_model.fit_goal_model(sides, blocks))
+    return goal_model.project_season_points(*_outlooks_and_sides(spark, data_dir))
+
+
+def season_finish_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chances of finishing first, in the top three or last, once the open fixtures are played."""
+    return finish_odds(*_outlooks_and_sides(spark, data_dir), dim_teams(read_raw(spark, data_dir)))
 
 
 def match_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

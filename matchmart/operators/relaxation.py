@@ -14,15 +14,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from matchmart.session import ship_with_tasks
-from matchmart.storage.scratch import materialize
+from matchmart.storage.scratch import discard, materialize, materialize_measuring
 
 ship_with_tasks(__name__)
 
 TOLERANCE = 1e-9
 MAX_SWEEPS = 300
-REMEMBERED_SWEEPS = 8
+REMEMBERED_SWEEPS = 12
 
 
 class NotConverged(RuntimeError):
@@ -54,62 +55,54 @@ def solve_in_blocks(
     returns the values for a block's rows of `nodes`. It finds in their column `outside` the weighted sum of
     the `influence` of the values that they are linked to in other blocks.
     """
-    nodes = materialize(nodes)
-    other_ends = nodes.select(F.col("node").alias("other"), F.col("block").alias("other_block"))
-    placed = materialize(links.join(nodes.select("node", "block"), "node").join(other_ends, "other"))
-    is_inner = F.col("block") == F.col("other_block")
-    inner, outer = placed.where(is_inner).drop("other_block"), placed.where(~is_inner)
-    blocks_are_independent = outer.isEmpty()
-
-    state = nodes
+    numbered = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+    if numbered.isEmpty():
+        return nodes
+    ends = numbered.select("node", "number", "block")
+    placed = links.join(ends, "node").join(ends.toDF("other", "other_number", "other_block"), "other")
+    placed = materialize(placed.drop("node", "other"))
+    state, stored, products = numbered, numbered, np.empty((0, 0))
     for sweep in range(MAX_SWEEPS):
-        state = materialize(_sweep(state, inner, outer, solve_block, influence))
-        if blocks_are_independent:
-            break
         recent = range(max(0, sweep + 1 - REMEMBERED_SWEEPS), sweep + 1)
         solutions, steps = [f"solved_{each}" for each in recent], [f"step_{each}" for each in recent]
-        state = state.withColumns({solutions[-1]: F.col("solved"), steps[-1]: F.col("solved") - F.col("value")})
-        largest_step, products = _compare_steps(state, steps)
-        if largest_step < TOLERANCE:
-            break
-        mix = sum(share * F.col(name) for name, share in zip(solutions, _best_mix(products), strict=True))
-        state = state.withColumn("value", mix).select(*nodes.columns, *solutions, *steps)
-    else:
-        raise NotConverged(f"values still move by {largest_step:.1e} after {MAX_SWEEPS} sweeps")
-    return state.withColumn("value", F.col("solved")).select(*nodes.columns)
-
-
-def _sweep(
-    state: DataFrame,
-    inner: DataFrame,
-    outer: DataFrame,
-    solve_block: BlockSolver,
-    influence: Callable[[str], Column],
-) -> DataFrame:
+        swept = _sweep(state, placed, solve_block, influence)
+        swept = swept.selectExpr("*", f"solved AS {solutions[-1]}", f"solved - value AS {steps[-1]}")
+        figures = {step: F.expr(f"sum({step} * {steps[-1]})") for step in steps}
+        swept, seen = materialize_measuring(swept, largest=F.max(F.abs(steps[-1])), **figures)
+        discard(stored)
+        if seen["largest"] < TOLERANCE:
+            discard(placed)
+            return swept.withColumn("value", F.col("solved")).select(*nodes.columns)
+        products = np.pad(products, (0, 1))[-len(steps) :, -len(steps) :]
+        products[-1] = products[:, -1] = [seen[step] for step in steps]
+        mix = " + ".join(f"{share!r}D * {name}" for name, share in zip(solutions, _best_mix(products), strict=True))
+        state, stored = swept.withColumn("value", F.expr(mix)).selectExpr(*numbered.columns, *solutions, *steps), swept
+    raise NotConverged(f"values still move by {seen['largest']:.1e} after {MAX_SWEEPS} sweeps")
+
+
+def _sweep(state: DataFrame, links: DataFrame, solve_block: BlockSolver, influence: Callable[[str], Column]) -> DataFrame:
     """`state` with the column `solved`: each block's solution, given the values of the other blocks."""
 
-    def solve(block: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        row_of = pd.Index(block["node"]).get_indexer
-        within = BlockLinks(row_of(links["node"]), row_of(links["other"]), links["weight"].to_numpy(float))
-        return block.assign(solved=solve_block(block, within))
+    def solve(block: pd.DataFrame, reaching: pd.DataFrame) -> pd.DataFrame:
+        node, other = map(pd.Index(block["number"]).get_indexer, (reaching["number"], reaching["other_number"]))
+        weight, is_inner = reaching["weight"].to_numpy(float), other >= 0
+        outside = np.bincount(node[~is_inner], weight[~is_inner], len(block))
+        within = BlockLinks(node[is_inner], other[is_inner], weight[is_inner])
+        return block.assign(solved=solve_block(block.assign(outside=outside), within))
 
+    # All that reaches a node from other blocks is summed up first, into one link that comes from no node.
+    is_inner = F.col("block") == F.col("other_block")
     outside = (
-        outer.join(state.select(F.col("node").alias("other"), "value"), "other")
-        .groupBy("node")
-        .agg(F.sum(F.col("weight") * influence("value")).alias("outside"))
+        links.where(~is_inner)
+        .join(state.select(F.col("number").alias("other_number"), "value"), "other_number")
+        .groupBy("block", "number", F.lit(-1).alias("nowhere"))
+        .agg(F.sum(F.col("weight") * influence("value")))
     )
-    loaded = state.join(outside, "node", "left").fillna(0.0, ["outside"])
-    schema = loaded.withColumn("solved", F.lit(None).cast("double")).schema
     # Both sides descend from the nodes. Fresh columns keep Spark from taking their `block` for the same one.
-    links = inner.toDF(*inner.columns)
-    return loaded.groupBy("block").cogroup(links.groupBy("block")).applyInPandas(solve, schema)
-
-
-def _compare_steps(state: DataFrame, steps: list[str]) -> tuple[float, np.ndarray]:
-    """The largest move of the last sweep, and the scalar products of the sweeps' moves with each other."""
-    sums = [f"sum({first} * {second})" for first in steps for second in steps]
-    largest, *products = state.selectExpr(f"max(abs({steps[-1]}))", *sums).first()
-    return largest, np.reshape(products, (len(steps), len(steps)))
+    names = ["block", "number", "other_number", "weight"]
+    reaching = links.where(is_inner).select(*names).union(outside).toDF(*names)
+    schema = StructType([*state.schema, StructField("solved", DoubleType())])
+    return state.groupBy("block").cogroup(reaching.groupBy("block")).applyInPandas(solve, schema)
 
 
 def _best_mix(products: np.ndarray) -> list[float]:

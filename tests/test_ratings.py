@@ -1,4 +1,4 @@
-"""The rating models against direct, single-machine solutions, in one block and in many."""
+"""The rating models against direct, single-machine solutions."""
 
 import math
 import random
@@ -6,10 +6,14 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from matchmart.marts.base import BaseTables
 from matchmart.models import goal_model, queries
+from matchmart.models.blocks import team_blocks
+from matchmart.operators.relaxation import BlockLinks, NotConverged
 from matchmart.session import MAX_GROUP_ROWS, prepare
 from tests.made_up import match, write_tables
 from tests.support import assert_same_rows, data_dir, rows_of, sql_rows
@@ -29,15 +33,33 @@ def cup_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("cup"), raw_matches=matches)
 
 
-@pytest.fixture(params=["one block", "messy", "many blocks"])
+@pytest.fixture(params=["given", "messy", "small blocks"])
 def setting(request, spark, messy_dir, cup_dir):
-    if request.param != "many blocks":
+    if request.param != "small blocks":
         return spark, messy_dir if request.param == "messy" else data_dir("sf0.01")
     session = prepare(spark.newSession())
     session.conf.set(MAX_GROUP_ROWS, 50)
     return session, cup_dir
 
 
+@pytest.mark.parametrize("limit", [None, 300])
+def test_the_given_teams_fall_into_several_bounded_blocks(spark, limit):
+    session = prepare(spark.newSession())
+    if limit:
+        session.conf.set(MAX_GROUP_ROWS, limit)
+    base = BaseTables.read(session, data_dir("sf0.01"))
+    teams = team_blocks(base.team_results, base.raw["matches"]).teams
+    loads = [load for _, load in rows_of(teams.groupBy("block").sum("matches_played"))]
+    assert len(loads) > 2 and max(loads) <= (limit or sum(loads) / 2)
+
+
+def test_a_fit_that_runs_out_of_steps_is_an_error(monkeypatch):
+    monkeypatch.setattr(goal_model, "MAX_NEWTON_STEPS", 1)
+    nodes = pd.DataFrame({"goals": [9, 9], "outside": 0.0, "value": 0.0})
+    with pytest.raises(NotConverged):
+        goal_model._solve_block(nodes, BlockLinks(np.array([0, 1]), np.array([1, 0]), np.ones(2)))
+
+
 def test_elo_equals_a_replay_day_by_day(setting):
     sides = sql_rows(setting[1], "SELECT match_date, team_id, opponent_id, is_home, result FROM team_results")
     rating, played, expected = defaultdict(lambda: 1500.0), Counter(), []
