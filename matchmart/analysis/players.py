@@ -10,10 +10,11 @@ from matchmart.functions import football
 from matchmart.marts.facts import STARTING
 from matchmart.operators.ordered import OrderedGroups, number_rows, number_runs, previous
 from matchmart.operators.reshape import Fields, one_row_each, union_all
-from matchmart.operators.skew import gather
+from matchmart.operators.skew import gather, on_both_sides, tiled
 from matchmart.schemas import LEAGUE_SEASON, MATCH_ORDER
-from matchmart.storage.scratch import share
+from matchmart.storage.scratch import materialize, share
 
+TILE_PLAYERS = 64
 TEAM_SHEET = ["match_id", "team_id"]
 
 
@@ -105,18 +106,22 @@ def teammate_pairs(starts: DataFrame, sides: DataFrame) -> DataFrame:
 
     Pairs are formed only among the starters of one team in one match, and each is a row of the result.
     A team's sheets are brought together first, so that its pairs are summed up before they are shuffled.
+    A sheet with more than `TILE_PLAYERS` starters is cut into tiles, which go to different tasks.
     """
     sums = ["points", "goals_for", "goals_against"]
+    starters = materialize(starts.select(*TEAM_SHEET, "player_id"))
+    tiles = tiled(on_both_sides(starters), TEAM_SHEET, "is_left", "player_id", TILE_PLAYERS)
+    left, right = (F.collect_list(F.when(F.col("is_left") == side, F.col("player_id"))) for side in (True, False))
     sheets = (
-        starts.groupBy(*TEAM_SHEET)
-        .agg(F.sort_array(F.collect_list("player_id")).alias("starters"))
+        tiles.groupBy(*TEAM_SHEET, "tile")
+        .agg(left.alias("left"), right.alias("right"))
         .join(sides.select(*TEAM_SHEET, "match_date", *sums), TEAM_SHEET)
     )
-    later_starters = F.slice("starters", F.col("place") + 2, F.size("starters"))
     return (
-        gather(sheets, "team_id")
-        .select("*", F.posexplode("starters").alias("place", "player_a"))
-        .withColumn("player_b", F.explode(later_starters))
+        gather(sheets, "team_id", "tile")
+        .withColumn("player_a", F.explode("left"))
+        .withColumn("player_b", F.explode("right"))
+        .where(F.col("player_a") < F.col("player_b"))
         .groupBy("team_id", "player_a", "player_b")
         .agg(
             F.count("*").alias("starts_together"),

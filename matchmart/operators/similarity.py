@@ -2,8 +2,8 @@
 
 Two sets that are similar enough must share one of their few rarest tokens (Xiao, Wang, Lin and Yu,
 "Efficient similarity joins for near duplicate detection", 2008). Only those tokens are joined, so a token
-that very many sets hold is never a join key unless the sets hold nothing rarer. Sets stay rows throughout
-and are never gathered into arrays.
+that very many sets hold is never a join key unless the sets hold nothing rarer. Then its comparisons are
+cut into tiles for different tasks. Sets stay rows throughout and are never gathered into arrays.
 """
 
 from fractions import Fraction
@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.ordered import number_rows
+from matchmart.operators.skew import on_both_sides, tiled
 from matchmart.storage.scratch import materialize, share
 
+TILE_SETS = 256
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, least_size: int = 1) -> DataFrame:
     """All pairs of sets, of `least_size` or more tokens each, whose similarity reaches `threshold`.
@@ -65,12 +68,14 @@ def _candidates(rarest: DataFrame, token: list[str], threshold: Fraction) -> Dat
     least_overlap = threshold / (1 + threshold)
     known_differences = F.bit_count(F.col("a.digest").bitwiseXOR(F.col("b.digest")))
     may_be_similar = [
-        *[F.col(f"a.{name}") == F.col(f"b.{name}") for name in token],
+        *[F.col(f"a.{name}") == F.col(f"b.{name}") for name in (*token, "tile")],
         F.col("a.set_id") < F.col("b.set_id"),
         _reaches(F.least("a.remaining", "b.remaining"), least_overlap, both_sizes),
         _reaches(both_sizes - known_differences, 2 * least_overlap, both_sizes),
     ]
-    pairs = rarest.alias("a").join(rarest.alias("b"), may_be_similar)
+    tiles = tiled(on_both_sides(rarest), token, "is_left", "set_id", TILE_SETS)
+    # A broadcast would leave a crowded token's comparisons in the few tasks that read it.
+    pairs = tiles.where("is_left").alias("a").join(tiles.where("NOT is_left").hint("merge").alias("b"), may_be_similar)
     return pairs.select(
         F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"), both_sizes.alias("both_sizes")
     ).distinct()

@@ -32,6 +32,11 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumn("_gathered", F.xxhash64(*keys)).hint("rebalance", "_gathered").drop("_gathered")
 
 
+def on_both_sides(rows: DataFrame) -> DataFrame:
+    """Every row twice, with `is_left` true and false, for comparing rows with each other in tiles."""
+    return rows.withColumn("is_left", F.explode(F.lit([True, False])))
+
+
 def tiled(rows: DataFrame, keys: Sequence[str], is_left: str, row_id: str, side_rows: int) -> DataFrame:
     """Deal out the work of comparing each key's left rows with its right rows, however many they are.
 

@@ -3,15 +3,18 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from matchmart.analysis.players import teammate_pairs
 from matchmart.operators import nested, ordered
-from matchmart.operators.components import connected_components
+from matchmart.operators.components import bounded_batches, connected_components
 from matchmart.operators.keys import with_keys, without_keys
 from matchmart.operators.pick import greatest_per_key, least_per_key
 from matchmart.operators.profile import profile_tables
 from matchmart.operators.similarity import similar_sets
+from matchmart.operators.skew import on_both_sides, tiled
 from tests.support import assert_same_rows, rows_of
 
 
@@ -138,3 +141,30 @@ def test_similar_sets_are_exactly_those_that_all_pairs_would_find(spark, thresho
     ]
     assert len(expected) > 100
     assert_same_rows(rows_of(pairs), expected)
+
+
+def test_no_batch_of_edges_exceeds_the_limit():
+    frames = (pd.DataFrame({"a": range(size)}) for size in (2, 2, 2, 12))
+    assert [len(batch) for batch in bounded_batches(frames, 5)] == [4, 2, 5, 5, 2]
+
+
+def test_a_hot_key_s_pairs_each_meet_once_in_small_tiles_of_several_tasks(spark):
+    rows = spark.range(330).withColumn("key", F.when(F.col("id") < 300, -1).otherwise(F.col("id") % 10))
+    tiles = tiled(on_both_sides(rows), ["key"], "is_left", "id", side_rows=30)
+    left, right = (tiles.where(F.col("is_left") == side).select("key", "tile", "id") for side in (True, False))
+    pairs = left.join(right.withColumnRenamed("id", "other"), ["key", "tile"])
+    assert pairs.count() == pairs.select("id", "other").distinct().count() == 300**2 + 10 * 3**2
+    sizes = [size for (size,) in rows_of(pairs.where("key = -1").groupBy("tile").count(), "count")]
+    assert len(sizes) == 100 and max(sizes) <= 3 * 30**2
+
+
+def test_an_oversized_team_sheet_gives_all_its_pairs(spark):
+    sheet = {"match_id": F.lit(1), "team_id": F.lit(2)}
+    result = {"match_date": F.current_date(), "points": F.lit(3), "goals_for": F.lit(1), "goals_against": F.lit(0)}
+    pairs = teammate_pairs(spark.range(400).toDF("player_id").withColumns(sheet), spark.range(1).withColumns(sheet | result))
+    assert rows_of(pairs.groupBy("starts_together", "points").count()) == [(1, 3, 400 * 399 // 2)]
+
+
+def test_hundreds_of_equal_sets_give_all_their_pairs(spark):
+    members = spark.range(1200).select((F.col("id") % 600).alias("set_id"), F.floor(F.col("id") / 600).alias("token"))
+    assert rows_of(similar_sets(members, Fraction(1)).groupBy("shared").count()) == [(2, 600 * 599 // 2)]
