@@ -28,6 +28,14 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def storing(spark: SparkSession) -> SparkSession:
+    """A session that treats all input as large, and so plans as it would on a cluster."""
+    session = prepare(spark.newSession())
+    session.conf.set(SMALL_INPUT_BYTES, -1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def splitting(spark: SparkSession) -> SparkSession:
     """A session that treats all input as large and every group of more than three rows as too hot."""
