@@ -11,10 +11,14 @@ NamePools = Mapping[tuple[str, str], Sequence[str]]
 
 # Common given names by script and gender.
 GIVEN_NAMES: NamePools = {
-    ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel
-        Jane Jennifer Jessica Julia Laura Linda Lisa Maria Marie Mary Olivia Patricia Priya Sarah Sophie Susan""".split(),
-    ("latin", "male"): """Ahmed Andrew Antonio Bob Carlos Charles Daniel David François Hans James Javier John Joseph
-        José Juan Klaus Luis Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William""".split(),
+    ("latin", "female"): """
+        Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica
+        Julia Laura Linda Lisa Maria Marie Mary Olivia Patricia Priya Sarah Sophie Susan
+        """.split(),
+    ("latin", "male"): """
+        Ahmed Andrew Antonio Bob Carlos Charles Daniel David François Hans James Javier John José Joseph Juan Klaus
+        Luis Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William
+        """.split(),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),

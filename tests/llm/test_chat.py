@@ -27,7 +27,10 @@ def plain_digests(rows_in_order: list[tuple]) -> list[tuple]:
     def sha256(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    return [(key, len(own), sha256("".join(own)), len(learned[key]), sha256(learned[key])) for key, own in lines.items()]
+    return [
+        (conv_id, len(own), sha256("".join(own)), len(learned[conv_id]), sha256(learned[conv_id]))
+        for conv_id, own in lines.items()
+    ]
 
 
 def test_content_is_escaped_only_as_far_as_it_must_be(spark):
@@ -61,11 +64,13 @@ def test_texts_and_roles_made_of_marker_fragments_read_back_exactly(spark, templ
     def hostile() -> str:
         return "".join(draw.choices(pieces, k=draw.randint(0, 4)))
 
-    sources = [[(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(1 + n % 3)] for n in range(900)]
+    sizes = [1, 2, 3] * 300
+    sources = [[(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(size)] for size in sizes]
     rows = [(conv_id, number, *turn) for conv_id, own in enumerate(sources) for number, turn in enumerate(own)]
     text, spans = F.col("text"), F.col("loss_spans")
     formatted = format_conversations(turns(spark, rows), template)
-    read = rows_of(formatted.select("conv_id", "escaping", parse(text, template), text_under_mask(text, spans, template)))
+    readings = parse(text, template), text_under_mask(text, spans, template)
+    read = rows_of(formatted.select("conv_id", "escaping", *readings))
     for conv_id, _, parsed, learned in read:
         assert [(turn.role, turn.text) for turn in parsed] == sources[conv_id]
         assert learned == "".join(text for role, text in sources[conv_id] if role == "assistant")

@@ -13,7 +13,7 @@ def compare_all(rows: list[tuple]) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
     groups = least_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(vec_id, int(links), groups[vec_id]) for vec_id, links in zip(ids.tolist(), linked.sum(axis=1), strict=True)]
+    return [(vec_id, int(links.sum()), groups[vec_id]) for vec_id, links in zip(ids.tolist(), linked, strict=True)]
 
 
 def test_the_given_embeddings_are_grouped_as_by_comparing_all_pairs(spark):
@@ -27,7 +27,8 @@ def test_groups_far_larger_than_a_window_get_exact_link_counts(spark):
     tight, loose, copied = draw.normal(size=(3, 16))
     arc = [np.r_[math.cos(step / 5), math.sin(step / 5), np.zeros(14)] for step in range(20)]
     blur = draw.normal(size=(150, 16)) * np.linspace(0.01, 0.25, 150)[:, None]
-    vectors = [*(tight + draw.normal(0, 0.02, (200, 16))), *(loose + blur), *[loose + blur[-1]] * 3, *[copied] * 150, *arc]
+    vectors = [*(tight + draw.normal(0, 0.02, (200, 16))), *(loose + blur), *arc]
+    vectors += [loose + blur[-1]] * 3 + [copied] * 150
     ids = draw.permutation(len(vectors)).tolist()
     rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in zip(ids, vectors, strict=True)]
     rows += [(1000 + number, tight.tolist(), 2) for number in range(2)]

@@ -36,7 +36,8 @@ def test_the_given_embeddings_get_what_a_full_scan_finds(spark):
 def test_odd_vectors_over_many_shards_and_query_blocks(spark):
     draw = np.random.default_rng(0)
     usable = {vec_id: (draw.integers(-3, 4, 3) / 2).tolist() for vec_id in range(-20, 100)}
-    usable |= dict.fromkeys(range(100, 160), [1.5, 1.5, 1.5]) | {200: [0.0] * 3, 201: [1e9, -7.0, 0.25], 202: [1e9, 7, 0]}
+    usable |= dict.fromkeys(range(100, 160), [1.5, 1.5, 1.5])
+    usable |= {200: [0.0] * 3, 201: [1e9, -7.0, 0.25], 202: [1e9, 7, 0]}
     usable |= {300: [1.0], 301: [-2.0], 302: [], 303: [], 304: [1.0, 2.0]}
     odd = [(400, None), (401, [1, None, 1]), (402, [math.nan] * 3), (403, [math.inf, 0, 0]), (404, [1e300, 0, 0])]
     table = embeddings(spark, [*usable.items(), *odd, (None, [9, 9, 9]), (5, usable[5]), (300, [4.0])])

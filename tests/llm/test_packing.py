@@ -11,6 +11,9 @@ from matchmart.llm.packing import best_fit, pack_documents, packed_sequences
 from tests.llm.corpus import documents, given_rows, prose, text
 from tests.support import assert_same_rows, data_dir, rows_of
 
+# A size, a source bit and a cluster bit.
+ITEMS = st.tuples(st.integers(0, 10), st.sampled_from([0, 1, 2, 4]), st.sampled_from([0, 0, 1, 2]))
+
 
 def checked_bins(pieces: list, capacity: int) -> dict[int, list]:
     bins = defaultdict(list)
@@ -31,7 +34,7 @@ def rejoined(pieces: list) -> dict[int, str]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 10), st.sampled_from([0, 1, 2, 4]), st.sampled_from([0, 0, 1, 2])), min_size=1))
+@given(st.lists(ITEMS, min_size=1))
 def test_every_item_goes_where_a_scan_of_all_bins_would_put_it(items):
     bins: list[list[tuple]] = []
     for (size, source, cluster), placed in zip(items, best_fit(*zip(*items, strict=True), 10), strict=True):
@@ -66,7 +69,8 @@ def test_a_hot_source_and_a_hot_cluster_are_spread_over_bounded_shards(spark):
 
 
 def test_odd_rows_worked_by_hand(spark):
-    rows = [(1, " a b\tc d é\n", "x"), (2, "f g", "x"), (3, "h", "y"), (3, "h", "y"), (None, "i j k"), (4, None), (5, "")]
+    rows = [(1, " a b\tc d é\n", "x"), (2, "f g", "x"), (3, "h", "y"), (3, "h", "y")]
+    rows += [(None, "i j k"), (4, None), (5, "")]
     sequences = packed_sequences(pack_documents(documents(spark, rows), 4), separator="|")
     expected = [
         (0, [1, 4], 4, " a b\tc d |"),

@@ -38,9 +38,10 @@ def test_each_stage_acts_on_its_own_case_and_leaves_the_rest_alone(spark, tmp_pa
         texts = {doc_id: each for doc_id, each in texts.items() if doc_id not in dropped} | edited
         rows = rows_of(docs, "doc_id", "text", "n_chars")
         assert docs.schema == schema and len(rows) == len(texts) + (name == "toxicity"), name
-        assert set(rows) == {(doc_id, each, None if each is None else len(each)) for doc_id, each in texts.items()}, name
+        assert set(rows) == {(key, each, None if each is None else len(each)) for key, each in texts.items()}, name
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert dict(rows_of(pieces.groupBy("doc_id").sum("n_tokens"))) == {n: len((t or "").split()) for n, t in texts.items()}
+    words = {doc_id: len((each or "").split()) for doc_id, each in texts.items()}
+    assert dict(rows_of(pieces.groupBy("doc_id").sum("n_tokens"))) == words
 
 
 def test_the_given_documents_come_out_clean(spark):

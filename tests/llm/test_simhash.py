@@ -80,7 +80,7 @@ def test_no_link_is_lost_with_skewed_bits_and_crowded_buckets(spark, monkeypatch
     for _ in range(450):
         values.append(draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(3, 7))))
     prints = dict(enumerate(set(values)))
-    table = spark.createDataFrame([(node, signed(each)) for node, each in prints.items()], "node long, fingerprint long")
+    table = spark.createDataFrame([(node, signed(prints[node])) for node in prints], "node long, fingerprint long")
     links = rows_of(pigeonhole.hamming_links(table, distance, tile_rows=4))
     assert least_reachable(prints, links) == all_pairs_groups(prints, distance)
 
