@@ -10,7 +10,9 @@ WITH texts AS (
     FROM pulled_documents, json_each(doc -> 'statistics') element
     WHERE json_type(doc -> 'statistics') = 'ARRAY' AND element.type = 'OBJECT'
 ),
-figures AS (SELECT *, regexp_replace(home, '%$', '') AS home_text, regexp_replace(away, '%$', '') AS away_text FROM texts)
+figures AS (
+    SELECT *, regexp_replace(home, '%$', '') AS home_text, regexp_replace(away, '%$', '') AS away_text FROM texts
+)
 SELECT
     match_text || '-' || statistic_type AS statistic_id,
     read_bigint(match_text) AS match_id,

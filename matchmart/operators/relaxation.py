@@ -80,7 +80,9 @@ def solve_in_blocks(
     raise NotConverged(f"values still move by {seen['largest']:.1e} after {MAX_SWEEPS} sweeps")
 
 
-def _sweep(state: DataFrame, links: DataFrame, solve_block: BlockSolver, influence: Callable[[str], Column]) -> DataFrame:
+def _sweep(
+    state: DataFrame, links: DataFrame, solve_block: BlockSolver, influence: Callable[[str], Column]
+) -> DataFrame:
     """`state` with the column `solved`: each block's solution, given the values of the other blocks."""
 
     def solve(block: pd.DataFrame, reaching: pd.DataFrame) -> pd.DataFrame:

@@ -14,7 +14,7 @@ from matchmart.marts.catalog import MODELS, REPORT_INPUTS, REPORTS
 from matchmart.operators.reshape import stack_named
 from matchmart.plans.steps import write_each
 from matchmart.sources.layout import split_responses
-from matchmart.sources.tables import Tables, stored_raw
+from matchmart.sources.tables import Tables, require_no_open_sync, stored_raw
 from matchmart.storage.csv_files import read_csv_fields, write_csv
 from matchmart.storage.files import Folder
 from matchmart.storage.warehouse import Warehouse
@@ -65,6 +65,7 @@ def describe_build(warehouse: Warehouse, created: list[str]) -> DataFrame:
 
 def write_reports(warehouse: Warehouse, output_dir: str) -> None:
     """Answer the four business questions from the stored marts, each in one sorted CSV file."""
+    require_no_open_sync(warehouse)
     marts = {name: warehouse.marts.table(name).read() for name in REPORT_INPUTS}
     folder = Folder(warehouse.spark, output_dir)
 

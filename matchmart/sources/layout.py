@@ -44,10 +44,9 @@ class Layout:
 
         Parquet cannot hold a struct without fields.
         """
-        fields = enumerate((self.fields or {"nothing": Layout()}).items())
-        return StructType(
-            [StructField(str(number) if renamed else key, child._parsed_type(renamed)) for number, (key, child) in fields]
-        )
+        fields = self.fields or {"nothing": Layout()}
+        named = dict(enumerate(fields.values())) if renamed else fields
+        return StructType([StructField(str(name), child._parsed_type(renamed)) for name, child in named.items()])
 
     def lists(self, document: Column) -> Iterator[tuple[str, "Layout", Column]]:
         """For each list of a parsed document: the name of its table, the layout of its elements and their array."""
@@ -145,9 +144,8 @@ def _table(name: str, sources: list[tuple[DataFrame, dict[str, Column]]]) -> Dat
     united = union_all(
         rows.select(*[value.alias(stored[column]) for column, value in columns.items()]) for rows, columns in sources
     )
-    true_names = {stored_name: column for column, stored_name in stored.items() if stored_name != column}
-    fields = [(each.name, each.dataType, true_names.get(each.name)) for each in united.schema]
-    return united.to(StructType([StructField(*field, True, {TRUE_NAME: true} if true else {}) for *field, true in fields]))
+    metadata = {stored_name: {TRUE_NAME: column} for column, stored_name in stored.items() if stored_name != column}
+    return united.to(StructType([StructField(each, StringType(), True, metadata.get(each)) for each in united.columns]))
 
 
 def _stored_names(names: Iterable[str]) -> dict[str, str]:

@@ -67,7 +67,8 @@ def _leaves(document: Column, into_lists: bool) -> Column:
         if not into_lists:
             return entered
         keys = F.array_append(field["keys"], F.lit(ELEMENT).cast("string"))
-        elements = F.transform(field["value"].cast("array<variant>"), lambda each: record({"keys": keys, "value": each}))
+        values = field["value"].cast("array<variant>")
+        elements = F.transform(values, lambda value: record({"keys": keys, "value": value}))
         return entered.when((field["json_type"] == "list") & ~F.exists(field["keys"], F.isnull), elements)
 
     def descend(walk: Column, _: Column) -> Column:

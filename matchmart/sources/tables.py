@@ -67,10 +67,14 @@ def has_open_sync(warehouse: Warehouse) -> bool:
     return bool(warehouse.logs.table(SYNC_JOURNAL).paths())
 
 
-def stored_raw(warehouse: Warehouse) -> Tables:
-    """A warehouse's raw tables in their declared shape. What no document produced is empty or null."""
+def require_no_open_sync(warehouse: Warehouse) -> None:
     if has_open_sync(warehouse):
         raise OpenSync(f"a sync of {warehouse.folder.path} is unfinished; run it again or resume it")
+
+
+def stored_raw(warehouse: Warehouse) -> Tables:
+    """A warehouse's raw tables in their declared shape. What no document produced is empty or null."""
+    require_no_open_sync(warehouse)
     if not warehouse.raw.table("matches").exists():
         raise MissingTable(f"nothing has been loaded into {warehouse.folder.path}")
     return RawTables(lambda name, schema: warehouse.raw.table(name).read_as(schema))

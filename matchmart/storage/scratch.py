@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from matchmart.session import default_setting, is_local, small_input_bytes
+from matchmart.session import default_setting, is_local, prepare, small_input_bytes
 from matchmart.storage.files import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -73,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used instead of `checkpoint()` because later steps then read only the columns that they
     need and are planned with the true size. The shuffles that led to the result are freed at once.
     """
-    spark = rows.sparkSession
+    spark = prepare(rows.sparkSession)
     folder = scratch_folder(spark)
     with default_setting(spark, FREE_SHUFFLE_FILES, "true"):
         rows.write.mode("append").parquet(folder.path)

@@ -208,8 +208,6 @@ class Table:
         return key_ranges.write_sorted(rows, key, files, between, OwnFolder(self.folder, "rows").path)
 
     def _scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
-            return self.spark.range(0).select().to(schema.toNullable()).limit(0)
         return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
 
     def _current(self) -> _Version:

@@ -31,7 +31,7 @@ def test_a_document_counts_once_per_path_whatever_its_keys(spark, tmp_path):
 
 
 def test_drift_tells_missing_wrong_and_unexpected_apart(spark, tmp_path):
-    folder = feed(tmp_path, [{"match_id": "", "cards": [], "extra": None}], [{"match_id": 1.50, "cards": None, "Id": 1}])
+    folder = feed(tmp_path, [{"match_id": "", "cards": [], "extra": None}], [{"match_id": 1.5, "cards": None, "Id": 1}])
     drift = sources.schema_drift(spark, folder).where("path IN ('match_id', 'cards', 'extra', 'Id', 'goalscorer')")
     first, second = (MORNING + timedelta(minutes=minutes) for minutes in (1, 2))
     expected = [

@@ -161,7 +161,8 @@ def test_a_hot_key_s_pairs_each_meet_once_in_small_tiles_of_several_tasks(spark)
 def test_an_oversized_team_sheet_gives_all_its_pairs(spark):
     sheet = {"match_id": F.lit(1), "team_id": F.lit(2)}
     result = {"match_date": F.current_date(), "points": F.lit(3), "goals_for": F.lit(1), "goals_against": F.lit(0)}
-    pairs = teammate_pairs(spark.range(400).toDF("player_id").withColumns(sheet), spark.range(1).withColumns(sheet | result))
+    starts = spark.range(400).toDF("player_id").withColumns(sheet)
+    pairs = teammate_pairs(starts, spark.range(1).withColumns(sheet | result))
     assert rows_of(pairs.groupBy("starts_together", "points").count()) == [(1, 3, 400 * 399 // 2)]
 
 

@@ -35,7 +35,8 @@ def fetcher(tmp_path) -> HttpFetcher:
         if asked["league_id"] == "paged":
             if (asked["from"], page) == ("2022-09-01", 2):
                 return 502, ""
-            return 200, json.dumps([{"match_id": str(page), "league_id": "paged", "match_date": asked["to"]}] * (page < 4))
+            document = {"match_id": str(page), "league_id": "paged", "match_date": asked["to"]}
+            return 200, json.dumps([document] if page <= 3 else [])
         # The other leagues have no pages, and give the same answer whichever is asked for.
         if asked["league_id"] == "flaky" and page == 1 and attempt < 3:
             return [(429, f"too many for {KEY}"), (200, '[{"match_id"')][attempt - 1]

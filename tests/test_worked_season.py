@@ -14,7 +14,7 @@ AUG_1, AUG_2, AUG_8, AUG_9 = (date(2022, 8, day) for day in (1, 2, 8, 9))
 
 
 def goal(match_id: int, time: str, side: str, scorer: int, score: str, assist: int | None = None, **others) -> dict:
-    people = {f"{side}_scorer": "Someone", f"{side}_scorer_id": str(scorer), f"{side}_assist_id": assist and str(assist)}
+    people = {f"{side}_scorer": "Name", f"{side}_scorer_id": str(scorer), f"{side}_assist_id": assist and str(assist)}
     return {"match_id": str(match_id), "time": time, "score": score, **people, **others}
 
 
@@ -106,7 +106,9 @@ EXPECTED = {
         (3, 2, 1, False, 91, 0, 1, 1),
     ],
     "season_standings": in_season(
-        (2, 1, "Team 2", 3, 1, 1, 1, 4, 2, 4), (1, 2, "Team 1", 2, 1, 1, 0, 3, 2, 4), (3, 3, "Team 3", 3, 0, 2, 1, 1, 4, 2)
+        (2, 1, "Team 2", 3, 1, 1, 1, 4, 2, 4),
+        (1, 2, "Team 1", 2, 1, 1, 0, 3, 2, 4),
+        (3, 3, "Team 3", 3, 0, 2, 1, 1, 4, 2),
     ),
     "head_to_head_standings": in_season((1, 1, 2, 4, 2, 3, 1, 2), (2, 2, 1, 4, 2, 0, -1, 1), (3, 3, 3, 2, 1, 0, 0, 0)),
     "standings_by_round": in_season(
@@ -191,7 +193,7 @@ EXPECTED = {
         *[("fact_match_player_lineups", "1-11", 2, 1), ("fact_match_player_lineups", "4-22", 2, 2)],
         *[("fact_match_cards", "1-21-45+2-red card", 2, 1), ("fact_match_cards", None, 1, 1)],
     ],
-    "orphan_audit": [("fact_match_goalscorers", *missing, 1) for missing in [("match_id", 77), ("scorer_player_id", 55)]],
+    "orphan_audit": [("fact_match_goalscorers", *key, 1) for key in [("match_id", 77), ("scorer_player_id", 55)]],
     "coach_fanout_audit": [("1", 3, 3, 1, 9, 91, 94)],
     "score_reconciliation": [(2, 1, YEAR, 3, 0, 1, 0, "too_few")],
     "lineup_audit": [
