@@ -16,6 +16,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash table instead of by sorting wherever each partition of one side proves small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Rows of long texts reach Python in batches that are small beside a worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
     # An object that repeats a key is valid JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
