@@ -10,6 +10,7 @@
 Words, ids and positions travel in compressed runs. A row per word would make shuffles of many times the corpus.
 """
 
+import io
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -20,6 +21,7 @@ import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchmart.llm.arrays import bounded_slices, offsets_of, ranges
 from matchmart.llm.bpe_vocabulary import Vocabulary
@@ -36,19 +38,17 @@ WORDS_AT_ONCE = 1 << 18
 # No UTF-8 text holds this byte, so it can stand between words.
 _BETWEEN_WORDS = b"\xff"
 
+# Numbers are stored in the narrowest of these types that holds them.
+_WIDTHS = [np.dtype(name) for name in ("<u1", "<u2", "<u4")]
+
 _BLOCK = pa.schema(
     {
-        "doc_ids": pa.list_(pa.int64()),
-        "word_counts": pa.binary(),
-        "positions": pa.binary(),
+        "slices": pa.list_(pa.struct({"doc_ids": pa.list_(pa.int64()), "counts": pa.binary(), "words": pa.binary()})),
         "word_buckets": pa.binary(),
+        "repeated": pa.int32(),
         "requests": pa.list_(pa.struct({"bucket": pa.int32(), "words": pa.binary()})),
     }
 )
-_BLOCK_DDL = (
-    "doc_ids array<long>, word_counts binary, positions binary, word_buckets binary, "
-    "requests array<struct<bucket: int, words: binary>>"
-)
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -60,20 +60,23 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, block_bytes:
     pattern, buckets = vocabulary.pattern, shuffle_partitions(documents.sparkSession)
 
     def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_explode(block, pattern, buckets) for block in _blocks(batches, block_bytes))
+        slices = sliced_batches(batches)
+        for first in slices:
+            yield _explode(_up_to(block_bytes, chain([first], slices)), pattern, buckets)
+            pa.default_memory_pool().release_unused()
 
     def encode_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(batches, vocabulary)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     # Stored, so that both halves of a block come from one run of its task, also if an executor is lost.
-    exploded = texts.mapInArrow(explode_words, _BLOCK_DDL).withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize(exploded)
+    exploded = texts.mapInArrow(explode_words, from_arrow_schema(_BLOCK))
+    blocks = materialize(exploded.withColumn("block", F.monotonically_increasing_id()))
     requests = blocks.select("block", F.inline("requests"))
     answers = requests.groupBy("bucket").applyInArrow(encode_bucket, "block long, bucket int, ids binary")
-    positions = blocks.drop("requests").withColumnRenamed("block", "number").groupBy("number")
-    assembled = positions.cogroup(answers.groupBy("block"))
-    return assembled.applyInArrow(_reassemble, "doc_id long, ids array<int>")
+    by_bucket = F.array_sort(F.collect_list(F.struct("bucket", "ids")))["ids"].alias("answers")
+    answered = blocks.drop("requests").join(answers.groupBy("block").agg(by_bucket).hint("merge"), "block", "left")
+    return answered.mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -97,40 +100,40 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", join_token_bytes("ids"))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
-    block: list[pa.RecordBatch] = []
-    for batch in sliced_batches(batches):
-        if block and sum(each.nbytes for each in block) + batch.nbytes > block_bytes:
-            yield block
-            block = []
-        block.append(batch)
-    if block:
-        yield block
+def _up_to(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The next batches, until they have `size` bytes together."""
+    for batch in batches:
+        yield batch
+        if (size := size - batch.nbytes) <= 0:
+            return
 
 
-def _explode(block: list[pa.RecordBatch], pattern: str, buckets: int) -> pa.RecordBatch:
-    """One row that holds a block's distinct words by bucket, and the number of the word at every position."""
-    split, counts, chunks = regex.compile(pattern).findall, [], []
+def _explode(block: Iterator[pa.RecordBatch], pattern: str, buckets: int) -> pa.RecordBatch:
+    """One row that holds a block's distinct words by bucket, and the number of the word at every position.
+
+    Words are numbered from 1 by falling frequency, which makes most numbers small. Those that occur only once come
+    last, in the order of the text, so their positions need only a 0 for "the next of them".
+    """
+    split, documents, chunks = regex.compile(pattern).findall, [], []
     for batch in block:
         words = pa.array(map(split, batch["text"].to_pylist()), pa.list_(pa.binary()), size=len(batch))
-        counts.append(words.value_lengths().to_numpy())
+        documents.append((batch["doc_id"].to_pylist(), _pack(words.value_lengths().to_numpy())))
         chunks.append(words.flatten().dictionary_encode())
-    encoded = pa.chunked_array(chunks).combine_chunks()
-    places = encoded.indices.to_numpy()
-    # Numbering the words by falling frequency makes most positions small numbers, which compress well.
-    by_frequency = np.argsort(-np.bincount(places, minlength=len(encoded.dictionary)), kind="stable")
-    distinct = encoded.dictionary.take(by_frequency)
-    word_buckets = (hash_values(distinct) % np.uint64(buckets)).astype(np.int32)
-    dealt = distinct.take(np.argsort(word_buckets, kind="stable"))
+    chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
+    distinct = chunks[0].dictionary
+    frequencies = sum(np.bincount(chunk.indices, minlength=len(distinct)) for chunk in chunks)
+    by_frequency = np.argsort(-frequencies, kind="stable")
+    numbers = (np.argsort(by_frequency) + 1) * (frequencies > 1)
+    slices = [(*own, _pack(numbers[chunk.indices.to_numpy()])) for own, chunk in zip(documents, chunks, strict=True)]
+
+    word_buckets = (hash_values(distinct) % np.uint64(buckets)).astype(np.int64)[by_frequency]
+    dealt = distinct.take(by_frequency[np.argsort(word_buckets, kind="stable")])
     used, sizes = np.unique(word_buckets, return_counts=True)
     requests = [
         (bucket, zstandard.compress(_BETWEEN_WORDS.join(dealt[start:end].to_numpy(zero_copy_only=False))))
         for bucket, (start, end) in zip(used.tolist(), pairwise(offsets_of(sizes)), strict=True)
     ]
-    doc_ids = pa.concat_arrays([batch["doc_id"] for batch in block]).to_pylist()
-    positions = np.argsort(by_frequency).astype(np.int32)[places]
-    row = [doc_ids, _pack(np.concatenate(counts)), _pack(positions), _pack(word_buckets), requests]
-    return pa.record_batch([[value] for value in row], _BLOCK)
+    return pa.record_batch([[slices], [_pack(word_buckets)], [numbers.max(initial=0)], [requests]], _BLOCK)
 
 
 def _answer(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -148,26 +151,39 @@ def _answer(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
             yield batch[part].select(["block", "bucket"]).append_column("ids", pa.array(answers, pa.binary()))
 
 
-def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-    counts, positions, word_buckets = (
-        _unpack(block[name][0].as_py()) for name in ("word_counts", "positions", "word_buckets")
-    )
-    ended = np.concatenate([np.empty(0, np.int32), *map(_unpack, answers.sort_by("bucket")["ids"].to_pylist())])
-    answer_of_word = np.argsort(np.argsort(word_buckets, kind="stable"))
-    ends = np.flatnonzero(ended == 0)
-    sizes = (np.diff(ends, prepend=-1) - 1)[answer_of_word]
-    starts, firsts, lists = ends[answer_of_word] - sizes, offsets_of(counts), []
-    for part in bounded_slices(counts + 1, WORDS_AT_ONCE):
-        words = positions[firsts[part.start] : firsts[part.stop]]
-        offsets = offsets_of(sizes[words])[offsets_of(counts[part])]
-        lists.append(pa.ListArray.from_arrays(offsets, ended[ranges(starts[words], sizes[words])] - 1))
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(lists)})
+def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        ended = np.concatenate([np.empty(0, np.int32), *map(_unpack, block["answers"] or [])])
+        answer_of_word = np.argsort(np.argsort(_unpack(block["word_buckets"]), kind="stable"))
+        ends = np.flatnonzero(ended == 0)
+        sizes = (np.diff(ends, prepend=-1) - 1)[answer_of_word]
+        starts, next_single = ends[answer_of_word] - sizes, block["repeated"]
+        for part in block["slices"]:
+            words = _unpack(part["words"]) - 1
+            singles = np.flatnonzero(words < 0)
+            words[singles] = next_single + np.arange(len(singles))
+            next_single += len(singles)
+            offsets = offsets_of(sizes[words])[offsets_of(_unpack(part["counts"]))]
+            ids = pa.ListArray.from_arrays(offsets, ended[ranges(starts[words], sizes[words])] - 1)
+            yield pa.record_batch({"doc_id": pa.array(part["doc_ids"], pa.int64()), "ids": ids})
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers, all lowest bytes first and all highest last."""
-    return zstandard.compress(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress 31-bit numbers. The greatest value of each width says that the number follows in the next width."""
+    streams, numbers = [len(numbers).to_bytes(4)], numbers.astype(np.uint32)
+    for width in _WIDTHS:
+        narrowed = np.minimum(numbers, np.iinfo(width).max).astype(width)
+        streams.append(narrowed.view(np.uint8).reshape(-1, width.itemsize).T.tobytes())
+        numbers = numbers[narrowed == np.iinfo(width).max]
+    return zstandard.compress(b"".join(streams), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<i4")
+    stream = io.BytesIO(zstandard.decompress(packed))
+    places = np.arange(int.from_bytes(stream.read(4)))
+    numbers = np.empty(len(places), np.int32)
+    for width in _WIDTHS:
+        planes = np.frombuffer(stream.read(len(places) * width.itemsize), np.uint8).reshape(width.itemsize, -1)
+        numbers[places] = narrowed = np.frombuffer(planes.T.tobytes(), width)
+        places = places[narrowed == np.iinfo(width).max]
+    return numbers
