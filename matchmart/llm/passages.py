@@ -70,7 +70,7 @@ def remove_repeated_passages(documents: DataFrame, rules: PassageRules = Passage
     """
     spans = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")
     cuts = materialize(repeated_passages(documents, rules).groupBy(*DOCUMENT_KEY).agg(spans))
-    joined = boxed_documents(documents).join(cuts, DOCUMENT_KEY, "left")
+    joined = boxed_documents(documents).join(_never_broadcast(cuts), DOCUMENT_KEY, "left")
     joined = joined.withColumn("bytes", F.when(F.col("spans").isNotNull(), F.col("document.text").cast("binary")))
     kept = F.zip_with(
         F.array_prepend("spans.end", 0),
@@ -141,7 +141,7 @@ def _candidate_texts(suspects: DataFrame) -> DataFrame:
 
 
 def _remaining_exact_repeats(suspects: DataFrame, near: DataFrame, rules: PassageRules) -> DataFrame:
-    cuts = near.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("cuts"))
+    cuts = _never_broadcast(near.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("cuts")))
     doubtful = suspects.drop("candidates").where(F.size("stretches") > 0).join(cuts, DOCUMENT_KEY, "left")
     passages = materialize(_map_texts(doubtful, _sign_uncut_passages, rules, _SIGNED))
     holders = passages.groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
@@ -159,6 +159,11 @@ def _merge_spans(cuts: DataFrame) -> DataFrame:
     return merged.drop("passage")
 
 
+def _never_broadcast(cuts: DataFrame) -> DataFrame:
+    """Lists of cuts grow with the corpus, and take many times their stored size in memory."""
+    return cuts.hint("shuffle_hash")
+
+
 def _offsets(span: str) -> tuple[Column, Column]:
     return F.shiftright(span, 32).cast("int"), F.col(span).bitwiseAND(0xFFFFFFFF).cast("int")
 
