@@ -2,7 +2,8 @@
 
 A rating depends on all earlier days, which rules out one pass. Instead each block of teams replays its whole
 history in one task, and takes the ratings of opponents from other blocks from the previous sweep. An error in
-such a rating reaches the team that it plays about thirty times smaller, so the sweeps settle quickly.
+such a rating reaches the team that it plays about thirty times smaller, so the sweeps settle quickly. Only the
+blocks whose assumptions have moved are replayed.
 """
 
 import numpy as np
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.models.blocks import TeamBlocks
+from matchmart.operators.keys import key_set, with_keys, without_keys
 from matchmart.operators.reshape import one_row_each
 from matchmart.session import ship_with_tasks
-from matchmart.storage.scratch import discard, materialize, materialize_measuring
+from matchmart.storage.scratch import discard, materialize
 
 ship_with_tasks(__name__)
 
@@ -61,20 +63,18 @@ def _settle(placed: DataFrame) -> DataFrame:
     assumed = guests.select("block", F.col("rated").alias("team_id"), "day").distinct()
     assumed = materialize(assumed.withColumn("rating", F.lit(START_RATING)))
     changes = materialize(_replay_blocks(placed, assumed))
-    is_open = not assumed.isEmpty()
-    while is_open:
+    while True:
         moved = (F.abs(F.col("rating") - F.col("rating_before")) > TOLERANCE).alias("moved")
-        revised = assumed.join(_history(changes), ["team_id", "day"])
-        revised = revised.select("block", "team_id", "day", F.col("rating_before").alias("rating"), moved)
-        revised, seen = materialize_measuring(revised, moved=F.bool_or("moved"))
-        discard(assumed)
-        assumed, is_open = revised, seen["moved"]
-        if is_open:
-            stale = assumed.where("moved").select("block").distinct()
-            replayed = _replay_blocks(*(rows.join(stale, "block", "left_semi") for rows in (placed, assumed)))
-            superseded, changes = changes, materialize(changes.join(stale, "block", "left_anti").union(replayed))
-            discard(superseded)
-    return changes
+        checked = assumed.join(_history(changes), ["team_id", "day"])
+        revised = materialize(checked.select("block", "team_id", "day", F.col("rating_before").alias("rating"), moved))
+        stale = revised.where("moved").select("block")
+        if stale.isEmpty():
+            return changes
+        stale = key_set(stale)
+        replayed = _replay_blocks(with_keys(placed, stale), with_keys(revised, stale))
+        settled = materialize(without_keys(changes, stale).union(replayed))
+        discard(assumed, changes)
+        assumed, changes = revised, settled
 
 
 def _replay_blocks(placed: DataFrame, assumed: DataFrame) -> DataFrame:

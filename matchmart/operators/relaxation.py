@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from matchmart.session import ship_with_tasks
-from matchmart.storage.scratch import discard, materialize, materialize_measuring
+from matchmart.storage.scratch import discard, materialize
 
 ship_with_tasks(__name__)
 
@@ -66,18 +66,19 @@ def solve_in_blocks(
         recent = range(max(0, sweep + 1 - REMEMBERED_SWEEPS), sweep + 1)
         solutions, steps = [f"solved_{each}" for each in recent], [f"step_{each}" for each in recent]
         swept = _sweep(state, placed, solve_block, influence)
-        swept = swept.selectExpr("*", f"solved AS {solutions[-1]}", f"solved - value AS {steps[-1]}")
-        figures = {step: F.expr(f"sum({step} * {steps[-1]})") for step in steps}
-        swept, seen = materialize_measuring(swept, largest=F.max(F.abs(steps[-1])), **figures)
+        swept = materialize(swept.selectExpr("*", f"solved AS {solutions[-1]}", f"solved - value AS {steps[-1]}"))
         discard(stored)
-        if seen["largest"] < TOLERANCE:
+        # The scalar products of the sweeps' moves with each other decide on the mix.
+        sums = [f"sum({step} * {steps[-1]})" for step in steps]
+        largest_step, *newest_products = swept.selectExpr(f"max(abs({steps[-1]}))", *sums).first()
+        if largest_step < TOLERANCE:
             discard(placed)
             return swept.withColumn("value", F.col("solved")).select(*nodes.columns)
         products = np.pad(products, (0, 1))[-len(steps) :, -len(steps) :]
-        products[-1] = products[:, -1] = [seen[step] for step in steps]
+        products[-1] = products[:, -1] = newest_products
         mix = " + ".join(f"{share!r}D * {name}" for name, share in zip(solutions, _best_mix(products), strict=True))
         state, stored = swept.withColumn("value", F.expr(mix)).selectExpr(*numbered.columns, *solutions, *steps), swept
-    raise NotConverged(f"values still move by {seen['largest']:.1e} after {MAX_SWEEPS} sweeps")
+    raise NotConverged(f"values still move by {largest_step:.1e} after {MAX_SWEEPS} sweeps")
 
 
 def _sweep(
