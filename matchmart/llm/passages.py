@@ -29,6 +29,7 @@ from matchmart.storage.scratch import discard, materialize
 
 _PLACED = "doc_id long, digest int, span long"
 _SIGNED = f"{_PLACED}, signature long"
+_CUT = f"{_PLACED}, earlier_id long"
 _SUSPECT = (
     "doc_id long, digest int, text binary, stretches array<long>, "
     "candidates array<struct<span: long, anchor_id: long, anchor_digest: int, anchor_span: long>>"
@@ -40,7 +41,8 @@ class PassageRules:
     """What a repeated passage is, and how hard near copies are looked for.
 
     With the defaults, a passage at the least similarity collides often enough 98 times in 100, and a longer or more
-    similar one more often than that. Exact repeats are always found.
+    similar one more often than that. A near copy can also be missed if most of its shingles were first seen in other,
+    different documents. Exact repeats are always found.
     """
 
     min_words: int = 50
@@ -65,10 +67,10 @@ def remove_repeated_passages(documents: DataFrame, rules: PassageRules = Passage
     """Every row of `documents` (doc_id, text) with its `repeated_passages` cut out of `text`.
 
     The column `removed_spans`, which replaces one of that name, lists them in order by their UTF-8 byte offsets
-    `start` and `end` in the old text. Other columns stay. Null, empty and short texts and rows without an id are
-    unchanged, and repeated rows are all treated alike.
+    `start` and `end` in the old text, each with its `earlier_id`. Other columns stay. Null, empty and short texts and
+    rows without an id are unchanged, a text of any length is searched whole, and repeated rows are all treated alike.
     """
-    spans = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")
+    spans = F.array_sort(F.collect_list(F.struct("start", "end", "earlier_id"))).alias("spans")
     cuts = materialize(repeated_passages(documents, rules).groupBy(*DOCUMENT_KEY).agg(spans))
     joined = boxed_documents(documents).join(_never_broadcast(cuts), DOCUMENT_KEY, "left")
     joined = joined.withColumn("bytes", F.when(F.col("spans").isNotNull(), F.col("document.text").cast("binary")))
@@ -83,18 +85,18 @@ def remove_repeated_passages(documents: DataFrame, rules: PassageRules = Passage
 
 
 def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """The disjoint passages, as `DOCUMENT_KEY`, `start` and `end`, that repeat a document with a smaller id.
+    """The disjoint passages, as `DOCUMENT_KEY`, `start` and `end`, that repeat the document `earlier_id`.
 
-    Words lie between ASCII white space and are compared with A-Z in lower case. The first document that holds a
-    passage keeps it, and repeats within a document or among rows of one id do not count. No run of `min_words`
-    words is left whole in two documents.
+    Words lie between ASCII white space and are compared with A-Z in lower case. The document with the least id
+    keeps a passage, and repeats within a document or among rows of one id do not count. Cuts that overlap become one,
+    with the least of their earlier ids. No run of `min_words` words is left whole in two documents.
     """
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull()).withColumn("text", F.col("text").cast("binary"))
     shared = _shared_windows(texts, rules)
     sharing = texts.repartition(*DOCUMENT_KEY).distinct().join(shared, DOCUMENT_KEY)
     suspects = materialize(_map_texts(sharing, _intersect_windows, rules, _SUSPECT))
     discard(shared)
-    near = materialize(_map_texts(_candidate_texts(suspects), _verify, rules, _PLACED))
+    near = materialize(_map_texts(_candidate_texts(suspects), _verify, rules, _CUT))
     exact = _remaining_exact_repeats(suspects, near, rules)
     discard(suspects)
     return _merge_spans(near.unionByName(exact))
@@ -137,16 +139,18 @@ def _candidate_texts(suspects: DataFrame) -> DataFrame:
     candidates = suspects.select(*DOCUMENT_KEY, "text", F.inline("candidates")).withColumn("text", _excerpt("span"))
     anchors = suspects.select(*DOCUMENT_KEY, "text").toDF("anchor_id", "anchor_digest", "whole")
     paired = candidates.join(anchors, ["anchor_id", "anchor_digest"])
-    return paired.select(*DOCUMENT_KEY, "span", "text", _excerpt("anchor_span", "whole").alias("anchor_text"))
+    anchor_text = _excerpt("anchor_span", "whole").alias("anchor_text")
+    return paired.select(*DOCUMENT_KEY, "span", "text", "anchor_id", anchor_text)
 
 
 def _remaining_exact_repeats(suspects: DataFrame, near: DataFrame, rules: PassageRules) -> DataFrame:
     cuts = _never_broadcast(near.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("cuts")))
     doubtful = suspects.drop("candidates").where(F.size("stretches") > 0).join(cuts, DOCUMENT_KEY, "left")
     passages = materialize(_map_texts(doubtful, _sign_uncut_passages, rules, _SIGNED))
-    holders = passages.groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    firsts = materialize(holders.where(F.col("first_id") < F.col("last_id")))
-    return passages.join(firsts, "signature").where(F.col("doc_id") > F.col("first_id")).select(*DOCUMENT_KEY, "span")
+    holders = passages.groupBy("signature").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id"))
+    firsts = materialize(holders.where(F.col("earlier_id") < F.col("last_id")))
+    later = passages.join(firsts, "signature").where(F.col("doc_id") > F.col("earlier_id"))
+    return later.select(*DOCUMENT_KEY, "span", "earlier_id")
 
 
 def _merge_spans(cuts: DataFrame) -> DataFrame:
@@ -155,8 +159,8 @@ def _merge_spans(cuts: DataFrame) -> DataFrame:
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = cuts.withColumn("opens", F.coalesce(start > reached, F.lit(True)))
     numbered = opening.withColumn("passage", F.count_if("opens").over(in_order))
-    merged = numbered.groupBy(*DOCUMENT_KEY, "passage").agg(F.min(start).alias("start"), F.max(end).alias("end"))
-    return merged.drop("passage")
+    bounds = F.min(start).alias("start"), F.max(end).alias("end"), F.min("earlier_id").alias("earlier_id")
+    return numbered.groupBy(*DOCUMENT_KEY, "passage").agg(*bounds).drop("passage")
 
 
 def _never_broadcast(cuts: DataFrame) -> DataFrame:
@@ -199,38 +203,49 @@ def _intersect_windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordB
     """
     words, windows = Words.of(batch["text"]), batch["windows"].flatten()
     rows = owners(batch["windows"].value_lengths().to_numpy())
-    span, anchor_id, anchor_digest, anchor_span = (field.to_numpy() for field in windows.flatten())
-    first, end = _word_ranges(words, rows, span)
+    first, end = _word_ranges(words, rows, windows.field("span").to_numpy())
     stop = end - rules.min_words + 1
 
-    # Each anchor document gets a stretch of its own on one axis, so that one sweep serves them all.
-    late = np.flatnonzero(anchor_id < batch["doc_id"].to_numpy()[rows])
-    id_numbers = np.unique(anchor_id[late], return_inverse=True)[1]
-    anchors = (id_numbers << 32) + anchor_digest[late]
-    _, examples, anchor_numbers = np.unique(anchors, return_index=True, return_inverse=True)
-    lows, highs = (anchor_numbers << 32) + first[late], (anchor_numbers << 32) + stop[late]
+    is_late = windows.field("anchor_id").to_numpy() < batch["doc_id"].to_numpy()[rows]
+    holders, candidates = _candidates(words, windows.filter(is_late), first[is_late], stop[is_late], rules)
+    starts, stops = covered(first, stop, rules.hashes)
+    sharers, stretches = _spans(words, starts, stops + rules.min_words - 1)
+    listed = batch.select([*DOCUMENT_KEY, "text"])
+    listed = listed.append_column("stretches", _lists(len(batch), sharers, pa.array(stretches)))
+    listed = listed.append_column("candidates", _lists(len(batch), holders, candidates))
+    return listed.take(np.unique(words.text_of(covered(first, stop, rules.collisions)[0])))
+
+
+def _candidates(
+    words: Words, windows: pa.StructArray, first: np.ndarray, stop: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, pa.StructArray]:
+    """The row and the fields of each stretch in which enough windows have their anchors in one document.
+
+    The passages of a window start at the words from `first` to before `stop`.
+    """
+    _, anchor_id, anchor_digest, anchor_span = (field.to_numpy() for field in windows.flatten())
+    # Each anchor document gets a lane of its own on one axis, so that one sweep serves them all.
+    anchors = (np.unique(anchor_id, return_inverse=True)[1] << 32) + anchor_digest
+    _, examples, lanes = np.unique(anchors, return_index=True, return_inverse=True)
+    lows, highs = _pair(lanes, first), _pair(lanes, stop)
     starts, stops = covered(lows, highs, rules.collisions)
-    starts, lasts = covered(starts, stops + max(rules.min_words - 2, 0))
-    stops = lasts - max(rules.min_words - 2, 0)
+    # Runs of starts whose passages overlap become one candidate.
+    overlap = max(rules.min_words - 2, 0)
+    starts, stops = covered(starts, stops + overlap)
+    stops = stops - overlap
 
     # A candidate's place in the anchor is what the windows that reach into it span there.
     entered = np.searchsorted(stops, lows, "right")
     counts = np.searchsorted(starts, highs, "left") - entered
-    candidate, theirs = ranges(entered, counts), anchor_span[late].repeat(counts)
+    candidate, (their_starts, their_ends) = ranges(entered, counts), _unpair(anchor_span.repeat(counts))
     their_start, their_end = np.full(len(starts), 0xFFFFFFFF), np.zeros(len(starts), np.int64)
-    np.minimum.at(their_start, candidate, theirs >> 32)
-    np.maximum.at(their_end, candidate, theirs & 0xFFFFFFFF)
-    example = late[examples[starts >> 32]]
-    holders, own = _spans(words, starts & 0xFFFFFFFF, (stops & 0xFFFFFFFF) + rules.min_words - 1)
-    fields = [own, anchor_id[example], anchor_digest[example], their_start << 32 | their_end]
-    candidates = pa.StructArray.from_arrays(fields, [field.name for field in windows.type])
+    np.minimum.at(their_start, candidate, their_starts)
+    np.maximum.at(their_end, candidate, their_ends)
 
-    starts, stops = covered(first, stop, rules.hashes)
-    sharers, stretches = _spans(words, starts, stops + rules.min_words - 1)
-    listed = batch.select([*DOCUMENT_KEY, "text"])
-    listed = listed.append_column("stretches", _lists(len(batch), sharers, pa.array(stretches)))
-    listed = listed.append_column("candidates", _lists(len(batch), holders, candidates))
-    return listed.take(np.unique(words.text_of(covered(first, stop, rules.collisions)[0])))
+    (lane, starts), (_, stops) = _unpair(starts), _unpair(stops)
+    rows, spans = _spans(words, starts, stops + rules.min_words - 1)
+    fields = [spans, anchor_id[examples[lane]], anchor_digest[examples[lane]], _pair(their_start, their_end)]
+    return rows, pa.StructArray.from_arrays(fields, [field.name for field in windows.type])
 
 
 def _verify(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
@@ -249,8 +264,9 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     end = matched[np.searchsorted(matched, stops - steps) - 1] + rules.shingle_words
     is_long = end - first >= rules.min_words
     rows, spans = _spans(words, first[is_long], end[is_long])
-    excerpt_start = batch["span"].to_numpy()[rows] >> 32
-    return _placed(batch, rows, spans + (excerpt_start << 32) + excerpt_start)
+    excerpt_start, _ = _unpair(batch["span"].to_numpy()[rows])
+    placed = _placed(batch, rows, spans + _pair(excerpt_start, excerpt_start))
+    return placed.append_column("earlier_id", batch["anchor_id"].take(rows))
 
 
 def _sign_uncut_passages(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
@@ -279,12 +295,20 @@ def _spans(words: Words, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray
     """The row and the span of each range of words."""
     rows = words.text_of(first)
     offsets = words.text_offsets[rows]
-    return rows, (words.starts[first] - offsets) << 32 | (words.ends[end - 1] - offsets)
+    return rows, _pair(words.starts[first] - offsets, words.ends[end - 1] - offsets)
 
 
 def _word_ranges(words: Words, rows: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     offsets = words.text_offsets[rows]
-    return tuple(np.searchsorted(words.starts, offsets + place) for place in (spans >> 32, spans & 0xFFFFFFFF))
+    return tuple(np.searchsorted(words.starts, offsets + place) for place in _unpair(spans))
+
+
+def _pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high << 32 | low
+
+
+def _unpair(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _placed(batch: pa.RecordBatch, rows: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:

@@ -24,6 +24,12 @@ def around(doc_id: int | None, middle: list[str]) -> tuple[int | None, str]:
     return doc_id, text(prose(f"before {doc_id}", 70), [f"<{doc_id}", *middle, f"{doc_id}>"], prose(doc_id, 70))
 
 
+def barely_similar(doc_id: int) -> list[str]:
+    """Fifty words, of which one in the middle differs between an even id and the next: a similarity of 41 / 51."""
+    words = prose(f"pair {doc_id // 2}", 49)
+    return [*words[:20], str(doc_id), *words[20:]]
+
+
 ROWS = [
     *(around(doc_id, PASSAGE) for doc_id in (1, 2, 3, 3, None)),
     around(4, EDITED),
@@ -42,6 +48,7 @@ ROWS = [
     (48, text(PASSAGE)),
     (48, text(prose("same id", 90))),
     *(around(doc_id, HOT) for doc_id in range(100, 400)),
+    *(around(doc_id, barely_similar(doc_id)) for doc_id in range(1000, 1600)),
 ]
 
 
@@ -76,6 +83,12 @@ def test_a_passage_with_changed_words_goes_as_a_whole(results):
     assert texts_of(results, 5) == without_middle(5)
 
 
+def test_recall_at_the_least_length_and_similarity(results):
+    cut = [doc_id for doc_id, _, spans in results if spans and doc_id >= 1000]
+    assert all(doc_id % 2 for doc_id in cut) and texts_of(results, *cut) == without_middle(*cut)
+    assert len(cut) >= 0.95 * 300
+
+
 def test_a_passage_whose_every_shingle_was_first_seen_elsewhere_is_found(results):
     assert texts_of(results, 31) == without_middle(31)
 
@@ -95,7 +108,8 @@ def test_rows_that_share_an_id_are_cut_by_their_own_texts(results):
 def test_spans_are_byte_offsets_and_case_and_spacing_do_not_matter(results):
     (spans,) = (spans for doc_id, _, spans in results if doc_id == 47)
     original = texts_of(ROWS, 47)[0].encode()
-    assert [original[start:end].decode().lower().split() for start, end in spans] == [PASSAGE, LEAST]
+    assert [original[start:end].decode().lower().split() for start, end, _ in spans] == [PASSAGE, LEAST]
+    assert [span.earlier_id for span in spans] == [1, 6]
 
 
 def test_an_empty_table(spark):
@@ -114,7 +128,7 @@ def test_in_the_given_documents_no_repeat_is_left_and_only_repeats_go(spark):
 
     seen = set()
     for doc_id, _, spans in results:
-        for start, end in spans:
+        for start, end, _ in spans:
             removed = shingles(originals[doc_id].encode()[start:end])
             assert len(removed) >= 46
             assert sum(shingle in seen for shingle in removed) >= 0.8 * len(removed)
