@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchmart.llm.arrays import bounded_slices, offsets_of, ranges
 from matchmart.llm.bpe_vocabulary import Vocabulary
+from matchmart.llm.tables import readable_text
 from matchmart.llm.words import hash_values, sliced_batches
 from matchmart.session import shuffle_partitions
 from matchmart.storage.scratch import materialize
@@ -54,8 +55,8 @@ _BLOCK = pa.schema(
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For every row of `documents` (doc_id, text) its `doc_id` and the token `ids` of its whole text.
 
-    There are no special tokens: their strings are ordinary text. Null and empty texts have no ids, a null id stays
-    null, repeated rows are each returned, and other columns are ignored.
+    There are no special tokens: their strings are ordinary text. Null and empty texts have no ids, bytes that are
+    no UTF-8 count as U+FFFD, a null id stays null, repeated rows are each returned, and other columns are ignored.
     """
     pattern, buckets = vocabulary.pattern, shuffle_partitions(documents.sparkSession)
 
@@ -68,7 +69,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, block_bytes:
     def encode_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(batches, vocabulary)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     # Stored, so that both halves of a block come from one run of its task, also if an executor is lost.
     exploded = texts.mapInArrow(explode_words, from_arrow_schema(_BLOCK))
     blocks = materialize(exploded.withColumn("block", F.monotonically_increasing_id()))

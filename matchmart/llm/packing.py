@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import owners, ranges
+from matchmart.llm.tables import readable_text
 from matchmart.llm.words import Words, sliced_batches
 
 SHARD_BYTES = 32 << 20
@@ -36,7 +37,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    text = F.coalesce("text", F.lit(""))
+    text = readable_text()
     rows = documents.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),

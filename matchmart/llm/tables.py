@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def readable_text(text: Column | str = "text") -> Column:
+    """A text that Python can take: empty if null, and with U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
 def text_digest() -> Column:
     return F.hash("text").alias("digest")
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import owners, ranges, scramble
+from matchmart.llm.tables import readable_text
 from matchmart.llm.words import WHITE_SPACE, Words, hash_values, sliced_batches, text_slices
 from matchmart.storage.scratch import discard, materialize
 
@@ -39,7 +40,7 @@ BATCH_ROWS = 256
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The two sample bounds and `max_terms` bound what the Spark driver holds."""
+    """How a model is fitted. The two sample bounds and `max_terms` bound all that is collected for it."""
 
     max_documents: int = 30_000
     max_bytes: int = 64 << 20
@@ -106,7 +107,7 @@ class ToxicityModel:
             scores = [scores for part in text_slices(texts) for scores in self._score_texts(texts[part])]
             return pa.array(np.concatenate([[], *scores]))
 
-        return toxicity(text)
+        return toxicity(readable_text(text))
 
     def _score_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
         rows = self.terms.rows(texts)
@@ -160,7 +161,7 @@ def _term_hashes(words: Words) -> Iterator[tuple[pa.Array, np.ndarray]]:
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """Distinct labelled texts, whole, taken in the order of their hashes until a bound is reached."""
-    text = F.coalesce("text", F.lit(""))
+    text = readable_text()
     texts = documents.select("doc_id", text.alias("text"), F.xxhash64(text, F.lit(training.seed)).alias("lot"))
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     sized = texts.select("doc_id", "lot", F.octet_length("text").alias("size")).join(known, "doc_id")

@@ -56,5 +56,13 @@ def test_the_given_documents_come_out_clean(spark):
     assert not any(re.search("[0-9a-f]{40}", each) for each in kept.values())
 
 
+def test_bytes_that_are_no_utf8_reach_the_end_as_replacement_characters(spark, tmp_path):
+    # The text is corrupted on purpose.
+    broken = F.concat(F.lit(b"ab\xff\xc3 cd").cast("string"), "text")
+    documents(spark, [(0, "")]).withColumn("text", broken).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "text") == [("ab\ufffd\ufffd cd",)]
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_input(spark, tmp_path, [], []))) == []
