@@ -95,7 +95,7 @@ class Layout:
 def discover_layout(responses: DataFrame) -> Layout:
     """The layout of the documents of all good responses."""
     leaves = document_shapes(responses, into_lists=True).select(F.inline("leaves")).distinct()
-    # The distinct paths become the tables' columns, so Spark's driver has to know them all.
+    # The distinct paths become the tables' columns, so all of them have to be collected.
     paths = sorted(leaves.collect(), key=lambda leaf: [key or "" for key in leaf["keys"]])
     root = Layout(fields={PARENT_KEY: Layout(is_scalar=True)})
     for keys, json_type in paths:
