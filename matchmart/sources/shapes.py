@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
-from matchmart.functions.json_text import MAX_DEPTH
 from matchmart.operators.nested import leaves
 from matchmart.operators.reshape import computed_once, record
 from matchmart.schemas import DOCUMENT
@@ -82,7 +81,9 @@ def _leaves(document: Column, into_lists: bool) -> Column:
         return F.when(F.size(walk["objects"]) > 0, F.transform(F.array(level), sort_out)[0]).otherwise(walk)
 
     start = F.struct(F.array(), F.array(F.struct(F.array(), document))).cast(_WALK)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_DEPTH)), start, descend)["leaves"]
+    # Every level is a field that holds an object, but for the document itself and an element of a list.
+    most_levels = F.regexp_count(document.cast("string"), F.lit(r":\{")) + 2
+    return F.aggregate(F.sequence(F.lit(1), most_levels), start, descend)["leaves"]
 
 
 def schema_paths(responses: DataFrame) -> DataFrame:
