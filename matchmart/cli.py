@@ -238,6 +238,12 @@ def compact(spark: SparkSession, options: Options) -> None:
                 table.compact()
 
 
+@_command("--warehouse")
+def drop_marts(spark: SparkSession, options: Options) -> None:
+    """Drop the mart schema with all its tables."""
+    _warehouse(spark, options).marts.recreate()
+
+
 @_command("--warehouse", "--retention-hours")
 def list_unused(spark: SparkSession, options: Options) -> None:
     """Name, after their bytes, the files and folders of dropped tables, replaced versions and stopped writes."""

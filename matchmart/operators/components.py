@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.reshape import one_row_each
 from matchmart.operators.skew import gather
-from matchmart.session import max_group_rows, ship_with_tasks
+from matchmart.session import default_setting, max_group_rows, ship_with_tasks
 from matchmart.storage.scratch import discard, materialize
 
 ship_with_tasks(__name__)
@@ -62,7 +62,9 @@ def _choose_targets(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFr
     schema = edges.withColumnsRenamed({"a": "node", "b": "target"}).schema
     offers = gather(both_ways, *scope, "a").withColumns(priorities).mapInPandas(merge_batches, schema)
     best = F.min_by("target", F.xxhash64("target", F.lit(seed)))
-    return materialize(offers.groupBy(*scope, "node").agg(best.alias("target")))
+    # Edges are few bytes and much work, so their partitions are split where they are hot but never merged.
+    with default_setting(edges.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        return materialize(offers.groupBy(*scope, "node").agg(best.alias("target")))
 
 
 def bounded_batches(frames: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
