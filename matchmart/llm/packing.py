@@ -2,15 +2,18 @@
 
 Only documents that are longer than a sequence are cut (Ding and others, "Fewer truncations improve language
 modeling", 2024). The pieces are dealt at random into bounded shards, so a dominant source or a huge group of copies
-is spread over all of them, and every shard is packed by itself, longest piece first.
+is spread over all of them, and every shard is packed by itself, longest piece first. The pieces of its commonest
+source go before all others: each needs a bin of its own anyway, and the others can then fill these up.
 """
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,7 +110,10 @@ def _cut_pieces(batch: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
 
 def _pack_shard(shard: int, pieces: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster", "text")]
-    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+    counts = Counter(pieces["source"].drop_null().to_pylist())
+    commonest = pa.scalar(max(sorted(counts), key=counts.get, default=None), pa.string())
+    marked = pieces.append_column("leads", pc.equal(pieces["source"], commonest).fill_null(False))
+    pieces = marked.sort_by([("leads", "descending"), ("n_tokens", "descending"), *ties]).drop_columns("leads")
     placed = best_fit(pieces["n_tokens"].to_pylist(), _bits(pieces["source"]), _bits(pieces["cluster"]), capacity)
     bins, offsets = np.array(list(placed)).T
     return pieces.add_column(0, "bin_id", [(shard << 32) + bins]).add_column(1, "offset", [offsets.astype(np.int32)])

@@ -74,8 +74,8 @@ def test_odd_rows_worked_by_hand(spark):
     sequences = packed_sequences(pack_documents(documents(spark, rows), 4), separator="|")
     expected = [
         (0, [1, 4], 4, " a b\tc d |"),
-        (1, [None, 1, 5], 4, "i j k|é\n|"),
-        (2, [2, 3], 3, "f g|h"),
+        (1, [2, 3], 3, "f g|h"),
+        (2, [1, None, 5], 4, "é\n|i j k|"),
         (3, [3], 1, "h"),
     ]
     assert_same_rows(rows_of(sequences), expected)
