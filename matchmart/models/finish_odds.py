@@ -88,7 +88,8 @@ def _play(heat: pd.DataFrame) -> np.ndarray:
         final = np.array([*fixtures[_RECORD].iloc[0], -seat], np.int64)[:, None].repeat(RUNS, axis=1)
         for fixture in fixtures.dropna(subset="seed").itertuples():
             order = 1 if fixture.is_home else -1
-            means = [fixture.own, fixture.other][::order]
+            # Rounded, because the last digits of a fit depend on the order of its rows and the draws must not.
+            means = np.round([fixture.own, fixture.other][::order], 3)
             own, other = np.random.default_rng(int(fixture.seed, 16)).poisson(means, (RUNS, 2)).T[::order]
             points = WIN_POINTS * (own > other) + DRAW_POINTS * (own == other)
             final[:-1] += [points, own - other, own, own > other]

@@ -4,7 +4,6 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +41,7 @@ def sort_key(key: Sequence[str]) -> Column:
     def text(name: str) -> Column:
         written = F.col(name).cast("string")
         number = F.lpad(written.try_cast("bigint").cast("string"), 20, "0")
-        return F.coalesce(number, F.substring(written, 1, _KEY_CHARS), F.lit(""))
+        return F.coalesce(number, F.substring(F.make_valid_utf8(written), 1, _KEY_CHARS), F.lit(""))
 
     return F.concat_ws(" ", *map(text, key))
 
@@ -78,8 +77,9 @@ def write_sorted(rows: DataFrame, key: Sequence[str], count: int, between: Seque
     placed.sortWithinPartitions("_gap", "_key").drop("_key").write.partitionBy("_gap").parquet(folder)
 
     written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    figures = written.groupBy("_metadata.file_path").agg(F.count("*"), F.min(sort_key(key)), F.max(sort_key(key)))
-    return [Part(unquote(url), len(rows.columns), *known) for url, *known in figures.collect()]
+    file = F.substring_index("_metadata.file_path", "/", -2)
+    figures = written.groupBy(file).agg(F.count("*"), F.min(sort_key(key)), F.max(sort_key(key)))
+    return [Part(f"{folder}/{name}", len(rows.columns), *known) for name, *known in figures.collect()]
 
 
 def _count_below(bounds: Sequence[str], key: Column, or_equal: bool) -> Column:

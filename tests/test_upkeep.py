@@ -115,3 +115,10 @@ def test_data_that_another_run_wrote_is_listed_but_never_deleted(spark, warehous
     foreign = shutil.copytree(written, written.with_name("rows-earlier"))
     assert reclaim(warehouse, AT_ONCE) == []
     assert [unused.path for unused in find_unused(warehouse, AT_ONCE)] == [f"file:{foreign}"]
+
+
+def test_current_data_is_recognised_under_another_path_to_the_warehouse(spark, warehouse, tmp_path):
+    warehouse.raw.table("plain").overwrite(spark.range(3))
+    warehouse.raw.table("sorted").overwrite(spark.range(3), sort_by=["id"])
+    (tmp_path / "link").symlink_to(warehouse.folder.path.removeprefix("file:"))
+    assert list(find_unused(Warehouse(spark, str(tmp_path / "link")), AT_ONCE)) == []
