@@ -4,6 +4,8 @@ Spark's JSON functions ignore whatever follows the first value, and they rewrite
 `1.5`). The raw tables must hold what the feed sent, and a damaged body must not pass for a good one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
@@ -25,6 +27,13 @@ _ENVELOPE = '{"slots":[', ',null],"seal":"é', '"}'
 MAX_DEPTH = 998
 _ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
 
+# The JSON types by their first character. All others are numbers.
+_JSON_TYPES = {"{": "object", "[": "list", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+
+# In JSON without white space: a key, a string or number, or both; and a flat object that is followed by its like.
+_KEY_OR_VALUE = r'("(?:[^"\\]++|\\.)*+":)?+(?:(")(?:[^"\\]++|\\.)*+"|-?[0-9]++|(?<=:))'
+_REPEATED_OBJECT = r'(\{"[^{}]*+\})(?:,\1)++'
+
 # Spark 4.1 decodes the text in a variant with the JVM's default charset. A garbled seal gives that away.
 _WRONG_CHARSET = "the JVM would garble the feed's text: start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8"
 
@@ -67,6 +76,22 @@ def is_too_deep(body: Column) -> Column:
     return F.btrim(body, F.lit(" \t\r\n")).endswith("]") & too_deep
 
 
+def json_type(value: Column) -> Column:
+    """A variant's JSON type. Unlike `schema_of_variant`, this does not run out of stack on a deeply nested one."""
+    by_start = F.create_map(*[F.lit(each) for pair in _JSON_TYPES.items() for each in pair])
+    return F.coalesce(by_start[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
+
+
+def skeleton(value: Column) -> Column:
+    """A variant as JSON without its strings and numbers, and with runs of like list elements cut to one."""
+    return F.regexp_replace(F.regexp_replace(F.to_json(value), _KEY_OR_VALUE, "$1$2$2"), _REPEATED_OBJECT, "$1")
+
+
 def scalar_text(value: Column) -> Column:
     """A variant as text if it is a scalar; null if it is an object or a list."""
-    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.try_cast("string"))
+    return F.when(~json_type(value).isin("object", "list"), value.try_cast("string"))
+
+
+def value_at(value: Column, keys: Sequence[str]) -> Column:
+    """What a variant holds under a path of any length and with any keys; null if there is no such path."""
+    return F.aggregate(F.lit(list(keys)), value, lambda outer, key: outer.try_cast("map<string, variant>")[key])

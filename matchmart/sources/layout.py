@@ -9,15 +9,15 @@ metadata holds the true name.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import count
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-from matchmart.functions.json_text import scalar_text
+from matchmart.functions.json_text import scalar_text, value_at
 from matchmart.functions.text import blank_to_null
 from matchmart.operators.nested import NameClash
 from matchmart.operators.profile import TRUE_NAME
@@ -30,6 +30,9 @@ from matchmart.storage.scratch import materialize
 PARENT_TABLE = "matches"
 PARENT_KEY = "match_id"
 
+# Objects are parsed into structs down to so many levels. What lies deeper is looked up by its path.
+STRUCT_LEVELS = 8
+
 
 @dataclass
 class Layout:
@@ -38,6 +41,24 @@ class Layout:
     is_scalar: bool = False
     fields: dict[str, "Layout"] = field(default_factory=dict)
     element: "Layout | None" = None
+    # Below `STRUCT_LEVELS`: the leaves by the whole rest of their path, and whether this is such a leaf.
+    remote: dict[tuple[str, ...], "Layout"] = field(default_factory=dict)
+    is_remote: bool = False
+
+    def add(self, keys: Sequence[str | None], json_type: str) -> None:
+        """Take note of a leaf below this path."""
+        node = self
+        for is_step_in, run in groupby([*keys, ELEMENT] if json_type == "list" else keys, lambda key: key is ELEMENT):
+            if is_step_in:
+                node.element = node.element or Layout()
+                node = node.element
+                continue
+            path = tuple(run)
+            for key in path[:STRUCT_LEVELS]:
+                node = node.fields.setdefault(key, Layout())
+            if rest := path[STRUCT_LEVELS:]:
+                node = node.remote.setdefault(rest, Layout(is_remote=True))
+        node.is_scalar |= json_type not in ("list", "null")
 
     def object_type(self, renamed: bool = False) -> StructType:
         """The type to parse an object at this path with, or the same with its fields `renamed` to their numbers.
@@ -60,7 +81,7 @@ class Layout:
         sources = defaultdict(list)
         for name, node, value in self._walk(struct):
             if node.is_scalar or not node._readings():
-                sources[name].append(blank_to_null(scalar_text(value) if node._readings() > 1 else value))
+                sources[name].append(blank_to_null(scalar_text(value) if node._is_variant() else value))
         return {name: F.coalesce(*values) if len(values) > 1 else values[0] for name, values in sources.items()}
 
     def _walk(self, struct: Column, prefix: str = "") -> Iterator[tuple[str, "Layout", Column]]:
@@ -70,27 +91,26 @@ class Layout:
             yield prefix + key, node, value
             if node.fields:
                 yield from node._walk(node._read(value, node.object_type(), node.object_type(True)), f"{prefix}{key}_")
+            for rest, leaf in node.remote.items():
+                yield "_".join([prefix + key, *rest]), leaf, value_at(value, rest)
 
     def _read(self, value: Column, parsed: DataType, renamed: DataType) -> Column:
-        """One reading of the value. It is still a variant only if it has several."""
-        return value.try_cast(parsed).cast(renamed) if self._readings() > 1 else value
+        """One reading of the value, which may still be a variant."""
+        return value.try_cast(parsed).cast(renamed) if self._is_variant() else value
 
     def _readings(self) -> int:
-        return self.is_scalar + bool(self.fields) + (self.element is not None)
+        return self.is_scalar + bool(self.fields or self.remote) + (self.element is not None)
+
+    def _is_variant(self) -> bool:
+        return self._readings() > 1 or bool(self.remote) or self.is_remote
 
     def _parsed_type(self, renamed: bool) -> DataType:
-        if self._readings() > 1:
+        if self._is_variant():
             return VariantType()
         if self.element is not None:
             return ArrayType(self.element.object_type(renamed))
         return self.object_type(renamed) if self.fields else StringType()
 
-    def _step(self, key: str | None) -> "Layout":
-        if key is ELEMENT:
-            self.element = self.element or Layout()
-            return self.element
-        return self.fields.setdefault(key, Layout())
-
 
 def discover_layout(responses: DataFrame) -> Layout:
     """The layout of the documents of all good responses."""
@@ -99,10 +119,7 @@ def discover_layout(responses: DataFrame) -> Layout:
     paths = sorted(leaves.collect(), key=lambda leaf: [key or "" for key in leaf["keys"]])
     root = Layout(fields={PARENT_KEY: Layout(is_scalar=True)})
     for keys, json_type in paths:
-        node = root
-        for key in [*keys, ELEMENT] if json_type == "list" else keys:
-            node = node._step(key)
-        node.is_scalar |= json_type not in ("list", "null")
+        root.add(keys, json_type)
     return root
 
 

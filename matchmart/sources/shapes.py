@@ -1,6 +1,6 @@
 """The shapes of the feed's documents: which key paths they have, and with which JSON types.
 
-Documents that Spark infers the same schema for have the same shape. They are counted together, and only one of
+Documents that differ only in their values and in the lengths of their lists are counted together, and only one of
 them is walked.
 """
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
+from matchmart.functions.json_text import json_type, skeleton
 from matchmart.operators.nested import leaves
 from matchmart.operators.reshape import computed_once, record
 from matchmart.schemas import DOCUMENT
@@ -17,9 +18,6 @@ from matchmart.storage.scratch import materialize
 # In a path, the step from a list to its elements. No key can be mistaken for it.
 ELEMENT = None
 
-# The JSON types by how the schema of a variant begins. All others are numbers.
-_JSON_TYPES = {"OBJE": "object", "ARRA": "list", "STRI": "string", "BOOL": "boolean", "VOID": "null"}
-
 _LEAVES = "array<struct<keys: array<string>, json_type: string>>"
 _WALK = f"struct<leaves: {_LEAVES}, objects: array<struct<keys: array<string>, value: variant>>>"
 
@@ -33,11 +31,9 @@ def document_shapes(responses: DataFrame, into_lists: bool = False) -> DataFrame
     elements = with_documents(responses, VariantType()).select(
         "fetched_at", "response_id", F.posexplode("documents").alias("place", "document")
     )
-    described = elements.select("*", computed_once({"schema": F.schema_of_variant("document")}))
+    described = elements.select("*", computed_once({"skeleton": skeleton(F.col("document"))}))
     month = F.trunc(F.col("fetched_at").cast("date"), "month")
-    # Where the elements of a list disagree, the schema says no more than VARIANT, so such documents stay apart.
-    own = F.when(F.col("schema").contains("VARIANT"), F.struct("response_id", "place"))
-    groups = described.where(F.col("schema").startswith("OBJECT")).groupBy("schema", own if into_lists else month)
+    groups = described.where(F.col("skeleton").startswith("{")).groupBy("skeleton", *([] if into_lists else [month]))
     counted = groups.agg(
         F.min(month).alias("fetch_month"),
         F.count("*").alias("document_count"),
@@ -50,13 +46,11 @@ def document_shapes(responses: DataFrame, into_lists: bool = False) -> DataFrame
 
 def _leaves(document: Column, into_lists: bool) -> Column:
     """The distinct `keys` and `json_type` of an object's leaves, found level by level."""
-    json_types = F.create_map(*[F.lit(each) for pair in _JSON_TYPES.items() for each in pair])
 
     def fields(parent: Column) -> Column:
         def describe(entry: Column) -> Column:
-            json_type = F.coalesce(json_types[F.substring(F.schema_of_variant(entry["value"]), 1, 4)], F.lit("number"))
             keys = F.array_append(parent["keys"], entry["key"])
-            return record({"keys": keys, "json_type": json_type, "value": entry["value"]})
+            return record({"keys": keys, "json_type": json_type(entry["value"]), "value": entry["value"]})
 
         return F.transform(F.map_entries(parent["value"].try_cast("map<string, variant>")), describe)
 

@@ -10,11 +10,11 @@ No write changes or removes a file that was ever part of a table, so running rea
 takes one writer at a time; a writer that finds its version number taken fails instead of undoing the other.
 """
 
+import hashlib
 import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, field
-from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,8 @@ from matchmart.storage.views import Views
 # An append that finds so many earlier ones merges the smaller half of them, which bounds a table's list of paths.
 MAX_APPENDS = 64
 
+_DIGEST_MARK = "sha256-"
+
 
 class MissingTable(LookupError):
     """A table was read that has never been written completely."""
@@ -77,11 +79,18 @@ class Table:
     name: a column that they lack is null for them, and a new one is null for the older rows.
     """
 
-    def __init__(self, folder: Folder, show: Callable[[StructType, Sequence[Part]], None] | None = None):
+    def __init__(self, folder: Folder, name: str, views: Views | None = None):
         self.spark = folder.spark
         self.folder = folder
         self._versions = folder / "versions"
-        self._show = show
+        self._name = name
+        self._views = views
+
+    def stored_name(self) -> str:
+        """The name that the table was written under. A folder holds only the digest of a very long one."""
+        if not (self._name.startswith(_DIGEST_MARK) and self.exists()):
+            return self._name
+        return json.loads(self._versions.read_text("1.json"))["name"]
 
     def exists(self) -> bool:
         return self._versions.holds("1.json")
@@ -198,9 +207,9 @@ class Table:
 
     def publish(self) -> None:
         """Point the table's view at its current version, if the warehouse has a catalog. Every change does that."""
-        if self._show:
+        if self._views:
             current = self._current()
-            self._show(current.schema, current.parts)
+            self._views.show(self._name, current.schema, current.parts)
 
     def _stage_sorted(self, rows: DataFrame, key: Sequence[str], count: int, between: Sequence[Part]) -> list[Part]:
         size = key_ranges.rows_per_file(count + sum(file.rows for file in between))
@@ -228,6 +237,7 @@ class Table:
         key: Sequence[str] = (),
     ) -> None:
         entry = {
+            "name": self._name,
             "schema": schema.toNullable().jsonValue(),
             "parts": [astuple(part) for part in parts],
             "key": key,
@@ -237,6 +247,12 @@ class Table:
         self.publish()
 
 
+def _folder_name(table_name: str) -> str:
+    """Table names can come from the keys of a document, so they must not spell a path, or be empty or too long."""
+    spelled = quote(table_name, safe="").replace(".", "%2E")
+    return spelled if 0 < len(spelled) <= 200 else _DIGEST_MARK + hashlib.sha256(spelled.encode()).hexdigest()
+
+
 class Schema:
     """A named set of tables. It comes into being with its first table."""
 
@@ -245,9 +261,7 @@ class Schema:
         self.views = views
 
     def table(self, name: str, generation: int | None = None) -> Table:
-        # Table names can come from the keys of a document, so they must not be able to spell a path.
-        folder = self._tables_folder(generation) / (quote(name, safe="").replace(".", "%2E") or "%")
-        return Table(folder, partial(self.views.show, name) if self.views else None)
+        return Table(self._tables_folder(generation) / _folder_name(name), name, self.views)
 
     def table_names(self) -> list[str]:
         """The finished tables."""
@@ -255,7 +269,8 @@ class Schema:
 
     def started_tables(self, generation: int | None = None) -> list[str]:
         """The tables that have files, finished or not."""
-        return [unquote(name.removesuffix("%")) for name in self._tables_folder(generation).names()]
+        tables = self._tables_folder(generation)
+        return [Table(tables / name, unquote(name)).stored_name() for name in tables.names()]
 
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.table(name).read() for name in self.table_names()}

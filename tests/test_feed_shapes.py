@@ -59,6 +59,17 @@ def test_names_that_differ_by_case_or_join_alike_all_load(spark, tmp_path):
     )
 
 
+def test_a_deeply_nested_document_loads_like_any_other(spark, tmp_path):
+    body = '[{"match_id":"1",' + '"a":{' * 900 + '"b":1.50,"c":[{"d":{"e":true}},3]' + "}" * 900 + '},{"a":"x"}]'
+    assert_same_rows(
+        rows_of(plans.extract_load(spark, feed(tmp_path, body))),
+        [
+            *(("matches", name, 2, 1, 1) for name in ("match_id", "a", "a_" * 900 + "b")),
+            *(("a_" * 900 + "c", name, 1, 1, 1) for name in ("d_e", "match_id")),
+        ],
+    )
+
+
 def test_a_body_cannot_vouch_for_itself_and_great_depth_is_not_called_damage(spark, tmp_path):
     def nested(depth: int) -> str:
         return '[{"a":' + "[" * depth + '"]"' + "]" * depth + "}]"
