@@ -2,7 +2,8 @@
 
 Versions of a match arrive out of order and days late, and every one of them counts. These streams
 therefore have no watermark. Their state is a small aggregate per match, which Spark merges on the map side
-and which gives the same result in any order of arrival.
+and which gives the same result in any order of arrival. The scoreboard also keeps the id of every delivery,
+because a resend must not count as a version however late it comes.
 """
 
 from pyspark.sql import Column, DataFrame
