@@ -27,7 +27,15 @@ GIVEN_NAMES: NamePools = {
 
 # Forms of address. They announce a name and stay as they are, as they carry its gender.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# Small words that lead a surname. They stay as they are too.
+PARTICLES = ("bin", "da", "de", "de la", "del", "di", "dos", "van", "van den", "van der", "von")
 
+# The countries whose international bank account numbers are recognised.
+IBAN_COUNTRIES = """
+AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IS IT LI LT LU LV MC MT NL NO PL PT RO SE SI SK TR UA
+""".split()
+
+_HEX = "[0-9A-Fa-f]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _ADDRESS_PART = r"[\p{L}\p{N}._%+-]"
 _DOMAIN_LABEL = r"[\p{L}\p{N}-]++"
@@ -38,24 +46,41 @@ NUMBER_PATTERNS = {
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+\d{1,3}(?:[ .()-]{0,2}\d){7,12}",
 }
+CODE_PATTERNS = {
+    # Only the bank's code can be all letters, which keeps a following word in capitals out of the number.
+    "iban": rf"(?=[A-Z]{{2}}\d){any_of(IBAN_COUNTRIES)}\d\d ?[A-Z\d]{{4}}"
+    r"(?: ?(?=[A-Z]*+\d)[A-Z\d]{4}){1,6}(?: ?\d{1,3})?",
+    # Global, private and link-local addresses, in full or with a run of zeros left out.
+    "ipv6": rf"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)"
+    rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
+}
 EMAIL_PATTERN = rf"(?<!{_ADDRESS_PART}){_ADDRESS_PART}++@{_DOMAIN_LABEL}(?:\.{_DOMAIN_LABEL}){{1,8}}"
 COUNTRY_CODE = r"^\+(?:[17]|\d{2,3}(?=\D)|\d{2})"
 
-_FORMAL = rf"(?=[\d(+])(?<!\w|\d\.)(?:{'|'.join(NUMBER_PATTERNS.values())})(?![\w@])|{EMAIL_PATTERN}"
+_FORMAL = "|".join(
+    [
+        rf"(?=[\d(+])(?<!\w|\d\.)(?:{'|'.join(NUMBER_PATTERNS.values())})(?![\w@])",
+        rf"(?=[23A-Zf])(?<!\w)(?:{'|'.join(CODE_PATTERNS.values())})(?![\w@])",
+        EMAIL_PATTERN,
+    ]
+)
 _WORD_START = r"(?=\p{Lu})(?<![\p{L}\p{N}])"
-_SURNAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 
 
 def mention_pattern(text: Column, given_names: NamePools) -> Column:
     """The regular expression for all mentions in this text, or null if the text cannot hold any.
 
-    A person is recognised by a title or a known given name before a capitalised word. The words of such a name are
-    then mentions wherever the text has them, also alone or in capitals.
+    A person is recognised by a title or a known given name before a surname, with or without a middle name, initials
+    and particles. The capitalised words of such a name are then mentions wherever the text has them, also alone or
+    in capitals.
     """
     given = any_of(name for pool in given_names.values() for name in pool)
-    full_name = rf"{_WORD_START}(?:{any_of(TITLES)}\.?|{given})(?: {given})?(?: \p{{Lu}}\.)? {_SURNAME}"
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(full_name), 0), " ")
-    words = F.filter(F.array_except(F.split(full_names, r"\.? "), strings(TITLES)), lambda word: F.length(word) > 1)
+    lead = rf"(?:{any_of(TITLES)}\.?(?: {_NAME_WORD})?|{given})"
+    full_name = rf"{lead}(?: {_NAME_WORD})?(?: ?(?<!\p{{L}})\p{{Lu}}\.){{0,3}}(?: {any_of(PARTICLES)})? {_NAME_WORD}"
+    # Looking ahead lets names overlap, so that one cannot swallow the title or given name of the next.
+    full_names = F.array_join(F.regexp_extract_all(text, F.lit(f"{_WORD_START}(?=({full_name}))"), 1), " ")
+    words = F.array_except(F.regexp_extract_all(full_names, F.lit(_NAME_WORD), 0), strings(TITLES))
 
     def with_names(names: Column) -> Column:
         start, end = f"{_FORMAL}|{_WORD_START}(?:", r")(?![\p{L}\p{N}])"
@@ -67,17 +92,17 @@ def mention_pattern(text: Column, given_names: NamePools) -> Column:
 
 
 def kind_of(mention: Column, given_names: NamePools) -> Column:
-    """`email`, one of the `NUMBER_PATTERNS`, `given_name` or `surname`."""
+    """`email`, one of the `NUMBER_PATTERNS` or `CODE_PATTERNS`, `given_name` or `surname`."""
     known = strings(name.lower() for pool in given_names.values() for name in pool)
     cases = [
         (mention.contains("@"), "email"),
-        *((mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in NUMBER_PATTERNS.items()),
+        *((mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in (NUMBER_PATTERNS | CODE_PATTERNS).items()),
         (F.array_contains(known, F.lower(mention)), "given_name"),
     ]
     return first_case((condition, F.lit(kind)) for condition, kind in cases).otherwise("surname")
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
-    """What all ways to write one entity share: its lower case, or its digits without layout and country code."""
+    """What the ways to write an entity share: its digits without country code, or its lower case without spaces."""
     digits = F.regexp_replace(mention, rf"{COUNTRY_CODE}|\D", "")
-    return F.when(kind.isin("card", "ssn", "phone"), digits).otherwise(F.lower(mention))
+    return F.when(kind.isin("card", "ssn", "phone"), digits).otherwise(F.replace(F.lower(mention), F.lit(" ")))

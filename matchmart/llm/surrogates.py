@@ -28,6 +28,9 @@ STAND_INS = (
     (r"\p{IsHan}", "安北川东光海华江金林明南平山天文西阳永中"),
     (r"\p{L}", "bcdfghklmnprstvz"),
 )
+HEX_DIGITS = "0123456789abcdef"
+# The digits that can open the first two groups of both a phone number and a social security number.
+LEADING_DIGITS = "234578"
 
 # What stays at the end of an entity: the ending that gives a surname its gender, and a top-level domain.
 GENDER_ENDING = "(?<=..)(?:[оеё]ва?|ина?|ская|ский|ου|ος|ης|ας|ová|ova|ska|ski)$"
@@ -43,10 +46,10 @@ MAX_PASSES = 32
 def replace_personal_data(documents: DataFrame, key: str, given_names: NamePools = GIVEN_NAMES) -> DataFrame:
     """Every row of `documents` with surrogates in its `text` for the personal data.
 
-    That is names in Latin, Cyrillic and Greek script, e-mail and IPv4 addresses, and phone, card and social security
-    numbers. The column `surrogates`, which replaces one of that name, lists their `kind` and their `start` and `end`
-    in characters of the new text. Other columns stay, and none of them is looked at. Null and empty texts are
-    unchanged, and repeated rows are all treated alike. Only documents with a mention are shuffled.
+    That is names in Latin, Cyrillic and Greek script, e-mail and IP addresses, and phone, card, bank account and
+    social security numbers. The column `surrogates`, which replaces one of that name, lists their `kind` and their
+    `start` and `end` in characters of the new text. Other columns stay, and none of them is looked at. Null and empty
+    texts are unchanged, and repeated rows are all treated alike. Only documents with a mention are shuffled.
     """
     text, pattern = F.col("document.text"), F.col("pattern")
     boxed = documents.select(F.struct("*").alias("document"))
@@ -127,14 +130,24 @@ def _draw(kind: Column, entity: Column, seed: Column, extra: int) -> Column:
         least, end = (F.lit(0), F.lit(256)) if extra else (least, end)
         return (least + F.pmod(F.xxhash64(seed, place), end - least)).cast("string")
 
-    # A card keeps the digit that names its network and gets a right check digit.
+    def hex_digit(char: Column, place: Column) -> Column:
+        return F.when((place == 0) | (char == ":"), char).otherwise(pick(HEX_DIGITS, seed, place))
+
+    def grouped_digit(char: Column, place: Column) -> Column:
+        return F.when(place.isin(0, 3), pick(LEADING_DIGITS, seed, place)).otherwise(char)
+
+    # A card keeps the digit that names its network, and an account its country. Both get right check digits.
     card = F.concat(F.left(entity, F.lit(1)), scrambled(F.substr(entity, F.lit(3))))
+    country, account = F.left(entity, F.lit(2)), scrambled(F.substr(entity, F.lit(5)))
+    ipv6 = F.lit(":".join(["2000"] * 8)) if extra else entity
     return (
         F.when(kind == "ip", F.array_join(F.transform(F.split(entity, r"\."), octet), "."))
+        .when(kind == "ipv6", F.array_join(F.transform(_characters(ipv6), hex_digit), ""))
+        .when(kind == "iban", let(account, lambda drawn: F.concat(country, _iban_digits(country, drawn), drawn)))
         .when(kind == "card", let(card, lambda digits: F.concat(digits, _luhn_digit(digits))))
         .when(kind == "email", all_but(TOP_LEVEL_DOMAIN))
         .when(kind == "surname", all_but(GENDER_ENDING))
-        .otherwise(scrambled(entity))
+        .otherwise(F.array_join(F.transform(_characters(scrambled(entity)), grouped_digit), ""))
     )
 
 
@@ -149,6 +162,8 @@ def _written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     )
     return (
         F.when(kind.isin("card", "ssn", "phone"), laid_out)
+        .when(kind == "iban", interleave(F.split(mention, r"\w"), _characters(F.upper(surrogate))))
+        .when(mention == F.lower(mention), surrogate)
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(F.array_join(cased, ""))
     )
@@ -169,6 +184,16 @@ def _luhn_digit(digits: Column) -> Column:
     return fits[0]
 
 
+def _iban_digits(country: Column, account: Column) -> Column:
+    """The two check digits of ISO 13616, in which the letters count as 10 to 35."""
+
+    def append(remainder: Column, char: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), append)
+    return F.format_string("%02d", 98 - remainder)
+
+
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 

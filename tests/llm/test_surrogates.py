@@ -1,5 +1,6 @@
 """All people, addresses and numbers in these tests are made up."""
 
+import ipaddress
 import re
 
 import pytest
@@ -21,6 +22,8 @@ ROWS = [
     (7, None),
     (8, ""),
     *[(9, "10.0.113.25")] * 2,
+    (10, "Pay DE89 3704 0044 0532 0130 00 BIC X, or DE89370400440532013000, or GB29 NWBK 6016 1331 9268 19."),
+    (11, "From 2001:db8::8a2e:370:7334, or 2001:DB8::8A2E:370:7334, to fe80:0:0:0:1:2:3:4 by face::add at 12:30:45"),
     (None, text(LONG, ["10.0.113.25"] * 3000)),
 ]
 
@@ -62,6 +65,44 @@ def test_names_keep_their_script_and_gendered_endings(results):
     assert not any(name in ROWS[1][1] for name in surrogates(results, 2))
 
 
+def test_every_word_of_a_longer_name_is_replaced(spark):
+    forms = {
+        "Herr Dr. {} kam.": ["Möllenbeck"],
+        "Mrs {} {} wrote. Then {} left.": ["Zelda", "Farthing", "Farthing"],
+        "{} {} {} spoke.": ["John", "Quincy", "Abernathy"],
+        "{} de la {} met Mr. {} van der {}.": ["Maria", "Cruz", "Ludo", "Berg"],
+        "Signed: {} {} {} {}": ["Maria", "Keller", "John", "Smith"],
+        "Ask Mr. J. R. {} or Dr. A.B. {}.": ["O'Toole", "Lloyd-Evans"],
+    }
+    table = documents(spark, enumerate(form.format(*names) for form, names in forms.items()))
+    replaced = sorted(rows_of(replace_personal_data(table, "a key"), "doc_id", "text", "surrogates"))
+    for (doc_id, new, _), (form, names) in zip(replaced, forms.items(), strict=True):
+        drawn = surrogates(replaced, doc_id)
+        assert new == form.format(*drawn)
+        assert all(old != other for old, other in zip(names, drawn, strict=True))
+
+
+def test_account_numbers_keep_country_and_layout_and_get_right_check_digits(results):
+    spaced, compact, british = found = surrogates(results, 10)
+    assert spaced.replace(" ", "") == compact and not any(number in dict(ROWS)[10] for number in found)
+    assert re.fullmatch(r"DE\d\d( \d{4}){4} \d\d", spaced)
+    assert re.fullmatch(r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d", british)
+    for number in (compact, british.replace(" ", "")):
+        assert int("".join(str(int(char, 36)) for char in number[4:] + number[:4])) % 97 == 1
+
+
+def test_ipv6_addresses_become_other_valid_ones(results):
+    lower, upper, local = found = surrogates(results, 11)
+    assert upper == lower.upper() and not any(address in dict(ROWS)[11] for address in found)
+    assert ipaddress.IPv6Address(lower) != ipaddress.IPv6Address(local)
+
+
+def test_no_area_code_or_exchange_starts_with_zero_or_one(spark):
+    entities = spark.createDataFrame([("phone", f"212555{end:04}") for end in range(200)], "kind string, entity string")
+    drawn = rows_of(assign_surrogates(entities, "a key"), "surrogate")
+    assert len(drawn) == 200 and all(re.fullmatch(r"[2-9]\d\d[2-9]\d{6}", number) for (number,) in drawn)
+
+
 def test_one_number_in_two_layouts_gets_one_surrogate_in_each_layout(results):
     full, short, other, foreign = surrogates(results, 3)
     assert full.startswith("+1 (") and foreign.startswith("+49 ")
