@@ -20,6 +20,10 @@ from matchmart.llm.expressions import any_of, interleave, let, running_totals
 REDACTED = "[SECRET]"
 CONTEXT_CHARS = 48
 
+# Words that name a credential, and words that name a harmless identifier.
+SECRET_WORDS = "auth basic bearer credential credentials key pass passphrase passwd password pwd secret token".split()
+HARMLESS_WORDS = "build checksum commit digest etag file hash id integrity md5 name revision sha sha256 version".split()
+
 CANDIDATE = "|".join(
     [
         # The body of a private key.
@@ -29,17 +33,15 @@ CANDIDATE = "|".join(
         r"(?:==?+(?![\w\"'])|(?![=\p{L}]|[!#$%*^]++\w))",
         # After an equals sign, a colon or a quote: a quoted value, the password in a URL, or a bare value.
         r"(?<=[=:\"'])(?:(?<=[=:>]\s{0,2}[\"'])[^\s\"']{8,}+(?=[\"'])"
-        r"|(?<=://[^\s:/@]{1,40}:)[^\s/@]{6,}+(?=@)|(?<=\w=)[^\s\"'&;,=]{8,}+)",
+        r"|(?<=://[^\s:/@]{0,40}:)[^\s/@]{6,}+(?=@)|(?<=\w=)[^\s\"'&;,=]{8,}+)",
+        # A bare value with a digit, as YAML and INI files write it after the name of a credential.
+        rf"(?<=[=:] )(?<=(?i:{any_of(SECRET_WORDS)}) ?[=:] )(?=[^\s\d]*+\d)[^\s\"',;]{{8,}}+",
     ]
 )
 
 # How the tokens of well-known services begin.
 TOKEN_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-")
 
-# Words that name a credential, and words that name a harmless identifier.
-SECRET_WORDS = "auth bearer credential credentials key pass passphrase passwd password pwd secret token".split()
-HARMLESS_WORDS = "build checksum commit digest etag file hash id integrity md5 name revision sha sha256 version".split()
-
 # Parts of paths where credentials are usually made up, and where they are usually real.
 SAMPLE_PATH_WORDS = "doc example fixture lock mock readme sample test".split()
 CONFIG_PATH_WORDS = ".env config credential deploy prod secret settings".split()

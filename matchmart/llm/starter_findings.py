@@ -19,6 +19,8 @@ LETTERS = "aaaabccddeeeeeefghhhiiiijkllmnnnnoooopqrrrsssttttuuvwxyz"
 
 # What stands before a value; %s is a word that names it.
 ASSIGNMENTS = ('%s = "', "%s = '", "%s=", '"%s": "', "%s: ", "export APP_%s=", 'db_%s = "', "the %s is ", "%s ")
+# Names that say nothing about their value.
+NEUTRAL_WORDS = ("code", "item", "label", "list", "q", "ref", "sku", "slug", "tag", "type")
 PROSE = ("", "and then ", "see also ", "as it was.\n", "of the ", "| ", "it said: ")
 ENDINGS = ('"', "'\n", '",\n', "\n", " and so on", ". The", "")
 
@@ -47,7 +49,7 @@ SHAPES = (
     Shape(True, BASE62, 16, 48, SECRET_WORDS),
     Shape(True, BASE64, 32, 88, SECRET_WORDS),
     Shape(True, BASE62 + "!#$%*^", 8, 20, SECRET_WORDS),
-    Shape(True, BASE62, 8, 24, contexts=("postgres://app:", "https://deploy:"), endings=("@host/data",)),
+    Shape(True, BASE62, 8, 24, contexts=("postgres://app:", "https://deploy:", "redis://:"), endings=("@host/data",)),
     Shape(True, BASE64, 64, 400, contexts=("PRIVATE KEY-----\n",)),
     Shape(True, BASE62, 20, 120, prefixes=TOKEN_PREFIXES),
     Shape(True, BASE62, 20, 60, SECRET_WORDS, TOKEN_PREFIXES),
@@ -62,6 +64,7 @@ SHAPES = (
     Shape(False, string.digits, 16, 24),
     Shape(False, string.digits + "--..", 8, 24, HARMLESS_WORDS),
     Shape(False, string.digits + "--", 16, 24),
+    Shape(False, BASE62, 8, 15, NEUTRAL_WORDS),
     # Placeholders.
     Shape(False, [f"{word}_" for word in DICTIONARY], 2, 4, SECRET_WORDS),
     Shape(False, [f"{word.upper()}_" for word in DICTIONARY], 2, 4, SECRET_WORDS, ("", "<", "${")),
@@ -69,6 +72,7 @@ SHAPES = (
     # Names in code, paths and long words.
     Shape(False, [*map(str.title, DICTIONARY), *string.digits], 3, 7),
     Shape(False, [word + joint for word in DICTIONARY[::3] for joint in ("/", "-", "2/")], 3, 8),
+    Shape(False, [word + joint for word in DICTIONARY[::3] for joint in (".", "2.", "()")], 2, 3, SECRET_WORDS),
     Shape(False, LETTERS, 8, 30, HARMLESS_WORDS),
     Shape(False, LETTERS + "T1", 16, 36),
     Shape(False, LETTERS.upper(), 16, 36),
