@@ -5,6 +5,8 @@ the columns that they were given, whatever their names, with `n_chars` following
 through, null and empty texts count as copies of each other, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from matchmart.llm.secrets import scan_secrets
 from matchmart.llm.simhash import drop_near_duplicates
 from matchmart.llm.tables import read_table
 from matchmart.llm.toxicity import drop_toxic
-from matchmart.storage.scratch import discard, materialize, scratch_scope
+from matchmart.session import build_session, default_setting
+from matchmart.storage.files import Folder
+from matchmart.storage.scratch import FREE_SHUFFLE_FILES, discard, materialize, scratch_scope
+from matchmart.storage.warehouse import Table
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +69,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, Table]:
+    """Like `run`, but keep each stage's result as a table under `output`; returns the tables by stage.
+
+    A table exists only once it is complete, so a run that was stopped goes on after its last finished stage. An
+    output folder belongs to one input folder, whose tables must not change in between.
+    """
+    folder, source = Folder(spark, Folder(spark, output).absolute_path()), Folder(spark, sf_dir).absolute_path()
+    docs, tables = read_table(spark, sf_dir, "documents"), {name: Table(folder / name, name) for name, _ in STAGES}
+    if not folder.holds("input.txt"):
+        folder.write_new("input.txt", source)
+    if (earlier := folder.read_text("input.txt")) != source:
+        raise ValueError(f"{output} already holds results for {earlier}")
+    for name, stage in STAGES:
+        if not tables[name].exists():
+            with scratch_scope(), default_setting(spark, FREE_SHUFFLE_FILES, "true"):
+                tables[name].overwrite(stage(spark, docs, sf_dir))
+        docs = tables[name].read()
+    return tables
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' results; name it again to resume")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        for name, table in run_into(spark, arguments.data, arguments.output).items():
+            print(name, table.read().count(), *table.paths(), sep="\t")
+
+
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
     """The columns that an operator needs, and the whole `row`, where the operator's results cannot overwrite any."""
     return docs.select(*columns, F.struct("*").alias("row"))
@@ -75,3 +110,7 @@ def _with_new_text(results: DataFrame) -> DataFrame:
         counted = F.length("text").cast(fields["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.col("text") != F.col("row.text"), counted).otherwise(row["n_chars"]))
     return results.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
