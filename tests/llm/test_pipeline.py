@@ -64,5 +64,22 @@ def test_bytes_that_are_no_utf8_reach_the_end_as_replacement_characters(spark, t
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "text") == [("ab\ufffd\ufffd cd",)]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    rows = [(1, "one text", "web"), (2, "one text", "web"), (3, "quite another", "books")]
+    folder, output = write_input(spark, tmp_path / "input", rows, []), str(tmp_path / "output")
+    stages = corpus_pipeline.STAGES
+    failing = [(name, lambda _, docs, __: docs.select(F.raise_error("stopped").cast("int"))) for name, _ in stages]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    packed = corpus_pipeline.run_into(spark, folder, output)["best_fit_packing"].read()
+    assert sorted(rows_of(packed, "doc_id", "text", "source")) == [rows[0], rows[2]]
+
+    with pytest.raises(ValueError, match="already holds"):
+        corpus_pipeline.run_into(spark, data_dir("sf0.001"), output)
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_input(spark, tmp_path, [], []))) == []
