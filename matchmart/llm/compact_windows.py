@@ -10,6 +10,8 @@ at scale for large language model memorization evaluation", 2023). All intervals
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from matchmart.llm.arrays import ranges
+
 # An odd multiplier and its inverse modulo 2**32. They break ties in a scattered order, which keeps the tree of
 # a repetitive text shallow, and let the position be read back from the least key.
 _SCATTER = 0x9E3779B1
@@ -49,6 +51,25 @@ def lies_within(starts: np.ndarray, ends: np.ndarray, outer: tuple[np.ndarray, n
     return ends <= np.append(outer[1], -1)[np.searchsorted(outer[0], starts, "right") - 1]
 
 
+def reaches_into(starts: np.ndarray, ends: np.ndarray, outer: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Whether each interval has a point in one of the ordered, disjoint `outer` intervals."""
+    return np.searchsorted(outer[0], ends, "left") > np.searchsorted(outer[1], starts, "right")
+
+
+def overlapping_sets(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Every set of `size` non-empty intervals that have a point in common, as a row of their numbers."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], ends[order]
+    sets, common_ends = np.arange(len(starts))[:, None], ends
+    for _ in range(size - 1):
+        following = sets[:, -1] + 1
+        counts = np.searchsorted(starts, common_ends) - following
+        added = ranges(following, counts)
+        sets = np.column_stack([sets.repeat(counts, axis=0), added])
+        common_ends = np.minimum(common_ends.repeat(counts), ends[added])
+    return order[sets]
+
+
 def match_in_order(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For the k-th occurrence of each value in `own`, the place of its k-th occurrence in `other`, or -1."""
     own_order, other_order = np.argsort(own, kind="stable"), np.argsort(other, kind="stable")

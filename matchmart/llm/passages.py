@@ -6,14 +6,16 @@
    passage in a million documents thus makes a million rows, and never all pairs.
 3. The intervals that a document shares with one anchor document are intersected across the hash functions. Where
    enough of them collide, the two stretches of text are brought together and their similarity is verified.
-4. Signatures of one passage can have different anchors, as when it is made of stock phrases. So the passages that
-   share all their signatures, and were not cut in step 3, are also compared exactly with one another.
+4. Signatures of one passage can have different anchors, as when it is made of stock phrases. Where step 3 left such
+   a passage uncut, each set of enough overlapping windows becomes one window with a joint signature, and these go
+   through steps 2 and 3 again.
+5. The uncut passages that share all their signatures are also compared exactly with one another.
 
 Places in texts travel as a `span`: the offsets of the first byte and of the byte after the last, in one long.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import bounded_slices, owners, ranges, scramble
-from matchmart.llm.compact_windows import compact_windows, covered, lies_within, match_in_order, window_similarities
+from matchmart.llm.compact_windows import (
+    compact_windows,
+    covered,
+    lies_within,
+    match_in_order,
+    overlapping_sets,
+    reaches_into,
+    window_similarities,
+)
 from matchmart.llm.tables import DOCUMENT_KEY, boxed_documents, keyed_texts
 from matchmart.llm.words import SLICE_BYTES, Words, run_hashes
 from matchmart.storage.scratch import discard, materialize
@@ -30,10 +40,9 @@ from matchmart.storage.scratch import discard, materialize
 _PLACED = "doc_id long, digest int, span long"
 _SIGNED = f"{_PLACED}, signature long"
 _CUT = f"{_PLACED}, earlier_id long"
-_SUSPECT = (
-    "doc_id long, digest int, text binary, stretches array<long>, "
-    "candidates array<struct<span: long, anchor_id: long, anchor_digest: int, anchor_span: long>>"
-)
+_UNCUT = f"{_SIGNED}, is_exact boolean"
+_ANCHORED = "array<struct<span: long, anchor_id: long, anchor_digest: int, anchor_span: long>>"
+_SUSPECT = f"doc_id long, digest int, text binary, stretches array<long>, mixed {_ANCHORED}, candidates {_ANCHORED}"
 
 
 @dataclass(frozen=True)
@@ -41,8 +50,8 @@ class PassageRules:
     """What a repeated passage is, and how hard near copies are looked for.
 
     With the defaults, a passage at the least similarity collides often enough 98 times in 100, and a longer or more
-    similar one more often than that. A near copy can also be missed if most of its shingles were first seen in other,
-    different documents. Exact repeats are always found.
+    similar one more often than that. It is compared with the first passage that has each colliding set of signatures,
+    so it can also be missed if all of those are dissimilar. Exact repeats are always found.
     """
 
     min_words: int = 50
@@ -92,14 +101,16 @@ def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()
     with the least of their earlier ids. No run of `min_words` words is left whole in two documents.
     """
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull()).withColumn("text", F.col("text").cast("binary"))
-    shared = _shared_windows(texts, rules)
-    sharing = texts.repartition(*DOCUMENT_KEY).distinct().join(shared, DOCUMENT_KEY)
-    suspects = materialize(_map_texts(sharing, _intersect_windows, rules, _SUSPECT))
-    discard(shared)
-    near = materialize(_map_texts(_candidate_texts(suspects), _verify, rules, _CUT))
-    exact = _remaining_exact_repeats(suspects, near, rules)
-    discard(suspects)
-    return _merge_spans(near.unionByName(exact))
+    windows = _recurring_windows(texts, rules)
+    shared = _with_anchors(windows, rules)
+    discard(windows)
+    suspects, near = _compare_with_anchors(texts.repartition(*DOCUMENT_KEY).distinct(), shared, rules)
+
+    uncut, joint_rules = _uncut_signatures(suspects, near, rules), replace(rules, collisions=1)
+    shared = _with_anchors(uncut.where(~F.col("is_exact")), joint_rules)
+    rechecked, mixed = _compare_with_anchors(suspects.select(*DOCUMENT_KEY, "text"), shared, joint_rules)
+    discard(suspects, rechecked)
+    return _merge_spans(near.unionByName(mixed).unionByName(_exact_repeats(uncut.where("is_exact"))))
 
 
 def _map_texts(
@@ -116,24 +127,36 @@ def _map_texts(
     return rows.mapInArrow(apply, schema)
 
 
-def _shared_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each document the `windows` whose signature another document has too, each with its anchor."""
+def _recurring_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The compact windows whose signature occurs more than once."""
     windows = materialize(_map_texts(texts, _sign_windows, rules, _SIGNED))
     recurring = materialize(windows.groupBy("signature").count().where(F.col("count") > 1).select("signature"))
     repeated = materialize(windows.join(recurring, "signature", "left_semi"))
     discard(windows, recurring)
+    return repeated
+
+
+def _with_anchors(windows: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each document the `windows` whose signature another document has too, each with its anchor."""
     anchor = F.struct(*[F.col(name).alias(f"anchor_{name.removeprefix('doc_')}") for name in (*DOCUMENT_KEY, "span")])
-    holders = repeated.groupBy("signature").agg(F.min(anchor).alias("anchor"), F.max("doc_id").alias("last_id"))
+    holders = windows.groupBy("signature").agg(F.min(anchor).alias("anchor"), F.max("doc_id").alias("last_id"))
     anchors = materialize(holders.where(F.col("anchor.anchor_id") < F.col("last_id")).select("signature", "anchor.*"))
     # Windows are gathered per document, so the text's length bounds the list.
     window = F.struct("span", "anchor_id", "anchor_digest", "anchor_span")
-    joined = repeated.join(anchors, "signature").repartition(*DOCUMENT_KEY).distinct()
+    joined = windows.join(anchors, "signature").repartition(*DOCUMENT_KEY).distinct()
     listed = joined.groupBy(*DOCUMENT_KEY).agg(F.collect_list(window).alias("windows"))
     shared = materialize(listed.where(F.size("windows") >= rules.collisions))
-    discard(repeated, anchors)
+    discard(anchors)
     return shared
 
 
+def _compare_with_anchors(texts: DataFrame, shared: DataFrame, rules: PassageRules) -> tuple[DataFrame, DataFrame]:
+    """The texts in which enough of the `shared` windows overlap, and their verified cuts. Frees `shared`."""
+    suspects = materialize(_map_texts(texts.join(shared, DOCUMENT_KEY), _intersect_windows, rules, _SUSPECT))
+    discard(shared)
+    return suspects, materialize(_map_texts(_candidate_texts(suspects), _verify, rules, _CUT))
+
+
 def _candidate_texts(suspects: DataFrame) -> DataFrame:
     """Each candidate's own `text` beside the `anchor_text` that it may repeat."""
     candidates = suspects.select(*DOCUMENT_KEY, "text", F.inline("candidates")).withColumn("text", _excerpt("span"))
@@ -143,10 +166,13 @@ def _candidate_texts(suspects: DataFrame) -> DataFrame:
     return paired.select(*DOCUMENT_KEY, "span", "text", "anchor_id", anchor_text)
 
 
-def _remaining_exact_repeats(suspects: DataFrame, near: DataFrame, rules: PassageRules) -> DataFrame:
+def _uncut_signatures(suspects: DataFrame, near: DataFrame, rules: PassageRules) -> DataFrame:
     cuts = _never_broadcast(near.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("cuts")))
-    doubtful = suspects.drop("candidates").where(F.size("stretches") > 0).join(cuts, DOCUMENT_KEY, "left")
-    passages = materialize(_map_texts(doubtful, _sign_uncut_passages, rules, _SIGNED))
+    doubtful = suspects.drop("candidates").where(F.size("stretches") + F.size("mixed") > 0)
+    return materialize(_map_texts(doubtful.join(cuts, DOCUMENT_KEY, "left"), _sign_uncut, rules, _UNCUT))
+
+
+def _exact_repeats(passages: DataFrame) -> DataFrame:
     holders = passages.groupBy("signature").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id"))
     firsts = materialize(holders.where(F.col("earlier_id") < F.col("last_id")))
     later = passages.join(firsts, "signature").where(F.col("doc_id") > F.col("earlier_id"))
@@ -199,12 +225,12 @@ def _intersect_windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordB
     """The documents in which enough shared windows overlap, with their candidates and their wholly shared stretches.
 
     The windows of one hash function are disjoint in where their passages start, so the number of windows over a
-    start is the number of hash functions that collide there.
+    start is the number of hash functions that collide there. Where their anchors differ, the windows are `mixed`.
     """
-    words, windows = Words.of(batch["text"]), batch["windows"].flatten()
-    rows = owners(batch["windows"].value_lengths().to_numpy())
-    first, end = _word_ranges(words, rows, windows.field("span").to_numpy())
-    stop = end - rules.min_words + 1
+    words = Words.of(batch["text"])
+    windows, rows, first, stop = _window_starts(words, batch["windows"], rules)
+    crowded = covered(first, stop, rules.collisions)
+    is_mixed = reaches_into(first, stop, covered(*np.hstack([crowded, _several_anchors(windows, first, stop)]), 2))
 
     is_late = windows.field("anchor_id").to_numpy() < batch["doc_id"].to_numpy()[rows]
     holders, candidates = _candidates(words, windows.filter(is_late), first[is_late], stop[is_late], rules)
@@ -212,8 +238,35 @@ def _intersect_windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordB
     sharers, stretches = _spans(words, starts, stops + rules.min_words - 1)
     listed = batch.select([*DOCUMENT_KEY, "text"])
     listed = listed.append_column("stretches", _lists(len(batch), sharers, pa.array(stretches)))
+    listed = listed.append_column("mixed", _lists(len(batch), rows[is_mixed], windows.filter(is_mixed)))
     listed = listed.append_column("candidates", _lists(len(batch), holders, candidates))
-    return listed.take(np.unique(words.text_of(covered(first, stop, rules.collisions)[0])))
+    return listed.take(np.unique(words.text_of(crowded[0])))
+
+
+def _window_starts(
+    words: Words, lists: pa.ListArray, rules: PassageRules
+) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The listed windows, each one's row, and the words from which to before which its passages start."""
+    windows, rows = lists.flatten(), owners(lists.value_lengths().to_numpy())
+    first, end = _word_ranges(words, rows, windows.field("span").to_numpy())
+    return windows, rows, first, end - rules.min_words + 1
+
+
+def _lanes(windows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """A window of each anchor document, and the number of each window's anchor document.
+
+    Each anchor document gets a lane of its own on one axis, so that one sweep serves them all.
+    """
+    numbers = np.unique(windows.field("anchor_id").to_numpy(), return_inverse=True)[1]
+    anchors = (numbers << 32) + windows.field("anchor_digest").to_numpy()
+    return np.unique(anchors, return_index=True, return_inverse=True)[1:]
+
+
+def _several_anchors(windows: pa.StructArray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The intervals of starts whose windows have their anchors in more than one document."""
+    _, lanes = _lanes(windows)
+    (_, starts), (_, stops) = map(_unpair, covered(_pair(lanes, first), _pair(lanes, stop)))
+    return covered(starts, stops, 2)
 
 
 def _candidates(
@@ -224,9 +277,7 @@ def _candidates(
     The passages of a window start at the words from `first` to before `stop`.
     """
     _, anchor_id, anchor_digest, anchor_span = (field.to_numpy() for field in windows.flatten())
-    # Each anchor document gets a lane of its own on one axis, so that one sweep serves them all.
-    anchors = (np.unique(anchor_id, return_inverse=True)[1] << 32) + anchor_digest
-    _, examples, lanes = np.unique(anchors, return_index=True, return_inverse=True)
+    examples, lanes = _lanes(windows)
     lows, highs = _pair(lanes, first), _pair(lanes, stop)
     starts, stops = covered(lows, highs, rules.collisions)
     # Runs of starts whose passages overlap become one candidate.
@@ -269,18 +320,40 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     return placed.append_column("earlier_id", batch["anchor_id"].take(rows))
 
 
-def _sign_uncut_passages(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """A hash of all words of each passage of the least length that lies in a shared stretch but not in a cut."""
+def _sign_uncut(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+    """The joint windows, and the passages of the least length in shared stretches, that lie in no cut.
+
+    The signature of such a passage `is_exact`: a hash of all its words.
+    """
     words = Words.of(batch["text"])
     (starts, ends), cuts = (
         _word_ranges(words, owners(spans.value_lengths().fill_null(0).to_numpy()), spans.flatten().to_numpy())
         for spans in (batch["stretches"], batch["cuts"])
     )
+
+    def uncut(first: np.ndarray, end: np.ndarray, signatures: np.ndarray, is_exact: bool) -> pa.RecordBatch:
+        stays = ~lies_within(first, end, covered(*cuts))
+        placed = _placed(batch, *_spans(words, first[stays], end[stays]))
+        signed = placed.append_column("signature", pa.array(signatures[stays].view(np.int64)))
+        return signed.append_column("is_exact", pa.repeat(is_exact, len(signed)))
+
     first = ranges(starts, ends - starts - rules.min_words + 1)
-    first = first[~lies_within(first, first + rules.min_words, covered(*cuts))]
-    signatures = run_hashes(words.hashes(), rules.min_words)[first].view(np.int64)
-    placed = _placed(batch, *_spans(words, first, first + rules.min_words))
-    return placed.append_column("signature", pa.array(signatures))
+    passages = uncut(first, first + rules.min_words, run_hashes(words.hashes(), rules.min_words)[first], is_exact=True)
+    return pa.concat_batches([passages, uncut(*_joint_windows(words, batch["mixed"], rules), is_exact=False)])
+
+
+def _joint_windows(words: Words, mixed: pa.ListArray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The common range of words and a signature for each set of enough overlapping windows whose anchors differ.
+
+    No more windows than hash functions overlap anywhere, so the sets are a fixed multiple of the windows at most.
+    """
+    windows, _, first, stop = _window_starts(words, mixed, rules)
+    sets = overlapping_sets(first, stop, rules.collisions)
+    sets = sets[np.ptp(_lanes(windows)[1][sets], axis=1) > 0]
+    # An anchor stands for the signature that it was the first to have.
+    anchor_id, anchor_span = (windows.field(name).to_numpy().astype(np.uint64) for name in ("anchor_id", "anchor_span"))
+    signatures = scramble(scramble(anchor_id) + anchor_span)[sets].sum(axis=1)
+    return first[sets].max(axis=1), stop[sets].min(axis=1) + rules.min_words - 1, signatures
 
 
 def _row_shingles(words: Words, rules: PassageRules, filler: int) -> np.ndarray:

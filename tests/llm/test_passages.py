@@ -1,10 +1,12 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchmart.llm import queries
-from matchmart.llm.compact_windows import compact_windows, covered
+from matchmart.llm.compact_windows import compact_windows, covered, overlapping_sets
 from matchmart.llm.passages import PassageRules, remove_repeated_passages
 from tests.llm.corpus import documents, given_rows, prose, runs_in_several, text
 from tests.support import data_dir, rows_of
@@ -93,6 +95,14 @@ def test_a_passage_whose_every_shingle_was_first_seen_elsewhere_is_found(results
     assert texts_of(results, 31) == without_middle(31)
 
 
+def test_near_copies_of_a_passage_whose_every_shingle_was_first_seen_elsewhere_are_found(spark):
+    phrases = [around(start, EDITED[start : start + 5]) for start in range(len(EDITED) - 4)]
+    reordered = [word for start in range(130, -1, -10) for word in EDITED[start : start + 10]]
+    kept = [*phrases, around(500, EDITED), around(501, reordered)]
+    cleaned = remove_repeated_passages(documents(spark, [*kept, around(502, NEAR_COPY)]))
+    assert dict(rows_of(cleaned, "doc_id", "text")) == dict([*kept, around(502, [""])])
+
+
 def test_a_passage_in_hundreds_of_documents_stays_only_in_the_first(results):
     assert texts_of(results, *range(101, 400)) == without_middle(*range(101, 400))
 
@@ -154,6 +164,15 @@ def test_covered_points_are_those_in_enough_intervals(intervals, times):
     assert found == [point for point in range(40) if sum(s <= point < s + n for s, n in intervals) >= times]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 9)), max_size=12), st.integers(1, 4))
+def test_overlapping_sets_are_all_those_with_a_common_point(intervals, size):
+    starts, ends = np.array(intervals, np.int64).reshape(-1, 2).cumsum(axis=1).T
+    all_sets = map(list, combinations(range(len(intervals)), size))
+    expected = [members for members in all_sets if starts[members].max() < ends[members].min()]
+    assert sorted(map(sorted, overlapping_sets(starts, ends, size).tolist())) == expected
+
+
 def test_impossible_rules_are_refused():
     with pytest.raises(ValueError, match="collisions"):
         PassageRules(hashes=2, collisions=3)
