@@ -14,14 +14,18 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import owners, ranges
 from matchmart.llm.tables import readable_text
 from matchmart.llm.words import Words, sliced_batches
+from matchmart.storage.scratch import discard, materialize
 
 SHARD_BYTES = 32 << 20
+# Rows that are equal in all columns draw the same shard. More than so many of them are dealt one by one.
+FEW_REPEATS = 16
 
 _PIECE = "doc_id long, source string, cluster string, piece int, n_tokens int, text string"
 
@@ -47,18 +51,23 @@ def pack_documents(
         (F.xxhash64(text) if cluster is None else cluster).cast("string").alias("cluster"),
         text.cast("binary").alias("text"),
     )
-    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    rows = rows.withColumn("lot", F.xxhash64(*rows.columns))
+    lots = materialize(rows.groupBy("lot").agg(F.count("*").alias("repeats"), F.sum(F.length("text")).alias("size")))
+    count, size = (total or 0 for total in lots.agg(F.sum("repeats"), F.sum("size")).first())
+    crowded = materialize(lots.where(F.col("repeats") > FEW_REPEATS).select("lot", "repeats"))
+    discard(lots)
     # A token and its separator take at least two bytes, which bounds the number of pieces.
     shards = math.ceil(max((count + size / (2 * capacity)) / shard_pieces, size / SHARD_BYTES, 1))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut_pieces(batch, capacity) for batch in sliced_batches(batches))
+        return (_cut_pieces(batch, capacity) for batch in _number_repeats(sliced_batches(batches)))
 
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _pack_shard(key[0].as_py(), pieces.drop_columns("shard"), capacity)
 
-    shard = F.pmod(F.xxhash64("doc_id", "cluster", "piece"), F.lit(shards))
-    sharded = rows.mapInArrow(cut, _PIECE).withColumn("shard", shard)
+    pieces = rows.mapInArrow(cut, f"lot long, repeat long, {_PIECE}").join(crowded, "lot", "left")
+    shard = F.pmod(F.xxhash64("lot", "piece", F.when(F.col("repeats").isNotNull(), F.col("repeat"))), F.lit(shards))
+    sharded = pieces.withColumn("shard", shard).drop("lot", "repeat", "repeats")
     return sharded.groupBy("shard").applyInArrow(pack, f"bin_id long, offset int, {_PIECE}")
 
 
@@ -93,6 +102,20 @@ def best_fit(
         yield number, capacity - room
 
 
+def _number_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell the rows of one `lot` apart by a number, `repeat`.
+
+    These rows are equal, so a task that runs again gives the same result in whatever order its rows arrive.
+    """
+    seen, first = Counter(), TaskContext.get().partitionId() << 32
+    for batch in batches:
+        numbers = []
+        for lot in batch["lot"].to_pylist():
+            numbers.append(first + seen[lot])
+            seen[lot] += 1
+        yield batch.append_column("repeat", pa.array(numbers, pa.int64()))
+
+
 def _cut_pieces(batch: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
     words, texts = Words.of(batch["text"]), batch["text"].to_pylist()
     counts = np.maximum(-(-words.counts // capacity), 1)
@@ -103,7 +126,7 @@ def _cut_pieces(batch: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
     starts = np.where(numbers == 0, offsets, np.append(words.starts, 0)[first])
     ends = np.append(starts[1:], len(words.data))
     cut = [texts[row][start:end] for row, start, end in zip(rows, starts - offsets, ends - offsets, strict=True)]
-    own = {name: batch[name].take(rows) for name in ("doc_id", "source", "cluster")}
+    own = {name: batch[name].take(rows) for name in ("lot", "repeat", "doc_id", "source", "cluster")}
     numbers, sizes = numbers.astype(np.int32), sizes.astype(np.int32)
     return pa.record_batch({**own, "piece": numbers, "n_tokens": sizes, "text": pa.array(cut, pa.string())})
 

@@ -1,6 +1,6 @@
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +68,14 @@ def test_a_hot_source_and_a_hot_cluster_are_spread_over_bounded_shards(spark):
     assert max(map(shards.count, set(shards))) <= 400
 
 
+def test_rows_that_are_equal_in_all_columns_are_spread_over_bounded_shards(spark):
+    rows = [(7, "the same row"), (None, "no id")] * 600 + [(n, f"row {n}") for n in range(100, 700)]
+    pieces = pack_documents(documents(spark, rows), 50, shard_pieces=200).collect()
+    checked_bins(pieces, 50)
+    assert_same_rows([(piece.doc_id, piece.text) for piece in pieces], rows)
+    assert max(Counter(piece.bin_id >> 32 for piece in pieces).values()) <= 250
+
+
 def test_odd_rows_worked_by_hand(spark):
     rows = [(1, " a b\tc d é\n", "x"), (2, "f g", "x"), (3, "h", "y"), (3, "h", "y")]
     rows += [(None, "i j k"), (4, None), (5, "")]
