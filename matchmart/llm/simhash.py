@@ -5,7 +5,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.pigeonhole import hamming_links
@@ -58,11 +58,14 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     """
     groups = simhash_groups(documents, shingle_words, max_distance)
     leaders = groups.where(F.col("doc_id") == F.col("component_id")).select(*DOCUMENT_KEY)
-    # Joining on the id alone lets the window reuse the join's partitioning, so that texts are shuffled once.
-    digests = materialize(leaders.groupBy("doc_id").agg(F.collect_set("digest").alias("digests")))
-    leading = boxed_documents(documents).join(digests, "doc_id").where(F.array_contains("digests", F.col("digest")))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
-    kept = leading.withColumn("place", place).where(F.col("place") == 1).select("document.*")
+    ids = materialize(leaders.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.count("*").alias("rows")))
+    rivals = materialize(leaders.join(ids.where(F.col("rows") > 1), "doc_id", "left_semi").distinct())
+    boxed = boxed_documents(documents)
+    alone = boxed.join(ids.where(F.col("rows") == 1), DOCUMENT_KEY, "left_semi")
+    # Only rows that share their id compete, and each task passes on just its best one.
+    least = F.min_by("document", F.struct("document.text")).alias("document")
+    chosen = boxed.join(rivals, DOCUMENT_KEY, "left_semi").groupBy("doc_id").agg(least)
+    kept = alone.select("document.*").union(chosen.select("document.*"))
     return kept.union(documents.where(F.col("doc_id").isNull()))
 
 

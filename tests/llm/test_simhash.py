@@ -104,3 +104,11 @@ def test_correlated_bits_share_a_partition():
 
 def test_larger_inputs_get_wider_partitions():
     assert [pigeonhole.partition_count(count, 4) for count in (10**5, 10**8, 10**11)] == [5, 3, 2]
+
+
+def test_of_an_id_on_many_rows_the_least_leading_text_stays(spark):
+    others = [(n, text(prose(n, 30))) for n in range(10, 200)]
+    hot = [(5, text(prose(f"hot {n}", 30))) for n in range(100)] * 2
+    # The least text of id 5 is a copy of document 1, so it does not lead its group.
+    kept = drop_near_duplicates(documents(spark, [(1, "a"), (5, "a"), *hot, *others]))
+    assert sorted(rows_of(kept, "doc_id", "text")) == [(1, "a"), min(hot), *others]
