@@ -1,5 +1,7 @@
 """Removing passages that an earlier document already holds, word for word or nearly.
 
+A text that an earlier document has as a whole is cut without a search. The others go through five steps.
+
 1. Tokens are word shingles. Under each of several hash functions every text is reduced to its compact windows,
    each of which stands for all passages with one min-hash, its signature.
 2. A window whose signature occurs in several documents is joined to its anchor, the first window that has it. A
@@ -34,7 +36,8 @@ from matchmart.llm.compact_windows import (
     window_similarities,
 )
 from matchmart.llm.tables import DOCUMENT_KEY, boxed_documents, keyed_texts
-from matchmart.llm.words import SLICE_BYTES, Words, run_hashes
+from matchmart.llm.words import SLICE_BYTES, Words, hash_values, run_hashes
+from matchmart.operators.reshape import union_all
 from matchmart.storage.scratch import discard, materialize
 
 _PLACED = "doc_id long, digest int, span long"
@@ -101,16 +104,18 @@ def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()
     with the least of their earlier ids. No run of `min_words` words is left whole in two documents.
     """
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull()).withColumn("text", F.col("text").cast("binary"))
-    windows = _recurring_windows(texts, rules)
+    wholes = materialize(_map_texts(texts, _sign_whole_texts, rules, _SIGNED))
+    copies = materialize(_exact_repeats(wholes, "signature", "digest").distinct())
+    windows = _recurring_windows(texts.join(copies, DOCUMENT_KEY, "left_anti"), rules)
     shared = _with_anchors(windows, rules)
-    discard(windows)
+    discard(wholes, windows)
     suspects, near = _compare_with_anchors(texts.repartition(*DOCUMENT_KEY).distinct(), shared, rules)
 
     uncut, joint_rules = _uncut_signatures(suspects, near, rules), replace(rules, collisions=1)
     shared = _with_anchors(uncut.where(~F.col("is_exact")), joint_rules)
     rechecked, mixed = _compare_with_anchors(suspects.select(*DOCUMENT_KEY, "text"), shared, joint_rules)
     discard(suspects, rechecked)
-    return _merge_spans(near.unionByName(mixed).unionByName(_exact_repeats(uncut.where("is_exact"))))
+    return _merge_spans(union_all([copies, near, mixed, _exact_repeats(uncut.where("is_exact"), "signature")]))
 
 
 def _map_texts(
@@ -172,10 +177,11 @@ def _uncut_signatures(suspects: DataFrame, near: DataFrame, rules: PassageRules)
     return materialize(_map_texts(doubtful.join(cuts, DOCUMENT_KEY, "left"), _sign_uncut, rules, _UNCUT))
 
 
-def _exact_repeats(passages: DataFrame) -> DataFrame:
-    holders = passages.groupBy("signature").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id"))
+def _exact_repeats(passages: DataFrame, *hashes: str) -> DataFrame:
+    """The passages whose `hashes` one in an earlier document has too."""
+    holders = passages.groupBy(*hashes).agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id"))
     firsts = materialize(holders.where(F.col("earlier_id") < F.col("last_id")))
-    later = passages.join(firsts, "signature").where(F.col("doc_id") > F.col("earlier_id"))
+    later = passages.join(firsts, list(hashes)).where(F.col("doc_id") > F.col("earlier_id"))
     return later.select(*DOCUMENT_KEY, "span", "earlier_id")
 
 
@@ -203,6 +209,15 @@ def _excerpt(span: str, text: str = "text") -> Column:
     return F.substring(text, start + 1, end - start)
 
 
+def _sign_whole_texts(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+    """A hash of each text that is long enough to be a passage, and the span from its first word to its last."""
+    texts = batch["text"].fill_null(b"").to_pylist()
+    rows = np.flatnonzero([len(text.split(maxsplit=rules.min_words)) >= rules.min_words for text in texts])
+    spans = np.array([_pair(len(text) - len(text.lstrip()), len(text.rstrip())) for text in texts], np.int64)
+    signatures = hash_values(batch["text"].take(rows)).view(np.int64)
+    return _placed(batch, rows, spans[rows]).append_column("signature", pa.array(signatures))
+
+
 def _sign_windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     """The compact windows of each text. A window's span holds its passages of the least length.
 

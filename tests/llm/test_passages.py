@@ -49,6 +49,8 @@ ROWS = [
     (47, text(PASSAGE, ["between"], prose("gap", 30), LEAST).replace(" ", "\n ").replace("a", "A")),
     (48, text(PASSAGE)),
     (48, text(prose("same id", 90))),
+    *((doc_id, f" \t{text(prose('whole', 50))}\n") for doc_id in (50, 51, 51)),
+    *((doc_id, f" \t{text(prose('brief', 49))}\n") for doc_id in (52, 53)),
     *(around(doc_id, HOT) for doc_id in range(100, 400)),
     *(around(doc_id, barely_similar(doc_id)) for doc_id in range(1000, 1600)),
 ]
@@ -111,6 +113,11 @@ def test_very_long_and_monotonous_texts(results):
     assert texts_of(results, 44, 46) == ["new  end", " "]
 
 
+def test_whole_copies_lose_all_their_words_unless_they_are_shorter_than_a_passage(results):
+    assert texts_of(results, 51) == [" \t\n"] * 2
+    assert texts_of(results, 50, 52, 53) == texts_of(ROWS, 50, 52, 53)
+
+
 def test_rows_that_share_an_id_are_cut_by_their_own_texts(results):
     assert sorted(texts_of(results, 48)) == ["", text(prose("same id", 90))]
 
