@@ -51,11 +51,6 @@ def lies_within(starts: np.ndarray, ends: np.ndarray, outer: tuple[np.ndarray, n
     return ends <= np.append(outer[1], -1)[np.searchsorted(outer[0], starts, "right") - 1]
 
 
-def reaches_into(starts: np.ndarray, ends: np.ndarray, outer: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Whether each interval has a point in one of the ordered, disjoint `outer` intervals."""
-    return np.searchsorted(outer[0], ends, "left") > np.searchsorted(outer[1], starts, "right")
-
-
 def overlapping_sets(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Every set of `size` non-empty intervals that have a point in common, as a row of their numbers."""
     order = np.argsort(starts, kind="stable")

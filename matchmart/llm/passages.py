@@ -8,16 +8,17 @@ A text that an earlier document has as a whole is cut without a search. The othe
    passage in a million documents thus makes a million rows, and never all pairs.
 3. The intervals that a document shares with one anchor document are intersected across the hash functions. Where
    enough of them collide, the two stretches of text are brought together and their similarity is verified.
-4. Signatures of one passage can have different anchors, as when it is made of stock phrases. Where step 3 left such
-   a passage uncut, each set of enough overlapping windows becomes one window with a joint signature, and these go
-   through steps 2 and 3 again.
+4. The anchor may be unlike a passage that a later holder does match. So the shingles of all stretches with enough
+   shared windows are counted, and a passage that is still uncut meets ever more holders of its rarest shingles, one
+   of which any near copy must have, until it is cut or has met them all.
 5. The uncut passages that share all their signatures are also compared exactly with one another.
 
 Places in texts travel as a `span`: the offsets of the first byte and of the byte after the last, in one long.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.llm.arrays import bounded_slices, owners, ranges, scramble
-from matchmart.llm.compact_windows import (
-    compact_windows,
-    covered,
-    lies_within,
-    match_in_order,
-    overlapping_sets,
-    reaches_into,
-    window_similarities,
-)
+from matchmart.llm.arrays import bounded_slices, offsets_of, owners, ranges, scramble
+from matchmart.llm.compact_windows import compact_windows, covered, lies_within, match_in_order, window_similarities
 from matchmart.llm.tables import DOCUMENT_KEY, boxed_documents, keyed_texts
 from matchmart.llm.words import SLICE_BYTES, Words, hash_values, run_hashes
 from matchmart.operators.reshape import union_all
@@ -43,9 +36,15 @@ from matchmart.storage.scratch import discard, materialize
 _PLACED = "doc_id long, digest int, span long"
 _SIGNED = f"{_PLACED}, signature long"
 _CUT = f"{_PLACED}, earlier_id long"
-_UNCUT = f"{_SIGNED}, is_exact boolean"
+_PROBE = f"{_SIGNED}, holders long"
 _ANCHORED = "array<struct<span: long, anchor_id: long, anchor_digest: int, anchor_span: long>>"
-_SUSPECT = f"doc_id long, digest int, text binary, stretches array<long>, mixed {_ANCHORED}, candidates {_ANCHORED}"
+_SUSPECT = f"doc_id long, digest int, text binary, stretches array<long>, crowded array<long>, candidates {_ANCHORED}"
+_ANCHOR_KEY = ["anchor_id", "anchor_digest"]
+
+# From one sweep to the next, a passage that is still uncut meets so many times more holders.
+WIDENING = 16
+# The passages whose shingles are ranked at once.
+PASSAGES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -53,8 +52,8 @@ class PassageRules:
     """What a repeated passage is, and how hard near copies are looked for.
 
     With the defaults, a passage at the least similarity collides often enough 98 times in 100, and a longer or more
-    similar one more often than that. It is compared with the first passage that has each colliding set of signatures,
-    so it can also be missed if all of those are dissimilar. Exact repeats are always found.
+    similar one more often than that. Dissimilar passages with the same signatures do not lower that chance, however
+    many come first. Exact repeats are always found.
     """
 
     min_words: int = 50
@@ -74,6 +73,11 @@ class PassageRules:
         """The shingles in a passage of the least length."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def spare(self) -> int:
+        """How many of these shingles a similar passage may lack."""
+        return max(n for n in range(self.width) if (self.width - n) / (self.width + n) >= self.similarity)
+
 
 def remove_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every row of `documents` (doc_id, text) with its `repeated_passages` cut out of `text`.
@@ -111,11 +115,11 @@ def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()
     discard(wholes, windows)
     suspects, near = _compare_with_anchors(texts.repartition(*DOCUMENT_KEY).distinct(), shared, rules)
 
-    uncut, joint_rules = _uncut_signatures(suspects, near, rules), replace(rules, collisions=1)
-    shared = _with_anchors(uncut.where(~F.col("is_exact")), joint_rules)
-    rechecked, mixed = _compare_with_anchors(suspects.select(*DOCUMENT_KEY, "text"), shared, joint_rules)
-    discard(suspects, rechecked)
-    return _merge_spans(union_all([copies, near, mixed, _exact_repeats(uncut.where("is_exact"), "signature")]))
+    near = _compare_with_all_holders(suspects, near, rules)
+    doubtful = suspects.select(*DOCUMENT_KEY, "text", "stretches").where(F.size("stretches") > 0)
+    uncut = materialize(_map_texts(_with_cuts(doubtful, near), _sign_uncut, rules, _SIGNED))
+    discard(suspects)
+    return _merge_spans(union_all([copies, near, _exact_repeats(uncut, "signature")]))
 
 
 def _map_texts(
@@ -159,22 +163,63 @@ def _compare_with_anchors(texts: DataFrame, shared: DataFrame, rules: PassageRul
     """The texts in which enough of the `shared` windows overlap, and their verified cuts. Frees `shared`."""
     suspects = materialize(_map_texts(texts.join(shared, DOCUMENT_KEY), _intersect_windows, rules, _SUSPECT))
     discard(shared)
-    return suspects, materialize(_map_texts(_candidate_texts(suspects), _verify, rules, _CUT))
+    candidates = suspects.select(*DOCUMENT_KEY, "text", F.inline("candidates"))
+    return suspects, _verified_cuts(candidates, suspects, rules)
 
 
-def _candidate_texts(suspects: DataFrame) -> DataFrame:
-    """Each candidate's own `text` beside the `anchor_text` that it may repeat."""
-    candidates = suspects.select(*DOCUMENT_KEY, "text", F.inline("candidates")).withColumn("text", _excerpt("span"))
-    anchors = suspects.select(*DOCUMENT_KEY, "text").toDF("anchor_id", "anchor_digest", "whole")
-    paired = candidates.join(anchors, ["anchor_id", "anchor_digest"])
+def _verified_cuts(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """What the `span` of each candidate's `text` repeats of its anchor, which is one of the `texts`."""
+    anchors = texts.select(*DOCUMENT_KEY, "text").toDF(*_ANCHOR_KEY, "whole")
+    paired = candidates.withColumn("text", _excerpt("span")).join(anchors.hint("merge"), _ANCHOR_KEY)
     anchor_text = _excerpt("anchor_span", "whole").alias("anchor_text")
-    return paired.select(*DOCUMENT_KEY, "span", "text", "anchor_id", anchor_text)
+    excerpts = paired.select(*DOCUMENT_KEY, "span", "text", "anchor_id", anchor_text)
+    return materialize(_map_texts(excerpts, _verify, rules, _CUT))
+
 
+def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The `cuts`, and those that any earlier one of the `suspects` adds to them.
 
-def _uncut_signatures(suspects: DataFrame, near: DataFrame, rules: PassageRules) -> DataFrame:
-    cuts = _never_broadcast(near.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("cuts")))
-    doubtful = suspects.drop("candidates").where(F.size("stretches") + F.size("mixed") > 0)
-    return materialize(_map_texts(doubtful.join(cuts, DOCUMENT_KEY, "left"), _sign_uncut, rules, _UNCUT))
+    The first sweep tries the first holder of a shingle, and each further one a larger share of the others. A document
+    leaves when nothing in it is left to ask about, so a large group of near copies is cut long before all pairs meet.
+    """
+    shingles = _shared_shingles(suspects, rules)
+    late = shingles.where(F.col("doc_id") > F.col("first_id")).repartition(*DOCUMENT_KEY)
+    held = late.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("signature", "holders")).alias("held"))
+    listed = suspects.select(*DOCUMENT_KEY, "text").join(held.hint("merge"), DOCUMENT_KEY)
+    asking = materialize(listed.where(F.size("held") >= rules.width - rules.spare))
+    lot = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(1 << 32)) / (1 << 32)
+    turn = F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(1 + lot * (F.col("holders") - 1))
+    met = 1
+    while not asking.isEmpty():
+        probes = materialize(_map_texts(_with_cuts(asking, cuts), _choose_probes, rules, _PROBE))
+        anchors = shingles.where(turn < met).select(*DOCUMENT_KEY, "span", "signature")
+        joined = probes.join(anchors.toDF(*_ANCHOR_KEY, "anchor_span", "signature"), "signature")
+        pairs = materialize(joined.where(F.col("anchor_id") < F.col("doc_id")).drop("signature", "holders").distinct())
+        needed = suspects.join(pairs.select(*_ANCHOR_KEY).toDF(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
+        candidates = pairs.join(asking.drop("held").hint("merge"), DOCUMENT_KEY)
+        cuts = cuts.union(_verified_cuts(candidates, needed, rules))
+        unsettled = materialize(asking.join(probes.where(F.col("holders") > met), DOCUMENT_KEY, "left_semi"))
+        discard(asking, probes, pairs)
+        asking, met = unsettled, met * WIDENING
+    discard(shingles, asking)
+    return cuts
+
+
+def _shared_shingles(suspects: DataFrame, rules: PassageRules) -> DataFrame:
+    """The shingles that crowded stretches of several documents have, with their number of `holders` and `first_id`."""
+    signed = materialize(_map_texts(suspects.select(*DOCUMENT_KEY, "text", "crowded"), _sign_shingles, rules, _SIGNED))
+    counts = signed.groupBy("signature").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    )
+    recurring = materialize(counts.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
+    shared = materialize(signed.join(recurring.hint("merge"), "signature"))
+    discard(signed, recurring)
+    return shared
+
+
+def _with_cuts(texts: DataFrame, cuts: DataFrame) -> DataFrame:
+    listed = cuts.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("cuts"))
+    return texts.join(_never_broadcast(listed), DOCUMENT_KEY, "left")
 
 
 def _exact_repeats(passages: DataFrame, *hashes: str) -> DataFrame:
@@ -240,12 +285,12 @@ def _intersect_windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordB
     """The documents in which enough shared windows overlap, with their candidates and their wholly shared stretches.
 
     The windows of one hash function are disjoint in where their passages start, so the number of windows over a
-    start is the number of hash functions that collide there. Where their anchors differ, the windows are `mixed`.
+    start is the number of hash functions that collide there. Passages with enough of them are `crowded`.
     """
     words = Words.of(batch["text"])
     windows, rows, first, stop = _window_starts(words, batch["windows"], rules)
     crowded = covered(first, stop, rules.collisions)
-    is_mixed = reaches_into(first, stop, covered(*np.hstack([crowded, _several_anchors(windows, first, stop)]), 2))
+    crowders, crowded_spans = _spans(words, crowded[0], crowded[1] + rules.min_words - 1)
 
     is_late = windows.field("anchor_id").to_numpy() < batch["doc_id"].to_numpy()[rows]
     holders, candidates = _candidates(words, windows.filter(is_late), first[is_late], stop[is_late], rules)
@@ -253,9 +298,9 @@ def _intersect_windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordB
     sharers, stretches = _spans(words, starts, stops + rules.min_words - 1)
     listed = batch.select([*DOCUMENT_KEY, "text"])
     listed = listed.append_column("stretches", _lists(len(batch), sharers, pa.array(stretches)))
-    listed = listed.append_column("mixed", _lists(len(batch), rows[is_mixed], windows.filter(is_mixed)))
+    listed = listed.append_column("crowded", _lists(len(batch), crowders, pa.array(crowded_spans)))
     listed = listed.append_column("candidates", _lists(len(batch), holders, candidates))
-    return listed.take(np.unique(words.text_of(crowded[0])))
+    return listed.take(np.unique(crowders))
 
 
 def _window_starts(
@@ -277,13 +322,6 @@ def _lanes(windows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(anchors, return_index=True, return_inverse=True)[1:]
 
 
-def _several_anchors(windows: pa.StructArray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The intervals of starts whose windows have their anchors in more than one document."""
-    _, lanes = _lanes(windows)
-    (_, starts), (_, stops) = map(_unpair, covered(_pair(lanes, first), _pair(lanes, stop)))
-    return covered(starts, stops, 2)
-
-
 def _candidates(
     words: Words, windows: pa.StructArray, first: np.ndarray, stop: np.ndarray, rules: PassageRules
 ) -> tuple[np.ndarray, pa.StructArray]:
@@ -335,40 +373,88 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     return placed.append_column("earlier_id", batch["anchor_id"].take(rows))
 
 
-def _sign_uncut(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The joint windows, and the passages of the least length in shared stretches, that lie in no cut.
-
-    The signature of such a passage `is_exact`: a hash of all its words.
-    """
+def _sign_shingles(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+    """The hash of every shingle of the crowded stretches, with the span of its surroundings."""
     words = Words.of(batch["text"])
-    (starts, ends), cuts = (
-        _word_ranges(words, owners(spans.value_lengths().fill_null(0).to_numpy()), spans.flatten().to_numpy())
-        for spans in (batch["stretches"], batch["cuts"])
-    )
+    starts, ends = _listed_ranges(words, batch["crowded"])
+    starts, stops = covered(starts, ends - rules.shingle_words + 1)
+    places = ranges(starts, stops - starts)
+    signatures = run_hashes(words.hashes(), rules.shingle_words)[places].view(np.int64)
+    return _placed(batch, *_surroundings(words, places, rules)).append_column("signature", pa.array(signatures))
 
-    def uncut(first: np.ndarray, end: np.ndarray, signatures: np.ndarray, is_exact: bool) -> pa.RecordBatch:
-        stays = ~lies_within(first, end, covered(*cuts))
-        placed = _placed(batch, *_spans(words, first[stays], end[stays]))
-        signed = placed.append_column("signature", pa.array(signatures[stays].view(np.int64)))
-        return signed.append_column("is_exact", pa.repeat(is_exact, len(signed)))
 
-    first = ranges(starts, ends - starts - rules.min_words + 1)
-    passages = uncut(first, first + rules.min_words, run_hashes(words.hashes(), rules.min_words)[first], is_exact=True)
-    return pa.concat_batches([passages, uncut(*_joint_windows(words, batch["mixed"], rules), is_exact=False)])
+def _choose_probes(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+    """For each open passage, shingles of which an earlier document must have one in order to add to the cuts.
 
+    Any `spare` + 1 shingles will do, so the rarest are taken. All shingles outside one cut will do as well, and are
+    taken if they have fewer holders. That spares the edges of a common passage from meeting all its copies.
+    """
+    words = Words.of(batch["text"])
+    shingles = run_hashes(words.hashes(), rules.shingle_words)
+    holders = _holder_counts(words, shingles, batch["held"])
+    starts, ends = _listed_ranges(words, batch["cuts"])
+    cuts = covered(starts, ends - rules.shingle_words + 1)
+    cut_of = np.full(len(shingles), -1)
+    cut_of[ranges(cuts[0], cuts[1] - cuts[0])] = owners(cuts[1] - cuts[0])
+    # Ties go by hash, so that overlapping passages choose the same shingles.
+    rarity = holders << 16 | (shingles >> 48).astype(np.int64)
+
+    first, is_probe = _open_passages(words, holders > 0, cuts, rules), np.zeros(len(shingles), bool)
+    for start in range(0, len(first), PASSAGES_AT_ONCE):
+        places = first[start : start + PASSAGES_AT_ONCE, None] + np.arange(rules.width)
+        rarest = places[:, :1] + np.argsort(rarity[places], axis=1, kind="stable")[:, : rules.spare + 1]
+        middle_cut = cut_of[places[:, [rules.width // 2]]]
+        outside = (cut_of[places] != middle_cut) | (middle_cut < 0)
+        by_rarity = holders[rarest].sum(axis=1) < (holders[places] * outside).sum(axis=1)
+        is_probe[rarest[by_rarity]] = True
+        is_probe[places[outside & ~by_rarity[:, None]]] = True
+    probes = np.flatnonzero(is_probe & (holders > 0))
+    placed = _placed(batch, *_surroundings(words, probes, rules))
+    signed = placed.append_column("signature", pa.array(shingles[probes].view(np.int64)))
+    return signed.append_column("holders", pa.array(holders[probes]))
+
+
+def _holder_counts(words: Words, shingles: np.ndarray, held: pa.ListArray) -> np.ndarray:
+    """The number of holders of the shingle at each word, or 0 if no earlier document is among them."""
+    signatures, counts = (field.to_numpy() for field in held.flatten().flatten())
+    known = signatures + owners(held.value_lengths().to_numpy())
+    own = shingles.view(np.int64) + owners(words.counts)[: len(shingles)]
+    return np.append(counts, 0)[pc.index_in(pa.array(own), pa.array(known)).fill_null(-1).to_numpy()]
+
+
+def _open_passages(
+    words: Words, is_held: np.ndarray, cuts: tuple[np.ndarray, np.ndarray], rules: PassageRules
+) -> np.ndarray:
+    """The first words of the passages outside the `cuts` that would go if one document had all their held shingles."""
+    before, held = offsets_of(is_held), np.flatnonzero(is_held)
+    first = np.flatnonzero(before[rules.width :] - before[: -rules.width] >= rules.width - rules.spare)
+    first = first[first + rules.min_words <= words.firsts[words.text_of(first) + 1]]
+    starts, stops = covered(first, first + rules.width)
+    is_long = held[before[stops] - 1] - held[before[starts]] + 1 >= rules.width
+    first = first[is_long[np.searchsorted(starts, first, "right") - 1]]
+    return first[~lies_within(first, first + rules.width, cuts)]
+
+
+def _surroundings(words: Words, places: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """The row of the shingle at each place, and a span that holds every match of a passage that it can be part of.
+
+    Neighbouring shingles get the same span, so that they lead to one comparison.
+    """
+    rows, reach = words.text_of(places), math.ceil(rules.width / rules.similarity) + rules.shingle_words
+    low, high = words.firsts[rows], words.firsts[rows + 1]
+    block = places - (places - low) % rules.min_words
+    return _spans(words, np.maximum(block - reach, low), np.minimum(block + rules.min_words + reach, high))
 
-def _joint_windows(words: Words, mixed: pa.ListArray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The common range of words and a signature for each set of enough overlapping windows whose anchors differ.
 
-    No more windows than hash functions overlap anywhere, so the sets are a fixed multiple of the windows at most.
-    """
-    windows, _, first, stop = _window_starts(words, mixed, rules)
-    sets = overlapping_sets(first, stop, rules.collisions)
-    sets = sets[np.ptp(_lanes(windows)[1][sets], axis=1) > 0]
-    # An anchor stands for the signature that it was the first to have.
-    anchor_id, anchor_span = (windows.field(name).to_numpy().astype(np.uint64) for name in ("anchor_id", "anchor_span"))
-    signatures = scramble(scramble(anchor_id) + anchor_span)[sets].sum(axis=1)
-    return first[sets].max(axis=1), stop[sets].min(axis=1) + rules.min_words - 1, signatures
+def _sign_uncut(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+    """The passages of the least length in wholly shared stretches that lie in no cut, with a hash of their words."""
+    words = Words.of(batch["text"])
+    starts, ends = _listed_ranges(words, batch["stretches"])
+    first = ranges(starts, ends - starts - rules.min_words + 1)
+    first = first[~lies_within(first, first + rules.min_words, covered(*_listed_ranges(words, batch["cuts"])))]
+    signatures = run_hashes(words.hashes(), rules.min_words)[first].view(np.int64)
+    placed = _placed(batch, *_spans(words, first, first + rules.min_words))
+    return placed.append_column("signature", pa.array(signatures))
 
 
 def _row_shingles(words: Words, rules: PassageRules, filler: int) -> np.ndarray:
@@ -391,6 +477,10 @@ def _word_ranges(words: Words, rows: np.ndarray, spans: np.ndarray) -> tuple[np.
     return tuple(np.searchsorted(words.starts, offsets + place) for place in _unpair(spans))
 
 
+def _listed_ranges(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return _word_ranges(words, owners(spans.value_lengths().fill_null(0).to_numpy()), spans.flatten().to_numpy())
+
+
 def _pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return high << 32 | low
 

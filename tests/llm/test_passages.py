@@ -105,6 +105,34 @@ def test_near_copies_of_a_passage_whose_every_shingle_was_first_seen_elsewhere_a
     assert dict(rows_of(cleaned, "doc_id", "text")) == dict([*kept, around(502, [""])])
 
 
+def changed(words: list[str], places: list[int], mark: object) -> list[str]:
+    return [f"{mark}/{place}" if place in places else word for place, word in enumerate(words)]
+
+
+def test_near_copies_are_found_behind_many_earlier_dissimilar_variants(spark):
+    # Made-up templates. Any fifty words of a variant hold all its three changes, so it is like no other text.
+    draw, kept, copies = np.random.default_rng(0), [], []
+    for first_id in range(0, 20_000, 1000):
+        template = prose(f"template {first_id}", 60)
+        for doc_id in range(first_id, first_id + 100):
+            kept.append(around(doc_id, changed(template, (draw.integers(0, 8, 3) + [11, 25, 39]).tolist(), doc_id)))
+        kept.append(around(first_id + 100, template))
+        copies.append(around(first_id + 101, changed(template, [22], "copy")))
+    cleaned = rows_of(remove_repeated_passages(documents(spark, kept + copies)), "doc_id", "text")
+    assert dict(cleaned) == dict([*kept, *(around(doc_id, [""]) for doc_id, _ in copies)])
+
+
+def test_a_near_copy_of_a_passage_that_is_itself_cut_is_found(spark):
+    # Made-up edits: each text differs by one word from the one before it, and by more from all earlier ones.
+    rows = [
+        around(10 * chain + step, changed(prose(f"chain {chain}", 60), [20, 30, 40][:step], "edit"))
+        for chain in range(20)
+        for step in range(4)
+    ]
+    cleaned = rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "text")
+    assert dict(cleaned) == dict(around(row[0], [""]) if row[0] % 10 else row for row in rows)
+
+
 def test_a_passage_in_hundreds_of_documents_stays_only_in_the_first(results):
     assert texts_of(results, *range(101, 400)) == without_middle(*range(101, 400))
 
