@@ -2,7 +2,9 @@
 
 In each pass a vector's code is the string of the sides that it takes of 63 random hyperplanes. The vectors are sorted
 by code, and each is compared with a bounded window of those that follow it. The verified pairs of all passes are
-united into groups. A group can be larger than any window, so the links inside each group are then counted exactly.
+united into groups. Where vectors cluster, more of them share a code prefix than a window holds, and all pairs among
+these that are not yet in one group are compared too. A pair is thus connected whenever it shares a prefix in some
+pass, a chance that no other vector can lower. The links inside each group are then counted exactly.
 """
 
 import math
@@ -21,7 +23,7 @@ from matchmart.operators.components import connected_components, spanning_edges
 from matchmart.operators.ordered import number_rows
 from matchmart.operators.reshape import union_all
 from matchmart.operators.skew import tiled
-from matchmart.storage.scratch import materialize
+from matchmart.storage.scratch import discard, materialize
 
 CODE_BITS = 63
 # So many passes share one shuffle of the vectors, which bounds the disk in use.
@@ -44,13 +46,15 @@ class Projections:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and 1 <= self.window <= self.block_rows):
             raise ValueError("threshold and recall must lie between 0 and 1, and a window must fit a block")
 
+    def prefix_bits(self, vectors: int) -> float:
+        """Codes that agree in so many leading bits are always compared. Two are spare, so that most fit a window."""
+        return math.log2(max(vectors / self.window, 1)) + 2
+
     def passes(self, vectors: int) -> int:
         """How many passes it takes to reach `recall` among so many comparable vectors."""
         if vectors <= self.window + 1 or self.threshold == 1:
             return 1
-        # Codes that agree in so many leading bits lie within a window. Two are spare, for vectors that cluster.
-        bits = math.log2(vectors / self.window) + 2
-        found = (1 - math.acos(self.threshold) / math.pi) ** bits
+        found = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found))
 
 
@@ -71,7 +75,7 @@ def embedding_groups(embeddings: DataFrame, search: Projections = Projections())
     # Exact copies become one node, so that they cannot crowd the windows.
     copies = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
     nodes = materialize(copies.withColumn("scope", F.xxhash64("label", F.size("embedding"))))
-    components = materialize(connected_components(_verified_links(nodes, search)))
+    components = _components(nodes, search)
     members = materialize(nodes.join(components, "node").select("component", "node", "weight", _unit("embedding")))
     counted = nodes.join(components, "node", "left").join(_count_links(members, search), "node", "left")
     n_links = (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
@@ -82,26 +86,38 @@ def embedding_groups(embeddings: DataFrame, search: Projections = Projections())
     return linked.union(alone).withColumnRenamed("least", "component_id")
 
 
-def _verified_links(nodes: DataFrame, search: Projections) -> DataFrame:
+def _components(nodes: DataFrame, search: Projections) -> DataFrame:
+    """The `component` of each `node` that has a verified link."""
     largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    passes = range(search.passes(largest))
-    waves = [passes[start : start + PASSES_AT_ONCE] for start in passes[::PASSES_AT_ONCE]]
-    return union_all(materialize(_run_passes(nodes, wave, search)) for wave in waves)
-
-
-def _run_passes(nodes: DataFrame, passes: Sequence[int], search: Projections) -> DataFrame:
-    """Edges that connect what the verified pairs of some passes do."""
-
+    passes, bits = range(search.passes(largest)), int(search.prefix_bits(largest))
+    waves = [_coded(nodes, passes[start : start + PASSES_AT_ONCE], search) for start in passes[::PASSES_AT_ONCE]]
+    links = union_all(materialize(_window_links(nodes, codes, search)) for codes in waves)
+    components = materialize(connected_components(links))
+    further = [edges for codes in waves for edges in _crowd_links(nodes, codes, components, bits, search)]
+    discard(*waves)
+    if all(edges.isEmpty() for edges in further):
+        return components
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return materialize(connected_components(union_all([known, *further])))
+
+
+def _coded(nodes: DataFrame, passes: Sequence[int], search: Projections) -> DataFrame:
     def code_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _codes(batch, passes, search.seed)
 
+    vectors = nodes.select("scope", "node", "embedding")
+    return materialize(vectors.mapInArrow(code_vectors, "run long, code long, node long"))
+
+
+def _window_links(nodes: DataFrame, codes: DataFrame, search: Projections) -> DataFrame:
+    """Edges that connect what the verified pairs in the windows of some passes do."""
+
     def compare_windows(block: pa.Table) -> pa.Table:
         return _compare_windows(block.sort_by("place"), search)
 
     # Only the codes are sorted. The place in the whole order then cuts even a crowded code into bounded blocks.
-    codes = nodes.select("scope", "node", "embedding").mapInArrow(code_vectors, "run long, code long, node long")
-    placed = number_rows(materialize(codes), [], ["run", "code", "node"], "place")
+    placed = number_rows(codes, [], ["run", "code", "node"], "place")
     # The first vectors of a block also close the windows of the block before it.
     first, last = (F.floor((F.col("place") - back) / search.block_rows) for back in (search.window, 0))
     joined = placed.join(nodes.select("node", "embedding"), "node")
@@ -109,6 +125,36 @@ def _run_passes(nodes: DataFrame, passes: Sequence[int], search: Projections) ->
     return blocks.groupBy("block").applyInArrow(compare_windows, "a long, b long")
 
 
+def _crowd_links(
+    nodes: DataFrame, codes: DataFrame, components: DataFrame, bits: int, search: Projections
+) -> Iterator[DataFrame]:
+    """If some prefixes of so many `bits` have more vectors than a window, the edges between `components` in those.
+
+    The vectors of a prefix's largest component need not meet each other, so a tight group costs no pairs. The others
+    are compared with all vectors of the prefix, in tiles.
+    """
+    keys = ["run", "prefix"]
+    prefixed = codes.select("run", F.shiftright("code", CODE_BITS - bits).alias("prefix"), "node")
+    crowded = materialize(prefixed.groupBy(*keys).count().where(F.col("count") > search.window + 1))
+    if crowded.isEmpty():
+        discard(crowded)
+        return
+    grouped = prefixed.join(crowded, keys, "left_semi").join(components, "node", "left")
+    members = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
+    sizes = members.groupBy(*keys, "component").count()
+    leaders = materialize(sizes.groupBy(*keys).agg(F.max(F.struct("count", "component"))["component"].alias("leader")))
+    sides = F.when(F.col("component") == F.col("leader"), F.lit([False])).otherwise(F.lit([False, True]))
+    contested = members.join(leaders, keys).select(*members.columns, F.explode(sides).alias("asks"))
+    tiles = tiled(contested, keys, "asks", "node", search.block_rows).join(nodes.select("node", "embedding"), "node")
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, search.threshold)
+
+    edges = materialize(tiles.groupBy(*keys, "tile").applyInArrow(link_tile, "a long, b long"))
+    discard(crowded, members, leaders)
+    yield edges
+
+
 def _codes(batch: pa.RecordBatch, passes: Sequence[int], seed: int) -> Iterator[pa.RecordBatch]:
     """Each vector's code in each pass. `run` is the same for the vectors that one pass may compare."""
     sizes = batch["embedding"].value_lengths().to_numpy()
@@ -134,6 +180,13 @@ def _compare_windows(block: pa.Table, search: Projections) -> pa.Table:
     return pa.table(spanning_edges(block["node"].to_numpy(), np.concatenate(earlier), np.concatenate(later)))
 
 
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    nodes, components, asks = (tile[name].to_numpy() for name in ("node", "component", "asks"))
+    units, left, right = _unit_rows(tile["embedding"]), np.flatnonzero(asks), np.flatnonzero(~asks)
+    a, b = np.nonzero((units[left] @ units[right].T >= threshold) & (components[left, None] != components[right]))
+    return pa.table(spanning_edges(nodes, left[a], right[b]))
+
+
 def _count_links(members: DataFrame, search: Projections) -> DataFrame:
     """For each `node` of a component, the weight of the other nodes in it that it is linked with, as `links`.
 

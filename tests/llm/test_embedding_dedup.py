@@ -47,6 +47,24 @@ def test_recall_of_pairs_at_the_threshold_and_no_pair_below_it(spark):
     assert len(linked) >= 0.99 * count
 
 
+def test_pairs_inside_a_cluster_far_larger_than_a_window_are_found(spark):
+    # Made-up vectors: a cluster at a mutual cosine of about 0.85, and a partner at 0.935 for 500 of its members.
+    draw = np.random.default_rng(2)
+    blur = draw.normal(size=(4000, 127))
+    cluster = np.c_[np.full(4000, 0.85**0.5), 0.15**0.5 * blur / np.linalg.norm(blur, axis=1, keepdims=True)]
+    own, turns = cluster[:500, 1:], draw.normal(size=(500, 127))
+    turns -= (turns * own).sum(axis=1, keepdims=True) / 0.15 * own
+    turns *= 0.15**0.5 / np.linalg.norm(turns, axis=1, keepdims=True)
+    along = (0.935 - 0.85) / 0.15
+    partners = np.c_[cluster[:500, 0], along * own + math.sqrt(1 - along**2) * turns]
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(np.r_[cluster, partners].tolist())]
+    found = rows_of(embedding_groups(embeddings(spark, rows), Projections(window=8, block_rows=512)))
+    expected = {row for row in compare_all(rows) if row[1]}
+    linked = {tuple(row) for row in found if row[1]}
+    assert len(expected) == 1000 and linked <= expected
+    assert len(linked) >= 0.99 * len(expected)
+
+
 def test_odd_rows_worked_by_hand(spark):
     rows = [
         *[(1, [1.0, 0.0], 5)] * 2,
