@@ -15,7 +15,7 @@ from matchmart.llm.embedding_dedup import Projections, embedding_groups
 from matchmart.llm.packing import pack_documents
 from matchmart.llm.passages import remove_repeated_passages
 from matchmart.llm.secrets import SecretForest, fit_secret_forest, scan_secrets
-from matchmart.llm.simhash import simhash_groups
+from matchmart.llm.simhash import simhash_groups, with_clusters
 from matchmart.llm.starter_findings import starter_findings
 from matchmart.llm.surrogates import replace_personal_data
 from matchmart.llm.tables import read_table
@@ -118,8 +118,9 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in a training sequence."""
-    return pack_documents(_documents(spark, data_dir), SEQUENCE_TOKENS)
+    """The place of every piece of every document in a training sequence, which holds no two near-duplicates."""
+    documents = _documents(spark, data_dir).select("doc_id", "text", "source")
+    return pack_documents(with_clusters(documents, shingle_words=4, max_distance=4), SEQUENCE_TOKENS, F.col("cluster"))
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

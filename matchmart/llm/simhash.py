@@ -51,6 +51,21 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
     return printed.join(groups, "fingerprint", "left").select(*DOCUMENT_KEY, "fingerprint", component_id)
 
 
+def with_clusters(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """Every row of `documents` with the name of its group of near-duplicates, which replaces a column `cluster`.
+
+    The name is the `component_id` of `simhash_groups`. A row without an id goes with those that have its fingerprint.
+    """
+    groups = materialize(simhash_groups(documents, shingle_words, max_distance).distinct())
+    name = F.coalesce(F.min("component_id").cast("string"), F.concat(F.lit("#"), F.hex("fingerprint")))
+    names = materialize(groups.groupBy("fingerprint").agg(name.alias("cluster")))
+    # Structs are equal also where both have a null id.
+    key = F.struct(*DOCUMENT_KEY).alias("key")
+    clusters = materialize(groups.join(names, "fingerprint").groupBy(key).agg(F.min("cluster").alias("cluster")))
+    joined = boxed_documents(documents).select(key, "document").join(clusters.hint("shuffle_hash"), "key", "left")
+    return joined.select(F.inline(F.array(F.col("document").withField("cluster", F.col("cluster")))))
+
+
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The document with the least id of each of the `simhash_groups`, with all its columns.
 

@@ -91,3 +91,14 @@ def test_odd_rows_worked_by_hand(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(pack_documents(documents(spark, []), 4)) == []
+
+
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, tmp_path):
+    words = prose("original", 200)
+    texts = [text(words), text(words, ["end"]), "\n".join(words), "\t".join(words), text(prose("other", 20))]
+    rows = list(zip([1, 2, 3, None, None], texts, "abcde", strict=True))
+    documents(spark, [*rows, rows[0]]).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = queries.best_fit_packing(spark, str(tmp_path)).collect()
+    assert sorted(piece.text for piece in pieces) == sorted([*texts, texts[0]])
+    assert len({piece.bin_id for piece in pieces if piece.source != "e"}) == 5
+    assert len(checked_bins(pieces, queries.SEQUENCE_TOKENS)) == 5
