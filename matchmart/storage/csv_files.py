@@ -35,5 +35,6 @@ def read_csv_fields(folder: Folder, file_name: str) -> DataFrame:
     # Fields may hold line breaks, so the file is one partition, and its rows are numbered without gaps.
     records = folder.spark.read.csv(f"{folder.path}/{file_name}", multiLine=True, **_DIALECT)
     numbered = records.withColumn("_record_no", F.monotonically_increasing_id() + 1)
-    fields = numbered.unpivot("_record_no", [*map(named, records.columns)], "column_name", "value")
+    dealt = numbered.repartition("_record_no")
+    fields = dealt.unpivot("_record_no", [*map(named, records.columns)], "column_name", "value")
     return fields.withColumnRenamed("_record_no", "record_no")

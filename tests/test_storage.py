@@ -168,6 +168,16 @@ def test_csv_keeps_order_and_text_across_parts(any_session, tmp_path):
     assert_same_rows(rows_of(read_back, "record_no", "value"), enumerate(texts, 1))
 
 
+def test_the_fields_of_a_csv_file_are_listed_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    folder = Folder(session, str(tmp_path))
+    write_csv(session.range(100), folder, "report.csv")
+    fields = read_csv_fields(folder, "report.csv").selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(field[:3] for field in fields) == [(number + 1, "id", str(number)) for number in range(100)]
+    assert len({field.task for field in fields}) > 1
+
+
 def test_an_empty_report_replaces_an_earlier_one_by_its_header(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     write_csv(spark.range(3), folder, "report.csv")
