@@ -25,10 +25,12 @@ from matchmart.storage.scratch import discard, materialize
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 STEM_LETTERS = (4, 6)
 
-# A term is modelled if its G statistic against the label reaches this (p < 0.005), or if it is among the
-# commonest. Common terms that say nothing alone are what interactions are made of.
+# A term has a column of its own if its G statistic against the label reaches this (p < 0.005), or if it is among the
+# commonest.
 SIGNIFICANT = 8.0
 COMMON_TERMS = 256
+# All other terms share so many columns by their hashes: a term that says nothing alone can still interact.
+SHARED_COLUMNS = 4096
 # The least scale of a term's value; a term that tells the labels apart by itself has about 1.
 LEAST_SCALE = 0.1
 
@@ -74,22 +76,28 @@ class TermRows:
 
 @dataclass(frozen=True)
 class Terms:
-    """The terms that a model knows: their hashes in rising order, and the scale of each one's value."""
+    """The terms with a column of their own: their hashes in rising order, and the scale of each one's value."""
 
     hashes: np.ndarray
     scales: np.ndarray
 
+    @property
+    def width(self) -> int:
+        return len(self.hashes) + SHARED_COLUMNS
+
     def rows(self, texts: pa.Array) -> TermRows:
-        words, known, width = Words.of(texts, SEPARATORS), pa.array(self.hashes), len(self.hashes)
+        words, known, width = Words.of(texts, SEPARATORS), pa.array(self.hashes), self.width
         row_of_word, cells = owners(words.counts), []
         for hashes, places in _term_hashes(words):
-            columns = pc.index_in(hashes, known).fill_null(-1).to_numpy()[places]
+            terms, own = hashes.fill_null(-1).to_numpy(), pc.index_in(hashes, known).fill_null(-1).to_numpy()
+            columns = np.where((own < 0) & (terms >= 0), len(known) + terms % SHARED_COLUMNS, own)[places]
             cells.append((row_of_word * width + columns)[columns >= 0])
         filled, counts = np.unique(np.concatenate(cells), return_counts=True)
         rows, columns = np.divmod(filled, width)
         rates = counts * RATE_WORDS / (words.counts[rows] + PADDING_WORDS)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return TermRows(offsets, columns, np.sqrt(rates) * self.scales[columns], width)
+        scales = np.append(self.scales, np.full(SHARED_COLUMNS, LEAST_SCALE))
+        return TermRows(offsets, columns, np.sqrt(rates) * scales[columns], width)
 
 
 @dataclass(frozen=True)
@@ -220,12 +228,15 @@ def _term_rows(sample: DataFrame, terms: Terms) -> tuple[TermRows, np.ndarray]:
     schema = "lot long, toxic int, columns array<int>, values array<float>"
     listed = sample.mapInArrow(list_terms, schema).toArrow().sort_by("lot")
     columns, values = (listed[name].combine_chunks() for name in ("columns", "values"))
-    rows = TermRows(columns.offsets.to_numpy(), columns.values.to_numpy(), values.values.to_numpy(), len(terms.hashes))
+    rows = TermRows(columns.offsets.to_numpy(), columns.values.to_numpy(), values.values.to_numpy(), terms.width)
     return rows, listed["toxic"].to_numpy()
 
 
 def _descend(terms: Terms, rows: TermRows, toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Minimise the penalised logistic loss by Adam, on batches that draw toxic examples by their weight."""
+    seen, columns = np.unique(rows.columns), np.zeros(rows.width, np.int32)
+    columns[seen] = np.arange(len(seen))
+    rows = TermRows(rows.offsets, columns[rows.columns], rows.values, len(seen))
     draw, width = np.random.default_rng(training.seed), rows.width
     parameters = np.concatenate([np.zeros(1 + width), draw.normal(0, 0.05, width * training.factors)])
     sizes = [1 + width, width * training.factors]
@@ -246,4 +257,7 @@ def _descend(terms: Terms, rows: TermRows, toxic: np.ndarray, training: Training
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9 ** (step + 1)) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-9)
         parameters -= training.learning_rate * (1 - step / training.steps) * direction
-    return model()
+    # Columns without examples were not fitted, and add nothing to a score.
+    fitted, weights, factors = model(), np.zeros(terms.width), np.zeros((terms.width, training.factors))
+    weights[seen], factors[seen] = fitted.weights, fitted.factors
+    return ToxicityModel(terms, fitted.bias, weights, factors)

@@ -44,6 +44,21 @@ def test_factors_learn_what_no_sum_of_weights_can(spark):
     assert accuracy(replace(model, factors=0 * model.factors)) <= 0.8
 
 
+def test_neutral_terms_interact_although_hundreds_of_others_are_commoner(spark):
+    # Made-up sentences in which no single word tells, beside made-up texts whose 300 words are all commoner.
+    draw, filler, rows, labels = random.Random(0), [f"{number:03}" for number in range(300)], [], []
+    for doc_id in range(1600):
+        remark, subject = ["rotten", "vermin"][doc_id % 2], ["martians", "rats"][doc_id // 2 % 2]
+        rows.append((doc_id, text([remark, subject], draw.sample(filler, 6))))
+        labels.append((doc_id, int((remark == "vermin") == (subject == "martians"))))
+    for doc_id in range(1600, 2600):
+        rows.append((doc_id, text(draw.sample(filler, 280))))
+        labels.append((doc_id, doc_id % 2))
+    model = fit_toxicity(documents(spark, rows), spark.createDataFrame(labels[400:], LABELS))
+    scores = dict(rows_of(score_toxicity(documents(spark, rows[:400]), model), "doc_id", "score"))
+    assert np.mean([(scores[doc_id] >= 0.7) == toxic for doc_id, toxic in labels[:400]]) >= 0.97
+
+
 def test_odd_rows_are_learned_from_and_scored(spark):
     rows = [(doc_id, text(prose(doc_id, 30), ["NUMPTY!"] * (doc_id % 4 == 0))) for doc_id in range(200)]
     late_insults = text(prose("long", 400_000), ["numpty"] * 20_000)
