@@ -110,7 +110,7 @@ def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull()).withColumn("text", F.col("text").cast("binary"))
     wholes = materialize(_map_texts(texts, _sign_whole_texts, rules, _SIGNED))
     copies = materialize(_exact_repeats(wholes, "signature", "digest").distinct())
-    windows = _recurring_windows(texts.join(copies, DOCUMENT_KEY, "left_anti"), rules)
+    windows = _recurring_windows(texts.join(_never_broadcast(copies), DOCUMENT_KEY, "left_anti"), rules)
     shared = _with_anchors(windows, rules)
     discard(wholes, windows)
     suspects, near = _compare_with_anchors(texts.repartition(*DOCUMENT_KEY).distinct(), shared, rules)
@@ -140,7 +140,7 @@ def _recurring_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """The compact windows whose signature occurs more than once."""
     windows = materialize(_map_texts(texts, _sign_windows, rules, _SIGNED))
     recurring = materialize(windows.groupBy("signature").count().where(F.col("count") > 1).select("signature"))
-    repeated = materialize(windows.join(recurring, "signature", "left_semi"))
+    repeated = materialize(windows.join(_never_broadcast(recurring), "signature", "left_semi"))
     discard(windows, recurring)
     return repeated
 
@@ -152,7 +152,7 @@ def _with_anchors(windows: DataFrame, rules: PassageRules) -> DataFrame:
     anchors = materialize(holders.where(F.col("anchor.anchor_id") < F.col("last_id")).select("signature", "anchor.*"))
     # Windows are gathered per document, so the text's length bounds the list.
     window = F.struct("span", "anchor_id", "anchor_digest", "anchor_span")
-    joined = windows.join(anchors, "signature").repartition(*DOCUMENT_KEY).distinct()
+    joined = windows.join(_never_broadcast(anchors), "signature").repartition(*DOCUMENT_KEY).distinct()
     listed = joined.groupBy(*DOCUMENT_KEY).agg(F.collect_list(window).alias("windows"))
     shared = materialize(listed.where(F.size("windows") >= rules.collisions))
     discard(anchors)
@@ -161,7 +161,8 @@ def _with_anchors(windows: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _compare_with_anchors(texts: DataFrame, shared: DataFrame, rules: PassageRules) -> tuple[DataFrame, DataFrame]:
     """The texts in which enough of the `shared` windows overlap, and their verified cuts. Frees `shared`."""
-    suspects = materialize(_map_texts(texts.join(shared, DOCUMENT_KEY), _intersect_windows, rules, _SUSPECT))
+    listed = texts.join(shared.hint("merge"), DOCUMENT_KEY)
+    suspects = materialize(_map_texts(listed, _intersect_windows, rules, _SUSPECT))
     discard(shared)
     candidates = suspects.select(*DOCUMENT_KEY, "text", F.inline("candidates"))
     return suspects, _verified_cuts(candidates, suspects, rules)
@@ -193,12 +194,12 @@ def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: Passa
     while not asking.isEmpty():
         probes = materialize(_map_texts(_with_cuts(asking, cuts), _choose_probes, rules, _PROBE))
         anchors = shingles.where(turn < met).select(*DOCUMENT_KEY, "span", "signature")
-        joined = probes.join(anchors.toDF(*_ANCHOR_KEY, "anchor_span", "signature"), "signature")
+        joined = probes.join(anchors.toDF(*_ANCHOR_KEY, "anchor_span", "signature").hint("merge"), "signature")
         pairs = materialize(joined.where(F.col("anchor_id") < F.col("doc_id")).drop("signature", "holders").distinct())
-        needed = suspects.join(pairs.select(*_ANCHOR_KEY).toDF(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
+        needed = _among(suspects, pairs.select(*_ANCHOR_KEY).toDF(*DOCUMENT_KEY))
         candidates = pairs.join(asking.drop("held").hint("merge"), DOCUMENT_KEY)
         cuts = cuts.union(_verified_cuts(candidates, needed, rules))
-        unsettled = materialize(asking.join(probes.where(F.col("holders") > met), DOCUMENT_KEY, "left_semi"))
+        unsettled = materialize(_among(asking, probes.where(F.col("holders") > met).select(*DOCUMENT_KEY)))
         discard(asking, probes, pairs)
         asking, met = unsettled, met * WIDENING
     discard(shingles, asking)
@@ -226,7 +227,7 @@ def _exact_repeats(passages: DataFrame, *hashes: str) -> DataFrame:
     """The passages whose `hashes` one in an earlier document has too."""
     holders = passages.groupBy(*hashes).agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id"))
     firsts = materialize(holders.where(F.col("earlier_id") < F.col("last_id")))
-    later = passages.join(firsts, list(hashes)).where(F.col("doc_id") > F.col("earlier_id"))
+    later = passages.join(_never_broadcast(firsts), list(hashes)).where(F.col("doc_id") > F.col("earlier_id"))
     return later.select(*DOCUMENT_KEY, "span", "earlier_id")
 
 
@@ -240,9 +241,16 @@ def _merge_spans(cuts: DataFrame) -> DataFrame:
     return numbered.groupBy(*DOCUMENT_KEY, "passage").agg(*bounds).drop("passage")
 
 
-def _never_broadcast(cuts: DataFrame) -> DataFrame:
-    """Lists of cuts grow with the corpus, and take many times their stored size in memory."""
-    return cuts.hint("shuffle_hash")
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(_never_broadcast(keys.distinct()), keys.columns, "left_semi")
+
+
+def _never_broadcast(lookup: DataFrame) -> DataFrame:
+    """Every table here grows with the corpus, and can take many times its stored size in memory.
+
+    So each join names its method: a hash table per partition for a `lookup` with one row per key, and else a merge.
+    """
+    return lookup.hint("shuffle_hash")
 
 
 def _offsets(span: str) -> tuple[Column, Column]:

@@ -9,7 +9,7 @@ from matchmart.llm import queries
 from matchmart.llm.compact_windows import compact_windows, covered, overlapping_sets
 from matchmart.llm.passages import PassageRules, remove_repeated_passages
 from tests.llm.corpus import documents, given_rows, prose, runs_in_several, text
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, recording_writes, rows_of
 
 PASSAGE, EDITED, LEAST, SHORT, HOT, LONG = (
     prose(name, count)
@@ -157,6 +157,13 @@ def test_spans_are_byte_offsets_and_case_and_spacing_do_not_matter(results):
     assert [span.earlier_id for span in spans] == [1, 6]
 
 
+def test_no_step_broadcasts_a_table_however_small_its_files_are(spark):
+    with recording_writes() as writes:
+        cleaned = remove_repeated_passages(documents(spark, [around(1, EDITED), around(2, NEAR_COPY)]))
+    assert [columns for plan, columns, _ in writes if "Broadcast" in plan] == []
+    assert dict(rows_of(cleaned, "doc_id", "text")) == dict([around(1, EDITED), around(2, [""])])
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from matchmart import plain_sql
 from matchmart.storage.files import Folder
@@ -72,6 +72,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_writes() -> Iterator[list[tuple[str, list[str], int]]]:
+    """List the physical plan, the columns and the number of rows of all Parquet data written inside the block."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def write_and_record(writer: DataFrameWriter, path: str) -> None:
+        parquet(writer, path)
+        rows = writer._df
+        count = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+        plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        writes.append((plan, rows.columns, count))
+
+    with patch.object(DataFrameWriter, "parquet", write_and_record):
+        yield writes
+
+
 class Stopped(Exception):
     """Stands for the end of the process."""
 
