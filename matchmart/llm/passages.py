@@ -8,10 +8,11 @@ A text that an earlier document has as a whole is cut without a search. The othe
    passage in a million documents thus makes a million rows, and never all pairs.
 3. The intervals that a document shares with one anchor document are intersected across the hash functions. Where
    enough of them collide, the two stretches of text are brought together and their similarity is verified.
-4. The anchor may be unlike a passage that a later holder does match. So the shingles of all stretches with enough
+4. The uncut passages that share all their signatures are compared exactly with one another, which leaves only the
+   first holder of each for the last step.
+5. The anchor may be unlike a passage that a later holder does match. So the shingles of all stretches with enough
    shared windows are counted, and a passage that is still uncut meets ever more holders of its rarest shingles, one
    of which any near copy must have, until it is cut or has met them all.
-5. The uncut passages that share all their signatures are also compared exactly with one another.
 
 Places in texts travel as a `span`: the offsets of the first byte and of the byte after the last, in one long.
 """
@@ -36,7 +37,7 @@ from matchmart.storage.scratch import discard, materialize
 _PLACED = "doc_id long, digest int, span long"
 _SIGNED = f"{_PLACED}, signature long"
 _CUT = f"{_PLACED}, earlier_id long"
-_PROBE = f"{_SIGNED}, holders long"
+_PROBE = f"{_SIGNED}, holders long, is_probe boolean"
 _ANCHORED = "array<struct<span: long, anchor_id: long, anchor_digest: int, anchor_span: long>>"
 _SUSPECT = f"doc_id long, digest int, text binary, stretches array<long>, crowded array<long>, candidates {_ANCHORED}"
 _ANCHOR_KEY = ["anchor_id", "anchor_digest"]
@@ -115,11 +116,15 @@ def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()
     discard(wholes, windows)
     suspects, near = _compare_with_anchors(texts.repartition(*DOCUMENT_KEY).distinct(), shared, rules)
 
-    near = _compare_with_all_holders(suspects, near, rules)
     doubtful = suspects.select(*DOCUMENT_KEY, "text", "stretches").where(F.size("stretches") > 0)
     uncut = materialize(_map_texts(_with_cuts(doubtful, near), _sign_uncut, rules, _SIGNED))
-    discard(suspects)
-    return _merge_spans(union_all([copies, near, _exact_repeats(uncut, "signature")]))
+    exact = _exact_repeats(uncut, "signature")
+    span = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end")).alias("span")
+    known = materialize(_merge_spans(near.union(exact)).select(*DOCUMENT_KEY, span, "earlier_id"))
+    discard(uncut, near)
+
+    cuts = _compare_with_all_holders(suspects, known, rules)
+    return _merge_spans(union_all([copies, cuts]))
 
 
 def _map_texts(
@@ -178,31 +183,38 @@ def _verified_cuts(candidates: DataFrame, texts: DataFrame, rules: PassageRules)
 
 
 def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The `cuts`, and those that any earlier one of the `suspects` adds to them.
+    """The `cuts`, and those that any earlier one of the `suspects` adds to them. Frees `suspects`.
 
     The first sweep tries the first holder of a shingle, and each further one a larger share of the others. A document
     leaves when nothing in it is left to ask about, so a large group of near copies is cut long before all pairs meet.
+    The shingles that no open passage has leave as well, and so do the texts that hold only those.
     """
-    shingles = _shared_shingles(suspects, rules)
+    shingles, texts = _shared_shingles(suspects, rules), suspects
     late = shingles.where(F.col("doc_id") > F.col("first_id")).repartition(*DOCUMENT_KEY)
     held = late.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("signature", "holders")).alias("held"))
     listed = suspects.select(*DOCUMENT_KEY, "text").join(held.hint("merge"), DOCUMENT_KEY)
-    asking = materialize(listed.where(F.size("held") >= rules.width - rules.spare))
+    asking = materialize(_with_cuts(listed, cuts))
     lot = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(1 << 32)) / (1 << 32)
     turn = F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(1 + lot * (F.col("holders") - 1))
     met = 1
     while not asking.isEmpty():
-        probes = materialize(_map_texts(_with_cuts(asking, cuts), _choose_probes, rules, _PROBE))
+        wanted = materialize(_map_texts(asking, _choose_probes, rules, _PROBE))
+        probes = wanted.where("is_probe")
+        kept_shingles = materialize(_among(shingles, wanted.select("signature")))
+        kept_texts = materialize(_among(texts.select(*DOCUMENT_KEY, "text"), kept_shingles.select(*DOCUMENT_KEY)))
+        discard(shingles, texts)
+        shingles, texts = kept_shingles, kept_texts
+
         anchors = shingles.where(turn < met).select(*DOCUMENT_KEY, "span", "signature")
         joined = probes.join(anchors.toDF(*_ANCHOR_KEY, "anchor_span", "signature").hint("merge"), "signature")
-        pairs = materialize(joined.where(F.col("anchor_id") < F.col("doc_id")).drop("signature", "holders").distinct())
-        needed = _among(suspects, pairs.select(*_ANCHOR_KEY).toDF(*DOCUMENT_KEY))
-        candidates = pairs.join(asking.drop("held").hint("merge"), DOCUMENT_KEY)
-        cuts = cuts.union(_verified_cuts(candidates, needed, rules))
-        unsettled = materialize(_among(asking, probes.where(F.col("holders") > met).select(*DOCUMENT_KEY)))
-        discard(asking, probes, pairs)
+        earlier = joined.where(F.col("anchor_id") < F.col("doc_id"))
+        pairs = materialize(earlier.drop("signature", "holders", "is_probe").distinct())
+        cuts = cuts.union(_verified_cuts(pairs.join(texts.hint("merge"), DOCUMENT_KEY), texts, rules))
+        waiting = probes.where(F.col("holders") > met).select(*DOCUMENT_KEY)
+        unsettled = materialize(_with_cuts(_among(asking.drop("cuts"), waiting), cuts))
+        discard(asking, wanted, pairs)
         asking, met = unsettled, met * WIDENING
-    discard(shingles, asking)
+    discard(shingles, texts, asking)
     return cuts
 
 
@@ -382,12 +394,13 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
 
 
 def _sign_shingles(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The hash of every shingle of the crowded stretches, with the span of its surroundings."""
+    """The hash of every shingle of the crowded stretches, once for each span of its surroundings."""
     words = Words.of(batch["text"])
     starts, ends = _listed_ranges(words, batch["crowded"])
     starts, stops = covered(starts, ends - rules.shingle_words + 1)
-    places = ranges(starts, stops - starts)
-    signatures = run_hashes(words.hashes(), rules.shingle_words)[places].view(np.int64)
+    shingles = run_hashes(words.hashes(), rules.shingle_words)
+    places = _once_per_block(words, ranges(starts, stops - starts), shingles, rules)
+    signatures = shingles[places].view(np.int64)
     return _placed(batch, *_surroundings(words, places, rules)).append_column("signature", pa.array(signatures))
 
 
@@ -396,6 +409,7 @@ def _choose_probes(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch
 
     Any `spare` + 1 shingles will do, so the rarest are taken. All shingles outside one cut will do as well, and are
     taken if they have fewer holders. That spares the edges of a common passage from meeting all its copies.
+    The other shingles of a passage with probes come along without `is_probe`, since a later sweep may choose them.
     """
     words = Words.of(batch["text"])
     shingles = run_hashes(words.hashes(), rules.shingle_words)
@@ -407,19 +421,24 @@ def _choose_probes(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch
     # Ties go by hash, so that overlapping passages choose the same shingles.
     rarity = holders << 16 | (shingles >> 48).astype(np.int64)
 
-    first, is_probe = _open_passages(words, holders > 0, cuts, rules), np.zeros(len(shingles), bool)
+    first = _open_passages(words, holders > 0, cuts, rules)
+    is_probe, is_wanted = np.zeros((2, len(shingles)), bool)
     for start in range(0, len(first), PASSAGES_AT_ONCE):
         places = first[start : start + PASSAGES_AT_ONCE, None] + np.arange(rules.width)
         rarest = places[:, :1] + np.argsort(rarity[places], axis=1, kind="stable")[:, : rules.spare + 1]
         middle_cut = cut_of[places[:, [rules.width // 2]]]
         outside = (cut_of[places] != middle_cut) | (middle_cut < 0)
-        by_rarity = holders[rarest].sum(axis=1) < (holders[places] * outside).sum(axis=1)
+        rarest_holders, outside_holders = holders[rarest].sum(axis=1), (holders[places] * outside).sum(axis=1)
+        by_rarity = rarest_holders < outside_holders
         is_probe[rarest[by_rarity]] = True
         is_probe[places[outside & ~by_rarity[:, None]]] = True
-    probes = np.flatnonzero(is_probe & (holders > 0))
-    placed = _placed(batch, *_surroundings(words, probes, rules))
-    signed = placed.append_column("signature", pa.array(shingles[probes].view(np.int64)))
-    return signed.append_column("holders", pa.array(holders[probes]))
+        is_wanted[places[np.minimum(rarest_holders, outside_holders) > 0]] = True
+    probes_first = np.concatenate([np.flatnonzero(chosen & (holders > 0)) for chosen in (is_probe, is_wanted)])
+    wanted = _once_per_block(words, probes_first, shingles, rules)
+    placed = _placed(batch, *_surroundings(words, wanted, rules))
+    signed = placed.append_column("signature", pa.array(shingles[wanted].view(np.int64)))
+    counted = signed.append_column("holders", pa.array(holders[wanted]))
+    return counted.append_column("is_probe", pa.array(is_probe[wanted]))
 
 
 def _holder_counts(words: Words, shingles: np.ndarray, held: pa.ListArray) -> np.ndarray:
@@ -443,6 +462,16 @@ def _open_passages(
     return first[~lies_within(first, first + rules.width, cuts)]
 
 
+def _block_starts(words: Words, places: np.ndarray, rules: PassageRules) -> np.ndarray:
+    return places - (places - words.firsts[words.text_of(places)]) % rules.min_words
+
+
+def _once_per_block(words: Words, places: np.ndarray, shingles: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The first listed of the places that agree in shingle and `_surroundings`, as many do in a monotonous text."""
+    keys = shingles[places] + _block_starts(words, places, rules).astype(np.uint64)
+    return np.sort(places[np.unique(keys, return_index=True)[1]])
+
+
 def _surroundings(words: Words, places: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
     """The row of the shingle at each place, and a span that holds every match of a passage that it can be part of.
 
@@ -450,7 +479,7 @@ def _surroundings(words: Words, places: np.ndarray, rules: PassageRules) -> tupl
     """
     rows, reach = words.text_of(places), math.ceil(rules.width / rules.similarity) + rules.shingle_words
     low, high = words.firsts[rows], words.firsts[rows + 1]
-    block = places - (places - low) % rules.min_words
+    block = _block_starts(words, places, rules)
     return _spans(words, np.maximum(block - reach, low), np.minimum(block + rules.min_words + reach, high))
 
 

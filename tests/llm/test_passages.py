@@ -164,6 +164,15 @@ def test_no_step_broadcasts_a_table_however_small_its_files_are(spark):
     assert dict(rows_of(cleaned, "doc_id", "text")) == dict([around(1, EDITED), around(2, [""])])
 
 
+def test_monotonous_texts_do_not_meet_in_all_pairs(spark):
+    # Made-up junk: each text repeats one word more often than all before it.
+    rows = [around(doc_id, ["la"] * (60 + doc_id)) for doc_id in range(100)]
+    with recording_writes() as writes:
+        cleaned = remove_repeated_passages(documents(spark, rows))
+    assert sum(count for _, columns, count in writes if {"span", "anchor_span"} <= set(columns)) <= len(rows)
+    assert texts_of(rows_of(cleaned, "doc_id", "text"), *range(100)) == [rows[0][1], *without_middle(*range(1, 100))]
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
 
