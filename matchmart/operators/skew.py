@@ -1,12 +1,13 @@
 """Finding hot keys, and bringing equal keys together without being at their mercy."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.session import max_group_rows
-from matchmart.storage.scratch import materialize
+from matchmart.session import max_group_rows, shuffle_partitions, task_rows
+from matchmart.storage.scratch import is_small, materialize
 
 # A group at the size limit shows up with this many rows in the sample, which tells its size to about 3%.
 SAMPLED_ROWS_AT_LIMIT = 1000
@@ -17,10 +18,27 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
 
     The sizes are estimated from a sample. The answer only chooses between two ways to the same result.
     """
-    limit = max_group_rows(rows.sparkSession)
-    fraction = min(SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
-    sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return not sizes.where(F.col("_rows") > limit * fraction).isEmpty()
+    return not _estimated_sizes(rows, keys).where(F.col("_rows") > max_group_rows(rows.sparkSession)).isEmpty()
+
+
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fraction = min(SAMPLED_ROWS_AT_LIMIT / max_group_rows(rows.sparkSession), 1.0)
+    return rows.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+
+
+def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for an aggregation that keeps most rows: more input makes more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, which says little about a hash table of narrow rows. Rows with a hot key
+    stay as they are, because adaptive execution can split that key only in a shuffle of its own choosing.
+    """
+    if is_small(rows):
+        return rows
+    spark = rows.sparkSession
+    total, largest = _estimated_sizes(rows, keys).agg(F.sum("_rows"), F.max("_rows")).first()
+    if not total or largest > max_group_rows(spark):
+        return rows
+    return rows.repartition(max(math.ceil(total / task_rows(spark)), shuffle_partitions(spark)), *keys)
 
 
 def gather(rows: DataFrame, *keys: str) -> DataFrame:

@@ -15,6 +15,7 @@ from matchmart.marts.dimensions import team_sightings
 from matchmart.marts.facts import listed_coaches, listed_players
 from matchmart.operators.keys import with_keys, with_values
 from matchmart.operators.reshape import stack_named, union_all
+from matchmart.operators.skew import in_bounded_tasks
 from matchmart.plans.appends import raw_rows
 from matchmart.plans.full_refresh import build_missing_marts
 from matchmart.plans.merges import quarantine_keyless
@@ -81,7 +82,8 @@ def describe_sync(before: Tables, after: Tables) -> DataFrame:
 
     def compare(name: str) -> DataFrame:
         both = before[name].withColumn("_step", F.lit(-1)).unionByName(after[name].withColumn("_step", F.lit(1)))
-        counted = both.groupBy(*after[name].columns).agg(
+        gathered = in_bounded_tasks(both, ENTITY_KEYS[name])
+        counted = gathered.groupBy(*after[name].columns).agg(
             F.sum("_step").alias("_gain"), F.count_if(F.col("_step") > 0).alias("_rows")
         )
         return counted.groupBy(F.col(ENTITY_KEYS[name]).cast("bigint").alias("entity_id")).agg(
