@@ -10,7 +10,7 @@ from matchmart.functions import football
 from matchmart.marts.facts import STARTING
 from matchmart.operators.ordered import OrderedGroups, number_rows, number_runs, previous
 from matchmart.operators.reshape import Fields, one_row_each, union_all
-from matchmart.operators.skew import gather, on_both_sides, tiled
+from matchmart.operators.skew import gather, in_bounded_tasks, on_both_sides, tiled
 from matchmart.schemas import LEAGUE_SEASON, MATCH_ORDER
 from matchmart.storage.scratch import materialize, share
 
@@ -47,7 +47,7 @@ def player_season_stats(
         return F.count_if(counts & F.col("is_special") if only_special else counts)
 
     return (
-        mentions.where(football.is_identified("player_id"))
+        in_bounded_tasks(mentions.where(football.is_identified("player_id") & F.isnotnull("match_id")), "match_id")
         .join(results, "match_id")
         .groupBy("match_id", *LEAGUE_SEASON, "player_id", "role", "event")
         .agg(F.bool_or("is_special").alias("is_special"))

@@ -41,6 +41,12 @@ def season_dir(tmp_path_factory) -> str:
     return write_tables(folder, raw_matches=matches, raw_lineup_home_starting_lineups=starters)
 
 
+def plans_of(session: SparkSession, query: str, folder: str, output) -> str:
+    with recording_writes() as writes:
+        all_queries()[query](session, folder).write.parquet(str(output / "result"))
+    return "\n".join(plan for plan, _, _ in writes)
+
+
 def tasks_by_match(plans: str) -> list[int]:
     return [int(count) for count in re.findall(r"hashpartitioning\(match_id#\w+, (\d+)\), REPARTITION_BY_NUM", plans)]
 
@@ -54,3 +60,13 @@ def test_more_rows_make_more_tasks_unless_a_key_is_hot(large):
 def test_a_sync_is_described_in_tasks_of_bounded_size(large, season_dir):
     marts = unstored_marts(read_raw(large, season_dir))
     assert 2 * MATCHES * PLAYERS // ROWS_PER_TASK in tasks_by_match(physical_plan(describe_sync(marts, marts)))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "player_season_stats",
+    ],
+)
+def test_lineups_are_deduplicated_in_tasks_of_bounded_size(large, season_dir, tmp_path, query):
+    assert MATCHES * PLAYERS // ROWS_PER_TASK in tasks_by_match(plans_of(large, query, season_dir, tmp_path))
