@@ -7,11 +7,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.marts.catalog import unstored_marts
+from matchmart.operators.codebook import Codebook
 from matchmart.operators.skew import in_bounded_tasks
+from matchmart.plans.full_refresh import build_missing_marts
 from matchmart.plans.sync import describe_sync
 from matchmart.registry import all_queries
 from matchmart.session import MAX_GROUP_ROWS, SMALL_INPUT_BYTES, TASK_ROWS, prepare
 from matchmart.sources.tables import read_raw
+from matchmart.storage.warehouse import Warehouse
 from tests.made_up import match, write_tables
 from tests.support import assert_same_rows, physical_plan, recording_writes, rows_of
 
@@ -70,3 +73,27 @@ def test_a_sync_is_described_in_tasks_of_bounded_size(large, season_dir):
 )
 def test_lineups_are_deduplicated_in_tasks_of_bounded_size(large, season_dir, tmp_path, query):
     assert MATCHES * PLAYERS // ROWS_PER_TASK in tasks_by_match(plans_of(large, query, season_dir, tmp_path))
+
+
+def assert_names_stay_behind(plans: str) -> None:
+    """The rows that are joined to their matches, which alone have `is_home`, carry codes and no shirt numbers."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+    shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+    assert not any({"is_home", "lineup_player", "lineup_number"} <= columns for columns in shuffled)
+    assert any({"is_home", "code"} <= columns for columns in shuffled)
+
+
+def test_a_mart_build_does_not_shuffle_a_name_per_appearance(large, season_dir, tmp_path):
+    with recording_writes() as writes:
+        build_missing_marts(read_raw(large, season_dir), Warehouse(large, str(tmp_path)), wanted=["dim_players"])
+    assert_names_stay_behind("\n".join(plan for plan, _, _ in writes))
+
+
+def test_codes_keep_values_apart_whose_first_hashes_collide(spark, monkeypatch):
+    values = [("a", None), (None, "a"), ("a", ""), ("a", ""), (None, None)]
+    rows = spark.createDataFrame(values, "first string, second string")
+    xxhash64 = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda seed, *parts: F.when(seed == 0, 0).otherwise(xxhash64(seed, *parts)))
+    book = Codebook.of(rows, *rows.columns)
+    assert book.encode(rows).distinct().count() == 4
+    assert_same_rows(rows_of(book.decode(book.encode(rows))), values)
