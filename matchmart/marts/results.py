@@ -13,6 +13,7 @@ from matchmart.marts.facts import STARTING, typed_matches
 from matchmart.operators.ordered import OrderedGroups, row_number, running_count
 from matchmart.operators.pick import greatest_per_key
 from matchmart.operators.reshape import Fields, both_sides, computed_once
+from matchmart.operators.skew import in_bounded_tasks
 from matchmart.schemas import LEAGUE_SEASON
 from matchmart.storage.scratch import share
 
@@ -71,11 +72,14 @@ def team_results(results: DataFrame, *keep: str) -> DataFrame:
 
 def player_appearances(results: DataFrame, lineups: DataFrame) -> DataFrame:
     """Each identified player once per result and team, from the rows of `fact_match_player_lineups`."""
+    listed = lineups.where(football.is_identified("player_id") & F.isnotnull("match_id")).select(
+        "match_id", "player_id", "is_home_lineup", (F.col("player_type") == STARTING).alias("started")
+    )
     return (
-        lineups.where(football.is_identified("player_id"))
+        in_bounded_tasks(listed, "match_id")
         .join(share(results), "match_id")
         .groupBy("match_id", team_on_side("is_home_lineup"), "player_id", "match_date", *LEAGUE_SEASON)
-        .agg(F.bool_or(F.col("player_type") == STARTING).alias("started"))
+        .agg(F.bool_or("started").alias("started"))
         .select("match_id", "team_id", "player_id", "started", "match_date", *LEAGUE_SEASON)
     )
 
