@@ -73,6 +73,7 @@ def test_a_sync_is_described_in_tasks_of_bounded_size(large, season_dir):
         "player_appearances",
         "player_team_spells",
         "transfer_flows",
+        "starting_lineup_forecast",
     ],
 )
 def test_lineups_are_deduplicated_in_tasks_of_bounded_size(large, season_dir, tmp_path, query):
