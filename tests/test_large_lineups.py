@@ -102,3 +102,13 @@ def test_codes_keep_values_apart_whose_first_hashes_collide(spark, monkeypatch):
     book = Codebook.of(rows, *rows.columns)
     assert book.encode(rows).distinct().count() == 4
     assert_same_rows(rows_of(book.decode(book.encode(rows))), values)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "analytics_to_csv",
+    ],
+)
+def test_queries_do_not_shuffle_a_name_per_appearance(large, season_dir, tmp_path, query):
+    assert_names_stay_behind(plans_of(large, query, season_dir, tmp_path))
