@@ -112,6 +112,7 @@ def test_codes_keep_values_apart_whose_first_hashes_collide(spark, monkeypatch):
         "dim_players",
         "top_scorers",
         "merge_dim_players",
+        "sql_over_marts",
     ],
 )
 def test_queries_do_not_shuffle_a_name_per_appearance(large, season_dir, tmp_path, query):
