@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.functions import football
 from matchmart.functions.parsing import LENIENT
 from matchmart.marts.results import team_on_side
+from matchmart.operators.codebook import Codebook
 from matchmart.operators.components import connected_components
 from matchmart.operators.reshape import computed_once
 from matchmart.storage.scratch import share
@@ -18,14 +19,17 @@ def squad_entries(results: DataFrame, listed: DataFrame) -> DataFrame:
     """The distinct ways in which `listed_players` of results were entered for a team in a season.
 
     An entry has a `player_id`, or else the `unknown_match` in which it was listed without one. The rows are
-    deduplicated as text first, so that names and numbers are cleaned once per entry, not once per match.
+    deduplicated as codes first, so that names and numbers are shuffled and cleaned once per entry, not once per match.
     """
     player_id = F.nullif(LENIENT.long("player_key"), F.lit(football.UNKNOWN_PERSON))
-    entries = (
-        listed.withColumns({"match_id": LENIENT.long("match_id"), "player_id": player_id})
-        .join(results, "match_id")
-        .withColumn("unknown_match", F.when(F.isnull("player_id"), F.col("match_id")))
-        .select(team_on_side("is_home"), "league_year", "lineup_number", "lineup_player", "player_id", "unknown_match")
+    listed = listed.withColumns({"match_id": LENIENT.long("match_id"), "player_id": player_id})
+    people = Codebook.of(listed, "lineup_number", "lineup_player", "player_id")
+    entries = people.decode(
+        people.encode(listed.withColumn("is_unknown", F.isnull("player_id")))
+        .join(results.hint("shuffle_hash"), "match_id")
+        .withColumn("unknown_match", F.when(F.col("is_unknown"), F.col("match_id")))
+        .select(team_on_side("is_home"), "league_year", "code", "unknown_match")
+        .repartition("code", "team_id")
         .distinct()
     )
     cleaned = {"shirt_number": LENIENT.integer("lineup_number"), "name_key": F.lower(F.trim("lineup_player"))}
