@@ -8,9 +8,8 @@ at scale for large language model memorization evaluation", 2023). All intervals
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from matchmart.llm.arrays import ranges
+from matchmart.llm.arrays import offsets_of, ranges
 
 # An odd multiplier and its inverse modulo 2**32. They break ties in a scattered order, which keeps the tree of
 # a repetitive text shallow, and let the position be read back from the least key.
@@ -85,7 +84,17 @@ def window_similarities(partners: np.ndarray, width: int) -> np.ndarray:
     if len(partners) < width:
         return np.empty(0)
     is_matched = partners >= 0
-    shared = sliding_window_view(is_matched, width).sum(axis=1)
-    last = sliding_window_view(partners, width).max(axis=1)
-    first = sliding_window_view(np.where(is_matched, partners, partners.max()), width).min(axis=1)
+    before = offsets_of(is_matched)
+    shared = before[width:] - before[:-width]
+    last = _sliding(np.maximum, partners, width)
+    first = _sliding(np.minimum, np.where(is_matched, partners, partners.max()), width)
     return shared / (width + np.maximum(last - first + 1, width) - shared)
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The `extreme` of every `width` consecutive values, from windows that double in width."""
+    reached = 1
+    while reached < width:
+        step = min(reached, width - reached)
+        values, reached = extreme(values[:-step], values[step:]), reached + step
+    return values

@@ -12,7 +12,8 @@ A text that an earlier document has as a whole is cut without a search. The othe
    first holder of each for the last step.
 5. The anchor may be unlike a passage that a later holder does match. So the shingles of all stretches with enough
    shared windows are counted, and a passage that is still uncut meets ever more holders of its rarest shingles, one
-   of which any near copy must have, until it is cut or has met them all.
+   of which any near copy must have, until it is cut or has met them all. If even those are common, it meets only
+   the documents that have its common part together with something beside it.
 
 Places in texts travel as a `span`: the offsets of the first byte and of the byte after the last, in one long.
 """
@@ -20,6 +21,7 @@ Places in texts travel as a `span`: the offsets of the first byte and of the byt
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,11 @@ from matchmart.storage.scratch import discard, materialize
 _PLACED = "doc_id long, digest int, span long"
 _SIGNED = f"{_PLACED}, signature long"
 _CUT = f"{_PLACED}, earlier_id long"
-_PROBE = f"{_SIGNED}, holders long, is_probe boolean"
+_SHINGLE = f"{_SIGNED}, is_open boolean"
+_PROBE = f"{_SIGNED}, holders long, partner long"
 _ANCHORED = "array<struct<span: long, anchor_id: long, anchor_digest: int, anchor_span: long>>"
 _SUSPECT = f"doc_id long, digest int, text binary, stretches array<long>, crowded array<long>, candidates {_ANCHORED}"
+_PLACE = [*DOCUMENT_KEY, "span"]
 _ANCHOR_KEY = ["anchor_id", "anchor_digest"]
 
 # From one sweep to the next, a passage that is still uncut meets so many times more holders.
@@ -79,6 +83,11 @@ class PassageRules:
         """How many of these shingles a similar passage may lack."""
         return max(n for n in range(self.width) if (self.width - n) / (self.width + n) >= self.similarity)
 
+    @property
+    def reach(self) -> int:
+        """How many words the match of a passage can span."""
+        return math.ceil(self.width / self.similarity) + self.shingle_words
+
 
 def remove_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every row of `documents` (doc_id, text) with its `repeated_passages` cut out of `text`.
@@ -189,8 +198,8 @@ def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: Passa
     leaves when nothing in it is left to ask about, so a large group of near copies is cut long before all pairs meet.
     The shingles that no open passage has leave as well, and so do the texts that hold only those.
     """
-    shingles, texts = _shared_shingles(suspects, rules), suspects
-    late = shingles.where(F.col("doc_id") > F.col("first_id")).repartition(*DOCUMENT_KEY)
+    shingles, texts = _shared_shingles(suspects, cuts, rules), suspects
+    late = shingles.where(F.col("is_open") & (F.col("doc_id") > F.col("first_id"))).repartition(*DOCUMENT_KEY)
     held = late.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("signature", "holders")).alias("held"))
     listed = suspects.select(*DOCUMENT_KEY, "text").join(held.hint("merge"), DOCUMENT_KEY)
     asking = materialize(_with_cuts(listed, cuts))
@@ -198,17 +207,19 @@ def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: Passa
     turn = F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(1 + lot * (F.col("holders") - 1))
     met = 1
     while not asking.isEmpty():
-        wanted = materialize(_map_texts(asking, _choose_probes, rules, _PROBE))
-        probes = wanted.where("is_probe")
+        wanted = materialize(_map_texts(asking, partial(_choose_probes, met=met), rules, _PROBE))
+        probes = wanted.where(F.isnotnull("partner"))
         kept_shingles = materialize(_among(shingles, wanted.select("signature")))
         kept_texts = materialize(_among(texts.select(*DOCUMENT_KEY, "text"), kept_shingles.select(*DOCUMENT_KEY)))
         discard(shingles, texts)
         shingles, texts = kept_shingles, kept_texts
 
-        anchors = shingles.where(turn < met).select(*DOCUMENT_KEY, "span", "signature")
-        joined = probes.join(anchors.toDF(*_ANCHOR_KEY, "anchor_span", "signature").hint("merge"), "signature")
-        earlier = joined.where(F.col("anchor_id") < F.col("doc_id"))
-        pairs = materialize(earlier.drop("signature", "holders", "is_probe").distinct())
+        anchors = shingles.where(turn < met).select(*_PLACE, "signature", F.col("signature").alias("partner"))
+        if met > WIDENING:
+            anchors = anchors.union(_with_partners(anchors.drop("partner"), shingles, probes, rules))
+        anchors = anchors.toDF(*_ANCHOR_KEY, "anchor_span", "signature", "partner").hint("merge")
+        earlier = probes.join(anchors, ["signature", "partner"]).where(F.col("anchor_id") < F.col("doc_id"))
+        pairs = materialize(earlier.drop("signature", "holders", "partner").distinct())
         cuts = cuts.union(_verified_cuts(pairs.join(texts.hint("merge"), DOCUMENT_KEY), texts, rules))
         waiting = probes.where(F.col("holders") > met).select(*DOCUMENT_KEY)
         unsettled = materialize(_with_cuts(_among(asking.drop("cuts"), waiting), cuts))
@@ -218,18 +229,35 @@ def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: Passa
     return cuts
 
 
-def _shared_shingles(suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    """The shingles that crowded stretches of several documents have, with their number of `holders` and `first_id`."""
-    signed = materialize(_map_texts(suspects.select(*DOCUMENT_KEY, "text", "crowded"), _sign_shingles, rules, _SIGNED))
-    counts = signed.groupBy("signature").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-    )
+def _shared_shingles(suspects: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The shingles that crowded stretches of several documents have, with their number of `holders` and `first_id`.
+
+    No passage asks for a shingle that lies deep inside the `cuts` in all holders but the first, so it is left out.
+    """
+    texts = _with_cuts(suspects.select(*DOCUMENT_KEY, "text", "crowded"), cuts)
+    signed = materialize(_map_texts(texts, _sign_shingles, rules, _SHINGLE))
+    last_id = F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_id")
+    counts = signed.groupBy("signature").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_id"), last_id)
     recurring = materialize(counts.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
-    shared = materialize(signed.join(recurring.hint("merge"), "signature"))
+    shared = materialize(signed.join(_never_broadcast(recurring), "signature"))
     discard(signed, recurring)
     return shared
 
 
+def _with_partners(anchors: DataFrame, shingles: DataFrame, probes: DataFrame, rules: PassageRules) -> DataFrame:
+    """The `anchors` that some `probes` ask for with another shingle, once for each such `partner` around them."""
+    paired = probes.where(F.col("partner") != F.col("signature"))
+    leads = _among(anchors, paired.select("signature"))
+    partners = _among(shingles.select(*_PLACE, F.col("signature").alias("partner")), paired.select("partner"))
+    listed = F.collect_set("signature").alias("leads"), F.collect_set("partner").alias("partners")
+    blocks = leads.unionByName(partners, allowMissingColumns=True).groupBy(*_PLACE).agg(*listed)
+    steps = math.ceil(rules.reach / rules.min_words)
+    around = Window.partitionBy(*DOCUMENT_KEY).orderBy("span").rowsBetween(-steps, steps)
+    near = blocks.withColumn("partners", F.array_distinct(F.flatten(F.collect_list("partners").over(around))))
+    both = near.withColumn("signature", F.explode("leads")).withColumn("partner", F.explode("partners"))
+    return both.where(F.col("partner") != F.col("signature")).select(*_PLACE, "signature", "partner")
+
+
 def _with_cuts(texts: DataFrame, cuts: DataFrame) -> DataFrame:
     listed = cuts.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("cuts"))
     return texts.join(_never_broadcast(listed), DOCUMENT_KEY, "left")
@@ -394,51 +422,130 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
 
 
 def _sign_shingles(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The hash of every shingle of the crowded stretches, once for each span of its surroundings."""
+    """The hash of every shingle of the crowded stretches, once for each span of its surroundings.
+
+    A shingle `is_open` if it is part of a passage that lies in no cut.
+    """
     words = Words.of(batch["text"])
-    starts, ends = _listed_ranges(words, batch["crowded"])
-    starts, stops = covered(starts, ends - rules.shingle_words + 1)
     shingles = run_hashes(words.hashes(), rules.shingle_words)
-    places = _once_per_block(words, ranges(starts, stops - starts), shingles, rules)
-    signatures = shingles[places].view(np.int64)
-    return _placed(batch, *_surroundings(words, places, rules)).append_column("signature", pa.array(signatures))
+    starts, stops = _listed_shingles(words, batch["crowded"], rules)
+    crowded = ranges(starts, stops - starts)
+    is_open = ~_is_settled(words, _listed_shingles(words, batch["cuts"], rules), rules)
+    places = _once_per_block(words, crowded[np.argsort(~is_open[crowded], kind="stable")], shingles, rules)
+    return _signed(batch, words, places, shingles, rules).append_column("is_open", pa.array(is_open[places]))
 
 
-def _choose_probes(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+def _choose_probes(batch: pa.RecordBatch, rules: PassageRules, met: int) -> pa.RecordBatch:
     """For each open passage, shingles of which an earlier document must have one in order to add to the cuts.
 
-    Any `spare` + 1 shingles will do, so the rarest are taken. All shingles outside one cut will do as well, and are
-    taken if they have fewer holders. That spares the edges of a common passage from meeting all its copies.
-    The other shingles of a passage with probes come along without `is_probe`, since a later sweep may choose them.
+    It must have the shingle's `partner` nearby, which is the shingle itself while few holders are `met`. The other
+    shingles around a passage with probes come along without a partner, since a later sweep may choose them.
     """
     words = Words.of(batch["text"])
     shingles = run_hashes(words.hashes(), rules.shingle_words)
     holders = _holder_counts(words, shingles, batch["held"])
-    starts, ends = _listed_ranges(words, batch["cuts"])
-    cuts = covered(starts, ends - rules.shingle_words + 1)
-    cut_of = np.full(len(shingles), -1)
-    cut_of[ranges(cuts[0], cuts[1] - cuts[0])] = owners(cuts[1] - cuts[0])
+    cuts = _listed_shingles(words, batch["cuts"], rules)
+    parts = _Parts.of(holders, cuts)
     # Ties go by hash, so that overlapping passages choose the same shingles.
     rarity = holders << 16 | (shingles >> 48).astype(np.int64)
 
-    first = _open_passages(words, holders > 0, cuts, rules)
-    is_probe, is_wanted = np.zeros((2, len(shingles)), bool)
+    def distinct(probes: np.ndarray) -> np.ndarray:
+        blocks = _block_starts(words, probes[0], rules).astype(np.uint64)
+        return probes[:, np.unique(scramble(shingles[probes[0]] + blocks) + shingles[probes[1]], return_index=True)[1]]
+
+    first = _open_passages(words, (holders > 0) | _is_settled(words, cuts, rules)[: len(shingles)], cuts, rules)
+    chosen, is_wanted = [np.empty((2, 0), np.int64)], np.zeros(len(shingles), bool)
     for start in range(0, len(first), PASSAGES_AT_ONCE):
-        places = first[start : start + PASSAGES_AT_ONCE, None] + np.arange(rules.width)
-        rarest = places[:, :1] + np.argsort(rarity[places], axis=1, kind="stable")[:, : rules.spare + 1]
-        middle_cut = cut_of[places[:, [rules.width // 2]]]
-        outside = (cut_of[places] != middle_cut) | (middle_cut < 0)
-        rarest_holders, outside_holders = holders[rarest].sum(axis=1), (holders[places] * outside).sum(axis=1)
-        by_rarity = rarest_holders < outside_holders
-        is_probe[rarest[by_rarity]] = True
-        is_probe[places[outside & ~by_rarity[:, None]]] = True
-        is_wanted[places[np.minimum(rarest_holders, outside_holders) > 0]] = True
-    probes_first = np.concatenate([np.flatnonzero(chosen & (holders > 0)) for chosen in (is_probe, is_wanted)])
-    wanted = _once_per_block(words, probes_first, shingles, rules)
-    placed = _placed(batch, *_surroundings(words, wanted, rules))
-    signed = placed.append_column("signature", pa.array(shingles[wanted].view(np.int64)))
-    counted = signed.append_column("holders", pa.array(holders[wanted]))
-    return counted.append_column("is_probe", pa.array(is_probe[wanted]))
+        probes, wanted = _probes(words, first[start : start + PASSAGES_AT_ONCE, None], rarity, parts, rules, met)
+        chosen.append(distinct(probes[:, holders[probes].all(axis=0)]))
+        is_wanted[wanted] = True
+    leads, partners = distinct(np.hstack(chosen))
+    is_wanted[leads] = False
+    others = _once_per_block(words, np.flatnonzero(is_wanted & (holders > 0)), shingles, rules)
+    places = np.append(leads, others)
+    counted = _signed(batch, words, places, shingles, rules).append_column("holders", pa.array(holders[places]))
+    hashes = shingles[np.append(partners, others)].view(np.int64)
+    return counted.append_column("partner", pa.array(hashes, mask=np.arange(len(places)) >= len(leads)))
+
+
+@dataclass(frozen=True)
+class _Parts:
+    """The shingles of a batch in runs: the cuts, and between them the runs with about equally many holders."""
+
+    # The number of each shingle's part.
+    numbers: np.ndarray
+    # Where each part starts, and then where the last one ends.
+    edges: np.ndarray
+    # Whether each shingle lies in a cut.
+    is_cut: np.ndarray
+
+    @classmethod
+    def of(cls, holders: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> "_Parts":
+        is_cut = np.zeros(len(holders), bool)
+        is_cut[ranges(cuts[0], cuts[1] - cuts[0])] = True
+        jumps = (holders[1:] > 2 * holders[:-1]) | (holders[:-1] > 2 * holders[1:])
+        breaks = (is_cut[1:] != is_cut[:-1]) | jumps & ~is_cut[1:]
+        return cls(offsets_of(breaks), np.concatenate([[0], np.flatnonzero(breaks) + 1, [len(holders)]]), is_cut)
+
+
+def _probes(
+    words: Words, first: np.ndarray, rarity: np.ndarray, parts: _Parts, rules: PassageRules, met: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the passages at the column `first`: a row of probes over a row of their partners, and the places around.
+
+    Any `spare` + 1 shingles will do, so the rarest are taken, unless those beside the passage's largest part have
+    fewer holders. A document that has only that part adds nothing if the part is cut already or is too short to be
+    cut. A common shingle beyond a seam of rare ones is asked for together with partners in the part, one of which the
+    document must have too. So two common lines that are neighbours only here do not meet all the copies of either.
+    """
+    flank = 3 * rules.spare
+    places, around = first + np.arange(rules.width), first + np.arange(-flank, rules.width + flank)
+    rows = words.text_of(first)
+    in_text = (around >= words.firsts[rows]) & (around + rules.shingle_words <= words.firsts[rows + 1])
+    around = np.where(in_text, around, first)
+    holders = (rarity[around] >> 16) * in_text
+
+    starts, stops = parts.edges[parts.numbers[places]], parts.edges[parts.numbers[places] + 1]
+    overlaps = np.minimum(stops, first + rules.width) - np.maximum(starts, first)
+    overlaps *= parts.is_cut[places] | (stops - starts < rules.width)
+    largest = parts.numbers[first + overlaps.argmax(axis=1, keepdims=True)]
+    start, stop = parts.edges[largest], parts.edges[largest + 1]
+    distance = np.maximum(start - around, around - stop + 1)
+    in_passage = (around >= first) & (around < first + rules.width)
+    # A part that is similar by itself can become a cut through the next passage, which lacks shingles of its own.
+    can_chain = ~parts.is_cut[start] & (overlaps.max(axis=1, keepdims=True) >= rules.width - rules.spare)
+    is_near = np.where(can_chain, distance <= 2 * rules.spare + 1, in_passage & (distance <= rules.spare + 1))
+    is_beside = is_near & (distance > 0) & (holders > 0)
+    seam_holders = (holders * (is_beside & (distance < rules.shingle_words))).max(axis=1, keepdims=True)
+    # Equally common sides mostly are one text around an edit. Pairs rule out none of its holders, so they come last.
+    usual = np.median(rarity[places] >> 16, axis=1, keepdims=True)
+    is_due = met > np.where(5 * np.abs(holders - usual) > usual, WIDENING, WIDENING**2)
+    is_paired = is_beside & is_due & (holders > np.maximum(2 * seam_holders, WIDENING))
+    is_alone = is_beside & ~is_paired
+
+    rarest = first + np.argsort(rarity[places], axis=1, kind="stable")[:, : rules.spare + 1]
+    rarest_cost, beside_cost = (rarity[rarest] >> 16).sum(axis=1), (holders * is_alone + is_paired).sum(axis=1)
+    by_rarity = (rarest_cost < beside_cost) | (overlaps.max(axis=1) <= rules.spare)
+    alone = np.append(rarest[by_rarity], around[is_alone & ~by_rarity[:, None]])
+
+    # A document that only a pair can find lacks the probes that go alone, so it has fewer shingles left to spare.
+    is_lacked, in_part = in_passage & (is_alone | (holders == 0)), in_passage & (distance <= 0)
+    order = np.select([is_lacked, in_part], [-1, -distance], np.iinfo(np.int64).max)
+    partners = np.argsort(order, axis=1, kind="stable")[:, : rules.spare + 1]
+    is_needed = ~np.take_along_axis(is_lacked, partners, axis=1) & ~by_rarity[:, None]
+    passages, leads, turns = np.nonzero(is_paired[:, :, None] & is_needed[:, None, :])
+    probes = np.append(alone, around[passages, leads]), np.append(alone, around[passages, partners[passages, turns]])
+    return np.array(probes), around[np.where(by_rarity, rarest_cost, beside_cost) > 0]
+
+
+def _is_settled(words: Words, cuts: tuple[np.ndarray, np.ndarray], rules: PassageRules) -> np.ndarray:
+    """Whether all passages with the shingle at each word lie in one of the `cuts`."""
+    (starts, stops), rows = cuts, words.text_of(cuts[0])
+    starts = np.where(starts == words.firsts[rows], starts, starts + rules.width - 1)
+    stops = np.where(stops + rules.shingle_words > words.firsts[rows + 1], stops, stops - rules.width + 1)
+    is_settled = np.zeros(len(words.starts), bool)
+    is_settled[ranges(starts, np.maximum(stops - starts, 0))] = True
+    return is_settled
 
 
 def _holder_counts(words: Words, shingles: np.ndarray, held: pa.ListArray) -> np.ndarray:
@@ -477,12 +584,19 @@ def _surroundings(words: Words, places: np.ndarray, rules: PassageRules) -> tupl
 
     Neighbouring shingles get the same span, so that they lead to one comparison.
     """
-    rows, reach = words.text_of(places), math.ceil(rules.width / rules.similarity) + rules.shingle_words
+    rows, reach = words.text_of(places), rules.reach
     low, high = words.firsts[rows], words.firsts[rows + 1]
     block = _block_starts(words, places, rules)
     return _spans(words, np.maximum(block - reach, low), np.minimum(block + rules.min_words + reach, high))
 
 
+def _signed(
+    batch: pa.RecordBatch, words: Words, places: np.ndarray, shingles: np.ndarray, rules: PassageRules
+) -> pa.RecordBatch:
+    placed = _placed(batch, *_surroundings(words, places, rules))
+    return placed.append_column("signature", pa.array(shingles[places].view(np.int64)))
+
+
 def _sign_uncut(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     """The passages of the least length in wholly shared stretches that lie in no cut, with a hash of their words."""
     words = Words.of(batch["text"])
@@ -518,6 +632,12 @@ def _listed_ranges(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.nd
     return _word_ranges(words, owners(spans.value_lengths().fill_null(0).to_numpy()), spans.flatten().to_numpy())
 
 
+def _listed_shingles(words: Words, spans: pa.ListArray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """The ordered, disjoint intervals of the shingles that lie in the `spans`."""
+    starts, ends = _listed_ranges(words, spans)
+    return covered(starts, ends - rules.shingle_words + 1)
+
+
 def _pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return high << 32 | low
 

@@ -173,6 +173,32 @@ def test_monotonous_texts_do_not_meet_in_all_pairs(spark):
     assert texts_of(rows_of(cleaned, "doc_id", "text"), *range(100)) == [rows[0][1], *without_middle(*range(1, 100))]
 
 
+def test_common_lines_side_by_side_meet_only_the_documents_that_have_both(spark):
+    # Made-up boilerplate: each head stands before each foot once, or twice with another word between the two.
+    def line(name: str) -> list[str]:
+        return [f"({name}", *prose(name, 28), f"{name})"]
+
+    heads, feet = [line(f"head{number}") for number in range(24)], [line(f"foot{number}") for number in range(40)]
+    once = [[*head, *foot] for i, head in enumerate(heads) for j, foot in enumerate(feet) if i != j]
+    first, second = ([[*head, word, *foot] for head, foot in zip(heads, feet, strict=False)] for word in ("+", "-"))
+    kept = [around(doc_id, middle) for doc_id, middle in enumerate(once + first)]
+    copies = [around(doc_id, middle) for doc_id, middle in enumerate(second, len(kept))]
+    with recording_writes() as writes:
+        cleaned = remove_repeated_passages(documents(spark, kept + copies))
+    comparisons = [count for _, columns, count in writes if {"span", "anchor_span"} <= set(columns)]
+    assert 0 < comparisons[-1] <= 4 * len(copies)
+    assert dict(rows_of(cleaned, "doc_id", "text")) == dict([*kept, *(around(doc_id, [""]) for doc_id, _ in copies)])
+
+
+def test_shingles_deep_inside_a_cut_are_not_searched_for(spark):
+    rows = [around(doc_id, LONG[:2000]) for doc_id in (1, 2)]
+    with recording_writes() as writes:
+        cleaned = remove_repeated_passages(documents(spark, rows))
+    both_ends = 2 * PassageRules().width
+    assert max(count for _, columns, count in writes if "first_id" in columns) <= both_ends * len(rows)
+    assert dict(rows_of(cleaned, "doc_id", "text")) == dict([rows[0], around(2, [""])])
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
 
