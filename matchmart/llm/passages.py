@@ -512,13 +512,15 @@ def _probes(
     start, stop = parts.edges[largest], parts.edges[largest + 1]
     distance = np.maximum(start - around, around - stop + 1)
     in_passage = (around >= first) & (around < first + rules.width)
+    in_part = in_passage & (distance <= 0)
     # A part that is similar by itself can become a cut through the next passage, which lacks shingles of its own.
     can_chain = ~parts.is_cut[start] & (overlaps.max(axis=1, keepdims=True) >= rules.width - rules.spare)
     is_near = np.where(can_chain, distance <= 2 * rules.spare + 1, in_passage & (distance <= rules.spare + 1))
     is_beside = is_near & (distance > 0) & (holders > 0)
     seam_holders = (holders * (is_beside & (distance < rules.shingle_words))).max(axis=1, keepdims=True)
     # Equally common sides mostly are one text around an edit. Pairs rule out none of its holders, so they come last.
-    usual = np.median(rarity[places] >> 16, axis=1, keepdims=True)
+    ranked = np.sort(holders * in_part, axis=1)
+    usual = np.take_along_axis(ranked, -1 - np.count_nonzero(ranked, axis=1, keepdims=True) // 2, axis=1)
     is_due = met > np.where(5 * np.abs(holders - usual) > usual, WIDENING, WIDENING**2)
     is_paired = is_beside & is_due & (holders > np.maximum(2 * seam_holders, WIDENING))
     is_alone = is_beside & ~is_paired
@@ -529,7 +531,7 @@ def _probes(
     alone = np.append(rarest[by_rarity], around[is_alone & ~by_rarity[:, None]])
 
     # A document that only a pair can find lacks the probes that go alone, so it has fewer shingles left to spare.
-    is_lacked, in_part = in_passage & (is_alone | (holders == 0)), in_passage & (distance <= 0)
+    is_lacked = in_passage & (is_alone | (holders == 0))
     order = np.select([is_lacked, in_part], [-1, -distance], np.iinfo(np.int64).max)
     partners = np.argsort(order, axis=1, kind="stable")[:, : rules.spare + 1]
     is_needed = ~np.take_along_axis(is_lacked, partners, axis=1) & ~by_rarity[:, None]
