@@ -38,6 +38,8 @@ LEAST_SCALE = 0.1
 RATE_WORDS, PADDING_WORDS = 300, 100
 
 BATCH_ROWS = 256
+# The sample's term values are collected in so many portions, one after the other.
+PORTIONS = 16
 
 
 @dataclass(frozen=True)
@@ -137,9 +139,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     """
     sample = _sample(documents, labels, training)
     terms = _choose_terms(sample, training.max_terms)
-    rows, toxic = _term_rows(sample, terms)
+    rows, order, toxic = _term_rows(sample, terms)
     discard(sample)
-    return _descend(terms, rows, toxic, training)
+    return _descend(terms, rows, order, toxic, training)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -215,26 +217,40 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": distinct, "toxic": toxic, "clean": texts - toxic})
 
 
-def _term_rows(sample: DataFrame, terms: Terms) -> tuple[TermRows, np.ndarray]:
-    """The sample's term values and labels, in an order that does not depend on its partitions."""
+def _term_rows(sample: DataFrame, terms: Terms) -> tuple[TermRows, np.ndarray, np.ndarray]:
+    """The sample's term values, an order of their rows that does not depend on its partitions, and the labels in it.
+
+    The rows stay where they arrive, so that the matrix is held only once.
+    """
+    column_type = np.min_scalar_type(terms.width)
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
             rows = terms.rows(batch["text"])
-            columns = pa.ListArray.from_arrays(rows.offsets, rows.columns.astype(np.int32))
-            values = pa.ListArray.from_arrays(rows.offsets, rows.values.astype(np.float32))
+            columns, values = (
+                pa.array([row.tobytes() for row in np.split(cells, rows.offsets[1:-1])], pa.binary())
+                for cells in (rows.columns.astype(column_type), rows.values.astype(np.float32))
+            )
             yield pa.record_batch({"lot": batch["lot"], "toxic": batch["toxic"], "columns": columns, "values": values})
 
-    schema = "lot long, toxic int, columns array<int>, values array<float>"
-    listed = sample.mapInArrow(list_terms, schema).toArrow().sort_by("lot")
-    columns, values = (listed[name].combine_chunks() for name in ("columns", "values"))
-    rows = TermRows(columns.offsets.to_numpy(), columns.values.to_numpy(), values.values.to_numpy(), terms.width)
-    return rows, listed["toxic"].to_numpy()
+    listed = sample.mapInArrow(list_terms, "lot long, toxic int, columns binary, values binary").repartition(PORTIONS)
+    lots, toxic, offsets, columns, values = [], [], [0], bytearray(), bytearray()
+    for row in listed.toLocalIterator():
+        lots.append(row["lot"])
+        toxic.append(row["toxic"])
+        columns += row["columns"]
+        values += row["values"]
+        offsets.append(len(columns) // column_type.itemsize)
+    cells = np.frombuffer(columns, column_type), np.frombuffer(values, np.float32)
+    order = np.argsort(np.array(lots, np.int64), kind="stable")
+    return TermRows(np.array(offsets), *cells, terms.width), order, np.array(toxic, np.int32)[order]
 
 
-def _descend(terms: Terms, rows: TermRows, toxic: np.ndarray, training: Training) -> ToxicityModel:
+def _descend(terms: Terms, rows: TermRows, order: np.ndarray, toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Minimise the penalised logistic loss by Adam, on batches that draw toxic examples by their weight."""
-    seen, columns = np.unique(rows.columns), np.zeros(rows.width, np.int32)
+    is_seen = np.zeros(rows.width, bool)
+    is_seen[rows.columns] = True
+    seen, columns = np.flatnonzero(is_seen), np.zeros(rows.width, rows.columns.dtype)
     columns[seen] = np.arange(len(seen))
     rows = TermRows(rows.offsets, columns[rows.columns], rows.values, len(seen))
     draw, width = np.random.default_rng(training.seed), rows.width
@@ -250,7 +266,7 @@ def _descend(terms: Terms, rows: TermRows, toxic: np.ndarray, training: Training
 
     for step in range(training.steps if len(toxic) else 0):
         batch = draw.choice(len(toxic), BATCH_ROWS, p=importance / importance.sum())
-        x, current = rows.dense(batch), model()
+        x, current = rows.dense(order[batch]), model()
         errors = (current.chances(x) - toxic[batch]) * importance.sum() / BATCH_ROWS
         by_factors = x.T @ (errors[:, None] * (x @ current.factors)) - (errors @ x**2)[:, None] * current.factors
         gradient = np.concatenate([[errors.sum()], errors @ x, by_factors.ravel()]) + penalties * parameters

@@ -44,6 +44,22 @@ def test_factors_learn_what_no_sum_of_weights_can(spark):
     assert accuracy(replace(model, factors=0 * model.factors)) <= 0.8
 
 
+def test_the_sample_is_not_collected_at_once_and_its_partitions_do_not_change_the_model(spark, monkeypatch):
+    # Made-up texts with arbitrary labels.
+    rows = [(doc_id, text(prose(doc_id, 300))) for doc_id in range(200)]
+    table, labels = documents(spark, rows), spark.createDataFrame([(doc_id, doc_id % 2) for doc_id, _ in rows], LABELS)
+    collected, to_arrow = [], type(table).toArrow
+
+    def collect_and_record(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(table), "toArrow", collect_and_record)
+    one, other = (fit_toxicity(table.repartition(count), labels, Training(steps=5)) for count in (1, 5))
+    assert max(result.nbytes for result in collected) < sum(len(content) for _, content in rows) / 4
+    assert one.weights.any() and np.array_equal(one.weights, other.weights)
+
+
 def test_neutral_terms_interact_although_hundreds_of_others_are_commoner(spark):
     # Made-up sentences in which no single word tells, beside made-up texts whose 300 words are all commoner.
     draw, filler, rows, labels = random.Random(0), [f"{number:03}" for number in range(300)], [], []
