@@ -22,6 +22,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -245,17 +246,36 @@ def _shared_shingles(suspects: DataFrame, cuts: DataFrame, rules: PassageRules)
 
 
 def _with_partners(anchors: DataFrame, shingles: DataFrame, probes: DataFrame, rules: PassageRules) -> DataFrame:
-    """The `anchors` that some `probes` ask for with another shingle, once for each such `partner` around them."""
+    """The `anchors` that some `probes` ask for with another shingle, once for each such `partner` around them.
+
+    The more near copies a text has, the more of its shingles are asked for, but each with only a few others. So two
+    shingles make a row only if each has the other's `_bit` among its `mates`, as all pairs that are asked for do.
+    """
     paired = probes.where(F.col("partner") != F.col("signature"))
-    leads = _among(anchors, paired.select("signature"))
-    partners = _among(shingles.select(*_PLACE, F.col("signature").alias("partner")), paired.select("partner"))
-    listed = F.collect_set("signature").alias("leads"), F.collect_set("partner").alias("partners")
+
+    def asked(rows: DataFrame, own: str, other: str) -> DataFrame:
+        mates = paired.groupBy(F.col(own).alias("signature")).agg(F.bit_or(_bit(F.col(other))).alias("mates"))
+        shingle = F.struct("signature", "mates").alias(own)
+        return rows.join(_never_broadcast(mates), "signature").select(*_PLACE, shingle)
+
+    def is_mate(partner: Column) -> Column:
+        lead = F.col("lead")
+        asks, answers = (one.mates.bitwiseAND(_bit(other.signature)) for one, other in permutations([lead, partner]))
+        return (asks != 0) & (answers != 0) & (partner.signature != lead.signature)
+
+    leads, partners = asked(anchors, "signature", "partner"), asked(shingles, "partner", "signature")
+    listed = F.collect_list("signature").alias("leads"), F.collect_list("partner").alias("partners")
     blocks = leads.unionByName(partners, allowMissingColumns=True).groupBy(*_PLACE).agg(*listed)
     steps = math.ceil(rules.reach / rules.min_words)
     around = Window.partitionBy(*DOCUMENT_KEY).orderBy("span").rowsBetween(-steps, steps)
-    near = blocks.withColumn("partners", F.array_distinct(F.flatten(F.collect_list("partners").over(around))))
-    both = near.withColumn("signature", F.explode("leads")).withColumn("partner", F.explode("partners"))
-    return both.where(F.col("partner") != F.col("signature")).select(*_PLACE, "signature", "partner")
+    near = blocks.withColumn("partners", F.flatten(F.collect_list("partners").over(around)))
+    partner = F.explode(F.array_distinct(F.filter("partners", is_mate).signature)).alias("partner")
+    return near.withColumn("lead", F.explode("leads")).select(*_PLACE, "lead.signature", partner)
+
+
+def _bit(signature: Column) -> Column:
+    """One of the 64 bits of a long, so that a set of signatures of any size is summed up in one number."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(signature, 58).cast("int"))
 
 
 def _with_cuts(texts: DataFrame, cuts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from matchmart.llm import queries
 from matchmart.llm.compact_windows import compact_windows, covered, overlapping_sets
-from matchmart.llm.passages import PassageRules, remove_repeated_passages
+from matchmart.llm.passages import PassageRules, _with_partners, remove_repeated_passages
 from tests.llm.corpus import documents, given_rows, prose, runs_in_several, text
 from tests.support import data_dir, recording_writes, rows_of
 
@@ -190,6 +190,19 @@ def test_common_lines_side_by_side_meet_only_the_documents_that_have_both(spark)
     assert dict(rows_of(cleaned, "doc_id", "text")) == dict([*kept, *(around(doc_id, [""]) for doc_id, _ in copies)])
 
 
+def test_holders_offer_every_pair_of_shingles_that_is_asked_for_and_few_others(spark):
+    signatures = np.random.default_rng(0).integers(-(2**63), 2**63, 100).tolist()
+    held = [(doc_id, 0, place // 50, signature) for doc_id in range(5) for place, signature in enumerate(signatures)]
+    shingles = spark.createDataFrame(held, "doc_id long, digest int, span long, signature long")
+    # The first shingle is asked for with every other one, and the rest with their neighbours.
+    pairs = {*pairwise(signatures), *((signatures[0], partner) for partner in signatures[1:])}
+    probes = spark.createDataFrame(list(pairs), "signature long, partner long")
+    offered = rows_of(_with_partners(shingles, shingles, probes, PassageRules()), "doc_id", "signature", "partner")
+    asked = {(doc_id, *pair) for doc_id in range(5) for pair in pairs}
+    assert asked <= set(offered)
+    assert len(offered) <= 1.2 * len(asked)
+
+
 def test_shingles_deep_inside_a_cut_are_not_searched_for(spark):
     rows = [around(doc_id, LONG[:2000]) for doc_id in (1, 2)]
     with recording_writes() as writes:
