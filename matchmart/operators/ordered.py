@@ -1,9 +1,10 @@
 """Window functions over groups of any size.
 
 A plain window sorts each group in one task, which fails for a league or a team that holds a good part of
-all rows. `OrderedGroups` uses it only after checking the size of the largest group. Beyond the limit it
-range-partitions the rows into bounded slices, runs the window in each slice, and corrects the result by
-what the neighbouring slices carry in. Both ways give the same answer.
+all rows. `OrderedGroups` uses it only after checking the size of the largest group, and with enough tasks that
+each sorts a bounded number of rows. Beyond the limit it range-partitions the rows into bounded slices, runs the
+window in each slice, and corrects the result by what the neighbouring slices carry in. Both ways give the same
+answer.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchmart.operators.skew import has_hot_group
+from matchmart.operators.skew import has_hot_group, in_bounded_tasks
 from matchmart.session import max_group_rows
 from matchmart.storage.scratch import is_small, materialize, share
 
@@ -125,7 +126,7 @@ class OrderedGroups:
                 return cls(rows, whole_groups, False)
             rows = share(rows)
             if not has_hot_group(rows, keys):
-                return cls(rows, whole_groups, False)
+                return cls(in_bounded_tasks(rows, *keys), whole_groups, False)
         return cls(_slice(rows, keys, order), Window.partitionBy("_slice").orderBy("_place"), True)
 
     def add(self, **measures: Measure) -> "OrderedGroups":

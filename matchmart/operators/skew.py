@@ -27,7 +27,7 @@ def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` for an aggregation that keeps most rows: more input makes more tasks, not larger ones.
+    """Partition by `keys` for a step that holds most of its rows: more input makes more tasks, not larger ones.
 
     Spark sizes tasks by compressed bytes, which says little about a hash table of narrow rows. Rows with a hot key
     stay as they are, because adaptive execution can split that key only in a shuffle of its own choosing.

@@ -80,6 +80,16 @@ def test_lineups_are_deduplicated_in_tasks_of_bounded_size(large, season_dir, tm
     assert MATCHES * PLAYERS // ROWS_PER_TASK in tasks_by_match(plans_of(large, query, season_dir, tmp_path))
 
 
+def tasks_by(plans: str, *keys: str) -> list[int]:
+    listed = "".join(rf"{key}#\w+, " for key in keys)
+    return [int(count) for count in re.findall(rf"hashpartitioning\({listed}(\d+)\), REPARTITION_BY_NUM", plans)]
+
+
+def test_careers_are_sorted_in_tasks_of_bounded_size(large, season_dir, tmp_path):
+    plans = plans_of(large, "player_team_spells", season_dir, tmp_path)
+    assert MATCHES * PLAYERS // ROWS_PER_TASK in tasks_by(plans, "player_id")
+
+
 def assert_names_stay_behind(plans: str) -> None:
     """The rows that are joined to their matches, which alone have `is_home`, carry codes and no shirt numbers."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
