@@ -18,6 +18,7 @@ from matchmart.functions import football
 from matchmart.identity.referees import referee_name, with_initial
 from matchmart.operators.ordered import number_rows
 from matchmart.operators.reshape import Fields, both_sides
+from matchmart.operators.skew import in_bounded_tasks
 from matchmart.schemas import MATCH_ORDER
 from matchmart.storage.scratch import materialize, share
 
@@ -166,7 +167,8 @@ def _candidates(appearances: DataFrame) -> DataFrame:
     first_bit = (2 * (F.col("match_no") - _STRETCH * F.col("stretch") + RECENT_MATCHES)).cast("int")
     mark = F.when(F.col("started"), _STARTED).otherwise(_NAMED).cast("bigint")
     histories = (
-        appearances.join(schedule, ["team_id", *MATCH_ORDER])
+        in_bounded_tasks(appearances, "team_id", *MATCH_ORDER)
+        .join(schedule, ["team_id", *MATCH_ORDER])
         .withColumn("stretch", F.explode(F.sequence(stretch_of(0), stretch_of(RECENT_MATCHES))))
         .groupBy("team_id", "stretch", "player_id")
         .agg(F.bit_or(F.call_function("shiftleft", mark, first_bit)).alias("history"))

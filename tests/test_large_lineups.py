@@ -96,6 +96,11 @@ def test_moves_and_returns_are_found_in_tasks_of_bounded_size(large, season_dir,
     assert tasks_by(plans, "player_id", "team_id")
 
 
+def test_histories_of_starters_are_built_in_tasks_of_bounded_size(large, season_dir, tmp_path):
+    plans = plans_of(large, "starting_lineup_forecast", season_dir, tmp_path)
+    assert MATCHES * PLAYERS // ROWS_PER_TASK in tasks_by(plans, "team_id", "match_date", "match_id")
+
+
 def assert_names_stay_behind(plans: str) -> None:
     """The rows that are joined to their matches, which alone have `is_home`, carry codes and no shirt numbers."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
