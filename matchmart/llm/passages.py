@@ -531,7 +531,7 @@ def _probes(
     largest = parts.numbers[first + overlaps.argmax(axis=1, keepdims=True)]
     start, stop = parts.edges[largest], parts.edges[largest + 1]
     distance = np.maximum(start - around, around - stop + 1)
-    in_passage = (around >= first) & (around < first + rules.width)
+    in_passage = in_text & (around >= first) & (around < first + rules.width)
     in_part = in_passage & (distance <= 0)
     # A part that is similar by itself can become a cut through the next passage, which lacks shingles of its own.
     can_chain = ~parts.is_cut[start] & (overlaps.max(axis=1, keepdims=True) >= rules.width - rules.spare)

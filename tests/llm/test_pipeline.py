@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from matchmart.llm import passages
 from tests.llm.corpus import documents, given_rows, prose, runs_in_several, text
 from tests.support import data_dir, rows_of
 
@@ -44,6 +45,23 @@ def test_each_stage_acts_on_its_own_case_and_leaves_the_rest_alone(spark, tmp_pa
     assert dict(rows_of(pieces.groupBy("doc_id").sum("n_tokens"))) == words
 
 
+def test_near_copies_of_a_page_do_not_pair_up_all_its_wanted_shingles(spark, monkeypatch):
+    # Made-up texts: many near copies of a page, and excerpts that each join two distant parts of it.
+    page, offered, with_partners = prose("page", 120), [], passages._with_partners
+    copies = {n: text([f"copy{n}"], page) for n in range(260)}
+    excerpts = {1000 + n: text(page[n : n + 25], [f"and{n}"], page[95 - n : 120 - n]) for n in range(0, 20, 2)}
+
+    def counting(*arguments):
+        pairs = with_partners(*arguments)
+        offered.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(passages, "_with_partners", counting)
+    cleaned = corpus_pipeline.cut_repeated_passages(spark, documents(spark, (copies | excerpts).items()), "")
+    assert dict(rows_of(cleaned, "doc_id", "text")) == copies | {n: f"copy{n} " for n in copies if n} | excerpts
+    assert 0 < sum(offered) <= 3 * len(excerpts) * len(copies)
+
+
 def test_the_given_documents_come_out_clean(spark):
     kept: dict[int, str] = {}
     for doc_id, _, piece in sorted(rows_of(corpus_pipeline.run(spark, data_dir("sf0.01")), "doc_id", "piece", "text")):
