@@ -24,19 +24,27 @@ def compact_windows(
     """The `left`, `centre` and `right` of each node at least `width` wide in the Cartesian trees of some sequences.
 
     The sequences are disjoint, rising intervals of the unsigned `values`, which are ordered by their high halves.
-    All trees are grown together, one level at a time.
+    All trees are grown together, one level at a time. The centre of a wide node is the least of some `width` values in
+    a row, so only those few are searched.
     """
-    keys = np.append(values & ~_LOW | np.arange(len(values), dtype=np.uint32) * np.uint32(_SCATTER), _LOW)
+    keys = values & ~_LOW | np.arange(len(values), dtype=np.uint32) * np.uint32(_SCATTER)
+    minima = _sliding(np.minimum, keys, width)
+    minima = np.append(minima[:1], minima[1:][minima[1:] != minima[:-1]])
+    places, keys = _places(minima), np.append(minima, _LOW)
     levels = [np.empty((3, 0), np.int64)]
     while (wide := right - left >= width).any():
         left, right = left[wide], right[wide]
-        least = np.minimum.reduceat(keys, np.column_stack([left, right]).ravel())[0::2]
-        centre = (least.astype(np.uint32) * np.uint32(_GATHER)).astype(np.int64)
+        bounds = np.searchsorted(places, np.column_stack([left, right]).ravel())
+        centre = _places(np.minimum.reduceat(keys, bounds)[0::2])
         levels.append(np.array([left, centre, right]))
         left, right = np.column_stack([left, centre + 1]).ravel(), np.column_stack([centre, right]).ravel()
     return tuple(np.concatenate(levels, axis=1))
 
 
+def _places(keys: np.ndarray) -> np.ndarray:
+    return (keys.astype(np.uint32) * np.uint32(_GATHER)).astype(np.int64)
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, times: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The longest intervals, in order, of the points that lie in at least `times` of the given intervals."""
     points, places = np.unique(np.concatenate([starts, ends]), return_inverse=True)
@@ -66,7 +74,7 @@ def overlapping_sets(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndar
 
 def match_in_order(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For the k-th occurrence of each value in `own`, the place of its k-th occurrence in `other`, or -1."""
-    own_order, other_order = np.argsort(own, kind="stable"), np.argsort(other, kind="stable")
+    own_order, other_order = _stable_order(own), _stable_order(other)
     own, other = own[own_order], other[other_order]
     wanted = np.searchsorted(other, own, "left") + np.arange(len(own)) - np.searchsorted(own, own, "left")
     exists = wanted < np.searchsorted(other, own, "right")
@@ -75,6 +83,14 @@ def match_in_order(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return partners
 
 
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable `argsort`, from two unstable sorts, which together are faster on values in random order."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    ranks = offsets_of(ordered[1:] != ordered[:-1])[: len(order)]
+    return np.sort(ranks << 32 | order) & 0xFFFFFFFF
+
+
 def window_similarities(partners: np.ndarray, width: int) -> np.ndarray:
     """For each window of `width` tokens, its Jaccard similarity with the stretch that its matched tokens span.
 

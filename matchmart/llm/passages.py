@@ -32,15 +32,22 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import bounded_slices, offsets_of, owners, ranges, scramble
 from matchmart.llm.compact_windows import compact_windows, covered, lies_within, match_in_order, window_similarities
+from matchmart.llm.parcels import PARCEL, pack, parcel_per_document, recurring_groups, unpack
 from matchmart.llm.tables import DOCUMENT_KEY, boxed_documents, keyed_texts
 from matchmart.llm.words import SLICE_BYTES, Words, hash_values, run_hashes
 from matchmart.operators.reshape import union_all
-from matchmart.storage.scratch import discard, materialize
+from matchmart.session import shuffle_partitions
+from matchmart.storage.scratch import discard, materialize, stored_union
 
 _PLACED = "doc_id long, digest int, span long"
 _SIGNED = f"{_PLACED}, signature long"
 _CUT = f"{_PLACED}, earlier_id long"
-_SHINGLE = f"{_SIGNED}, is_open boolean"
+_ANCHOR = "struct<anchor_id: long, anchor_digest: int, anchor_span: long>"
+_TOTALS = {"holders": "long", "first_id": "long", "anchor": _ANCHOR}
+_FLAGS = [("is_open", "?"), ("is_frequent", "?")]
+_PACKED = np.dtype([("signature", "<i8"), ("span", "<i8"), ("doc_id", "<i8"), ("digest", "<i4"), *_FLAGS])
+_WINDOW = np.dtype([("span", "<i8"), ("anchor_id", "<i8"), ("anchor_digest", "<i4"), ("anchor_span", "<i8")])
+_HELD = np.dtype([("signature", "<i8"), ("holders", "<i8")])
 _PROBE = f"{_SIGNED}, holders long, partner long"
 _ANCHORED = "array<struct<span: long, anchor_id: long, anchor_digest: int, anchor_span: long>>"
 _SUSPECT = f"doc_id long, digest int, text binary, stretches array<long>, crowded array<long>, candidates {_ANCHORED}"
@@ -51,6 +58,8 @@ _ANCHOR_KEY = ["anchor_id", "anchor_digest"]
 WIDENING = 16
 # The passages whose shingles are ranked at once.
 PASSAGES_AT_ONCE = 4096
+# The bytes of the corpus for each bucket of signatures, which a task holds in memory.
+BUCKET_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -90,6 +99,9 @@ class PassageRules:
         return math.ceil(self.width / self.similarity) + self.shingle_words
 
 
+_Step = Callable[[pa.RecordBatch, PassageRules], pa.RecordBatch]
+
+
 def remove_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every row of `documents` (doc_id, text) with its `repeated_passages` cut out of `text`.
 
@@ -121,56 +133,94 @@ def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull()).withColumn("text", F.col("text").cast("binary"))
     wholes = materialize(_map_texts(texts, _sign_whole_texts, rules, _SIGNED))
     copies = materialize(_exact_repeats(wholes, "signature", "digest").distinct())
-    windows = _recurring_windows(texts.join(_never_broadcast(copies), DOCUMENT_KEY, "left_anti"), rules)
-    shared = _with_anchors(windows, rules)
-    discard(wholes, windows)
+    buckets = _count_buckets(wholes)
+    discard(wholes)
+    shared = _shared_windows(texts.join(_never_broadcast(copies), DOCUMENT_KEY, "left_anti"), rules, buckets)
     suspects, near = _compare_with_anchors(texts.repartition(*DOCUMENT_KEY).distinct(), shared, rules)
 
     doubtful = suspects.select(*DOCUMENT_KEY, "text", "stretches").where(F.size("stretches") > 0)
-    uncut = materialize(_map_texts(_with_cuts(doubtful, near), _sign_uncut, rules, _SIGNED))
-    exact = _exact_repeats(uncut, "signature")
+    uncut = _shared_signatures(_with_cuts(doubtful, near), _sign_uncut, rules, buckets, "first_id")
+    exact = uncut.where(F.col("doc_id") > F.col("first_id")).select(*_PLACE, "first_id")
     span = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end")).alias("span")
     known = materialize(_merge_spans(near.union(exact)).select(*DOCUMENT_KEY, span, "earlier_id"))
     discard(uncut, near)
 
-    cuts = _compare_with_all_holders(suspects, known, rules)
+    cuts = _compare_with_all_holders(suspects, known, rules, buckets)
     return _merge_spans(union_all([copies, cuts]))
 
 
-def _map_texts(
-    rows: DataFrame, step: Callable[[pa.RecordBatch, PassageRules], pa.RecordBatch], rules: PassageRules, schema: str
-) -> DataFrame:
-    """Apply `step` to batches of rows whose binary columns hold a bounded amount of text."""
-    names = [name for name, kind in rows.dtypes if kind == "binary"]
+def _map_texts(rows: DataFrame, step: _Step, rules: PassageRules, schema: str) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _in_slices(batches, step, rules), schema)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in names)
-            yield from (step(batch[part], rules) for part in bounded_slices(sizes, SLICE_BYTES))
 
-    return rows.mapInArrow(apply, schema)
+def _in_slices(batches: Iterator[pa.RecordBatch], step: _Step, rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    """Apply `step` to batches of rows whose binary columns hold a bounded amount of text."""
+    for batch in batches:
+        texts = [column for column in batch.columns if column.type in (pa.binary(), pa.large_binary())]
+        sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in texts)
+        yield from (step(batch[part], rules) for part in bounded_slices(sizes, SLICE_BYTES))
+
 
+def _count_buckets(wholes: DataFrame) -> int:
+    """More text makes more buckets, not larger ones. Each task gets several, which evens out their work."""
+    start, end = _offsets("span")
+    size = wholes.agg(F.sum(end - start)).first()[0] or 0
+    return max(math.ceil(size / BUCKET_BYTES), 4 * shuffle_partitions(wholes.sparkSession))
 
-def _recurring_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The compact windows whose signature occurs more than once."""
-    windows = materialize(_map_texts(texts, _sign_windows, rules, _SIGNED))
-    recurring = materialize(windows.groupBy("signature").count().where(F.col("count") > 1).select("signature"))
-    repeated = materialize(windows.join(_never_broadcast(recurring), "signature", "left_semi"))
-    discard(windows, recurring)
-    return repeated
 
+def _shared_signatures(texts: DataFrame, sign: _Step, rules: PassageRules, buckets: int, *totals: str) -> DataFrame:
+    """The rows that `sign` makes of the `texts`, for each signature that `is_open` in a document after its first.
 
-def _with_anchors(windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each document the `windows` whose signature another document has too, each with its anchor."""
-    anchor = F.struct(*[F.col(name).alias(f"anchor_{name.removeprefix('doc_')}") for name in (*DOCUMENT_KEY, "span")])
-    holders = windows.groupBy("signature").agg(F.min(anchor).alias("anchor"), F.max("doc_id").alias("last_id"))
-    anchors = materialize(holders.where(F.col("anchor.anchor_id") < F.col("last_id")).select("signature", "anchor.*"))
+    They get the named `totals` of their signature: its number of `holders`, their `first_id`, or the first one's
+    place, the `anchor`. Most signatures are summed up in their bucket. The frequent ones, which no bucket has whole,
+    are aggregated in parts and joined back.
+    """
+    parcels = texts.mapInArrow(lambda batches: pack(_in_slices(batches, sign, rules), _PACKED, buckets), PARCEL)
+    schema = ", ".join([_SIGNED, "is_open boolean", *(f"{name} {_TOTALS[name]}" for name in totals)])
+    summed = materialize(parcels.groupBy("bucket").applyInArrow(lambda bucket: _sum_up(bucket, totals), schema))
+
+    frequent = summed.where(F.isnull(totals[0])).drop(*totals)
+    anchor = F.struct(*[F.col(name).alias(f"anchor_{name.removeprefix('doc_')}") for name in _PLACE])
+    sums = frequent.groupBy("signature").agg(
+        F.count("*").alias("holders"),
+        F.min("doc_id").alias("first_id"),
+        F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_id"),
+        F.min(anchor).alias("anchor"),
+    )
+    shared = materialize(sums.where(F.col("first_id") < F.col("last_id")).select("signature", *totals))
+    joined = materialize(frequent.join(_never_broadcast(shared), "signature"))
+    discard(shared)
+    return stored_union(summed, joined, where=F.isnotnull(totals[0]))
+
+
+def _sum_up(parcels: pa.Table, totals: tuple[str, ...]) -> pa.Table:
+    """One bucket's part of `_shared_signatures`, and with null `totals` the rows of frequent signatures."""
+    rows, sizes = recurring_groups(parcels, _PACKED)
+    starts, groups = offsets_of(sizes)[:-1], owners(sizes)
+    anchor, is_least = [], np.ones(len(rows), bool)
+    for name in _PLACE if "anchor" in totals else _PLACE[:1]:
+        anchor.append(np.minimum.reduceat(np.where(is_least, rows[name], np.iinfo(_PACKED[name]).max), starts))
+        is_least &= rows[name] == anchor[-1][groups]
+    is_frequent = np.logical_or.reduceat(rows["is_frequent"], starts)
+    is_shared = np.logical_or.reduceat(rows["is_open"] & (rows["doc_id"] > anchor[0][groups]), starts)
+    kept = np.flatnonzero((is_shared | is_frequent)[groups])
+    # Rows of one document are stored side by side, where they compress well.
+    kept = kept[np.argsort(rows["doc_id"][kept])]
+    rows, groups = rows.take(kept), pa.array(groups[kept], mask=is_frequent[groups[kept]])
+    fields = [*_ANCHOR_KEY, "anchor_span"][: len(anchor)]
+    sums = pa.table({"holders": sizes, "first_id": anchor[0], "anchor": pa.StructArray.from_arrays(anchor, fields)})
+    own = {name: np.ascontiguousarray(rows[name]) for name in (*_PLACE, "signature", "is_open")}
+    return pa.table(own | {name: sums[name].take(groups) for name in totals})
+
+
+def _shared_windows(texts: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
+    """For each document the compact `windows` whose signature another document has too, each with its anchor."""
+    windows = _shared_signatures(texts, _sign_windows, rules, buckets, "anchor")
     # Windows are gathered per document, so the text's length bounds the list.
-    window = F.struct("span", "anchor_id", "anchor_digest", "anchor_span")
-    joined = windows.join(_never_broadcast(anchors), "signature").repartition(*DOCUMENT_KEY).distinct()
-    listed = joined.groupBy(*DOCUMENT_KEY).agg(F.collect_list(window).alias("windows"))
-    shared = materialize(listed.where(F.size("windows") >= rules.collisions))
-    discard(anchors)
+    distinct = windows.select(*_PLACE, "signature", "anchor.*").repartition(*DOCUMENT_KEY).distinct()
+    listed = parcel_per_document(distinct, _WINDOW, "windows")
+    shared = materialize(listed.where(F.length("windows") >= rules.collisions * _WINDOW.itemsize))
+    discard(windows)
     return shared
 
 
@@ -192,16 +242,16 @@ def _verified_cuts(candidates: DataFrame, texts: DataFrame, rules: PassageRules)
     return materialize(_map_texts(excerpts, _verify, rules, _CUT))
 
 
-def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
+def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
     """The `cuts`, and those that any earlier one of the `suspects` adds to them. Frees `suspects`.
 
     The first sweep tries the first holder of a shingle, and each further one a larger share of the others. A document
     leaves when nothing in it is left to ask about, so a large group of near copies is cut long before all pairs meet.
     The shingles that no open passage has leave as well, and so do the texts that hold only those.
     """
-    shingles, texts = _shared_shingles(suspects, cuts, rules), suspects
+    shingles, texts = _shared_shingles(suspects, cuts, rules, buckets), suspects
     late = shingles.where(F.col("is_open") & (F.col("doc_id") > F.col("first_id"))).repartition(*DOCUMENT_KEY)
-    held = late.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("signature", "holders")).alias("held"))
+    held = parcel_per_document(late, _HELD, "held")
     listed = suspects.select(*DOCUMENT_KEY, "text").join(held.hint("merge"), DOCUMENT_KEY)
     asking = materialize(_with_cuts(listed, cuts))
     lot = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(1 << 32)) / (1 << 32)
@@ -210,7 +260,7 @@ def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: Passa
     while not asking.isEmpty():
         wanted = materialize(_map_texts(asking, partial(_choose_probes, met=met), rules, _PROBE))
         probes = wanted.where(F.isnotnull("partner"))
-        kept_shingles = materialize(_among(shingles, wanted.select("signature")))
+        kept_shingles = materialize(_among(shingles.drop("is_open"), wanted.select("signature")))
         kept_texts = materialize(_among(texts.select(*DOCUMENT_KEY, "text"), kept_shingles.select(*DOCUMENT_KEY)))
         discard(shingles, texts)
         shingles, texts = kept_shingles, kept_texts
@@ -230,19 +280,13 @@ def _compare_with_all_holders(suspects: DataFrame, cuts: DataFrame, rules: Passa
     return cuts
 
 
-def _shared_shingles(suspects: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
+def _shared_shingles(suspects: DataFrame, cuts: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
     """The shingles that crowded stretches of several documents have, with their number of `holders` and `first_id`.
 
     No passage asks for a shingle that lies deep inside the `cuts` in all holders but the first, so it is left out.
     """
     texts = _with_cuts(suspects.select(*DOCUMENT_KEY, "text", "crowded"), cuts)
-    signed = materialize(_map_texts(texts, _sign_shingles, rules, _SHINGLE))
-    last_id = F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_id")
-    counts = signed.groupBy("signature").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_id"), last_id)
-    recurring = materialize(counts.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
-    shared = materialize(signed.join(_never_broadcast(recurring), "signature"))
-    discard(signed, recurring)
-    return shared
+    return _shared_signatures(texts, _sign_shingles, rules, buckets, "holders", "first_id")
 
 
 def _with_partners(anchors: DataFrame, shingles: DataFrame, probes: DataFrame, rules: PassageRules) -> DataFrame:
@@ -346,7 +390,7 @@ def _sign_windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
         first, last = np.maximum(left, centre - rules.width + 1), np.minimum(centre, right - rules.width)
         placed = _placed(batch, *_spans(words, first, last + rules.min_words))
         signed.append(placed.append_column("signature", pa.array(values[centre].view(np.int64))))
-    return pa.concat_batches(signed)
+    return _all_open(pa.concat_batches(signed))
 
 
 def _intersect_windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
@@ -356,7 +400,7 @@ def _intersect_windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordB
     start is the number of hash functions that collide there. Passages with enough of them are `crowded`.
     """
     words = Words.of(batch["text"])
-    windows, rows, first, stop = _window_starts(words, batch["windows"], rules)
+    windows, rows, first, stop = _window_starts(words, unpack(batch["windows"], _WINDOW), rules)
     crowded = covered(first, stop, rules.collisions)
     crowders, crowded_spans = _spans(words, crowded[0], crowded[1] + rules.min_words - 1)
 
@@ -463,7 +507,7 @@ def _choose_probes(batch: pa.RecordBatch, rules: PassageRules, met: int) -> pa.R
     """
     words = Words.of(batch["text"])
     shingles = run_hashes(words.hashes(), rules.shingle_words)
-    holders = _holder_counts(words, shingles, batch["held"])
+    holders = _holder_counts(words, shingles, unpack(batch["held"], _HELD))
     cuts = _listed_shingles(words, batch["cuts"], rules)
     parts = _Parts.of(holders, cuts)
     # Ties go by hash, so that overlapping passages choose the same shingles.
@@ -627,7 +671,11 @@ def _sign_uncut(batch: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     first = first[~lies_within(first, first + rules.min_words, covered(*_listed_ranges(words, batch["cuts"])))]
     signatures = run_hashes(words.hashes(), rules.min_words)[first].view(np.int64)
     placed = _placed(batch, *_spans(words, first, first + rules.min_words))
-    return placed.append_column("signature", pa.array(signatures))
+    return _all_open(placed.append_column("signature", pa.array(signatures)))
+
+
+def _all_open(signed: pa.RecordBatch) -> pa.RecordBatch:
+    return signed.append_column("is_open", pa.repeat(True, len(signed)))
 
 
 def _row_shingles(words: Words, rules: PassageRules, filler: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchmart.llm import queries
-from matchmart.llm.compact_windows import compact_windows, covered, overlapping_sets
+from matchmart.llm.compact_windows import compact_windows, covered, match_in_order, overlapping_sets
 from matchmart.llm.passages import PassageRules, _with_partners, remove_repeated_passages
 from tests.llm.corpus import documents, given_rows, prose, runs_in_several, text
 from tests.support import data_dir, recording_writes, rows_of
@@ -212,6 +212,22 @@ def test_shingles_deep_inside_a_cut_are_not_searched_for(spark):
     assert dict(rows_of(cleaned, "doc_id", "text")) == dict([rows[0], around(2, [""])])
 
 
+def test_windows_and_shingles_that_only_one_document_has_are_not_stored(spark):
+    rows = [(1, text(LONG[:20_000], PASSAGE)), around(2, PASSAGE), around(3, LONG[:2000])]
+    with recording_writes() as writes:
+        cleaned = remove_repeated_passages(documents(spark, rows))
+    assert max(count for _, _, count in writes) <= 2000
+    assert dict(rows_of(cleaned, "doc_id", "text")) == dict([rows[0], around(2, [""]), around(3, [""])])
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 3), max_size=60)] * 2)
+def test_occurrences_of_a_value_are_matched_in_order(own, other):
+    places = {value: iter([place for place, held in enumerate(other) if held == value]) for value in own}
+    partners = match_in_order(np.array(own, np.uint64), np.array(other, np.uint64))
+    assert partners.tolist() == [next(places[value], -1) for value in own]
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
 
